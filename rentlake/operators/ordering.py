@@ -1,4 +1,4 @@
-"""Numbering the rows of groups of any size."""
+"""Putting the rows of groups of any size in order."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.operators.relational import join_null_safe
-from rentlake.operators.sizing import MAX_GROUP_ROWS, by_group_size
+from rentlake.operators.relational import join_null_safe, within
+from rentlake.operators.sizing import by_group_size
 from rentlake.schemas import SNAPSHOT
 from rentlake.scratch import materialize
 
@@ -19,31 +19,35 @@ def union_listings(*frames: DataFrame) -> DataFrame:
     return number_rows(listings, SNAPSHOT, order, "listing_no")
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`, which counts the rows of each group from 0 in the given order."""
-    in_one_task = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
+    in_one_task = F.row_number().over(within(keys).orderBy(*order)).cast("bigint") - 1
     return by_group_size(
         rows,
         keys,
         small=lambda part: part.withColumn(name, in_one_task),
-        hot=lambda part: _number_in_slices(part, keys, order, name),
-        max_group_rows=max_group_rows,
+        hot=lambda part: number_in_slices(part, keys, order, name),
     )
 
 
-def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Sort into even slices, count within each, and add the number of the group's rows in earlier slices."""
-    # The salt lets a slice end in the middle of a long run of equal rows.
-    sort_key = [*keys, *order, "_salt"]
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    in_order = salted.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    sliced = materialize(
-        in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` for hot groups: count within each slice, and add the group's rows in earlier slices."""
+    sliced = sort_into_slices(rows, [*keys, *order])
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
     shifts = slices.select(*keys, "_slice", (earlier - F.col("_first")).alias("_shift"))
     shifted = join_null_safe(sliced, shifts, [*keys, "_slice"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def sort_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the sorted rows into even slices: `_slice` rises from slice to slice, `_serial` by one within each.
+
+    The cuts come from a sample, so the result is stored. A retried task could otherwise see other slices.
+    """
+    # The salt lets a slice end in the middle of a long run of equal rows.
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    in_order = salted.repartitionByRange(*order, "_salt").sortWithinPartitions(*order).drop("_salt")
+    return materialize(
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    )

@@ -1,18 +1,27 @@
-"""Joins and per-group picks that several jobs share."""
+"""Joins, windows and per-group picks that several jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on same-named keys in which null equals null. The keys appear once."""
+    """An inner or left join on same-named keys in which null equals null. The keys appear once.
+
+    It is also the way to join rows to a summary of their own groups. A plain join would reuse the summary's
+    partitioning, which keeps adaptive execution from splitting a hot key over several tasks.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def within(keys: Sequence[str]) -> WindowSpec:
+    """A window per group. The leading hash lets the sort compare one number instead of several texts."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each group by `order`, in which null comes first. Tasks reduce before shuffling."""
     others = F.struct(*(column for column in rows.columns if column not in keys))
@@ -27,10 +36,15 @@ def top_per_group(
 
     Spark applies the limit in every task before it shuffles, so a hot group sends only `size` rows per task.
     """
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    numbered = rows.withColumn(place, F.row_number().over(within(keys).orderBy(*order)))
     return numbered.where(F.col(place) <= size)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under its name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.struct(*named(fields))

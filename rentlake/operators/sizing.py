@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table or a group is."""
+"""Decisions that depend on how large a table or a group is. Their limits are session settings."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rentlake.operators.relational import join_null_safe
 from rentlake.scratch import materialize
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_GROUP_ROWS = 500_000
+MAX_BROADCAST_BYTES = "spark.rentlake.maxBroadcastBytes"
+MAX_GROUP_ROWS = "spark.rentlake.maxGroupRows"
+_DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_GROUP_ROWS: 300_000}
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,7 +26,7 @@ def collect_bounded(rows: DataFrame, limit: int) -> list[Row]:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of a table allows sending it to every executor."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return (size or 0) <= _limit(rows, MAX_BROADCAST_BYTES)
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -34,18 +35,43 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 2 <= cores else scanned
 
 
+def largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*keys).count().select(F.max("count")).first()[0] or 0
+
+
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], *, small: Step, hot: Step, max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    small: Step,
+    hot: Step,
+    at_most: int | None = None,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Run `small` on the groups that one task can take whole, `hot` on the others, and unite the results.
 
     Both steps must compute the same thing. `hot` has to split its groups over tasks and so needs more
-    shuffles, which this spares the bulk of the data.
+    shuffles, which this spares the bulk of the data. `small_rows` lowers the limit for a demanding `small`.
+
+    `rows` are read more than once. If they are costly, pass a cheap bound on the size of their groups as
+    `at_most`: they are then measured only if that bound is too high, and stored before.
     """
-    hot_groups = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
+    limit = _limit(rows, MAX_GROUP_ROWS)
+    if small_rows is not None:
+        limit = min(limit, small_rows)
+    if at_most is not None:
+        if at_most <= limit:
+            return small(rows)
+        rows = materialize(rows)
+    hot_groups = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
     if hot_groups.isEmpty():
         return small(rows)
     hot_groups = materialize(hot_groups)
     return small(join_null_safe(rows, hot_groups, keys, "left_anti")).unionByName(
         hot(join_null_safe(rows, hot_groups, keys, "left_semi"))
     )
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

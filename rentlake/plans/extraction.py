@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -22,27 +23,27 @@ class Extraction:
     searches: DataFrame
     spec: Spec = DEFAULT_SPEC
 
-    @property
+    @cached_property
     def counts(self) -> DataFrame:
         """What each search's first page announces."""
         return count_results(self.pages, self.searches, self.spec.paging)
 
-    @property
+    @cached_property
     def pages_read(self) -> DataFrame:
         """The pages that the announced counts call for."""
         return planned_pages(self.pages, self.counts, self.spec.paging)
 
-    @property
+    @cached_property
     def cards(self) -> DataFrame:
         """Every card on the pages read, with its place and its five texts."""
         return explode_cards(self.pages_read, [*SEARCH, "page_no"])
 
-    @property
+    @cached_property
     def listings(self) -> DataFrame:
         """The complete cards as typed listings."""
         return project_listing(self.cards, self.spec.rules)
 
-    @property
+    @cached_property
     def rejects(self) -> DataFrame:
         """The other cards, each with its first failure."""
         return rejected_cards(self.cards, self.spec.rules)

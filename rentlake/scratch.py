@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.folders import make_temporary_folder
+from rentlake.sources.folders import make_temporary_folder, parquet_writer
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,7 +20,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows, "errorifexists").save(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.schemas import LISTING_SCHEMA
+from rentlake.sources.folders import parquet_writer
 
 # RFC 4180 quoting with values left as they are; Spark's defaults would trim them and escape with backslashes.
 _CSV_FORMAT = {
@@ -23,7 +24,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
 
 def export_parquet(rows: DataFrame, path: str) -> None:
     """Overwrite `path` with unpartitioned Parquet files."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows, "overwrite").save(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str = LISTING_SCHEMA) -> DataFrame:

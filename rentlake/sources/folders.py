@@ -1,8 +1,51 @@
-"""Folder lookups on any file system that Spark can reach."""
+"""Looking into and writing to folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from rentlake.session import session_settings
+
+# On a local or mounted disk Hadoop would put a checksum file beside every file, although Parquet has checksums
+# of its own. Other file systems ignore these options.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+# Rebalancing needs adaptive execution. Many small partitions cost time per file rather than per byte, so they
+# must not be packed into one task for being small.
+_REBALANCING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
+
+
+def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer of `rows` as Parquet, in the given save mode."""
+    return rows.write.format("parquet").mode(mode).options(**_WITHOUT_CHECKSUM_FILES)
+
+
+def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: str) -> None:
+    """Append to or overwrite only the partitions that occur in `rows`.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    with session_settings(rows.sparkSession, _REBALANCING):
+        writer = parquet_writer(rows.hint("rebalance", *columns), mode).partitionBy(*columns)
+        writer.option("partitionOverwriteMode", "dynamic").save(root)
+
+
+def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows in the given partition folders of the table at `root`. No other folder is listed."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    # Spark would otherwise start one listing task per folder.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -16,7 +59,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    # The paths cross over from the JVM as one string, since a call per entry is slow.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _hadoop(spark, "util.StringUtils").join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    names = (path.rpartition("/")[2] for path in listing.split("\0"))
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
@@ -30,5 +76,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import TABLE_SCHEMAS
+from rentlake.sources.folders import parquet_writer
 from rentlake.spec import NumberRule
 
 MAX_CONFIGURATION_ROWS = 10_000
@@ -31,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` by `rows` and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows, "overwrite").save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

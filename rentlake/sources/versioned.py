@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.folders import exists, partition_values
+from rentlake.sources.folders import exists, parquet_writer, partition_values
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame) -> None:
         """Write `rows` as the next version. Readers see it only once all of it is written."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(self.version() + 1))
+        writer = parquet_writer(rows, "overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self._folder(self.version() + 1))
 
     def _folder(self, version: int) -> str:
         return f"{self.root}/version={version}"

@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
-from rentlake.session import session_settings
-from rentlake.sources.folders import exists, partition_values
+from rentlake.sources.folders import exists, parquet_writer, partition_values, read_partitions, write_partitions
 
 MAX_SNAPSHOTS_PER_JOB = 1_000_000
 _CLEARING_THREADS = 8
@@ -25,13 +24,6 @@ _CLEARING_THREADS = 8
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
-# Rebalancing needs adaptive execution. Many small snapshots cost time per file rather than per byte, so they
-# must not be packed into one task for being small.
-_WRITE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
-
 
 class Snapshot(NamedTuple):
     """Names the rows of one website and day."""
@@ -102,54 +94,40 @@ class Zone:
         Those of `snapshots` that get no rows become empty snapshots, which keep the schema.
         """
         expected = set(snapshots)
-        emptied = expected - snapshots_in(rows) if expected else set()
-        self._write(rows, "overwrite")
+        earlier = self.stored(expected)
+        outdated = earlier - snapshots_in(rows) if earlier else set()
+        write_partitions(rows, self.root, SNAPSHOT, "overwrite")
+        emptied = outdated | (expected - self.stored(expected))
         no_rows = rows.drop(*SNAPSHOT).limit(0)
 
         @inheritable_thread_target(self.spark)
         def clear(snapshot: Snapshot) -> None:
-            no_rows.write.mode("overwrite").parquet(self._folder(snapshot))
+            parquet_writer(no_rows, "overwrite").save(self._folder(snapshot))
 
         with ThreadPoolExecutor(_CLEARING_THREADS) as pool:
             list(pool.map(clear, emptied))
 
-    def append_new(self, rows: DataFrame, id_columns: Sequence[str]) -> set[Snapshot]:
-        """Add the rows whose id their snapshot does not hold yet, and return the snapshots of `rows`.
+    def append_new(self, rows: DataFrame, id_columns: Sequence[str]) -> None:
+        """Add the rows whose id their snapshot does not hold yet.
 
         Rows with equal ids must be copies. Repeating the call, also after a stop half-way, doubles nothing.
         Only the id columns of the snapshots concerned are read.
         """
-        touched = snapshots_in(rows)
         fresh = rows.distinct()
-        if stored := self.stored(touched):
+        if stored := self.stored(snapshots_in(rows)):
             key = [*SNAPSHOT, *id_columns]
             fresh = fresh.join(self._scan(stored).select(key), key, "left_anti")
-        self._write(fresh.select(rows.columns), "append")
-        return touched
+        write_partitions(fresh.select(rows.columns), self.root, SNAPSHOT, "append")
 
     def _scan(self, snapshots: set[Snapshot]) -> DataFrame:
         folders = [self._folder(snapshot) for snapshot in sorted(snapshots)]
-        schema = self.schema or self._stored_schema(folders)
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        # Spark would otherwise start one listing task per folder.
-        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(
-            self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-        ):
-            rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
-        return rows.withColumn("website", F.coalesce("website", F.lit(""))).select(schema.names)
+        rows = read_partitions(self.spark, self.root, folders, self.schema or self._stored_schema(folders))
+        return rows.fillna("", "website")
 
     def _stored_schema(self, folders: list[str]) -> StructType:
         stored = self.spark.read.parquet(folders[-1]).schema.fields if folders else []
         return StructType(StructType.fromDDL(SNAPSHOT_SCHEMA).fields + stored)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives a small snapshot one file and spreads a large one over many tasks."""
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer = rows.hint("rebalance", *SNAPSHOT).write.partitionBy(SNAPSHOT).mode(mode)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.root)
-
     def _site_folder(self, website: str) -> str:
         name = _ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", website)
         return f"{self.root}/website={name or _UNNAMED}"
