@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import parse_result_count
-from rentlake.functions.paging import page_count
+from rentlake.functions.paging import page_count, page_roles
 from rentlake.operators.listings import rejection_reason
+from rentlake.operators.pagination import count_results
+from rentlake.operators.relational import record
 from rentlake.plans.extraction import Extraction
 from rentlake.schemas import SEARCH, SNAPSHOT
 from rentlake.spec import DEFAULT_PAGING, FULL_RESULT_COUNT, Paging
@@ -34,6 +36,29 @@ def run_summary(captures: DataFrame, extraction: Extraction) -> DataFrame:
     )
 
 
+def crawl_progress(pages: DataFrame, searches: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
+    """Per search and day with a first page: how many of its planned pages exist, and the first that does not."""
+    counts = count_results(pages, searches, paging).select(*SEARCH, "total_pages")
+    page_no, total = F.col("page_no"), F.col("total_pages")
+    roles = pages.select(*SNAPSHOT, "fetched_at", F.inline(page_roles(F.col("url"), paging)))
+    captured = roles.join(counts, SEARCH).where((page_no == 1) | (page_no <= total))
+    # Every page asks for the next one. The first missing page is the lowest that is asked for and not there.
+    asked = F.array(F.struct("page_no", "fetched_at"), record(page_no=page_no + 1, fetched_at=F.lit(None)))
+    numbers = captured.select(*SEARCH, total, F.inline(asked)).groupBy(*SEARCH, total, page_no)
+    is_there = F.col("fetched_at").isNotNull()
+    pages_captured = F.count_if(is_there & (page_no <= total))
+    return (
+        numbers.agg(F.max("fetched_at").alias("fetched_at"))
+        .groupBy(*SEARCH, total)
+        .agg(
+            pages_captured.alias("pages_captured"),
+            (pages_captured == total).alias("complete"),
+            F.min(F.when(~is_there & (page_no <= total), page_no)).alias("first_missing"),
+            F.max("fetched_at").alias("last_fetched_at"),
+        )
+    )
+
+
 def undercounted_searches(counts: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
     """The searches whose count was cut off at a thousands separator, and the pages lost that way."""
     full = counts.withColumn("full_count", parse_result_count("title", FULL_RESULT_COUNT))

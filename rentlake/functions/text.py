@@ -43,6 +43,12 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def outline(text: Column | str) -> Column:
+    """The text with 'a' for each run of words and '9' for each number, and without spaces: 'Rua B, 12' is 'a,9'."""
+    worded = F.regexp_replace(text, r"(?U)[\p{L}\p{M}][\p{L}\p{M}\s]*", "a")
+    return F.regexp_replace(F.regexp_replace(worded, r"\p{Nd}+", "9"), r"(?U)\s+", "")
+
+
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three consecutive code points."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))

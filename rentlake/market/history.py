@@ -3,12 +3,12 @@
 Rows are first reduced to one per offer and day, so an offer's window is never longer than the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import days_spanned
 from rentlake.operators.offers import daily_prices, priced, site_calendar, site_spans
-from rentlake.operators.relational import record, within
+from rentlake.operators.relational import record, run_number, within
 from rentlake.schemas import OFFER, SNAPSHOT
 
 
@@ -47,7 +47,7 @@ def price_history(listings: DataFrame) -> DataFrame:
     timeline = within(OFFER).orderBy("run_date")
     day, price = F.col("run_date"), F.col("price")
     continues = (F.lag(day).over(timeline) == F.col("previous_day")) & (F.lag(price).over(timeline) == price)
-    numbered = _on_site_calendar(listings).withColumn("version_no", _run_number(continues, timeline))
+    numbered = _on_site_calendar(listings).withColumn("version_no", run_number(continues, timeline))
     periods = numbered.groupBy(*OFFER, "version_no").agg(
         F.min(day).alias("valid_from"), F.max_by("next_day", day).alias("valid_to"), F.min(price).alias("price")
     )
@@ -58,7 +58,7 @@ def time_on_market(listings: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Each offer's spells on the market with the price at both ends. A longer gap makes it a relisting."""
     timeline = within(OFFER).orderBy("run_date")
     continues = F.date_diff("run_date", F.lag("run_date").over(timeline)) <= max_gap_days
-    numbered = daily_prices(listings).withColumn("spell_no", _run_number(continues, timeline))
+    numbered = daily_prices(listings).withColumn("spell_no", run_number(continues, timeline))
     spells = numbered.groupBy(*OFFER, "spell_no").agg(
         F.min("run_date").alias("first_seen"),
         F.max("run_date").alias("last_seen"),
@@ -101,8 +101,3 @@ def offer_survival(listings: DataFrame, gone_after_days: int = 3) -> DataFrame:
 
 def _on_site_calendar(listings: DataFrame) -> DataFrame:
     return daily_prices(listings).join(site_calendar(priced(listings)), SNAPSHOT)
-
-
-def _run_number(continues: Column, timeline: WindowSpec) -> Column:
-    """Counts from 1, and goes up at every row that does not continue the one before."""
-    return F.count_if(~continues.eqNullSafe(True)).over(timeline).cast("int")

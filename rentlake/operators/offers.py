@@ -44,7 +44,7 @@ def summarize_offers(listings: DataFrame) -> DataFrame:
     """One row per priced offer.
 
     `offer_id` is its lowest `row_id`. `first_price` and `last_price` are its daily prices on the days
-    `first_seen` and `last_seen`.
+    `first_seen` and `last_seen`, and `lowest_price` is the lowest on any day.
     """
     days = priced(listings).groupBy(*OFFER, "run_date").agg(
         F.min("row_id").alias("row_id"), F.min("price").alias("price")
@@ -55,4 +55,5 @@ def summarize_offers(listings: DataFrame) -> DataFrame:
         F.max("run_date").alias("last_seen"),
         F.min_by("price", "run_date").alias("first_price"),
         F.max_by("price", "run_date").alias("last_price"),
+        F.min("price").alias("lowest_price"),
     )

@@ -22,6 +22,11 @@ def within(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def run_number(continues: Column, timeline: WindowSpec) -> Column:
+    """Counts from 1, and goes up at every row of the timeline that does not continue the one before."""
+    return F.count_if(~continues.eqNullSafe(True)).over(timeline).cast("int")
+
+
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each group by `order`, in which null comes first. Tasks reduce before shuffling."""
     others = F.struct(*(column for column in rows.columns if column not in keys))

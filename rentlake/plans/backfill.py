@@ -10,8 +10,8 @@ from rentlake.functions.numbers import is_finite
 from rentlake.plans.promotion import write_processed
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.scratch import materialize
-from rentlake.sources.folders import exists
-from rentlake.sources.zones import Snapshot, Zone, snapshots_in
+from rentlake.sources.folders import exists, parquet_writer
+from rentlake.sources.zones import Snapshot, Zone, snapshot_table, snapshots_in
 
 
 class ZoneMismatchError(RuntimeError):
@@ -50,8 +50,7 @@ class Backfill:
         snapshots = self.unfinished()[: self.snapshots_per_step]
         if snapshots:
             write_processed(Zone(self.spark, self.raw_root).read(snapshots), snapshots, self.processed_root)
-            entries = self.spark.createDataFrame(snapshots, SNAPSHOT_SCHEMA)
-            entries.repartition(1).write.mode("append").parquet(self.ledger_root)
+            parquet_writer(snapshot_table(self.spark, snapshots).coalesce(1), "append").save(self.ledger_root)
         return snapshots
 
     def unfinished(self) -> list[Snapshot]:

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.linkage import addresses, homes
+from rentlake.linkage.register import HomeRegister
+from rentlake.operators.batches import day_batches
 from rentlake.queries.inputs import stored_listings
+from rentlake.scratch import scratch_folder
+from rentlake.sources.versioned import VersionedTable
 
 
 def normalize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +28,11 @@ def cross_site_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer with the cluster of offers that describe the same home."""
     return homes.property_clusters(stored_listings(spark, data_dir))
+
+
+def property_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best record of every home, in a register built from the earlier days and updated with the later ones."""
+    register = HomeRegister(VersionedTable(spark, scratch_folder(spark, "homes")))
+    for batch in day_batches(stored_listings(spark, data_dir), 2):
+        register.update(batch)
+    return register.homes()

@@ -36,7 +36,7 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings parsed from card texts, written to a raw zone and read back."""
-    listings = project_listing(read_table(spark, data_dir, "card_texts"))
+    listings = project_listing(read_table(spark, data_dir, "card_texts").drop("read_at"))
     return write_zone(listings, scratch_folder(spark, "raw")).read()
 
 

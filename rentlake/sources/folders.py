@@ -60,8 +60,8 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     if not file_system.exists(location):
         return []
     # The paths cross over from the JVM as one string, since a call per entry is slow.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    listing = _hadoop(spark, "util.StringUtils").join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
     names = (path.rpartition("/")[2] for path in listing.split("\0"))
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
@@ -76,9 +76,9 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _hadoop(spark, "fs.Path")(path)
+    location = _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _hadoop(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+def _jvm_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_table(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """No rows, with the declared schema of `table`."""
+    return spark.createDataFrame([], TABLE_SCHEMAS[table]).limit(0)
+
+
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` by `rows` and return it as read back."""
     parquet_writer(rows, "overwrite").save(path)

@@ -8,6 +8,7 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,12 @@ def snapshots_in(rows: DataFrame) -> set[Snapshot]:
     return {Snapshot(*row) for row in collect_bounded(rows.select(SNAPSHOT).distinct(), MAX_SNAPSHOTS_PER_JOB)}
 
 
+def snapshot_table(spark: SparkSession, snapshots: Iterable[Snapshot]) -> DataFrame:
+    """The given websites and days as a table."""
+    schema = pa.schema({"website": pa.string(), "run_date": pa.date32()})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SNAPSHOT, each)) for each in snapshots], schema))
+
+
 @dataclass(frozen=True)
 class Zone:
     """The snapshots under `root`, laid out as `website=<site>/run_date=<day>/`.
