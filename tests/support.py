@@ -42,10 +42,14 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
     wanted = _sorted(tuple(row[name] for name in columns) for row in expected)
     for found_row, wanted_row in zip(found, wanted):
         if found_row != wanted_row:
-            assert found_row == pytest.approx(wanted_row, rel=1e-9, nan_ok=True)
+            assert found_row == tuple(map(_with_tolerance, wanted_row))
     assert len(found) == len(wanted)
 
 
+def _with_tolerance(value):
+    return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_naive_utc, row)) for row in rows), key=lambda row: list(map(_sortable, row)))
 

@@ -16,7 +16,7 @@ STATEMENTS = {
     **dict.fromkeys(FAITHFUL_COPIES, "all_listings"),
     "write_raw": "project_listing",
 }
-# These are judged by their error in test_estimates, test_models and test_register.
+# These are judged by their error in test_estimates, test_models and test_linkage.
 INEXACT = {
     *["approx_distinct_offers", "approx_rent_quantiles", "frequent_addresses", "audit_sample", "property_register"],
     *(name for name, query in QUERIES.items() if query.__module__.endswith("models")),
