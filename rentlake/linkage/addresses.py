@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions import locations
-from rentlake.functions.text import empty_to_null, fold_text, plain_text, trigrams
+from rentlake.functions.text import empty_to_null, fold_text, is_blank, plain_text, trigrams
 from rentlake.linkage.candidates import candidate_pairs
 from rentlake.operators.sizing import by_group_size
 from rentlake.schemas import LISTING_TEXTS
@@ -34,30 +34,32 @@ def normalize_locations(listings: DataFrame) -> DataFrame:
 
 def similar_addresses(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Every pair of addresses in a neighborhood whose trigram sets have a Jaccard index of at least `threshold`."""
-    stored = listings.select(LISTING_TEXTS).distinct()
-    plain = stored.withColumns({name: plain_text(name) for name in LISTING_TEXTS})
-    addresses = plain.where((F.col("neighborhood") != "") & (F.length("address") >= 3)).distinct()
+    stored = listings.select(LISTING_TEXTS).where(~is_blank("neighborhood")).distinct()
+    plain = stored.select(plain_text("neighborhood").alias("neighborhood"), plain_text("address").alias("text"))
     # The margin keeps a product that should be whole from being rounded down.
-    may_lack = F.floor(F.size(trigrams("address")) * (1 - threshold) + 1e-6)
-    pairs = candidate_pairs(addresses, ["neighborhood"], "address", trigrams("address"), may_lack)
-    a, b = trigrams("address_a"), trigrams("address_b")
-    similarity = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+    may_lack = (F.size("tokens") * (1 - threshold) + 1e-6).cast("int")
+    pairs = candidate_pairs(plain.distinct().withColumn("tokens", trigrams("text")), ["neighborhood"], may_lack)
+    shared = F.size(F.array_intersect("a.tokens", "b.tokens"))
+    similarity = F.try_divide(shared, F.size("a.tokens") + F.size("b.tokens") - shared)
+    return pairs.where(similarity >= threshold).select("neighborhood", *_in_order(), similarity.alias("similarity"))
 
 
 def near_spellings(addresses: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """Every pair `address_a` < `address_b` of distinct addresses in a block within that Levenshtein distance."""
 
     def directly(few: DataFrame) -> DataFrame:
-        first, second = (few.withColumnRenamed("address", name) for name in ("address_a", "address_b"))
-        return first.join(second, list(block)).where(F.col("address_a") < F.col("address_b"))
+        first, second = (few.select(*block, F.struct("text").alias(name)) for name in "ab")
+        return first.join(second, list(block)).where(F.col("a.text") < F.col("b.text")).select(*block, *_in_order())
 
     def by_rare_trigrams(many: DataFrame) -> DataFrame:
         # One edit destroys at most three trigrams. The padding gives short addresses enough of them.
-        padded = trigrams(F.format_string("  %s  ", "address"))
-        return candidate_pairs(many, block, "address", padded, F.lit(3 * max_edits))
+        tokenized = many.withColumn("tokens", trigrams(F.format_string("  %s  ", "text")))
+        return candidate_pairs(tokenized, block, F.lit(3 * max_edits)).select(*block, *_in_order())
 
-    pairs = by_group_size(
-        addresses.select(*block, "address"), block, small=directly, hot=by_rare_trigrams, small_rows=_FEW_SPELLINGS
-    )
+    texts = addresses.select(*block, F.col("address").alias("text"))
+    pairs = by_group_size(texts, block, small=directly, hot=by_rare_trigrams, small_rows=_FEW_SPELLINGS)
     return pairs.where(F.levenshtein("address_a", "address_b", max_edits) >= 0)
+
+
+def _in_order() -> list[Column]:
+    return [F.least("a.text", "b.text").alias("address_a"), F.greatest("a.text", "b.text").alias("address_b")]

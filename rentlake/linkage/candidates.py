@@ -4,6 +4,9 @@ This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Sort the tokens o
 order, rarest first. If a partner may lack k of a text's tokens, the first token that both share is among the
 text's first k + 1, and the second among its first k + 2. So each text is filed under those few tokens, or under
 two at a time where one alone is too common to narrow things down, and meets only the texts filed with it.
+
+Most of those are then ruled out on the spot by a 64-bit fingerprint in which every token flips one bit
+(Sandes, Teodoro and Melo, 2020): two fingerprints cannot differ in more bits than their texts do in tokens.
 """
 
 from collections.abc import Sequence
@@ -15,35 +18,28 @@ from rentlake.operators.relational import join_null_safe, record
 from rentlake.operators.sizing import by_group_size
 from rentlake.scratch import materialize
 
-RARE_UP_TO = 32
+# A token that no more texts of a block have is a signature by itself.
+_RARE_UP_TO = 32
 _TILE_ROWS = 1_000
 _COMMONEST = 2**63 - 1
 
 
-def candidate_pairs(
-    texts: DataFrame, block: Sequence[str], text: str, tokens: Column, may_lack: Column, rare_up_to: int = RARE_UP_TO
-) -> DataFrame:
-    """The pairs `<text>_a` < `<text>_b` within a block that may match, each once, with the block's columns.
+def candidate_pairs(texts: DataFrame, block: Sequence[str], may_lack: Column) -> DataFrame:
+    """The pairs `a`, `b` within a block that may match, each once, with the block's columns.
 
-    `texts` are distinct and `tokens` is a text's set of tokens. The result holds every pair in which neither
-    text lacks more than `may_lack` of the other's tokens.
+    Every row has a `text` that is distinct within its block, and its set of `tokens`; `a` and `b` are structs of
+    the two. The result holds every pair in which neither lacks more than `may_lack` of the other's tokens.
     """
-    numbered = materialize(texts.select(*block, text, F.monotonically_increasing_id().alias("id")))
-    tokenized = numbered.select(
-        "id", F.xxhash64(*block).alias("block"), may_lack.cast("int").alias("may_lack"), tokens.alias("tokens")
-    )
-    filed = materialize(_file_under_signatures(tokenized, rare_up_to))
+    numbered = materialize(texts.select(*block, "text", "tokens", F.monotonically_increasing_id().alias("id")))
+    tokenized = numbered.select("id", F.xxhash64(*block).alias("block"), may_lack.alias("may_lack"), "tokens")
+    filed = materialize(_file_under_signatures(tokenized))
     met = by_group_size(filed, ["signature"], small=_meet, hot=_meet_in_tiles, small_rows=_TILE_ROWS).distinct()
-    first = numbered.withColumnRenamed(text, "first")
-    second = numbered.withColumnsRenamed({text: "second", "id": "other_id"})
-    return (
-        met.join(first, "id")
-        .join(second, ["other_id", *block])
-        .select(*block, F.least("first", "second").alias(f"{text}_a"), F.greatest("first", "second").alias(f"{text}_b"))
-    )
+    first = numbered.select("id", *block, F.struct("text", "tokens").alias("a"))
+    second = numbered.select(F.col("id").alias("other_id"), *block, F.struct("text", "tokens").alias("b"))
+    return met.join(first, "id").join(second, ["other_id", *block]).select(*block, "a", "b")
 
 
-def _file_under_signatures(tokenized: DataFrame, rare_up_to: int) -> DataFrame:
+def _file_under_signatures(tokenized: DataFrame) -> DataFrame:
     occurrences = tokenized.select("id", "block", "may_lack", F.explode("tokens").alias("token"))
     frequencies = occurrences.groupBy("block", "token").agg(F.count("*").alias("texts"))
     # Two fillers that all texts share stand in for the common tokens that very short texts need not have.
@@ -52,15 +48,19 @@ def _file_under_signatures(tokenized: DataFrame, rare_up_to: int) -> DataFrame:
     prefixes = (
         join_null_safe(occurrences, frequencies, ["block", "token"])
         .groupBy("id", "block", "may_lack")
-        .agg(F.slice(rarest_first, 1, F.col("may_lack") + 2).alias("prefix"))
+        .agg(
+            F.slice(rarest_first, 1, F.col("may_lack") + 2).alias("prefix"),
+            F.expr("bit_xor(shiftleft(1L, hash(token) & 63))").alias("fingerprint"),
+        )
     )
+    carried = ["id", "may_lack", "fingerprint"]
     leads = prefixes.select(
-        "id", "block", F.col("prefix.token").alias("tokens"), F.posexplode("prefix").alias("position", "lead")
+        *carried, "block", F.col("prefix.token").alias("tokens"), F.posexplode("prefix").alias("position", "lead")
     ).where((F.col("position") < F.size("tokens") - 1) & (F.col("lead.texts") > 1))
     later_tokens = F.slice("tokens", F.col("position") + 2, F.size("tokens"))
-    companions = F.when(F.col("lead.texts") > rare_up_to, later_tokens)
-    combined = leads.select("id", "block", "lead.token", F.explode_outer(companions).alias("companion"))
-    return combined.select("id", F.xxhash64("block", "token", "companion").alias("signature"))
+    companions = F.when(F.col("lead.texts") > _RARE_UP_TO, later_tokens)
+    combined = leads.select(*carried, "block", "lead.token", F.explode_outer(companions).alias("companion"))
+    return combined.select(*carried, F.xxhash64("block", "token", "companion").alias("signature"))
 
 
 def _meet(filed: DataFrame) -> DataFrame:
@@ -71,12 +71,14 @@ def _meet_in_tiles(filed: DataFrame) -> DataFrame:
     """Deal the texts of a crowded signature into tiles, so that many tasks share its pairs."""
     sizes = filed.groupBy("signature").agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
     sized = join_null_safe(filed, sizes, ["signature"])
-    dealt = sized.select("id", "signature", (F.pmod(F.xxhash64("id"), "tiles") + 1).alias("tile"))
-    copied = sized.select("id", "signature", F.explode(F.sequence(F.lit(1), "tiles")).alias("tile"))
+    dealt = sized.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles") + 1)
+    copied = sized.withColumn("tile", F.explode(F.sequence(F.lit(1), "tiles")))
     keys, cores = ["signature", "tile"], filed.sparkSession.sparkContext.defaultParallelism
     return _pair_up(dealt.repartition(cores, *keys), copied.repartition(cores, *keys), keys)
 
 
 def _pair_up(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    pairs = left.join(right.withColumnRenamed("id", "other_id"), keys)
-    return pairs.where(F.col("id") < F.col("other_id")).select("id", "other_id")
+    others = right.select(*keys, *(F.col(name).alias(f"other_{name}") for name in ("id", "may_lack", "fingerprint")))
+    differing = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
+    may_match = (F.col("id") < F.col("other_id")) & (differing <= F.col("may_lack") + F.col("other_may_lack"))
+    return left.join(others, keys).where(may_match).select("id", "other_id")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.text import squeeze_text
 from rentlake.linkage.homes import BLOCK, DEFAULT_LINK_RULE, LinkRule, cluster_offers, comparable_texts, linkable
-from rentlake.operators.offers import summarize_offers
-from rentlake.operators.relational import join_null_safe
+from rentlake.operators.offers import last_price, summarize_offers
+from rentlake.operators.relational import aggregate_sorted, join_null_safe
 from rentlake.schemas import LISTING_TEXTS, OFFER
 from rentlake.scratch import materialize
 from rentlake.sources.versioned import VersionedTable
@@ -69,7 +69,7 @@ class HomeRegister:
         description = F.struct(*(name for name in OFFER if name != "website"))
         homes = self.table.read().groupBy("home_id").agg(
             F.max_by(description, merit).alias("best"),
-            _latest_price().alias("price"),
+            last_price("last_price", "last_seen").alias("price"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.count("*").alias("offers"),
@@ -88,14 +88,16 @@ class HomeRegister:
             "linked_price": F.lit(None).cast("double"),
             "has_founded": F.lit(False),
         }
-        sightings = summarize_offers(linkable(listings)).drop("first_price").withColumns(unlinked)
+        sightings = summarize_offers(linkable(listings)).drop("first_price", "days").withColumns(unlinked)
         if version:
             sightings = sightings.unionByName(self.table.read())
-        offers = sightings.groupBy(OFFER).agg(
-            _senior_id().alias("offer_id"),
-            _latest_price().alias("last_price"),
-            *(F.min(name).alias(name) for name in ("registered_in", "first_seen", "lowest_price")),
-            *(F.max(name).alias(name) for name in ("last_seen", "home_id", "linked_price", "has_founded")),
+        offers = aggregate_sorted(
+            sightings,
+            OFFER,
+            offer_id=_senior_id(),
+            last_price=last_price("last_price", "last_seen"),
+            **{name: F.min(name) for name in ("registered_in", "first_seen", "lowest_price")},
+            **{name: F.max(name) for name in ("last_seen", "home_id", "linked_price", "has_founded")},
         )
         texts = comparable_texts()
         return offers.withColumn("block", F.xxhash64(*(texts.get(name, name) for name in BLOCK)))
@@ -103,7 +105,3 @@ class HomeRegister:
 
 def _senior_id() -> Column:
     return F.min_by("offer_id", F.struct("registered_in", "offer_id"))
-
-
-def _latest_price() -> Column:
-    return F.max_by("last_price", F.struct("last_seen", -F.col("last_price")))

@@ -64,6 +64,7 @@ def _clip(group: np.ndarray, x: np.ndarray, rows: np.ndarray, deviations: float)
 
 def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
     """What remains of a neighborhood is always an interval, so a pass is one aggregation that narrows it."""
+    values = materialize(values)
     x, rows, mean, kept = map(F.col, ["x", "rows", "mean", "kept"])
     unsettled = values.groupBy("neighborhood").agg(
         F.sum(rows).alias("total"), F.min(x).alias("low"), F.max(x).alias("high"), F.avg(x).alias("origin")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.locations import city
 from rentlake.functions.numbers import array_median, is_finite
-from rentlake.operators.offers import once_per_row, priced, priced_by_area, summarize_offers
+from rentlake.operators.offers import priced, priced_by_area, summarize_offers
 from rentlake.operators.ordering import number_in_slices
 from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators.relational import join_null_safe, record, top_per_group, within
@@ -39,11 +39,11 @@ def rent_outliers(listings: DataFrame, reach: float = 3.0, min_listings: int = 8
     keys = ["run_date", "neighborhood"]
     rows = priced_by_area(listings).dropna(subset="neighborhood").select("row_id", *keys, "price_m2")
     quartiles = aggregate_with_quantiles(
-        once_per_row(rows, *keys, "price_m2"),
+        rows,
         keys,
         {"listings": F.count("*")},
         {"q1": Quantile("price_m2", 0.25), "q3": Quantile("price_m2", 0.75)},
-        at_most=largest_group(listings, keys),
+        distinct=True,
     )
     rent, q1, q3 = map(F.col, ["price_m2", "q1", "q3"])
     margin = reach * (q3 - q1)

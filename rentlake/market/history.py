@@ -3,12 +3,14 @@
 Rows are first reduced to one per offer and day, so an offer's window is never longer than the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.dates import days_spanned
 from rentlake.operators.offers import daily_prices, priced, site_calendar, site_spans
-from rentlake.operators.relational import record, run_number, within
+from rentlake.operators.relational import named, record, run_number, within
 from rentlake.schemas import OFFER, SNAPSHOT
 
 
@@ -44,27 +46,32 @@ def price_history(listings: DataFrame) -> DataFrame:
     A period runs from `valid_from` up to but not including `valid_to`, which is null while it lasts. Days on
     which the website was not crawled do not interrupt it.
     """
-    timeline = within(OFFER).orderBy("run_date")
-    day, price = F.col("run_date"), F.col("price")
-    continues = (F.lag(day).over(timeline) == F.col("previous_day")) & (F.lag(price).over(timeline) == price)
-    numbered = _on_site_calendar(listings).withColumn("version_no", run_number(continues, timeline))
-    periods = numbered.groupBy(*OFFER, "version_no").agg(
-        F.min(day).alias("valid_from"), F.max_by("next_day", day).alias("valid_to"), F.min(price).alias("price")
+
+    def continues(earlier: Column, later: Column) -> Column:
+        return (earlier["next_day"] == later["run_date"]) & (earlier["price"] == later["price"])
+
+    periods = _runs(
+        _on_site_calendar(listings).drop("previous_day"),
+        continues,
+        "version_no",
+        valid_from=F.min("run_date"),
+        valid_to=F.max_by("next_day", "run_date"),
+        price=F.min("price"),
     )
     return periods.select(*OFFER, "valid_from", "valid_to", "price", "version_no")
 
 
 def time_on_market(listings: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Each offer's spells on the market with the price at both ends. A longer gap makes it a relisting."""
-    timeline = within(OFFER).orderBy("run_date")
-    continues = F.date_diff("run_date", F.lag("run_date").over(timeline)) <= max_gap_days
-    numbered = daily_prices(listings).withColumn("spell_no", run_number(continues, timeline))
-    spells = numbered.groupBy(*OFFER, "spell_no").agg(
-        F.min("run_date").alias("first_seen"),
-        F.max("run_date").alias("last_seen"),
-        F.min_by("price", "run_date").alias("first_price"),
-        F.max_by("price", "run_date").alias("last_price"),
-        F.count("*").alias("days_seen"),
+    spells = _runs(
+        daily_prices(listings),
+        lambda earlier, later: F.date_diff(later["run_date"], earlier["run_date"]) <= max_gap_days,
+        "spell_no",
+        first_seen=F.min("run_date"),
+        last_seen=F.max("run_date"),
+        first_price=F.min_by("price", "run_date"),
+        last_price=F.max_by("price", "run_date"),
+        days_seen=(F.max("day_no") - F.min("day_no") + 1).cast("bigint"),
     )
     return spells.join(site_spans(priced(listings)), "website").select(
         *OFFER,
@@ -101,3 +108,22 @@ def offer_survival(listings: DataFrame, gone_after_days: int = 3) -> DataFrame:
 
 def _on_site_calendar(listings: DataFrame) -> DataFrame:
     return daily_prices(listings).join(site_calendar(priced(listings)), SNAPSHOT)
+
+
+def _runs(days: DataFrame, continues: Callable[[Column, Column], Column], number: str, **ends: Column) -> DataFrame:
+    """One row per run of an offer's days in which each continues the one before, counted from 1 in `number`.
+
+    The days inside a run are dropped early, so the aggregates `ends` see only its first and last. They may use
+    `day_no`, which counts all days of the offer.
+    """
+    timeline = within(OFFER).orderBy("run_date")
+    day = F.struct(*(name for name in days.columns if name not in OFFER))
+    marked = days.repartition(*OFFER).withColumns(
+        {
+            "day_no": F.row_number().over(timeline),
+            "follows": continues(F.lag(day).over(timeline), day),
+            "is_followed": continues(day, F.lead(day).over(timeline)),
+        }
+    )
+    edges = marked.where(~(F.col("follows") & F.col("is_followed")).eqNullSafe(True))
+    return edges.withColumn(number, run_number(F.col("follows"), timeline)).groupBy(*OFFER, number).agg(*named(ends))

@@ -26,7 +26,7 @@ def neighborhood_rents(listings: DataFrame) -> DataFrame:
         }
     )
     return aggregate_with_quantiles(
-        once_per_row(rows, *keys, "website", "price", "price_m2", "fee"),
+        rows.select("row_id", *keys, "website", "price", "price_m2", "fee"),
         keys,
         {"listings": F.count("*"), "websites": F.size(F.collect_set("website")).cast("bigint")},
         {
@@ -36,7 +36,7 @@ def neighborhood_rents(listings: DataFrame) -> DataFrame:
             "median_price_m2": Quantile("price_m2", 0.5),
             "median_condominium": Quantile("fee", 0.5),
         },
-        at_most=largest_group(listings, keys),
+        distinct=True,
     )
 
 

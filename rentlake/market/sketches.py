@@ -10,7 +10,7 @@ from rentlake.functions.text import plain_text
 from rentlake.operators.offers import priced
 from rentlake.schemas import OFFER, SNAPSHOT
 
-# 2^14 registers take 8 KB per sketch and give a standard error of 0.8%.
+# 2^14 registers take 16 KB per sketch and give a standard error of 0.8%.
 _REGISTER_BITS = 14
 _MERGING_TASKS = 256
 

@@ -3,6 +3,8 @@
 Cards that were read elsewhere show what the texts of each field look like. A field's selector is the class list
 whose texts look most like that, the card's is the one that most often encloses those fields, and the title's is
 the one whose number accounts for the cards on its page. Sites change, so every day is learned by itself.
+
+Only elements that carry a class can be learned, and only fields that are worded like those of the known cards.
 """
 
 from collections import Counter, defaultdict
@@ -36,7 +38,8 @@ def learn_card_layout(
         latest_pages(map_html(loaded_captures(captures), _describe_kinds, _KINDS_SCHEMA)).select(*SNAPSHOT, "kinds")
     )
     kinds = pages.select(*SNAPSHOT, F.inline("kinds"))
-    fields = materialize(_choose(_field_candidates(kinds, known_cards), F.desc("position"), min_confidence))
+    candidates = _once_per_card(materialize(_field_candidates(kinds, known_cards)))
+    fields = _choose(candidates, F.desc("position"), min_confidence)
     cards = materialize(_choose(_card_candidates(kinds, fields), F.desc("position"), min_confidence))
     titles = _choose(_title_candidates(pages, cards, paging), F.asc("position"), min_confidence)
     return titles.unionByName(cards).unionByName(fields)
@@ -74,29 +77,30 @@ def _describe_kinds(page: Page, _selectors: list) -> tuple:
 
 
 def _field_candidates(kinds: DataFrame, known_cards: DataFrame) -> DataFrame:
-    """Score a class list by how far the outlines of its texts are distributed like those of a field."""
+    """Score a class list by the number of its texts that, going by their outline, are a given field."""
     examples = field_examples(known_cards).groupBy("field_name", "field_text").count()
     known = examples.groupBy("field_name", outline("field_text").alias("outline")).agg(F.sum("count").alias("known"))
-    field_sizes = known.groupBy("field_name").agg(F.sum("known").alias("field_size"))
-    wordings = known.join(field_sizes, "field_name").select(
-        "field_name",
-        "outline",
-        (F.col("known") / F.col("field_size")).alias("share_of_field"),
-        (F.col("known") / F.sum("known").over(Window.partitionBy("outline"))).alias("chance_of_field"),
-    )
+    chance = F.col("known") / F.sum("known").over(Window.partitionBy("outline"))
 
     texts = kinds.select(*_KIND, F.explode("texts").alias("text"))
     found = texts.groupBy(*_KIND, outline("text").alias("outline")).count()
+    scores = (
+        found.join(known.withColumn("chance", chance), "outline")
+        .groupBy(*_KIND, "field_name")
+        .agg(F.sum(F.col("count") * F.col("chance")).alias("score"))
+    )
     sizes = kinds.groupBy(_KIND).agg(
         F.sum(F.size(F.array_remove("texts", ""))).alias("elements"), F.min("position").alias("position")
     )
-    matched = found.join(wordings, "outline").join(sizes, _KIND)
-    count, elements = F.col("count"), F.col("elements")
-    confidence = F.sum(count * F.col("chance_of_field")) / elements
-    overlap = F.sum(F.least(count, elements * F.col("share_of_field")))
-    return matched.groupBy(*_KIND, "field_name", "elements", "position").agg(
-        confidence.alias("confidence"), (overlap * confidence).alias("score")
-    )
+    return scores.join(sizes, _KIND).withColumn("confidence", F.col("score") / F.col("elements"))
+
+
+def _once_per_card(candidates: DataFrame) -> DataFrame:
+    """Mark down a class list with more elements than the fields usually have: those are parts of a field."""
+    leaders = candidates.groupBy(*SNAPSHOT, "field_name").agg(F.max("score").alias("score"))
+    usual = leaders.groupBy(SNAPSHOT).agg(F.median("score").alias("usual"))
+    excess = F.greatest(F.col("elements") / F.col("usual"), F.lit(1))
+    return candidates.join(usual, SNAPSHOT).withColumn("score", F.col("score") / excess**2)
 
 
 def _card_candidates(kinds: DataFrame, fields: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """Cutting a stored table into consecutive batches, to feed it through an incremental job."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def arrival_batches(scanned: DataFrame, count: int) -> list[DataFrame]:
-    """`count` batches of similar size that together hold every row of a file scan, in stored order."""
-    return _cut(scanned, F.monotonically_increasing_id(), count)
+    """`count` batches that together hold every row of a Parquet scan, following the order within its files.
+
+    A row's batch depends on its place in its file alone, so it is the same however the scan is split.
+    """
+    return _cut(scanned, F.col("_metadata.row_index"), count)
 
 
 def day_batches(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -15,15 +20,9 @@ def day_batches(rows: DataFrame, count: int) -> list[DataFrame]:
 
 
 def _cut(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    if count == 1:
-        return [rows]
-    placed, place = rows.withColumn("_place", position), F.col("_place")
-    cuts = placed.select(F.percentile_approx(place, [step / count for step in range(1, count)], 100)).first()[0]
-    if cuts is None:
+    first, last = rows.select(F.min(position), F.max(position)).first()
+    if first is None:
         return [rows] * count
-    spans = [
-        place <= cuts[0],
-        *((place > lower) & (place <= upper) for lower, upper in zip(cuts, cuts[1:])),
-        place > cuts[-1],
-    ]
-    return [placed.where(span).drop("_place") for span in spans]
+    ends = [first + (last - first) * step // count for step in range(1, count + 1)]
+    later = (rows.where((position > previous) & (position <= end)) for previous, end in pairwise(ends))
+    return [rows.where(position <= ends[0]), *later]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.text import is_blank, squeeze_text, strip_text
+from rentlake.operators.relational import aggregate_sorted
 from rentlake.schemas import LISTING, LISTING_TEXTS, SNAPSHOT
 
 
@@ -51,14 +52,11 @@ def dedupe_listings(listings: DataFrame) -> DataFrame:
 
     Copies agree in all listing columns, apart from the case and spacing of their texts.
     """
-    compared = [
-        (F.lower(squeeze_text(name)) if name in LISTING_TEXTS else F.col(name)).alias(f"same_{name}")
-        for name in LISTING
-    ]
-    groups = listings.groupBy(*SNAPSHOT, *compared).agg(
-        F.min(F.struct("page_no", "card_pos", "row_id", *LISTING)).alias("first"), F.count("*").alias("copies")
-    )
-    return groups.select("first.row_id", *SNAPSHOT, *(f"first.{name}" for name in LISTING), "copies")
+    compared = {f"same_{name}": F.lower(squeeze_text(name)) for name in LISTING_TEXTS}
+    keys = [*SNAPSHOT, *compared, *(name for name in LISTING if name not in LISTING_TEXTS)]
+    first = F.min(F.struct("page_no", "card_pos", "row_id", *LISTING_TEXTS))
+    groups = aggregate_sorted(listings.withColumns(compared), keys, first=first, copies=F.count("*"))
+    return groups.select("*", "first.*").select("row_id", *SNAPSHOT, *LISTING, "copies")
 
 
 def _text_columns(rows: DataFrame, columns: Sequence[str] | None) -> list[str]:

@@ -1,8 +1,9 @@
 """From the rows of daily snapshots to offers. Everything here is reduced in each task before it is shuffled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlake.operators.relational import aggregate_sorted
 from rentlake.schemas import OFFER, SNAPSHOT
 
 
@@ -40,20 +41,30 @@ def site_spans(listings: DataFrame) -> DataFrame:
     )
 
 
+def first_price(price: str = "price", day: str = "run_date") -> Column:
+    """Aggregates to the lowest price of the earliest day."""
+    return F.min(F.struct(day, price))[price]
+
+
+def last_price(price: str = "price", day: str = "run_date") -> Column:
+    """Aggregates to the lowest price of the latest day."""
+    return -F.max(F.struct(day, F.negative(price).alias(price)))[price]
+
+
 def summarize_offers(listings: DataFrame) -> DataFrame:
-    """One row per priced offer.
+    """One row per priced offer. Spark computes only those of its columns that are used.
 
-    `offer_id` is its lowest `row_id`. `first_price` and `last_price` are its daily prices on the days
-    `first_seen` and `last_seen`, and `lowest_price` is the lowest on any day.
+    `offer_id` is its lowest `row_id`, and `days` the set of its days. `first_price` and `last_price` are its daily
+    prices on the days `first_seen` and `last_seen`, and `lowest_price` is the lowest on any day.
     """
-    days = priced(listings).groupBy(*OFFER, "run_date").agg(
-        F.min("row_id").alias("row_id"), F.min("price").alias("price")
-    )
-    return days.groupBy(OFFER).agg(
-        F.min("row_id").alias("offer_id"),
-        F.min("run_date").alias("first_seen"),
-        F.max("run_date").alias("last_seen"),
-        F.min_by("price", "run_date").alias("first_price"),
-        F.max_by("price", "run_date").alias("last_price"),
-        F.min("price").alias("lowest_price"),
+    return aggregate_sorted(
+        priced(listings),
+        OFFER,
+        offer_id=F.min("row_id"),
+        first_seen=F.min("run_date"),
+        last_seen=F.max("run_date"),
+        first_price=first_price(),
+        last_price=last_price(),
+        lowest_price=F.min("price"),
+        days=F.collect_set("run_date"),
     )

@@ -30,7 +30,7 @@ def count_results(pages: DataFrame, searches: DataFrame, paging: Paging = DEFAUL
     Both numbers are null if the title announces no count.
     """
     titles = pages.select("website", "run_date", F.col("url").alias("search_url"), "title")
-    first_pages = titles.join(searches.select("website", "search_url").distinct(), ["website", "search_url"])
+    first_pages = titles.join(searches, ["website", "search_url"], "left_semi")
     counted = first_pages.select(
         *SEARCH, "title", parse_result_count("title", paging.result_count).alias("result_count")
     )

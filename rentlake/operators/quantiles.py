@@ -25,22 +25,26 @@ def aggregate_with_quantiles(
     aggregates: Mapping[str, Column],
     quantiles: Mapping[str, Quantile],
     *,
+    distinct: bool = False,
     weight: str | None = None,
     at_most: int | None = None,
 ) -> DataFrame:
     """One row per group with ordinary `aggregates` and exact `quantiles`, which skip nulls.
 
-    A row counts `weight` times in the quantiles. Spark's own percentile holds all values of a group in one
-    task, so it is used only for groups that are known to be small. `at_most` is as in `by_group_size`.
+    Spark's own percentile holds all values of a group in one task, so it is used only for groups that are known
+    to be small. With `distinct`, equal rows count once. A row counts `weight` times in the quantiles. `at_most`
+    is as in `by_group_size`.
     """
     times = F.col(weight) if weight else F.lit(1)
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        return part.groupBy(*keys).agg(*named(aggregates), *named(_percentiles(quantiles, times)))
+        counted = part.distinct() if distinct else part
+        return counted.groupBy(*keys).agg(*named(aggregates), *named(_percentiles(quantiles, times)))
 
     def in_slices(part: DataFrame) -> DataFrame:
-        ordinary = part.groupBy(*keys).agg(*named(aggregates))
-        return join_null_safe(ordinary, _sliced_quantiles(part, keys, quantiles, times), keys, "left")
+        counted = part.distinct() if distinct else part
+        ordinary = counted.groupBy(*keys).agg(*named(aggregates))
+        return join_null_safe(ordinary, _sliced_quantiles(counted, keys, quantiles, times), keys, "left")
 
     return by_group_size(rows, keys, small=in_one_task, hot=in_slices, at_most=at_most)
 

@@ -17,11 +17,22 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame, id_columns: Sequence[str]) -> DataFrame:
+    """One row for each id that `stored` lacks. Both steps share one shuffle."""
+    ids = list(id_columns)
+    return rows.dropDuplicates(ids).join(stored.select(ids), ids, "left_anti").select(rows.columns)
+
+
 def within(keys: Sequence[str]) -> WindowSpec:
     """A window per group. The leading hash lets the sort compare one number instead of several texts."""
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Group and aggregate with the hash of `within`, for aggregates over structs or arrays, for which Spark sorts."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*named(aggregates)).drop("_hash")
+
+
 def run_number(continues: Column, timeline: WindowSpec) -> Column:
     """Counts from 1, and goes up at every row of the timeline that does not continue the one before."""
     return F.count_if(~continues.eqNullSafe(True)).over(timeline).cast("int")
@@ -30,7 +41,7 @@ def run_number(continues: Column, timeline: WindowSpec) -> Column:
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each group by `order`, in which null comes first. Tasks reduce before shuffling."""
     others = F.struct(*(column for column in rows.columns if column not in keys))
-    kept = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("kept"))
+    kept = aggregate_sorted(rows, keys, kept=F.max_by(others, F.struct(*order)))
     return kept.select(*keys, "kept.*").select(rows.columns)
 
 

@@ -12,6 +12,9 @@ MAX_BROADCAST_BYTES = "spark.rentlake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.rentlake.maxGroupRows"
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_GROUP_ROWS: 300_000}
 
+# So many keys of hot groups are kept in memory. A longer list is stored as a table.
+_FEW_HOT_GROUPS = 1_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -65,9 +68,11 @@ def by_group_size(
             return small(rows)
         rows = materialize(rows)
     hot_groups = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    if hot_groups.isEmpty():
+    listed = hot_groups.limit(_FEW_HOT_GROUPS + 1).toArrow()
+    if not listed.num_rows:
         return small(rows)
-    hot_groups = materialize(hot_groups)
+    is_complete = listed.num_rows <= _FEW_HOT_GROUPS
+    hot_groups = rows.sparkSession.createDataFrame(listed) if is_complete else materialize(hot_groups)
     return small(join_null_safe(rows, hot_groups, keys, "left_anti")).unionByName(
         hot(join_null_safe(rows, hot_groups, keys, "left_semi"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite
-from rentlake.plans.promotion import write_processed
+from rentlake.plans.promotion import promote
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.scratch import materialize
 from rentlake.sources.folders import exists, parquet_writer
@@ -49,16 +49,17 @@ class Backfill:
         """Promote and record the oldest unfinished snapshots. Returns them; none means that all is done."""
         snapshots = self.unfinished()[: self.snapshots_per_step]
         if snapshots:
-            write_processed(Zone(self.spark, self.raw_root).read(snapshots), snapshots, self.processed_root)
+            promote(Zone(self.spark, self.raw_root), snapshots, self.processed_root)
             parquet_writer(snapshot_table(self.spark, snapshots).coalesce(1), "append").save(self.ledger_root)
         return snapshots
 
     def unfinished(self) -> list[Snapshot]:
         """The raw snapshots of the range that the ledger does not list, oldest first."""
         left = self._in_range()
-        if exists(self.spark, self.ledger_root):
+        if left and exists(self.spark, self.ledger_root):
+            days = [snapshot.run_date for snapshot in left]
             ledger = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.ledger_root)
-            left -= snapshots_in(ledger.where(F.col("run_date").between(self.first_day, self.last_day)))
+            left -= snapshots_in(ledger.where(F.col("run_date").between(min(days), max(days))))
         return sorted(left, key=lambda snapshot: (snapshot.run_date, snapshot.website))
 
     def _in_range(self) -> set[Snapshot]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.plans.extraction import extract, write_raw
-from rentlake.plans.promotion import write_processed
+from rentlake.plans.promotion import promote
 from rentlake.schemas import SEARCH, SNAPSHOT
 from rentlake.scratch import materialize
 from rentlake.sources.zones import snapshots_in
@@ -48,7 +48,7 @@ def run_daily(
     sound = snapshots_in(sound_days)
     accepted = replace(extraction, pages=extraction.pages.join(sound_days, SNAPSHOT, "left_semi"))
     raw = write_raw(accepted, sound, roots.raw, roots.rejects)
-    processed = write_processed(raw.read(sound), sound, roots.processed)
+    processed = promote(raw, sound, roots.processed)
 
     totals = processed.read(sound).groupBy(SNAPSHOT).agg(F.count("*").alias("rows"), F.sum("price").alias("sum"))
     return checks.join(totals, SNAPSHOT, "left").select(

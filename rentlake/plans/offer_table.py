@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.operators.offers import daily_prices
+from rentlake.operators.offers import first_price, last_price, priced, summarize_offers
+from rentlake.operators.relational import aggregate_sorted
 from rentlake.schemas import OFFER
 from rentlake.sources.versioned import VersionedTable
 
@@ -14,23 +15,21 @@ def upsert_offers(table: VersionedTable, listings: DataFrame) -> None:
     Each offer keeps the set of `days` on which it was seen. That makes merging indifferent to the order of
     batches, to how snapshots are divided among them, and to a batch coming twice.
     """
-    offers = daily_prices(listings).groupBy(OFFER).agg(
-        F.min("run_date").alias("first_seen"),
-        F.max("run_date").alias("last_seen"),
-        F.min_by("price", "run_date").alias("first_price"),
-        F.max_by("price", "run_date").alias("last_price"),
-        F.collect_list("run_date").alias("days"),
-    )
+    offers = summarize_offers(listings).drop("offer_id", "lowest_price")
+    site_days = priced(listings).select("website", F.col("run_date").alias("last_seen"))
     if table.version():
-        offers = offers.unionByName(table.read().select(offers.columns))
-    merged = offers.groupBy(OFFER).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min_by("first_price", F.struct("first_seen", "first_price")).alias("first_price"),
-        F.max_by("last_price", F.struct("last_seen", -F.col("last_price"))).alias("last_price"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
+        stored = table.read()
+        offers, site_days = (rows.unionByName(stored.select(rows.columns)) for rows in (offers, site_days))
+    merged = aggregate_sorted(
+        offers,
+        OFFER,
+        first_seen=F.min("first_seen"),
+        last_seen=F.max("last_seen"),
+        first_price=first_price("first_price", "first_seen"),
+        last_price=last_price("last_price", "last_seen"),
+        days=F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))),
     )
-    site_ends = offers.groupBy("website").agg(F.max("last_seen").alias("site_last_day"))
+    site_ends = site_days.groupBy("website").agg(F.max("last_seen").alias("site_last_day"))
     derived = {"days_seen": F.size("days").cast("bigint"), "active": F.col("last_seen") == F.col("site_last_day")}
     table.commit(merged.join(site_ends, "website").withColumns(derived).drop("site_last_day"))
 

@@ -1,9 +1,10 @@
 """Copying snapshots from the raw zone to the processed zone."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rentlake.operators.cleaning import drop_empty_listings, trim_listing_texts
 from rentlake.sources.zones import Snapshot, Zone, write_zone
@@ -19,19 +20,34 @@ def promote_snapshots(
     processed_root: str,
     snapshots: Iterable[Snapshot],
     transforms: Sequence[Transform] = (),
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Promote the given `(website, run_date)` pairs and return them as read back from the processed zone.
 
-    Without `transforms` the copy is exact. If one of the snapshots is not in the raw zone, nothing is written
-    and `MissingSnapshotError` is raised.
+    Without `transforms` the copy is exact. Without a `schema` the raw files' own is used. If one of the snapshots
+    is not in the raw zone, nothing is written and `MissingSnapshotError` is raised.
     """
     wanted = set(snapshots)
-    return write_processed(Zone(spark, raw_root).read(wanted), wanted, processed_root, transforms).read(wanted)
+    return promote(Zone(spark, raw_root, schema), wanted, processed_root, transforms).read(wanted)
+
+
+def promote(
+    raw: Zone, snapshots: Collection[Snapshot], processed_root: str, transforms: Sequence[Transform] = ()
+) -> Zone:
+    """Copy snapshots file by file, with no shuffle, and return the processed zone."""
+    rows = _transformed(raw.read(snapshots), transforms)
+    processed = Zone(raw.spark, processed_root, rows.schema)
+    if snapshots:
+        processed.replace(rows, snapshots, rebalance=False)
+    return processed
 
 
 def write_processed(
     raw_rows: DataFrame, snapshots: Iterable[Snapshot], processed_root: str, transforms: Sequence[Transform] = ()
 ) -> Zone:
-    """Replace `snapshots` in the processed zone by their transformed raw rows, and return that zone."""
-    rows = reduce(lambda frame, transform: frame.transform(transform), transforms, raw_rows)
-    return write_zone(rows, processed_root, snapshots)
+    """Like `promote`, for raw rows that come from a plain table instead of a zone."""
+    return write_zone(_transformed(raw_rows, transforms), processed_root, snapshots)
+
+
+def _transformed(rows: DataFrame, transforms: Sequence[Transform]) -> DataFrame:
+    return reduce(lambda frame, transform: frame.transform(transform), transforms, rows)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rentlake.functions.numbers import is_finite
 from rentlake.functions.text import strip_text
 from rentlake.schemas import LISTING_TYPES
-from rentlake.sources.zones import Zone, snapshots_in, write_zone
+from rentlake.sources.tables import overwrite_table
+from rentlake.sources.zones import snapshots_in, write_zone
 
 
 def require_listing_columns(listings: DataFrame) -> None:
@@ -35,15 +36,13 @@ def broken_rules() -> Column:
     return F.concat_ws(",", *(F.when(breach, name) for name, breach in breaches.items()))
 
 
-def validate_listings(listings: DataFrame, processed_root: str, quarantine_root: str) -> DataFrame:
-    """Write sound rows to the processed zone and the others, with their `reasons`, to the quarantine.
+def validate_listings(listings: DataFrame, processed_root: str, quarantine_path: str) -> DataFrame:
+    """Replace the listings' snapshots in the processed zone by their sound rows, and return the quarantine.
 
-    Both replace what an earlier run wrote for the same snapshots. Returns the rows now in quarantine for them.
+    The quarantine is overwritten with this run's other rows, whole and with their `reasons`.
     """
     require_listing_columns(listings)
-    snapshots = snapshots_in(listings)
-    failing = listings.withColumn("reasons", broken_rules()).where(F.col("reasons") != "")
-    quarantine = Zone(listings.sparkSession, quarantine_root, failing.schema)
-    quarantine.replace(failing, quarantine.stored(snapshots))
-    write_zone(listings.where(broken_rules() == ""), processed_root, snapshots)
-    return quarantine.read_existing(snapshots)
+    judged, is_sound = listings.withColumn("reasons", broken_rules()), F.col("reasons") == ""
+    quarantine = overwrite_table(judged.where(~is_sound), quarantine_path)
+    write_zone(judged.where(is_sound).drop("reasons"), processed_root, snapshots_in(listings))
+    return quarantine

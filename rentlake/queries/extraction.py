@@ -9,7 +9,7 @@ from rentlake.plans import daily, extraction
 from rentlake.plans.page_store import PageStore
 from rentlake.queries.inputs import first_page_counts, stored_extraction, stored_spec
 from rentlake.schemas import LISTING, PAGE, SEARCH
-from rentlake.scratch import materialize, scratch_folder
+from rentlake.scratch import scratch_folder
 from rentlake.sources import exports, tables
 from rentlake.sources.tables import read_table
 from rentlake.sources.zones import snapshots_in
@@ -98,7 +98,7 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily(
         captures,
         read_table(spark, data_dir, "searches"),
-        daily.ZoneRoots(f"{folder}/raw", f"{folder}/processed", f"{folder}/rejects"),
+        daily.ZoneRoots(f"{folder}/raw", f"{folder}/processed"),
         websites={snapshot.website for snapshot in snapshots},
         run_dates={snapshot.run_date for snapshot in snapshots},
         spec=stored_spec(spark, data_dir),

@@ -14,8 +14,6 @@ from rentlake.sources import exports, tables
 from rentlake.sources.tables import read_table
 from rentlake.sources.zones import snapshots_in, write_zone
 
-_RAW_COLUMNS = ["row_id", *CARD_PLACE, *LISTING]
-
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of listings, read with the file's own schema."""
@@ -62,9 +60,8 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed zone after every raw snapshot has been copied to it unchanged."""
-    raw = raw_zone(spark, data_dir)
-    processed = promotion.promote_snapshots(spark, raw.root, scratch_folder(spark, "processed"), raw.snapshots())
-    return processed.select(_RAW_COLUMNS)
+    raw, processed_root = raw_zone(spark, data_dir), scratch_folder(spark, "processed")
+    return promotion.promote_snapshots(spark, raw.root, processed_root, raw.snapshots(), schema=raw.schema)
 
 
 def promote_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from rentlake.functions.text import empty_to_null
 from rentlake.operators.sizing import spread
 from rentlake.schemas import LISTING, LISTING_TYPES
 
-# A record runs to the first line end outside quotes, a field to the first comma outside quotes.
+# A record runs to the first line end outside quotes, a field to the first comma outside quotes. A quote that is
+# never closed takes the rest of its line, which sends that record to the quarantine.
 _QUOTED = r'(?:"[^"]*+")++'
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^,\r\n]++|,|\r(?!\n))++'
-_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+_FIELD = rf'(?s)((?:{_QUOTED}|".*(?=,))?+[^,]*+),'
 
 # The notation that each numeric type accepts; the group is the part that is cast.
 _NOTATION = {"double": r"^(-?[0-9]+(?:\.[0-9]+)?)\z", "bigint": r"^(-?[0-9]+)(?:\.0+)?\z"}

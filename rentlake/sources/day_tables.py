@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rentlake.operators.relational import unseen_rows
 from rentlake.sources.folders import partition_values, read_partitions, write_partitions
 
 
@@ -34,5 +35,4 @@ class DayTable:
 
     def append_new(self, rows: DataFrame, id_columns: Sequence[str], days: Iterable[date]) -> None:
         """Add, once, each of the rows of `days` whose id is not stored yet. Rows with equal ids must be copies."""
-        known = self.read(days).select(*id_columns)
-        self.append(rows.distinct().join(known, list(id_columns), "left_anti").select(rows.columns))
+        self.append(unseen_rows(rows, self.read(days), id_columns))

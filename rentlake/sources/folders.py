@@ -28,14 +28,15 @@ def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     return rows.write.format("parquet").mode(mode).options(**_WITHOUT_CHECKSUM_FILES)
 
 
-def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: str) -> None:
+def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: str, *, rebalance: bool = True) -> None:
     """Append to or overwrite only the partitions that occur in `rows`.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. Rows that were read
+    from a table with the same partitions can do without that shuffle.
     """
+    arranged = rows.hint("rebalance", *columns) if rebalance else rows
     with session_settings(rows.sparkSession, _REBALANCING):
-        writer = parquet_writer(rows.hint("rebalance", *columns), mode).partitionBy(*columns)
-        writer.option("partitionOverwriteMode", "dynamic").save(root)
+        parquet_writer(arranged, mode).partitionBy(*columns).option("partitionOverwriteMode", "dynamic").save(root)
 
 
 def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:

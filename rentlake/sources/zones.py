@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rentlake.operators.relational import unseen_rows
 from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.sources.folders import exists, parquet_writer, partition_values, read_partitions, write_partitions
@@ -95,7 +96,7 @@ class Zone:
         """The rows of those of the given snapshots that are stored."""
         return self._scan(self.stored(snapshots))
 
-    def replace(self, rows: DataFrame, snapshots: Iterable[Snapshot] = ()) -> None:
+    def replace(self, rows: DataFrame, snapshots: Iterable[Snapshot] = (), *, rebalance: bool = True) -> None:
         """Overwrite every snapshot that occurs in `rows` and leave the others as they are.
 
         Those of `snapshots` that get no rows become empty snapshots, which keep the schema.
@@ -103,7 +104,7 @@ class Zone:
         expected = set(snapshots)
         earlier = self.stored(expected)
         outdated = earlier - snapshots_in(rows) if earlier else set()
-        write_partitions(rows, self.root, SNAPSHOT, "overwrite")
+        write_partitions(rows, self.root, SNAPSHOT, "overwrite", rebalance=rebalance)
         emptied = outdated | (expected - self.stored(expected))
         no_rows = rows.drop(*SNAPSHOT).limit(0)
 
@@ -115,16 +116,13 @@ class Zone:
             list(pool.map(clear, emptied))
 
     def append_new(self, rows: DataFrame, id_columns: Sequence[str]) -> None:
-        """Add the rows whose id their snapshot does not hold yet.
+        """Add, once, each of the rows whose id their snapshot does not hold yet. Rows with equal ids must be copies.
 
-        Rows with equal ids must be copies. Repeating the call, also after a stop half-way, doubles nothing.
-        Only the id columns of the snapshots concerned are read.
+        Repeating the call, also after a stop half-way, doubles nothing. Only the id columns of the snapshots
+        concerned are read.
         """
-        fresh = rows.distinct()
-        if stored := self.stored(snapshots_in(rows)):
-            key = [*SNAPSHOT, *id_columns]
-            fresh = fresh.join(self._scan(stored).select(key), key, "left_anti")
-        write_partitions(fresh.select(rows.columns), self.root, SNAPSHOT, "append")
+        stored = Zone(self.spark, self.root, rows.schema).read_existing(snapshots_in(rows))
+        write_partitions(unseen_rows(rows, stored, id_columns), self.root, SNAPSHOT, "append")
 
     def _scan(self, snapshots: set[Snapshot]) -> DataFrame:
         folders = [self._folder(snapshot) for snapshot in sorted(snapshots)]

@@ -32,7 +32,7 @@ def test_distinct_offers(spark, data_dir):
 
 def test_a_sketch_stays_small_for_many_offers(spark):
     daily = sketches.offer_sketches(many_listings(spark, 300_000, area=F.col("id") % 200_000))
-    assert len(daily.first().sketch) < 10_000
+    assert len(daily.first().sketch) < 2**14 + 64
     assert abs(sketches.approx_distinct_offers(daily).first().offers_to_date - 200_000) < 6_000
 
 

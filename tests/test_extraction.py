@@ -108,7 +108,7 @@ class TestDailyJob:
             raise InterruptedError
 
         with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-            patched.setattr(daily, "write_processed", stop)
+            patched.setattr(daily, "promote", stop)
             self.run(spark, roots, {1: priced_page(1, 100)}, [1])
         assert read_snapshot(spark, roots.raw, "site0", day(1)).count() == 1
         with pytest.raises(MissingSnapshotError):

@@ -34,7 +34,8 @@ def test_near_spellings_of_a_crowded_block_are_all_found(spark):
 
 def test_unlike_texts_of_one_block_hardly_ever_meet(spark):
     words, addresses = random_words(spark, 5_000, "abcdefghij", range(18, 25))
-    pairs = candidate_pairs(addresses, ["place"], "address", trigrams("address"), F.lit(6))
+    texts = addresses.withColumnRenamed("address", "text").withColumn("tokens", trigrams("text"))
+    pairs = candidate_pairs(texts, ["place"], F.lit(6))
     assert pairs.count() < 0.005 * len(words) ** 2 / 2
 
 

@@ -109,7 +109,7 @@ def test_learned_selectors_find_all_known_listings_and_those_of_unrecorded_redes
 
 def test_a_site_with_all_new_class_names_is_learned(spark, medium_dir):
     features = "".join(f'<p class="item">{item}' for item in ["70 m² tot.", "2 quartos", "2 ban.", "1 vaga"])
-    cards = (card_html(price=f"R$ 1.{number}00", features=features) for number in range(6))
+    cards = (card_html(price=f"R$ 1.{digit}00", neighborhood="Alto, São Brás", features=features) for digit in "123456")
     html = '<p class="menu">24 horas</p>' + page_html(6, '<div class="list">', *cards, "</div>")
     for field, classes in DEFAULT_SELECTORS.items():
         html = html.replace(classes, f"x{len(field)}{field[0]}")
