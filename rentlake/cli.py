@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from rentlake.plans.backfill import Backfill
 from rentlake.plans.daily import ZoneRoots, run_daily
+from rentlake.plans.imports import import_snapshot_files
 from rentlake.plans.promotion import CLEANING, promote_snapshots
 from rentlake.queries.catalog import QUERIES
 from rentlake.queries.inputs import stored_spec
+from rentlake.schemas import LISTING
 from rentlake.session import build_session
+from rentlake.sources.exports import export_csv, export_parquet
 from rentlake.sources.folders import exists
+from rentlake.sources.parquet_archive import scan_archive
 from rentlake.sources.tables import read_table
-from rentlake.sources.zones import Snapshot
+from rentlake.sources.zones import Snapshot, Zone
 from rentlake.streaming.captures import CaptureHealth, CrawlProgress, ListingExtraction
 from rentlake.streaming.cards import CardRouting, CrawlSessions
 from rentlake.streaming.listings import NewOffers, PriceCuts, Promotion
@@ -51,15 +55,15 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
         stored_spec(spark, data),
         read_table(spark, data, "selector_changes") if has_changes else None,
     )
-    wanted = len(set(product(options.websites, options.days)))
+    wanted = len(_snapshots(options))
     report.orderBy("website", "run_date").show(wanted, truncate=False)
     return int(report.where(F.col("outcome") == "published").count() < wanted)
 
 
 def _promote(spark: SparkSession, options: Namespace) -> None:
     """Copy snapshots from the raw zone to the processed zone."""
-    snapshots = [Snapshot(*each) for each in product(options.websites, options.days)]
-    promoted = promote_snapshots(spark, options.raw, options.processed, snapshots, CLEANING if options.clean else ())
+    transforms = CLEANING if options.clean else ()
+    promoted = promote_snapshots(spark, options.raw, options.processed, _snapshots(options), transforms)
     print(f"Promoted {promoted.count()} rows.")
 
 
@@ -69,6 +73,18 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     print(f"Both zones agree on {backfill.run().count()} snapshots.")
 
 
+def _import_files(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of dated files, `<site>/<day>/<site>-<day>.parquet`, into a zone with fixed column types."""
+    zone = import_snapshot_files(scan_archive(spark, options.archive), options.zone, options.quarantine)
+    print(f"The zone holds {len(zone.snapshots())} snapshots.")
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Overwrite an undated export with the listing columns of the given snapshots."""
+    export = export_csv if options.format == "csv" else export_parquet
+    export(Zone(spark, options.zone).read(_snapshots(options)).select(LISTING), options.output)
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     if options.job in _OTHER_STREAMS:
@@ -94,6 +110,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _snapshots(options: Namespace) -> set[Snapshot]:
+    return {Snapshot(*each) for each in product(options.websites, options.days)}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rentlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -109,7 +129,9 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--rejects", metavar="FOLDER", help="a zone for the cards that are dropped")
     promote = command("promote", _promote, "raw", "processed")
     promote.add_argument("--clean", action="store_true", help="trim texts and drop empty rows")
-    for each in (daily, promote):
+    export = command("export", _export, "zone", "output")
+    export.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    for each in (daily, promote, export):
         each.add_argument("--websites", nargs="+", required=True)
         each.add_argument("--days", nargs="+", required=True, type=date.fromisoformat)
 
@@ -117,6 +139,8 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--first-day", required=True, type=date.fromisoformat)
     backfill.add_argument("--last-day", required=True, type=date.fromisoformat)
 
+    command("import-files", _import_files, "archive", "zone", "quarantine")
+
     stream = command("stream", _stream, "inbox", "root")
     stream.add_argument("job", choices=[*_PAGE_STREAMS, *_OTHER_STREAMS])
     stream.add_argument("--data", metavar="FOLDER", help="searches and selectors, for the jobs that read HTML")

@@ -15,7 +15,6 @@ from rentlake.scratch import materialize
 
 # An offer has left within a week if it stays away for the whole second week. A shorter absence may be a pause.
 HORIZON_DAYS = 14
-_DAYS_BETWEEN_EXAMPLES = 7
 
 
 def backtest_delisting(listings: DataFrame) -> DataFrame:
@@ -34,13 +33,12 @@ def forecast_delisting(listings: DataFrame, day: date) -> DataFrame:
 
 
 def _forecast(listings: DataFrame, first_day: date, cutoff: date) -> DataFrame:
-    """Logistic regression on the offers of one day in each earlier week whose fate was known by the cutoff.
+    """Logistic regression on the offers of every earlier day whose outcome was known by the cutoff.
 
     A history shorter than the horizon teaches with as long a horizon as it has.
     """
     taught_horizon = max(1, min(HORIZON_DAYS, (cutoff - first_day).days))
-    days_to_spare = F.date_diff(F.lit(cutoff), "run_date") - taught_horizon
-    is_example = (days_to_spare >= 0) & (days_to_spare % _DAYS_BETWEEN_EXAMPLES == 0)
+    is_example = F.col("run_date") <= cutoff - timedelta(taught_horizon)
     is_forecast = F.col("run_date") == cutoff
     states = materialize(_offer_states(listings, taught_horizon).where(is_example | is_forecast))
 

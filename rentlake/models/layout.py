@@ -34,9 +34,9 @@ def learn_card_layout(
     `elements` counts the elements that the choice rests on, and `confidence` is the share of them that behave
     as the field should. A field for which nothing reaches `min_confidence` gets no row.
     """
-    pages = materialize(
-        latest_pages(map_html(loaded_captures(captures), _describe_kinds, _KINDS_SCHEMA)).select(*SNAPSHOT, "kinds")
-    )
+    described = map_html(loaded_captures(captures), _describe_kinds, _KINDS_SCHEMA)
+    condensed = described.withColumn("kinds", F.transform("kinds", _without_texts))
+    pages = materialize(latest_pages(condensed).select(*SNAPSHOT, "kinds"))
     kinds = pages.select(*SNAPSHOT, F.inline("kinds"))
     candidates = _once_per_card(materialize(_field_candidates(kinds, known_cards)))
     fields = _choose(candidates, F.desc("position"), min_confidence)
@@ -76,21 +76,26 @@ def _describe_kinds(page: Page, _selectors: list) -> tuple:
     return ([(classes, position[classes], texts[classes], list(encloses[classes].items())) for classes in texts],)
 
 
+def _without_texts(kind: Column) -> Column:
+    """Only the texts' `outlines` and the first one's `number` are needed, and they are far less to shuffle."""
+    outlined = kind.withField("outlines", F.transform(kind["texts"], outline))
+    return outlined.withField("number", parse_result_count(kind["texts"][0], FULL_RESULT_COUNT)).dropFields("texts")
+
+
 def _field_candidates(kinds: DataFrame, known_cards: DataFrame) -> DataFrame:
     """Score a class list by the number of its texts that, going by their outline, are a given field."""
     examples = field_examples(known_cards).groupBy("field_name", "field_text").count()
     known = examples.groupBy("field_name", outline("field_text").alias("outline")).agg(F.sum("count").alias("known"))
     chance = F.col("known") / F.sum("known").over(Window.partitionBy("outline"))
 
-    texts = kinds.select(*_KIND, F.explode("texts").alias("text"))
-    found = texts.groupBy(*_KIND, outline("text").alias("outline")).count()
+    found = kinds.select(*_KIND, F.explode("outlines").alias("outline")).groupBy(*_KIND, "outline").count()
     scores = (
         found.join(known.withColumn("chance", chance), "outline")
         .groupBy(*_KIND, "field_name")
         .agg(F.sum(F.col("count") * F.col("chance")).alias("score"))
     )
     sizes = kinds.groupBy(_KIND).agg(
-        F.sum(F.size(F.array_remove("texts", ""))).alias("elements"), F.min("position").alias("position")
+        F.sum(F.size(F.array_remove("outlines", ""))).alias("elements"), F.min("position").alias("position")
     )
     return scores.join(sizes, _KIND).withColumn("confidence", F.col("score") / F.col("elements"))
 
@@ -111,9 +116,9 @@ def _card_candidates(kinds: DataFrame, fields: DataFrame) -> DataFrame:
         kinds.join(wanted, SNAPSHOT)
         .groupBy(*_KIND, F.lit("card").alias("field_name"))
         .agg(
-            F.sum(F.size("texts")).alias("elements"),
+            F.sum(F.size("outlines")).alias("elements"),
             F.min("position").alias("position"),
-            (F.sum(enclosed) / F.sum(F.size("texts") * F.size("fields"))).alias("confidence"),
+            (F.sum(enclosed) / F.sum(F.size("outlines") * F.size("fields"))).alias("confidence"),
             F.sum(enclosed).alias("score"),
         )
     )
@@ -126,13 +131,13 @@ def _title_candidates(pages: DataFrame, cards: DataFrame, paging: Paging) -> Dat
     with_cards = pages.join(cards.select(*SNAPSHOT, F.col("class_list").alias("card")), SNAPSHOT)
     kinds = with_cards.withColumn("cards", card_kinds).select(
         *SNAPSHOT,
-        F.aggregate("cards", F.lit(0), lambda total, kind: total + F.size(kind["texts"])).alias("shown"),
+        F.aggregate("cards", F.lit(0), lambda total, kind: total + F.size(kind["outlines"])).alias("shown"),
         F.get("cards.class_list", 0).alias("first_card"),
         F.get("cards.position", 0).alias("cards_from"),
         F.inline("kinds"),
     )
     above = kinds.where((F.col("position") < F.col("cards_from")) & F.col("encloses")[F.col("first_card")].isNull())
-    announced, shown = parse_result_count(F.get("texts", 0), FULL_RESULT_COUNT), F.col("shown")
+    announced, shown = F.col("number"), F.col("shown")
     is_enough = announced >= F.least(shown, F.lit(paging.page_size))
     return above.groupBy(*_KIND, F.lit("title").alias("field_name")).agg(
         F.count("*").alias("elements"),

@@ -10,7 +10,8 @@ from rentlake.functions.numbers import is_finite
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.scratch import materialize
-from rentlake.sources.folders import exists, parquet_writer
+from rentlake.sources.folders import exists
+from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.zones import Snapshot, Zone, snapshot_table, snapshots_in
 
 

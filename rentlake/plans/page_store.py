@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from rentlake.operators.pages import CAPTURE_ORDER
 from rentlake.operators.relational import keep_last
 from rentlake.schemas import PAGE, SNAPSHOT_SCHEMA
+from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.zones import Zone, snapshots_in
 
 _PAGE_SCHEMA = f"{SNAPSHOT_SCHEMA}, url string, capture_id bigint, fetched_at timestamp, html string"
@@ -31,7 +32,7 @@ class PageStore:
 
         Only the websites and days of the batch are rewritten. The order and repetition of batches don't matter.
         """
-        captures.select(*PAGE, "capture_id").write.mode("append").parquet(f"{self.root}/attempts")
+        parquet_writer(captures.select(*PAGE, "capture_id"), "append").save(f"{self.root}/attempts")
         stored = self.pages.read_existing(snapshots_in(captures))
         candidates = stored.unionByName(captures.select(stored.columns))
         self.pages.replace(keep_last(candidates, PAGE, [F.col("html").isNotNull(), *CAPTURE_ORDER]))

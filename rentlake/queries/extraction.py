@@ -61,11 +61,11 @@ def select_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed listings on all captured pages, written to a raw zone and read back from it."""
-    folder = scratch_folder(spark, "extraction")
+    """The typed listings on all captured pages, read back from a raw zone. Dropped cards are reported beside it."""
+    folder, extracted = scratch_folder(spark, "extraction"), stored_extraction(spark, data_dir)
     snapshots = snapshots_in(read_table(spark, data_dir, "page_captures"))
-    raw = extraction.write_raw(stored_extraction(spark, data_dir), snapshots, f"{folder}/raw", f"{folder}/rejects")
-    return raw.read(snapshots)
+    tables.overwrite_table(extracted.rejects, f"{folder}/rejects")
+    return extraction.write_raw(extracted, snapshots, f"{folder}/raw").read()
 
 
 def extract_with_site_selectors(spark: SparkSession, data_dir: str) -> DataFrame:

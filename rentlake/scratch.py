@@ -4,7 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.folders import make_temporary_folder, parquet_writer
+from rentlake.sources.folders import make_temporary_folder
+from rentlake.sources.parquet import parquet_writer
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

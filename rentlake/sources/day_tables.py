@@ -24,7 +24,7 @@ class DayTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows stored so far for the given days, or for all."""
-        stored = set(partition_values(self.spark, self.root, "run_date"))
+        stored = partition_values(self.spark, self.root, "run_date")
         chosen = stored if days is None else stored & {day.isoformat() for day in days}
         folders = [f"{self.root}/run_date={day}" for day in sorted(chosen)]
         return read_partitions(self.spark, self.root, folders, self.schema)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.schemas import LISTING_SCHEMA
-from rentlake.sources.folders import parquet_writer
+from rentlake.sources.parquet import parquet_writer
 
 # RFC 4180 quoting with values left as they are; Spark's defaults would trim them and escape with backslashes.
 _CSV_FORMAT = {

@@ -1,52 +1,8 @@
-"""Looking into and writing to folders on any file system that Spark can reach."""
+"""Folder lookups on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
-
-from rentlake.session import session_settings
-
-# On a local or mounted disk Hadoop would put a checksum file beside every file, although Parquet has checksums
-# of its own. Other file systems ignore these options.
-_WITHOUT_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-# Rebalancing needs adaptive execution. Many small partitions cost time per file rather than per byte, so they
-# must not be packed into one task for being small.
-_REBALANCING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
-}
-
-
-def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer of `rows` as Parquet, in the given save mode."""
-    return rows.write.format("parquet").mode(mode).options(**_WITHOUT_CHECKSUM_FILES)
-
-
-def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: str, *, rebalance: bool = True) -> None:
-    """Append to or overwrite only the partitions that occur in `rows`.
-
-    Rebalancing gives a small partition one file and spreads a large one over many tasks. Rows that were read
-    from a table with the same partitions can do without that shuffle.
-    """
-    arranged = rows.hint("rebalance", *columns) if rebalance else rows
-    with session_settings(rows.sparkSession, _REBALANCING):
-        parquet_writer(arranged, mode).partitionBy(*columns).option("partitionOverwriteMode", "dynamic").save(root)
-
-
-def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """The rows in the given partition folders of the table at `root`. No other folder is listed."""
-    if not folders:
-        return spark.createDataFrame([], schema).limit(0)
-    # Spark would otherwise start one listing task per folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
+from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -55,16 +11,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the `<column>=<value>` entries of a folder; none if the folder does not exist."""
+def entry_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
+        return set()
     # The paths cross over from the JVM as one string, since a call per entry is slow.
     paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
     listing = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
-    names = (path.rpartition("/")[2] for path in listing.split("\0"))
-    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+    return {path.rpartition("/")[2] for path in listing.split("\0") if path}
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
+    """The values of the `<column>=<value>` entries of a folder."""
+    return {name.partition("=")[2] for name in entry_names(spark, folder) if name.startswith(f"{column}=")}
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import TABLE_SCHEMAS
-from rentlake.sources.folders import parquet_writer
+from rentlake.sources.parquet import no_rows, parquet_writer
 from rentlake.spec import NumberRule
 
 MAX_CONFIGURATION_ROWS = 10_000
@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """No rows, with the declared schema of `table`."""
-    return spark.createDataFrame([], TABLE_SCHEMAS[table]).limit(0)
+    return no_rows(spark, TABLE_SCHEMAS[table])
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.relational import keep_last
-from rentlake.sources.folders import parquet_writer
+from rentlake.sources.parquet import parquet_writer
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.folders import exists, parquet_writer, partition_values
+from rentlake.sources.folders import exists, partition_values
+from rentlake.sources.parquet import parquet_writer
 
 
 @dataclass(frozen=True)

@@ -11,13 +11,13 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.operators.relational import unseen_rows
 from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
-from rentlake.sources.folders import exists, parquet_writer, partition_values, read_partitions, write_partitions
+from rentlake.sources.folders import entry_names, exists, partition_values
+from rentlake.sources.parquet import no_rows, parquet_writer, read_partitions, write_partitions
 
 MAX_SNAPSHOTS_PER_JOB = 1_000_000
 _CLEARING_THREADS = 8
@@ -102,18 +102,11 @@ class Zone:
         Those of `snapshots` that get no rows become empty snapshots, which keep the schema.
         """
         expected = set(snapshots)
-        earlier = self.stored(expected)
-        outdated = earlier - snapshots_in(rows) if earlier else set()
+        earlier = {snapshot: self._files(snapshot) for snapshot in self.stored(expected)}
         write_partitions(rows, self.root, SNAPSHOT, "overwrite", rebalance=rebalance)
-        emptied = outdated | (expected - self.stored(expected))
-        no_rows = rows.drop(*SNAPSHOT).limit(0)
-
-        @inheritable_thread_target(self.spark)
-        def clear(snapshot: Snapshot) -> None:
-            parquet_writer(no_rows, "overwrite").save(self._folder(snapshot))
-
-        with ThreadPoolExecutor(_CLEARING_THREADS) as pool:
-            list(pool.map(clear, emptied))
+        # Every write gives its files new names, which tells what it passed over without computing `rows` again.
+        outdated = {snapshot for snapshot, files in earlier.items() if self._files(snapshot) == files}
+        self._write_empty(outdated | (expected - self.stored(expected)), rows.drop(*SNAPSHOT).schema)
 
     def append_new(self, rows: DataFrame, id_columns: Sequence[str]) -> None:
         """Add, once, each of the rows whose id their snapshot does not hold yet. Rows with equal ids must be copies.
@@ -133,6 +126,19 @@ class Zone:
         stored = self.spark.read.parquet(folders[-1]).schema.fields if folders else []
         return StructType(StructType.fromDDL(SNAPSHOT_SCHEMA).fields + stored)
 
+    def _write_empty(self, snapshots: set[Snapshot], schema: StructType) -> None:
+        """A partitioned write makes no file for a partition without rows, so each takes a small job of its own."""
+
+        @inheritable_thread_target(self.spark)
+        def write(snapshot: Snapshot) -> None:
+            parquet_writer(no_rows(self.spark, schema), "overwrite").save(self._folder(snapshot))
+
+        with ThreadPoolExecutor(_CLEARING_THREADS) as pool:
+            list(pool.map(write, snapshots))
+
+    def _files(self, snapshot: Snapshot) -> set[str]:
+        return entry_names(self.spark, self._folder(snapshot))
+
     def _site_folder(self, website: str) -> str:
         name = _ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", website)
         return f"{self.root}/website={name or _UNNAMED}"

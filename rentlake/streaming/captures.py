@@ -1,7 +1,6 @@
 """Jobs over the stream of page loads."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +35,8 @@ class ListingExtraction(StreamJob):
     def result(self) -> DataFrame:
         """The listings in the raw zone."""
         no_pages = parse_captures(empty_table(self.spark, self.table), self.spec.selectors)
-        return Zone(self.spark, f"{self.root}/raw", Extraction(no_pages, self.searches, self.spec).listings.schema).read()
+        schema = Extraction(no_pages, self.searches, self.spec).listings.schema
+        return Zone(self.spark, f"{self.root}/raw", schema).read()
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"extract": arrivals.writeStream.foreachBatch(self._extract)}
@@ -84,7 +84,7 @@ class CaptureHealth(StreamJob):
 
     window: str = "30 minutes"
     slide: str = "10 minutes"
-    delayed_after: timedelta = timedelta(hours=1)
+    delayed_after_seconds: int = 3600
     max_lateness: str | None = None
 
     @property
@@ -97,11 +97,12 @@ class CaptureHealth(StreamJob):
         return self.log.current()
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        delay = F.unix_micros("stored_at") - F.unix_micros("fetched_at")
         loads = arrivals.select(
             "capture_id",
             "website",
             "fetched_at",
-            (F.col("stored_at") - F.col("fetched_at") > self.delayed_after).alias("is_delayed"),
+            (delay > self.delayed_after_seconds * 10**6).alias("is_delayed"),
             F.zeroifnull(F.octet_length("html")).alias("html_bytes"),
         )
         windows = (

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rentlake.operators.offers import daily_prices, priced
 from rentlake.operators.relational import record
 from rentlake.schemas import OFFER, TABLE_SCHEMAS
-from rentlake.sources.folders import parquet_writer
+from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.update_log import UpdateLog
 from rentlake.sources.zones import Zone
 from rentlake.streaming.job import StreamJob

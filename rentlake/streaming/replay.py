@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rentlake.operators.batches import arrival_batches
 from rentlake.session import session_settings
-from rentlake.sources.folders import parquet_writer
+from rentlake.sources.parquet import parquet_writer
 from rentlake.streaming.job import StreamJob
 
 

@@ -17,14 +17,15 @@ from tests.support import stored_rows
 
 def import_snapshot_files(data_dir: str) -> Iterator[dict]:
     for stored in stored_rows(data_dir, "snapshot_files"):
-        *_, website, day, name = stored["file_path"].split("/")
+        path = stored["file_path"]
+        *_, website, day, name = path.split("/")
         try:
             run_date, rows = date.fromisoformat(day), pq.read_table(io.BytesIO(stored["file_bytes"])).to_pylist()
         except (ValueError, OSError):
             continue
         for row_no, row in enumerate(rows if name == f"{website}-{day}.parquet" else []):
             values = {column: _exactly(row.get(column), type_name) for column, type_name in LISTING_TYPES.items()}
-            yield {"file_path": stored["file_path"], "row_no": row_no, "website": website, "run_date": run_date} | values
+            yield {"file_path": path, "row_no": row_no, "website": website, "run_date": run_date, **values}
 
 
 def snapshot_schema_drift(data_dir: str) -> Iterator[dict]:

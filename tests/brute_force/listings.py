@@ -61,7 +61,8 @@ def normalize_locations(data_dir: str) -> Iterator[dict]:
 
 
 def property_clusters(data_dir: str) -> Iterator[dict]:
-    usable = (row for row in _located(data_dir) if row["bedrooms"] is not None and re.search("[0-9]", row["address"] or ""))
+    numbered = (row for row in _located(data_dir) if re.search("[0-9]", row["address"] or ""))
+    usable = (row for row in numbered if row["bedrooms"] is not None)
     offers = [
         {
             **rows[0],

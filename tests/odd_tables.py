@@ -42,7 +42,10 @@ CARD_TEXTS = {
     "condominium": ["R$ 0", "+ R$ 90,50", "Condomínio  incluso ", "R$ 1..500", ""],
     "address": ["\tRua B, 2 ", "Rua Sem Número", ""],
     "neighborhood": ["Alto, São Brás\n", " "],
-    "features": ["1.200 m² 4 bancadas", "45,5\xa0m²\n2 ban\n1 vaga", "3 ban ", f"{2**63} m² {2**63} ban.", "2 Quartos", ""],
+    "features": [
+        *["1.200 m² 4 bancadas", "45,5\xa0m²\n2 ban\n1 vaga", "3 ban "],
+        *[f"{2**63} m² {2**63} ban.", "2 Quartos", ""],
+    ],
 }
 
 
@@ -90,8 +93,8 @@ def _listings(random: Random) -> list[dict]:
         for on in random.choices(days, k=random.randint(1, 9)):
             price = random.choice([*[usual] * 30, *[usual * 0.95] * 5, 9e5, 0.0, -5.0, NAN, INFINITY, None])
             fee = random.choice([*[300.0] * 12, 0.0, 125.5, -1.0, NAN, INFINITY, None])
-            place = {"search_url": random.choice("bBé"), "page_no": random.choice([1, 2, 10]), "card_pos": len(rows) % 3}
-            rows.append(listing(len(rows), on, price=price, condominium=fee, **offer, **place))
+            place = {"search_url": random.choice("bBé"), "page_no": random.choice([1, 2, 10])}
+            rows.append(listing(len(rows), on, card_pos=len(rows) % 3, price=price, condominium=fee, **offer, **place))
     rows.append(listing(len(rows), **dict.fromkeys(LISTING)))
     rows.append(listing(len(rows), 5, **{**dict.fromkeys(LISTING), "address": "\xa0"}))
     return _redelivered(random, rows)
@@ -140,7 +143,7 @@ def _crawls(random: Random) -> dict[str, list[dict]]:
     # The second search's first page is also the first search's second page.
     templates = ["x/a{}.html", "x/a-pagina-2{}.html", "x/b.html/c{}.html?o=1", "x/d{}", "x/stray{}.html"]
     searches = [{"website": site, "search_url": url.format("")} for site in WEBSITES for url in templates[:-1]]
-    searches += [searches[0], {"website": "site0", "search_url": "never"}, {"website": "idle", "search_url": "x/a.html"}]
+    searches += [searches[0], {**searches[0], "search_url": "never"}, {**searches[0], "website": "idle"}]
     markers = ["", "", "-pagina-2", "-pagina-3", "-pagina-4", "-pagina-1", "-pagina-02"]
     captures = []
     for website in WEBSITES:
@@ -188,12 +191,13 @@ def _configuration() -> dict[str, list[dict]]:
 
 def _archives() -> dict[str, list[dict]]:
     two = {name: [value, value] for name, value in LISTING_OF_CARD.items()}
+    partial = {"bedrooms": [NAN, 1e30], "price": [7, 8], "other": [1, 2]}
     whole = parquet_bytes(two)
     files = {
         "r/site0/2024-01-01/site0-2024-01-01.parquet": whole,
         "s/t/site0/2024-01-01/site0-2024-01-01.parquet": parquet_bytes({**two, "garage": [2.0, None]}),
         "r/007/2024-01-02/007-2024-01-02.parquet": parquet_bytes({**two, "garage": [None, None], "area": [2.5, 3.0]}),
-        "r/a-b/2024-01-02/a-b-2024-01-02.parquet": parquet_bytes({"bedrooms": [NAN, 1e30], "price": [7, 8], "x": [1, 2]}),
+        "r/a-b/2024-01-02/a-b-2024-01-02.parquet": parquet_bytes(partial),
         "r/site0/2024-01-03/site0-2024-01-03.parquet": parquet_bytes({}),
         "r/site0/2024-01-04/site0-2024-01-04.parquet": whole[:-20],
         "r/site0/2024-01-05/site0-2024-01-05.parquet": b"",

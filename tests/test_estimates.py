@@ -24,8 +24,9 @@ def test_distinct_offers(spark, data_dir):
     estimates = rows_of(market.approx_distinct_offers(spark, data_dir))
     assert len(estimates) == len(sql_rows(data_dir, "snapshot_path"))
     for estimate in estimates:
+        history = sites[estimate["website"]]
         for column, days in {"offers_day": 1, "offers_week": 7, "offers_to_date": 10**6}.items():
-            rows = (row for row in sites[estimate["website"]] if 0 <= (estimate["run_date"] - row["run_date"]).days < days)
+            rows = (row for row in history if 0 <= (estimate["run_date"] - row["run_date"]).days < days)
             offers = len(set(map(offer_of, rows)))
             assert abs(estimate[column] - offers) <= max(2, 0.05 * offers)
 
@@ -62,7 +63,8 @@ def test_frequent_addresses(spark, data_dir):
 
 def test_frequent_addresses_among_more_than_the_sketch_holds(spark):
     number = F.col("id")
-    address = F.when(number % 1000 < 50, number % 1000).when(number % 2300 < 100, 100 + number % 2300).otherwise(-number)
+    frequent, too_rare = F.when(number % 1000 < 50, number % 1000), F.when(number % 2300 < 100, 100 + number % 2300)
+    address = F.coalesce(frequent, too_rare, -number)
     rows = many_listings(spark, 400_000, address=address.cast("string"))
     counts = Counter(rows.select("address").toArrow()["address"].to_pylist())
     check_frequent(dict(tuples_of(sketches.frequent_addresses(rows))), counts)

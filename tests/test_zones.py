@@ -54,8 +54,8 @@ def test_a_missing_snapshot_stops_a_promotion_before_it_writes(spark, raw, tmp_p
 
 
 def test_cleaning_is_repeatable_and_may_empty_a_snapshot(spark, tmp_path):
-    rows = listings(spark, listing(1, 1, address=" a  b\xa0", neighborhood=" "), listing(2, 2, **dict.fromkeys(LISTING)))
-    snapshots = write_zone(rows, f"{tmp_path}/raw").snapshots()
+    padded, empty = listing(1, 1, address=" a  b\xa0", neighborhood=" "), listing(2, 2, **dict.fromkeys(LISTING))
+    snapshots = write_zone(listings(spark, padded, empty), f"{tmp_path}/raw").snapshots()
     promote_snapshots(spark, f"{tmp_path}/raw", f"{tmp_path}/once", snapshots)
     once = promote_snapshots(spark, f"{tmp_path}/raw", f"{tmp_path}/once", snapshots, CLEANING)
     twice = promote_snapshots(spark, f"{tmp_path}/once", f"{tmp_path}/twice", snapshots, CLEANING)
