@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentlake.operators.relational import unseen_rows
-from rentlake.sources.folders import partition_values, read_partitions, write_partitions
+from rentlake.sources.folders import partition_values
+from rentlake.sources.parquet import read_partitions, write_partitions
 
 
 @dataclass(frozen=True)
