@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.operators.ordering import sort_into_slices
-from rentlake.operators.relational import join_null_safe, named
+from rentlake.operators.relational import aggregate_sorted, join_null_safe, named
 from rentlake.operators.sizing import by_group_size
 
 
@@ -38,8 +38,9 @@ def aggregate_with_quantiles(
     times = F.col(weight) if weight else F.lit(1)
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        counted = part.distinct() if distinct else part
-        return counted.groupBy(*keys).agg(*named(aggregates), *named(_percentiles(quantiles, times)))
+        # Equal rows are in the same small group, so one shuffle serves both steps.
+        counted = part.repartition(*keys).distinct() if distinct else part
+        return aggregate_sorted(counted, keys, **aggregates, **_percentiles(quantiles, times))
 
     def in_slices(part: DataFrame) -> DataFrame:
         counted = part.distinct() if distinct else part

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.audits import crawls, parsing, selectors, snapshots
-from rentlake.queries.inputs import first_page_counts, stored_extraction, stored_spec
+from rentlake.queries.inputs import cards_to_parse, first_page_counts, stored_extraction, stored_spec
 from rentlake.sources.parquet_archive import schema_drift
 from rentlake.sources.tables import read_table
 
@@ -37,12 +37,12 @@ def suggest_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lossy_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the default rules misread or miss prices, fees and areas on each website."""
-    return parsing.lossy_parse_audit(read_table(spark, data_dir, "card_texts"))
+    return parsing.lossy_parse_audit(cards_to_parse(spark, data_dir))
 
 
 def unread_text_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest wordings that each field's pattern cannot read."""
-    return parsing.unread_text_shapes(read_table(spark, data_dir, "card_texts"))
+    return parsing.unread_text_shapes(cards_to_parse(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

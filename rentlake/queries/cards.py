@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rentlake.functions import numbers, text
 from rentlake.operators import listings
+from rentlake.queries.inputs import cards_to_parse
 from rentlake.schemas import CARD_PLACE, LISTING, SNAPSHOT
 from rentlake.scratch import scratch_folder
 from rentlake.sources.tables import load_feature_rules, overwrite_table, read_table
@@ -64,12 +65,12 @@ def require_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cards as typed listings."""
-    return listings.project_listing(read_table(spark, data_dir, "card_texts").drop("read_at"))
+    return listings.project_listing(cards_to_parse(spark, data_dir).drop("read_at"))
 
 
 def parse_full_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete cards as typed listings that keep millions, cents and decimal areas."""
-    parsed = listings.project_listing(read_table(spark, data_dir, "card_texts"), FULL_NUMBER_RULES)
+    parsed = listings.project_listing(cards_to_parse(spark, data_dir), FULL_NUMBER_RULES)
     return parsed.select("card_id", *SNAPSHOT, *LISTING)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.pagination import count_results, first_page_titles
+from rentlake.operators.sizing import spread
 from rentlake.plans.extraction import Extraction, extract
 from rentlake.scratch import scratch_folder
 from rentlake.sources.tables import load_selectors, read_table
@@ -15,6 +16,11 @@ def stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
 
+def cards_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All card texts, shared out among the cores for queries that run several patterns on each."""
+    return spread(read_table(spark, data_dir, "card_texts"))
+
+
 def stored_spec(spark: SparkSession, data_dir: str) -> Spec:
     """The default settings with the selectors of the `selectors` table."""
     return Spec(load_selectors(read_table(spark, data_dir, "selectors")))

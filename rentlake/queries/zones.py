@@ -7,7 +7,7 @@ from rentlake.functions import paths
 from rentlake.operators import cleaning, ordering
 from rentlake.operators.listings import project_listing
 from rentlake.plans import imports, promotion, reruns, serving, validation
-from rentlake.queries.inputs import raw_zone, stored_listings
+from rentlake.queries.inputs import cards_to_parse, raw_zone, stored_listings
 from rentlake.schemas import CARD_PLACE, LISTING, SNAPSHOT
 from rentlake.scratch import scratch_folder
 from rentlake.sources import exports, tables
@@ -34,7 +34,7 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings parsed from card texts, written to a raw zone and read back."""
-    listings = project_listing(read_table(spark, data_dir, "card_texts").drop("read_at"))
+    listings = project_listing(cards_to_parse(spark, data_dir).drop("read_at"))
     return write_zone(listings, scratch_folder(spark, "raw")).read()
 
 

@@ -15,8 +15,9 @@ def replay(job: StreamJob, scanned: DataFrame, deliveries: int = 3) -> DataFrame
     """
     # State keeps the number of partitions that it starts with, so that is chosen to suit the whole table.
     partitions = max(scanned.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
+    rows_per_file = scanned.count() // (deliveries * partitions) + 1
     with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for delivery in arrival_batches(scanned, deliveries):
-            parquet_writer(delivery, "append").save(job.inbox)
+            parquet_writer(delivery, "append").option("maxRecordsPerFile", rows_per_file).save(job.inbox)
             job.catch_up()
     return job.result()

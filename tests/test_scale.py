@@ -28,14 +28,20 @@ def plan_of(capsys):
     return explained
 
 
-def test_html_is_not_shuffled_when_the_scan_has_enough_splits(spark, small_dir, plan_of):
+@pytest.fixture
+def many_splits(spark):
+    """Cuts small files into as many splits as large ones have."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2kb"}):
-        pages = latest_pages(parse_captures(read_table(spark, small_dir, "page_captures"), DEFAULT_SELECTORS))
-        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(pages, "formatted"))
+        yield
+
+
+def test_html_is_not_shuffled(spark, small_dir, many_splits, plan_of):
+    pages = latest_pages(parse_captures(read_table(spark, small_dir, "page_captures"), DEFAULT_SELECTORS))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(pages, "formatted"))
     assert len(shuffled) == 1 and "html" not in shuffled[0]
 
 
-def test_parsing_cards_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of):
+def test_parsing_cards_needs_neither_a_shuffle_nor_python(spark, small_dir, many_splits, plan_of):
     assert not re.search("Exchange|Python|Arrow", plan_of(cards.project_listing(spark, small_dir)))
 
 
