@@ -16,6 +16,7 @@ from rentlake.queries.catalog import QUERIES
 from rentlake.queries.inputs import stored_spec
 from rentlake.schemas import LISTING
 from rentlake.session import build_session
+from rentlake.sources.dated import export_dated
 from rentlake.sources.exports import export_csv, export_parquet
 from rentlake.sources.folders import exists
 from rentlake.sources.parquet_archive import scan_archive
@@ -80,9 +81,13 @@ def _import_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Overwrite an undated export with the listing columns of the given snapshots."""
-    export = export_csv if options.format == "csv" else export_parquet
-    export(Zone(spark, options.zone).read(_snapshots(options)).select(LISTING), options.output)
+    """Export the listing columns of snapshots: together as CSV or Parquet, or each to its dated path."""
+    zone, snapshots = Zone(spark, options.zone), _snapshots(options)
+    if options.format == "dated":
+        export_dated(zone, snapshots, options.output)
+    else:
+        export = export_csv if options.format == "csv" else export_parquet
+        export(zone.read(snapshots).select(LISTING), options.output)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -130,7 +135,7 @@ def _parser() -> ArgumentParser:
     promote = command("promote", _promote, "raw", "processed")
     promote.add_argument("--clean", action="store_true", help="trim texts and drop empty rows")
     export = command("export", _export, "zone", "output")
-    export.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    export.add_argument("--format", choices=["csv", "parquet", "dated"], default="csv")
     for each in (daily, promote, export):
         each.add_argument("--websites", nargs="+", required=True)
         each.add_argument("--days", nargs="+", required=True, type=date.fromisoformat)

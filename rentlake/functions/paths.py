@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.text import empty_to_null
 
+DATED_LAYOUT = "%s/%s/%s/%s-%s.parquet"
 _DATED_PATH = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/\1-\2\.parquet\z"
 
 
 def snapshot_path(root: str, website: Column | str, run_date: Column | str) -> Column:
     """The dated path of a website's snapshot."""
     day = F.date_format(run_date, "yyyy-MM-dd")
-    return F.format_string("%s/%s/%s/%s-%s.parquet", F.lit(root), website, day, website, day)
+    return F.format_string(DATED_LAYOUT, F.lit(root), website, day, website, day)
 
 
 def path_snapshot(path: Column | str) -> Column:

@@ -18,7 +18,7 @@ from rentlake.operators.relational import join_null_safe, record
 from rentlake.operators.sizing import by_group_size
 from rentlake.scratch import materialize
 
-# A token that no more texts of a block have is a signature by itself.
+# A token that at most this many texts of a block have is a signature by itself.
 _RARE_UP_TO = 32
 _TILE_ROWS = 1_000
 _COMMONEST = 2**63 - 1

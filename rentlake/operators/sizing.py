@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = "spark.rentlake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.rentlake.maxGroupRows"
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_GROUP_ROWS: 300_000}
 
-# So many keys of hot groups are kept in memory. A longer list is stored as a table.
+# Up to this many keys of hot groups are kept in memory. A longer list is stored as a table.
 _FEW_HOT_GROUPS = 1_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -58,7 +58,7 @@ def by_group_size(
     shuffles, which this spares the bulk of the data. `small_rows` lowers the limit for a demanding `small`.
 
     `rows` are read more than once. If they are costly, pass a cheap bound on the size of their groups as
-    `at_most`: they are then measured only if that bound is too high, and stored before.
+    `at_most`: only if that bound is over the limit are they stored and measured.
     """
     limit = _limit(rows, MAX_GROUP_ROWS)
     if small_rows is not None:

@@ -6,6 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from rentlake.schemas import TABLE_SCHEMAS
 
@@ -42,13 +43,12 @@ class StreamJob(ABC):
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, each after those that feed it."""
 
+    def _watch(self, path: str, schema: StructType | str) -> DataFrame:
+        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
+
     def _writers(self) -> list[DataStreamWriter]:
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[self.table])
-        arrivals = reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.inbox)
-        return [
-            writer.option("checkpointLocation", f"{self.root}/checkpoints/{name}")
-            for name, writer in self._stages(arrivals).items()
-        ]
+        stages = self._stages(self._watch(self.inbox, TABLE_SCHEMAS[self.table]))
+        return [each.option("checkpointLocation", f"{self.root}/checkpoints/{name}") for name, each in stages.items()]
 
 
 def drop_redeliveries(arrivals: DataFrame, id_column: str, time_column: str, max_lateness: str | None) -> DataFrame:

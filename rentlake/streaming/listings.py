@@ -88,8 +88,8 @@ class PriceCuts(StreamJob):
         return self.alerts.current().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        reader = self.spark.readStream.schema(arrivals.select(*OFFER, "run_date", "price").schema)
-        changes = self._alert_changes(reader.parquet(f"{self.root}/prices/*.parquet"))
+        reduced = self._watch(f"{self.root}/prices/*.parquet", arrivals.select(*OFFER, "run_date", "price").schema)
+        changes = self._alert_changes(reduced)
         return {
             "prices": arrivals.writeStream.foreachBatch(self._reduce),
             "alerts": changes.writeStream.outputMode("update").foreachBatch(self.alerts.write),

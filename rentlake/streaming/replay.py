@@ -7,6 +7,8 @@ from rentlake.session import session_settings
 from rentlake.sources.parquet import parquet_writer
 from rentlake.streaming.job import StreamJob
 
+_SPLITS_PER_PARTITION = 32
+
 
 def replay(job: StreamJob, scanned: DataFrame, deliveries: int = 3) -> DataFrame:
     """Deliver all rows of a file scan to the job's inbox in stored order, and return the job's result.
@@ -14,7 +16,7 @@ def replay(job: StreamJob, scanned: DataFrame, deliveries: int = 3) -> DataFrame
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
     # State keeps the number of partitions that it starts with, so that is chosen to suit the whole table.
-    partitions = max(scanned.rdd.getNumPartitions(), job.spark.sparkContext.defaultParallelism)
+    partitions = max(scanned.rdd.getNumPartitions() // _SPLITS_PER_PARTITION, job.spark.sparkContext.defaultParallelism)
     rows_per_file = scanned.count() // (deliveries * partitions) + 1
     with session_settings(job.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for delivery in arrival_batches(scanned, deliveries):

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rentlake.plans.backfill import Backfill, ZoneMismatchError
@@ -10,6 +11,7 @@ from rentlake.plans.serving import read_latest_snapshots
 from rentlake.plans.validation import validate_listings
 from rentlake.schemas import LISTING
 from rentlake.session import session_settings
+from rentlake.sources.dated import export_dated, read_dated
 from rentlake.sources.zones import MissingSnapshotError, Snapshot, Zone, read_snapshot, write_zone
 from tests.builders import day, frame, listing
 from tests.support import tuples_of
@@ -72,6 +74,18 @@ def test_serving_opens_only_the_newest_snapshots(spark, raw, tmp_path):
         read_latest_snapshots(Zone(spark, f"{tmp_path}/nowhere"))
 
 
+def test_snapshots_go_to_dated_paths_and_come_back(spark, raw, tmp_path):
+    exported, other, root = Snapshot("site0", day(2)), Snapshot("site0", day(1)), f"{tmp_path}/dated"
+    export_dated(raw, [exported, exported], root)
+
+    assert (tmp_path / "dated/site0/2024-01-02/site0-2024-01-02.parquet").exists()
+    assert tuples_of(read_dated(spark, root, exported)) == tuples_of(raw.read([exported]), *LISTING)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_dated(spark, root, other)
+    with pytest.raises(ValueError, match="name of a folder"):
+        read_dated(spark, root, Snapshot("..", day(1)))
+
+
 def test_reruns_rewrite_only_their_snapshots_and_can_be_applied_again(spark, tmp_path):
     original = listings(spark, listing(0, 1), listing(0, 2), listing(0, 3)).withColumnRenamed("row_id", "rerun_id")
     zone = write_zone(original, str(tmp_path))
