@@ -14,14 +14,14 @@ from rentlake.plans.imports import import_snapshot_files
 from rentlake.plans.promotion import CLEANING, promote_snapshots
 from rentlake.queries.catalog import QUERIES
 from rentlake.queries.inputs import stored_spec
-from rentlake.schemas import LISTING
+from rentlake.schemas import LISTING, SNAPSHOT
 from rentlake.session import build_session
 from rentlake.sources.dated import export_dated
 from rentlake.sources.exports import export_csv, export_parquet
 from rentlake.sources.folders import exists
 from rentlake.sources.parquet_archive import scan_archive
 from rentlake.sources.tables import read_table
-from rentlake.sources.zones import Snapshot, Zone
+from rentlake.sources.zones import Snapshot, Zone, snapshots_in
 from rentlake.streaming.captures import CaptureHealth, CrawlProgress, ListingExtraction
 from rentlake.streaming.cards import CardRouting, CrawlSessions
 from rentlake.streaming.listings import NewOffers, PriceCuts, Promotion
@@ -56,9 +56,12 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
         stored_spec(spark, data),
         read_table(spark, data, "selector_changes") if has_changes else None,
     )
-    wanted = len(_snapshots(options))
-    report.orderBy("website", "run_date").show(wanted, truncate=False)
-    return int(report.where(F.col("outcome") == "published").count() < wanted)
+    wanted = _snapshots(options)
+    report.orderBy(SNAPSHOT).show(len(wanted), truncate=False)
+    uncaptured = wanted - snapshots_in(report)
+    for website, day in sorted(uncaptured):
+        print(f"There are no captures of {website} on {day}.")
+    return 1 if uncaptured or not report.where(F.col("outcome") == "failed").isEmpty() else 0
 
 
 def _promote(spark: SparkSession, options: Namespace) -> None:

@@ -27,7 +27,7 @@ _SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[4]", _SETTINGS)
+    session = build_session("local[6]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

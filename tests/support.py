@@ -1,15 +1,20 @@
 """Reading tables into plain Python, and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
+from rentlake.queries.catalog import QUERIES
 from rentlake.queries.sql import equivalent_sql
 
 
@@ -34,11 +39,32 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_same_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
+@contextmanager
+def running_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """The coming results of ready-made queries. Tiny jobs leave most cores idle, so several run at a time."""
+
+    @inheritable_thread_target(spark)
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request: pytest.FixtureRequest, test: Callable) -> list[str]:
+    """The values of `name` with which `test` is going to run."""
+    return list(dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.function is test))
+
+
+def assert_same_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
     """The same columns and the same rows in any order, with floating-point numbers equal to nine digits."""
-    expected, columns = list(expected), frame.columns
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    expected, columns = list(expected), table.column_names
     assert all(sorted(row) == sorted(columns) for row in expected[:1])
-    found = tuples_of(frame)
+    found = _sorted(tuple(row.values()) for row in table.to_pylist())
     wanted = _sorted(tuple(row[name] for name in columns) for row in expected)
     for found_row, wanted_row in zip(found, wanted):
         if found_row != wanted_row:

@@ -8,7 +8,7 @@ import pytest
 from rentlake.queries.catalog import QUERIES
 from tests.brute_force import archives, listings
 from tests.brute_force.pages import Crawl
-from tests.support import assert_same_rows, sql_rows, stored_rows
+from tests.support import assert_same_rows, running_queries, selected_names, sql_rows, stored_rows
 
 FAITHFUL_COPIES = ["scan_parquet", "read_snapshot", "write_processed", "promote_snapshot"]
 STATEMENTS = {
@@ -46,9 +46,15 @@ def expected_rows(name: str, data_dir: str) -> Iterable[dict]:
     return getattr(archives if hasattr(archives, name) else listings, name)(data_dir)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    with running_queries(spark, data_dir, selected_names(request, test_result_is_exact)) as coming:
+        yield coming
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in INEXACT])
-def test_result_is_exact(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), expected_rows(name, data_dir))
+def test_result_is_exact(results, data_dir, name):
+    assert_same_rows(results[name].result(), expected_rows(name, data_dir))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -1,11 +1,19 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rentlake.functions import numbers, paging, paths, text
 from rentlake.operators.cleaning import drop_empty
+from rentlake.operators.listings import project_listing, rejected_cards
+from rentlake.schemas import CARD_TEXTS, LISTING
 from rentlake.spec import FULL_NUMBER_RULES
-from tests.builders import day
-from tests.support import rows_of, tuples_of
+from tests.brute_force.pages import read_card
+from tests.builders import day, frame, reading
+from tests.support import assert_same_rows, rows_of, tuples_of
+
+FRAGMENTS = ["R$", "R$ 1", " ", "\xa0", "\n", ".", ",", "05", "9" * 19, "３", "m²", "2 quarto", "3 ban", "vaga", "x"]
+ANY_TEXT = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
 
 MONEY = {
     "R$ 1.500": 1500,
@@ -89,3 +97,16 @@ def test_drop_empty_by_any_or_all(spark):
     assert tuples_of(drop_empty(rows, "any", ["number"])) == [(" ", 2), ("a", 1)]
     with pytest.raises(ValueError, match="'any' or 'all'"):
         drop_empty(rows, "some")
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@given(st.lists(ANY_TEXT, min_size=20, max_size=60))
+def test_any_card_is_either_read_by_the_rules_or_rejected(spark, texts):
+    changes = [{column: wording} for wording in texts for column in CARD_TEXTS]
+    rows = [reading(card_id, **change) for card_id, change in enumerate(changes)]
+    expected = {row["card_id"]: read_card({column: row[column] for column in CARD_TEXTS}) for row in rows}
+    cards = frame(spark, "card_texts", rows)
+
+    kept = ({"card_id": card_id, **values} for card_id, values in expected.items() if values)
+    assert_same_rows(project_listing(cards).select("card_id", *LISTING), kept)
+    assert tuples_of(rejected_cards(cards), "card_id") == [(card_id,) for card_id in expected if not expected[card_id]]

@@ -39,6 +39,12 @@ def test_unlike_texts_of_one_block_hardly_ever_meet(spark):
     assert pairs.count() < 0.005 * len(words) ** 2 / 2
 
 
+def test_a_crowded_signature_loses_no_pair_to_its_tiles(spark):
+    number = F.col("id")
+    texts = spark.range(1_100).select((number * 0).alias("place"), number.alias("text"), F.lit(["a"]).alias("tokens"))
+    assert candidate_pairs(texts, ["place"], F.lit(0)).count() == 1_100 * 1_099 / 2
+
+
 @pytest.mark.parametrize("max_group_rows", ["100", "10000"])
 def test_long_chains_become_one_component_each(spark, max_group_rows):
     nodes = Random(5).sample(range(10**6), 1_200)
@@ -60,8 +66,10 @@ def test_a_tower_of_like_flats_is_clustered_without_pairing_them(spark):
 
 
 def test_the_register_ends_up_with_the_clusters_of_the_whole_history(spark, data_dir):
-    sizes = {row["cluster_id"]: row["cluster_size"] for row in brute_force.property_clusters(data_dir)}
-    cluster_of = {row["offer_id"]: row["cluster_id"] for row in brute_force.property_clusters(data_dir)}
+    clusters = list(brute_force.property_clusters(data_dir))
+    sizes = {row["cluster_id"]: row["cluster_size"] for row in clusters}
+    cluster_of = {row["offer_id"]: row["cluster_id"] for row in clusters}
+    # The register knows an offer by the first of its rows that it saw, which need not be the lowest.
     for rows in brute_force.grouped(brute_force.priced_rows(data_dir), brute_force.offer_of).values():
         ids = [row["row_id"] for row in rows]
         cluster_of.update(dict.fromkeys(ids, cluster_of.get(min(ids))))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.market.effects import site_and_neighborhood_effects
-from rentlake.operators.ordering import sort_into_slices
+from rentlake.operators.ordering import number_rows, sort_into_slices
 from rentlake.operators.pages import latest_pages, parse_captures
 from rentlake.operators.relational import join_null_safe, top_per_group
 from rentlake.operators.sizing import collect_bounded
@@ -73,6 +73,12 @@ def test_equal_rows_are_spread_over_slices(spark, tight_limits):
     assert sliced.groupBy("_slice").count().select(F.max("count")).first()[0] <= 4_000
 
 
+def test_more_hot_groups_than_are_kept_in_memory(spark, tight_limits):
+    rows = spark.range(12_000).withColumn("key", F.col("id") % 1_200)
+    numbered = number_rows(rows, ["key"], ["id"], "number")
+    assert numbered.where(F.col("number") == F.floor(F.col("id") / 1_200)).count() == 12_000
+
+
 def test_effects_of_many_websites_are_solved_without_their_matrix(spark, odd_dir):
     effects = site_and_neighborhood_effects(read_table(spark, odd_dir, "raw_listings"), direct_up_to=0)
     assert_same_rows(effects, brute_force.site_and_neighborhood_effects(odd_dir))

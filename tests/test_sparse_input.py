@@ -6,17 +6,19 @@ from rentlake.queries import models
 from rentlake.queries.catalog import QUERIES
 from tests.builders import listing, reading
 from tests.odd_tables import write_tables
-from tests.support import tuples_of
+from tests.support import running_queries, selected_names, tuples_of
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def results(spark, tmp_path_factory, request):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), {})
+    with running_queries(spark, empty_dir, selected_names(request, test_empty_tables_give_an_empty_result)) as coming:
+        yield coming
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(results, name):
+    assert results[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", ["rent_model", "impute_area", "delisting_model", "field_classifier"])
