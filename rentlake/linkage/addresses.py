@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from rentlake.functions import locations
 from rentlake.functions.text import empty_to_null, fold_text, is_blank, plain_text, trigrams
 from rentlake.linkage.candidates import candidate_pairs
-from rentlake.operators.sizing import by_group_size
+from rentlake.operators.relational import record, within
 from rentlake.schemas import LISTING_TEXTS
 
-# A block with no more spellings than this is cheaper to compare directly than to index.
-_FEW_SPELLINGS = 24
-
 
 def normalize_locations(listings: DataFrame) -> DataFrame:
     """A lookup from each stored address and neighborhood to a street, house number, district and city.
@@ -46,19 +43,30 @@ def similar_addresses(listings: DataFrame, threshold: float = 0.7) -> DataFrame:
 
 def near_spellings(addresses: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """Every pair `address_a` < `address_b` of distinct addresses in a block within that Levenshtein distance."""
+    # One edit destroys at most three trigrams. The padding gives short addresses enough of them.
+    padded = trigrams(F.format_string("  %s  ", "address"))
+    texts = addresses.select(*block, F.col("address").alias("text"), padded.alias("tokens"))
+    pairs = candidate_pairs(texts, block, F.lit(3 * max_edits))
+    return pairs.select(*block, *_in_order()).where(are_within_edits(max_edits))
+
 
-    def directly(few: DataFrame) -> DataFrame:
-        first, second = (few.select(*block, F.struct("text").alias(name)) for name in "ab")
-        return first.join(second, list(block)).where(F.col("a.text") < F.col("b.text")).select(*block, *_in_order())
+def spelling_families(addresses: DataFrame, near: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
+    """A `family` for each of the `addresses`, given their `near_spellings`.
+
+    An address joins the spelling with the most variants among those within half of `max_edits`, which may be
+    itself. Any two members of a family are therefore within `max_edits` of each other.
+    """
+    a, b = F.col("address_a"), F.col("address_b")
+    both_ways = F.inline(F.array(record(address=a, head=b), record(address=b, head=a)))
+    own = addresses.select(*block, "address", F.col("address").alias("head"))
+    choices = near.where(are_within_edits(max_edits // 2)).select(*block, both_ways).unionByName(own)
+    rated = choices.withColumn("variants", F.count("*").over(within([*block, "head"])))
+    return rated.groupBy(*block, "address").agg(F.max_by("head", F.struct("variants", "head")).alias("family"))
 
-    def by_rare_trigrams(many: DataFrame) -> DataFrame:
-        # One edit destroys at most three trigrams. The padding gives short addresses enough of them.
-        tokenized = many.withColumn("tokens", trigrams(F.format_string("  %s  ", "text")))
-        return candidate_pairs(tokenized, block, F.lit(3 * max_edits)).select(*block, *_in_order())
 
-    texts = addresses.select(*block, F.col("address").alias("text"))
-    pairs = by_group_size(texts, block, small=directly, hot=by_rare_trigrams, small_rows=_FEW_SPELLINGS)
-    return pairs.where(F.levenshtein("address_a", "address_b", max_edits) >= 0)
+def are_within_edits(max_edits: int) -> Column:
+    """Whether the Levenshtein distance of `address_a` and `address_b` is at most `max_edits`."""
+    return F.levenshtein("address_a", "address_b", max_edits) >= 0
 
 
 def _in_order() -> list[Column]:

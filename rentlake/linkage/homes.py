@@ -1,47 +1,22 @@
 """Which offers describe the same home?"""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.functions.numbers import whole_quotient
 from rentlake.functions.text import plain_text
-from rentlake.linkage.addresses import near_spellings
 from rentlake.linkage.components import connected_components
+from rentlake.linkage.links import CELL, DEFAULT_LINK_RULE, LinkRule, cell_columns, gather_cells, link_cells
 from rentlake.operators.offers import priced
 from rentlake.operators.relational import join_null_safe
 from rentlake.schemas import LISTING_TEXTS, OFFER
 from rentlake.scratch import materialize
 
-# Offers can be linked only within a block. Those in one cell are all linked to each other.
-BLOCK = ["neighborhood", "bedrooms", "digits"]
-_SPELLING = [*BLOCK, "address"]
-_CELL = [*_SPELLING, "area", "band"]
-
-
-@dataclass(frozen=True)
-class LinkRule:
-    """How far two offers for one home may differ. Neighborhood, bedrooms and the address's digits must agree."""
-
-    address_edits: int = 2
-    area_difference: int = 2
-    price_ratio: tuple[int, int] = (11, 10)
-
-
-DEFAULT_LINK_RULE = LinkRule()
-
 
 def linkable(listings: DataFrame) -> DataFrame:
     """The rows that say enough to tell one home from another."""
     return _locatable(listings).where(F.col("area") > 0)
 
 
-def comparable_texts() -> dict[str, Column]:
-    """Address and neighborhood in the form in which they are compared, and the address's `digits`."""
-    return {**{name: plain_text(name) for name in LISTING_TEXTS}, "digits": F.regexp_replace("address", "[^0-9]+", "")}
-
-
 def property_clusters(listings: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
     """`cluster_offers` for all offers of a history, each known by its lowest row id and taken at its lowest price."""
     offers = linkable(listings).groupBy(OFFER).agg(F.min("row_id").alias("offer_id"), F.min("price").alias("price"))
@@ -49,29 +24,15 @@ def property_clusters(listings: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -
 
 
 def cluster_offers(offers: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
-    """Each `offer_id` with the lowest id (`cluster_id`) and the number of the offers that chains of links join it to.
-
-    A tower may have a great many like flats. Offers with one spelling and area whose prices fall in a band
-    narrower than the allowed ratio are certain to be linked, so they become one node before any are compared.
-    """
-    dearer, cheaper = rule.price_ratio
-    band = F.floor(F.log((dearer / cheaper) ** 0.9, "price"))
-    placed = materialize(offers.withColumns({**comparable_texts(), "band": band}).select("offer_id", "price", *_CELL))
-    cells = placed.groupBy(_CELL).agg(
-        F.min("offer_id").alias("node"),
-        F.count("*").alias("offers"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-    )
-    spellings = near_spellings(placed.select(_SPELLING).distinct(), BLOCK, rule.address_edits)
-    components = connected_components(_links(cells, spellings, rule))
-    labelled = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = materialize(labelled.drop("low", "high"))
+    """Each `offer_id` with its cluster, all offers that chains of links join it to, named by their lowest id."""
+    placed = materialize(offers.withColumns(cell_columns(rule)).select("offer_id", "price", *CELL))
+    cells = gather_cells(placed).join(connected_components(link_cells(placed, rule)), "node", "left")
+    labelled = materialize(cells.select(*CELL, "node", "offers", F.coalesce("component", "node").alias("component")))
     clusters = labelled.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.sum("offers").alias("cluster_size")
     )
     clustered = join_null_safe(labelled, clusters, ["component"])
-    return placed.join(clustered, _CELL).select("offer_id", "cluster_id", "cluster_size")
+    return placed.join(clustered, CELL).select("offer_id", "cluster_id", "cluster_size")
 
 
 def cross_site_overlap(listings: DataFrame) -> DataFrame:
@@ -113,26 +74,3 @@ def cross_site_overlap(listings: DataFrame) -> DataFrame:
 def _locatable(listings: DataFrame) -> DataFrame:
     """An address without a digit is a placeholder or a whole street."""
     return priced(listings).dropna(subset=["neighborhood", "area", "bedrooms"]).where(F.col("address").rlike("[0-9]"))
-
-
-def _links(cells: DataFrame, spellings: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs of cells that hold a linked pair of offers.
-
-    A cell looks under its own and each near spelling, and there only in the two stretches of areas within reach.
-    """
-    own = cells.withColumn("is_respelled", F.lit(False))
-    respelled = cells.join(spellings.withColumnRenamed("address_a", "address"), _SPELLING).withColumns(
-        {"address": F.col("address_b"), "is_respelled": F.lit(True)}
-    )
-    width = max(1, 2 * rule.area_difference)
-    lowest = whole_quotient(F.col("area") - rule.area_difference, width)
-    seeking = own.unionByName(respelled.drop("address_b")).withColumn("stretch", F.explode(F.array(lowest, lowest + 1)))
-    other = F.struct("node", "area", "low", "high").alias("other")
-    sought = cells.select(*_SPELLING, whole_quotient(F.col("area"), width).alias("stretch"), other)
-    dearer, cheaper = rule.price_ratio
-    linked = seeking.join(sought, [*_SPELLING, "stretch"]).where(
-        (F.col("is_respelled") | (F.col("node") < F.col("other.node")))
-        & (F.abs(F.col("area") - F.col("other.area")) <= rule.area_difference)
-        & (cheaper * F.greatest("low", "other.low") <= dearer * F.least("high", "other.high"))
-    )
-    return linked.select(F.xxhash64(*BLOCK).alias("block"), F.col("node").alias("a"), F.col("other.node").alias("b"))

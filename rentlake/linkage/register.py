@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.text import squeeze_text
-from rentlake.linkage.homes import BLOCK, DEFAULT_LINK_RULE, LinkRule, cluster_offers, comparable_texts, linkable
+from rentlake.linkage.homes import cluster_offers, linkable
+from rentlake.linkage.links import BLOCK, DEFAULT_LINK_RULE, LinkRule, cell_columns
 from rentlake.operators.offers import last_price, summarize_offers
 from rentlake.operators.relational import aggregate_sorted, join_null_safe
 from rentlake.schemas import LISTING_TEXTS, OFFER
@@ -99,8 +100,8 @@ class HomeRegister:
             **{name: F.min(name) for name in ("registered_in", "first_seen", "lowest_price")},
             **{name: F.max(name) for name in ("last_seen", "home_id", "linked_price", "has_founded")},
         )
-        texts = comparable_texts()
-        return offers.withColumn("block", F.xxhash64(*(texts.get(name, name) for name in BLOCK)))
+        derived = cell_columns(self.rule)
+        return offers.withColumn("block", F.xxhash64(*(derived.get(name, name) for name in BLOCK)))
 
 
 def _senior_id() -> Column:

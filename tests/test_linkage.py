@@ -17,7 +17,8 @@ from rentlake.session import session_settings
 from rentlake.sources.versioned import VersionedTable
 from tests.brute_force import listings as brute_force
 from tests.builders import frame, listing
-from tests.support import tuples_of
+from tests.odd_tables import write_tables
+from tests.support import assert_same_rows, tuples_of
 
 
 def random_words(spark, count: int, letters: str, lengths: range):
@@ -65,6 +66,23 @@ def test_a_tower_of_like_flats_is_clustered_without_pairing_them(spark):
     assert tuples_of(clusters.groupBy("cluster_id", "cluster_size").count()) == [(0, 100_000, 100_000)]
 
 
+def test_typos_of_typos_are_linked_by_their_exact_spelling(spark, tmp_path):
+    random = Random(11)
+
+    def mistyped(street: str) -> str:
+        for _ in range(random.randrange(4)):
+            place = random.randrange(len(street))
+            street = street[:place] + random.choice(["", "x", "y"]) + street[place + random.randrange(2) :]
+        return f"{street}, 1"
+
+    rows = [
+        listing(row_id, address=mistyped("rua do sol"), area=random.randint(1, 40), price=random.uniform(500, 5000))
+        for row_id in range(400)
+    ]
+    data_dir = write_tables(tmp_path, {"raw_listings": rows})
+    assert_same_rows(linkage.property_clusters(spark, data_dir), brute_force.property_clusters(data_dir))
+
+
 def test_the_register_ends_up_with_the_clusters_of_the_whole_history(spark, data_dir):
     clusters = list(brute_force.property_clusters(data_dir))
     sizes = {row["cluster_id"]: row["cluster_size"] for row in clusters}
