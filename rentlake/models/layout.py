@@ -22,6 +22,7 @@ from rentlake.schemas import SNAPSHOT
 from rentlake.scratch import materialize
 from rentlake.spec import DEFAULT_PAGING, FULL_RESULT_COUNT, Paging
 
+# The elements that have the same class list are of one kind.
 _KIND = [*SNAPSHOT, "class_list"]
 _KINDS_SCHEMA = "kinds array<struct<class_list string, position int, texts array<string>, encloses map<string,int>>>"
 

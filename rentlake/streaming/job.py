@@ -9,6 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rentlake.schemas import TABLE_SCHEMAS
+from rentlake.session import session_settings
+
+# State grows with the history, so it is kept on disk, and a batch saves only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,11 +38,11 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""
         for writer in self._writers():
-            writer.trigger(availableNow=True).start().awaitTermination()
+            self._launch(writer.trigger(availableNow=True)).awaitTermination()
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep processing arrivals until the returned queries are stopped."""
-        return [writer.trigger(processingTime=interval).start() for writer in self._writers()]
+        return [self._launch(writer.trigger(processingTime=interval)) for writer in self._writers()]
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -46,6 +55,10 @@ class StreamJob(ABC):
     def _watch(self, path: str, schema: StructType | str) -> DataFrame:
         return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        with session_settings(self.spark, _STATE_ON_DISK):
+            return writer.start()
+
     def _writers(self) -> list[DataStreamWriter]:
         stages = self._stages(self._watch(self.inbox, TABLE_SCHEMAS[self.table]))
         return [each.option("checkpointLocation", f"{self.root}/checkpoints/{name}") for name, each in stages.items()]
