@@ -8,7 +8,7 @@ from rentlake.functions.locations import city
 from rentlake.functions.numbers import is_finite
 from rentlake.operators.offers import once_per_row, priced, priced_by_area
 from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
-from rentlake.operators.relational import join_null_safe, within
+from rentlake.operators.relational import aggregate_sorted, join_null_safe, within
 from rentlake.operators.sizing import largest_group
 from rentlake.schemas import OFFER
 
@@ -109,7 +109,7 @@ def chained_rent_index(listings: DataFrame) -> DataFrame:
 
 def _rolled_up_offers(rows: DataFrame) -> DataFrame:
     """An offer has one city and bedroom count, so distinct offers add up at every level except across weeks."""
-    offers = rows.groupBy(OFFER).agg(F.collect_set("week_start").alias("weeks"))
+    offers = aggregate_sorted(rows, OFFER, weeks=F.collect_set("week_start"))
     offer_weeks = offers.select(city().alias("city"), "bedrooms", F.posexplode("weeks").alias("nth", "week_start"))
     distinct = F.when(F.grouping("week_start") == 1, F.count_if(F.col("nth") == 0)).otherwise(F.count("*"))
     return offer_weeks.rollup(_ROLLUP_LEVELS).agg(_detail(), distinct.alias("offers"))

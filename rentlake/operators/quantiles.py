@@ -32,20 +32,19 @@ def aggregate_with_quantiles(
     """One row per group with ordinary `aggregates` and exact `quantiles`, which skip nulls.
 
     Spark's own percentile holds all values of a group in one task, so it is used only for groups that are known
-    to be small. With `distinct`, equal rows count once. A row counts `weight` times in the quantiles. `at_most`
-    is as in `by_group_size`.
+    to be small. With `distinct`, equal rows count once. If the rows are counted values already, `weight` names
+    their count. `at_most` is as in `by_group_size`.
     """
-    times = F.col(weight) if weight else F.lit(1)
 
     def in_one_task(part: DataFrame) -> DataFrame:
         # Equal rows are in the same small group, so one shuffle serves both steps.
         counted = part.repartition(*keys).distinct() if distinct else part
-        return aggregate_sorted(counted, keys, **aggregates, **_percentiles(quantiles, times))
+        return aggregate_sorted(counted, keys, **aggregates, **_percentiles(quantiles, _times(weight)))
 
     def in_slices(part: DataFrame) -> DataFrame:
         counted = part.distinct() if distinct else part
         ordinary = counted.groupBy(*keys).agg(*named(aggregates))
-        return join_null_safe(ordinary, _sliced_quantiles(counted, keys, quantiles, times), keys, "left")
+        return join_null_safe(ordinary, _sliced_quantiles(counted, keys, quantiles, weight), keys, "left")
 
     return by_group_size(rows, keys, small=in_one_task, hot=in_slices, at_most=at_most)
 
@@ -60,30 +59,40 @@ def _percentiles(quantiles: Mapping[str, Quantile], times: Column) -> dict[str,
 
 
 def _sliced_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], times: Column
+    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], weight: str | None
 ) -> DataFrame:
-    """Count each distinct value, give it its span of positions, and pick those around each wanted position."""
+    """Sort the distinct values into slices, count off the slices, and search those that hold a wanted position."""
     columns = sorted({column for column, _ in quantiles.values()})
     series = [*keys, "_column"]
-    values = rows.withColumn("_rows", times).unpivot([*keys, "_rows"], columns, "_column", "_value")
-    counted = values.dropna(subset="_value").groupBy(*series, "_value").agg(F.sum("_rows").alias("_rows"))
-    sliced = sort_into_slices(counted, [*series, "_value"])
+    values = rows.withColumn("_rows", _times(weight)).unpivot([*keys, "_rows"], columns, "_column", "_value")
+    if weight is None:
+        values = values.groupBy(*series, "_value").agg(F.sum("_rows").alias("_rows"))
+    sliced = sort_into_slices(values.dropna(subset="_value"), [*series, "_value"])
 
     whole = Window.partitionBy(*series)
-    slices = sliced.groupBy(*series, "_slice").agg(F.sum("_rows").alias("_rows"))
-    offsets = slices.select(
-        *series,
-        "_slice",
-        (F.sum("_rows").over(whole.orderBy("_slice")) - F.col("_rows")).alias("_earlier"),
-        F.sum("_rows").over(whole).alias("_total"),
+    slices = sliced.groupBy(*series, "_slice").agg(F.sum("_rows").alias("_size"))
+    earlier, size = F.col("_earlier"), F.col("_size")
+    counted_off = slices.withColumns(
+        {"_earlier": F.sum(size).over(whole.orderBy("_slice")) - size, "_total": F.sum(size).over(whole)}
     )
-    end = F.col("_earlier") + F.sum("_rows").over(Window.partitionBy(*series, "_slice").orderBy("_serial"))
-    spans = join_null_safe(sliced, offsets, [*series, "_slice"]).withColumn("_end", end)
+    positions = F.array(*map(_position, quantiles.values()))
+    wanted = counted_off.where(F.exists(positions, lambda position: position.between(earlier - 1, earlier + size)))
+
+    end = earlier + F.sum("_rows").over(Window.partitionBy(*series, "_slice").orderBy("_serial"))
+    spans = join_null_safe(sliced, wanted, [*series, "_slice"]).withColumn("_end", end)
     return spans.groupBy(*keys).agg(*(_interpolate(quantile).alias(name) for name, quantile in quantiles.items()))
 
 
+def _times(weight: str | None) -> Column:
+    return F.lit(1) if weight is None else F.col(weight)
+
+
+def _position(quantile: Quantile) -> Column:
+    return F.when(F.col("_column") == quantile.column, quantile.fraction * (F.col("_total") - 1))
+
+
 def _interpolate(quantile: Quantile) -> Column:
-    position = F.when(F.col("_column") == quantile.column, quantile.fraction * (F.col("_total") - 1))
+    position = _position(quantile)
     below = F.min(F.when(F.col("_end") > F.floor(position), F.col("_value")))
     above = F.min(F.when(F.col("_end") > F.ceil(position), F.col("_value")))
     return below + (above - below) * (F.max(position) % 1)

@@ -28,7 +28,7 @@ def within(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
-def aggregate_sorted(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Group and aggregate with the hash of `within`, for aggregates over structs or arrays, for which Spark sorts."""
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*named(aggregates)).drop("_hash")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentlake.market.effects import site_and_neighborhood_effects
 from rentlake.operators.ordering import number_rows, sort_into_slices
 from rentlake.operators.pages import latest_pages, parse_captures
+from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators.relational import join_null_safe, top_per_group
 from rentlake.operators.sizing import collect_bounded
 from rentlake.queries import cards, market
@@ -16,7 +17,7 @@ from rentlake.session import session_settings
 from rentlake.sources.tables import read_table
 from rentlake.spec import DEFAULT_SELECTORS
 from tests.brute_force import listings as brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,15 @@ def test_equal_rows_are_spread_over_slices(spark, tight_limits):
     assert sliced.groupBy("_slice").count().select(F.max("count")).first()[0] <= 4_000
 
 
+def test_quantiles_that_fall_between_two_slices(spark, tight_limits):
+    rows = spark.range(90).select((F.col("id") % 3).alias("key"), F.when(F.col("id") > 3, F.col("id") ** 2).alias("x"))
+    quantiles = {f"p{percent}": Quantile("x", percent / 100) for percent in (0, 10, 33, 50, 99, 100)}
+    expected = rows.groupBy("key").agg(*(F.percentile(*each).alias(name) for name, each in quantiles.items()))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        sliced = aggregate_with_quantiles(rows, ["key"], {"rows": F.count("*")}, quantiles)
+    assert_same_rows(sliced.drop("rows"), rows_of(expected))
+
+
 def test_more_hot_groups_than_are_kept_in_memory(spark, tight_limits):
     rows = spark.range(12_000).withColumn("key", F.col("id") % 1_200)
     numbered = number_rows(rows, ["key"], ["id"], "number")
