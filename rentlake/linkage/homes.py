@@ -8,6 +8,7 @@ from rentlake.linkage.components import connected_components
 from rentlake.linkage.links import CELL, DEFAULT_LINK_RULE, LinkRule, cell_columns, gather_cells, link_cells
 from rentlake.operators.offers import priced
 from rentlake.operators.relational import join_null_safe
+from rentlake.operators.sizing import precompute
 from rentlake.schemas import LISTING_TEXTS, OFFER
 from rentlake.scratch import materialize
 
@@ -51,7 +52,7 @@ def cross_site_overlap(listings: DataFrame) -> DataFrame:
         "a", F.explode(F.slice("sites", F.col("position") + 1, F.size("sites"))).alias("b")
     )
     a, b = F.col("a.price"), F.col("b.price")
-    tallies = materialize(
+    tallies = precompute(
         pairs.groupBy(F.col("a.website").alias("website_a"), F.col("b.website").alias("website_b")).agg(
             F.count("*").alias("shared_homes"),
             F.count_if(a > b).alias("a_dearer"),

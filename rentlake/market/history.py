@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import days_spanned
 from rentlake.operators.offers import daily_prices, priced, site_calendar, site_spans
 from rentlake.operators.relational import named, record, run_number, within
+from rentlake.operators.sizing import precompute
 from rentlake.schemas import OFFER, SNAPSHOT
 
 
@@ -107,7 +108,7 @@ def offer_survival(listings: DataFrame, gone_after_days: int = 3) -> DataFrame:
 
 
 def _on_site_calendar(listings: DataFrame) -> DataFrame:
-    return daily_prices(listings).join(site_calendar(priced(listings)), SNAPSHOT)
+    return daily_prices(listings).join(precompute(site_calendar(priced(listings))), SNAPSHOT)
 
 
 def _runs(days: DataFrame, continues: Callable[[Column, Column], Column], number: str, **ends: Column) -> DataFrame:

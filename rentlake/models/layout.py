@@ -18,6 +18,7 @@ from rentlake.functions.text import outline
 from rentlake.models.fields import field_examples
 from rentlake.operators.pages import latest_pages, loaded_captures, map_html
 from rentlake.operators.relational import top_per_group
+from rentlake.operators.sizing import precompute
 from rentlake.schemas import SNAPSHOT
 from rentlake.scratch import materialize
 from rentlake.spec import DEFAULT_PAGING, FULL_RESULT_COUNT, Paging
@@ -39,9 +40,9 @@ def learn_card_layout(
     condensed = described.withColumn("kinds", F.transform("kinds", _without_texts))
     pages = materialize(latest_pages(condensed).select(*SNAPSHOT, "kinds"))
     kinds = pages.select(*SNAPSHOT, F.inline("kinds"))
-    candidates = _once_per_card(materialize(_field_candidates(kinds, known_cards)))
-    fields = _choose(candidates, F.desc("position"), min_confidence)
-    cards = materialize(_choose(_card_candidates(kinds, fields), F.desc("position"), min_confidence))
+    candidates = _once_per_card(precompute(_field_candidates(kinds, known_cards)))
+    fields = precompute(_choose(candidates, F.desc("position"), min_confidence))
+    cards = precompute(_choose(_card_candidates(kinds, fields), F.desc("position"), min_confidence))
     titles = _choose(_title_candidates(pages, cards, paging), F.asc("position"), min_confidence)
     return titles.unionByName(cards).unionByName(fields)
 

@@ -11,9 +11,7 @@ from rentlake.scratch import materialize
 MAX_BROADCAST_BYTES = "spark.rentlake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.rentlake.maxGroupRows"
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_GROUP_ROWS: 300_000}
-
-# Up to this many keys of hot groups are kept in memory. A longer list is stored as a table.
-_FEW_HOT_GROUPS = 1_000
+_MOST_ROWS_IN_MEMORY = 50_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +30,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= _limit(rows, MAX_BROADCAST_BYTES)
 
 
+def precompute(summary: DataFrame) -> DataFrame:
+    """Compute a summary that is likely to be small: into memory if it is, else into a scratch table.
+
+    Spark then plans a join by its real size. It would otherwise shuffle the large side before finding out.
+    """
+    listed = summary.limit(_MOST_ROWS_IN_MEMORY + 1).toArrow()
+    if listed.num_rows > _MOST_ROWS_IN_MEMORY or listed.nbytes > _limit(summary, MAX_BROADCAST_BYTES):
+        return materialize(summary)
+    return summary.sparkSession.createDataFrame(listed)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A larger scan is not shuffled."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
@@ -67,12 +76,9 @@ def by_group_size(
         if at_most <= limit:
             return small(rows)
         rows = materialize(rows)
-    hot_groups = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
-    listed = hot_groups.limit(_FEW_HOT_GROUPS + 1).toArrow()
-    if not listed.num_rows:
+    hot_groups = precompute(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    if hot_groups.isEmpty():
         return small(rows)
-    is_complete = listed.num_rows <= _FEW_HOT_GROUPS
-    hot_groups = rows.sparkSession.createDataFrame(listed) if is_complete else materialize(hot_groups)
     return small(join_null_safe(rows, hot_groups, keys, "left_anti")).unionByName(
         hot(join_null_safe(rows, hot_groups, keys, "left_semi"))
     )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite
+from rentlake.operators.sizing import precompute
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
-from rentlake.scratch import materialize
 from rentlake.sources.folders import exists
 from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.zones import Snapshot, Zone, snapshot_table, snapshots_in
@@ -41,7 +41,7 @@ class Backfill:
             pass
         snapshots = self._in_range()
         raw, processed = (Zone(self.spark, root).read(snapshots) for root in (self.raw_root, self.processed_root))
-        comparison = materialize(compare_zones(raw, processed))
+        comparison = precompute(compare_zones(raw, processed))
         if unequal := comparison.where(F.col("raw_rows") != F.col("processed_rows")).first():
             raise ZoneMismatchError(f"The raw and processed zones disagree: {unequal.asDict()}")
         return comparison

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.operators.sizing import precompute
 from rentlake.plans.extraction import extract, write_raw
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SEARCH, SNAPSHOT
-from rentlake.scratch import materialize
 from rentlake.sources.zones import snapshots_in
 from rentlake.spec import DEFAULT_SPEC, Spec
 
@@ -41,7 +41,7 @@ def run_daily(
     """
     captures = captures.where(F.col("website").isin(*websites) & F.col("run_date").isin(*run_dates))
     extraction = extract(captures, searches, spec, changes)
-    checks = materialize(check_first_pages(captures, searches, extraction.counts))
+    checks = precompute(check_first_pages(captures, searches, extraction.counts))
 
     is_sound = F.col("searches_unreadable") == 0
     sound_days = checks.where(is_sound)

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.market.effects import site_and_neighborhood_effects
-from rentlake.operators.ordering import number_rows, sort_into_slices
+from rentlake.operators.ordering import number_in_slices, number_rows, sort_into_slices
 from rentlake.operators.pages import latest_pages, parse_captures
 from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators.relational import join_null_safe, top_per_group
-from rentlake.operators.sizing import collect_bounded
+from rentlake.operators.sizing import MAX_GROUP_ROWS, collect_bounded, precompute
 from rentlake.queries import cards, market
 from rentlake.scratch import materialize
 from rentlake.session import session_settings
@@ -83,12 +83,20 @@ def test_quantiles_that_fall_between_two_slices(spark, tight_limits):
     assert_same_rows(sliced.drop("rows"), rows_of(expected))
 
 
-def test_more_hot_groups_than_are_kept_in_memory(spark, tight_limits):
+def test_rows_of_many_hot_groups_are_numbered_with_a_single_shuffle(spark, plan_of):
     rows = spark.range(12_000).withColumn("key", F.col("id") % 1_200)
-    numbered = number_rows(rows, ["key"], ["id"], "number")
+    with session_settings(spark, {MAX_GROUP_ROWS: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(rows, ["key"], ["id"], "number")
+        assert "Exchange hashpartitioning" not in plan_of(number_in_slices(rows, ["key"], ["id"], "number"))
     assert numbered.where(F.col("number") == F.floor(F.col("id") / 1_200)).count() == 12_000
 
 
+def test_a_summary_stays_in_memory_only_if_it_is_small(spark):
+    small, large = precompute(spark.range(10)), precompute(spark.range(60_000))
+    assert (small.count(), large.count()) == (10, 60_000)
+    assert not small.inputFiles() and large.inputFiles()
+
+
 def test_effects_of_many_websites_are_solved_without_their_matrix(spark, odd_dir):
     effects = site_and_neighborhood_effects(read_table(spark, odd_dir, "raw_listings"), direct_up_to=0)
     assert_same_rows(effects, brute_force.site_and_neighborhood_effects(odd_dir))
