@@ -66,7 +66,7 @@ EXAMPLES = {
         lambda value: paging.page_url(value, F.lit(2)),
         {"a.html": "a-pagina-2.html", "a.html/b.html?c": "a.html/b-pagina-2.html?c", "a": "a-pagina-2"},
     ),
-    "strip": (text.strip_text, {"\t a b\xa0\n": "a b", " 　": "", "​a": "​a", None: None}),
+    "strip": (text.strip_text, {"\t a b\xa0\n": "a b", " \u3000": "", "\u200ba": "\u200ba", None: None}),
     "fold": (text.fold_text, {" SÃO\xa0 Brás ": "sao bras", "Acácias": "acacias", None: None}),
     "outline": (text.outline, {"Rua São Brás, 12": "a,9", "R$ 1.500": "a$9.9", "": ""}),
     "snapshot path": (
