@@ -27,7 +27,7 @@ def collect_bounded(rows: DataFrame, limit: int) -> list[Row]:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured size of a table allows sending it to every executor."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= _limit(rows, MAX_BROADCAST_BYTES)
+    return (size or 0) <= limit_of(rows, MAX_BROADCAST_BYTES)
 
 
 def precompute(summary: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def precompute(summary: DataFrame) -> DataFrame:
     Spark then plans a join by its real size. It would otherwise shuffle the large side before finding out.
     """
     listed = summary.limit(_MOST_ROWS_IN_MEMORY + 1).toArrow()
-    if listed.num_rows > _MOST_ROWS_IN_MEMORY or listed.nbytes > _limit(summary, MAX_BROADCAST_BYTES):
+    if listed.num_rows > _MOST_ROWS_IN_MEMORY or listed.nbytes > limit_of(summary, MAX_BROADCAST_BYTES):
         return materialize(summary)
     return summary.sparkSession.createDataFrame(listed)
 
@@ -69,7 +69,7 @@ def by_group_size(
     `rows` are read more than once. If they are costly, pass a cheap bound on the size of their groups as
     `at_most`: only if that bound is over the limit are they stored and measured.
     """
-    limit = _limit(rows, MAX_GROUP_ROWS)
+    limit = limit_of(rows, MAX_GROUP_ROWS)
     if small_rows is not None:
         limit = min(limit, small_rows)
     if at_most is not None:
@@ -84,5 +84,6 @@ def by_group_size(
     )
 
 
-def _limit(rows: DataFrame, setting: str) -> int:
+def limit_of(rows: DataFrame, setting: str) -> int:
+    """The value of one of the limits in the session of `rows`."""
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))

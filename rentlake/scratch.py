@@ -1,16 +1,21 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.sources.folders import make_temporary_folder
+from rentlake.session import held_settings
+from rentlake.sources.folders import TemporaryFolder
 from rentlake.sources.parquet import parquet_writer
 
+# Nothing is recomputed from behind a written table, so the shuffle files that led to it can go at once.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach and that lasts as long as the application."""
-    return make_temporary_folder(spark, _shared_folder(spark), f"rentlake-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -19,10 +24,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps read only the columns they need,
     and Spark decides on broadcasts from the table's real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    parquet_writer(rows, "errorifexists").save(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps(rows.sparkSession).store(rows)
+
+
+class Steps:
+    """The scratch tables of a job with many steps, which frees each as soon as the later ones no longer need it."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _new_folder(spark, "steps")
+        self._numbers = count()
+        self._names: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` into a new table and return that table."""
+        name = f"step-{next(self._numbers)}"
+        path = f"{self._folder.path}/{name}"
+        with held_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            parquet_writer(rows, "errorifexists").option("compression", "zstd").save(path)
+        table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self._names[table] = name
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete tables that `store` returned. They cannot be read afterwards."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), f"rentlake-{purpose}")
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,9 @@
 """Spark session settings that suit these jobs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_holding = Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_restorers: dict[tuple[SparkSession, str], ExitStack] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs give the same results in any other session."""
@@ -35,3 +41,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`session_settings` for blocks that may overlap in several threads and all want the same values.
+
+    The first block to start applies a setting, and the last to end puts the earlier value back.
+    """
+    with _holding:
+        for key, value in settings.items():
+            if (spark, key) not in _holders:
+                _restorers[spark, key] = ExitStack()
+                _restorers[spark, key].enter_context(session_settings(spark, {key: value}))
+            _holders[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _holding:
+            for key in settings:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    _restorers.pop((spark, key)).close()

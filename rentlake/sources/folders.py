@@ -27,13 +27,20 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {name.partition("=")[2] for name in entry_names(spark, folder) if name.startswith(f"{column}=")}
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new name under `parent`. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder with a new name under `parent`. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, self.path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def remove(self, name: str) -> None:
+        """Remove one of its entries ahead of time."""
+        file_system, location = _locate(self._spark, f"{self.path}/{name}")
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

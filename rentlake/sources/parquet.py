@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from rentlake.session import session_settings
+from rentlake.session import held_settings
 
 # On a local or mounted disk Hadoop would put a checksum file beside every file, although Parquet has checksums
 # of its own. Other file systems ignore these options.
@@ -34,7 +34,7 @@ def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: s
     from a table with the same partitions can do without that shuffle.
     """
     arranged = rows.hint("rebalance", *columns) if rebalance else rows
-    with session_settings(rows.sparkSession, _REBALANCING):
+    with held_settings(rows.sparkSession, _REBALANCING):
         parquet_writer(arranged, mode).partitionBy(*columns).option("partitionOverwriteMode", "dynamic").save(root)
 
 
@@ -44,7 +44,7 @@ def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], sche
         return no_rows(spark, schema)
     # Spark would otherwise start one listing task per folder.
     listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with held_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
         return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
 
 

@@ -35,13 +35,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest tables, or the folder that `TEST_SCALE` names."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables that are large enough to learn from, or the folder that `TEST_SCALE` names."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +65,9 @@ def tight_limits(spark) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", scale))
