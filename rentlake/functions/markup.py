@@ -35,6 +35,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 # An element's marks are its classes and its `<name>`.
@@ -42,17 +43,23 @@ Marks = frozenset[str]
 Tag = tuple[str, Marks | None, bool, str | None]
 
 
+def decode_entities(text: str) -> str:
+    """The text with its character references resolved. A number beyond Unicode, however long, gives U+FFFD."""
+    return unescape(_LONG_REFERENCE.sub(lambda match: f"&#{match[1].lstrip('0')[:8] or 0}", text))
+
+
 def _read_tag(source: str | None) -> Tag:
     """A tag's name, its marks if it is a start tag, whether content follows, and its edge (None if hidden)."""
     if source is None or not source.endswith(">"):
         return "", None, False, ""
-    (name, _), *attributes = _ATTRIBUTE.findall(source)
-    name = name.lower()
+    words = list(_ATTRIBUTE.finditer(source))
+    name = words[0][1].lower()
     if source.startswith("/"):
         return name, None, False, ""
-    values = {key.lower(): value for key, value in reversed(attributes)}
-    classes = _CLASS_NAME.findall(unescape(values["class"].strip("\"'"))) if "class" in values else []
-    has_content = name not in VOID_TAGS and not source.endswith((f"{name}/>", " />", '"/>', "'/>"))
+    values = {attribute[1].lower(): attribute[2] or "" for attribute in reversed(words[1:])}
+    classes = _CLASS_NAME.findall(decode_entities(values["class"].strip("\"'"))) if "class" in values else []
+    # A slash at the end of a value without quotes belongs to that value, and does not close the tag.
+    has_content = name not in VOID_TAGS and not source.endswith("/>", words[-1].end())
     edge = "\n" if name in LINE_TAGS else ""
     return name, frozenset([f"<{name}>", *classes]), has_content, None if "hidden" in values else edge
 
@@ -107,7 +114,7 @@ class Page:
             parts[start : ends[start]] = [""] * (ends[start] - start)
         self.starts: dict[Marks, list[int]] = starts
         self.ends: dict[int, int] = ends
-        self._parts = parts
+        self.parts: list[str] = parts
 
     def find(self, selector: str | None) -> list[int]:
         """The elements that match a selector, in document order."""
@@ -125,10 +132,10 @@ class Page:
         """The element's displayed text: decoded, with white space collapsed and one line per block."""
         if element is None:
             return None
-        parts = self._parts[element + 1 : self.ends[element]]
+        parts = self.parts[element + 1 : self.ends[element]]
         text = "".join(parts)
         if "&" in text:
-            text = "".join([unescape(part).replace("\n", " ") if "&" in part else part for part in parts])
+            text = "".join([decode_entities(part).replace("\n", " ") if "&" in part else part for part in parts])
         if "\n" not in text:
             return _tidy(text)
         return "\n".join(filter(None, map(_tidy, text.split("\n"))))

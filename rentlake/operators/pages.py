@@ -22,7 +22,7 @@ def map_html(
 ) -> DataFrame:
     """Replace `html` by the columns of `schema`, which `read` gets from each page and its row's selectors.
 
-    Rows without html are dropped.
+    Rows without html are dropped. Bytes that are not UTF-8, as at the end of a cut-off page, read as U+FFFD.
     """
     kept = pages.drop("html", "selectors").schema
     added = StructType.fromDDL(schema)
@@ -36,7 +36,8 @@ def map_html(
             yield pa.record_batch(passed + pa.array(found, added_type).flatten(), kept.names + added.names)
 
     loaded = pages.where(F.col("html").isNotNull())
-    inputs = loaded.select(*kept.names, "html", F.array(*selectors).cast("array<string>").alias("selectors"))
+    html = F.make_valid_utf8("html").alias("html")
+    inputs = loaded.select(*kept.names, html, F.array(*selectors).cast("array<string>").alias("selectors"))
     return inputs.mapInArrow(read_batches, StructType(kept.fields + added.fields))
 
 

@@ -36,23 +36,26 @@ class ParsingRules:
 
 
 # How cards word amounts and counts; `(?U)` lets `\s` match no-break spaces. Stored history was read with
-# these patterns, so they stay the default although they lose millions, cents and decimal areas.
+# these patterns, so they stay the default although they lose millions, cents and decimal areas. They
+# start only where a number starts, which keeps the time linear in a long run of digits.
 DEFAULT_RULES = ParsingRules(
     money=NumberRule(r"(?U)R\$\s*([0-9]+\.*[0-9]+)", "double"),
     features={
-        "area": NumberRule(r"(?U)([0-9]+)\s*m²"),
-        "bedrooms": NumberRule(r"(?U)([0-9]+)\s*quarto"),
-        "bathrooms": NumberRule(r"(?U)([0-9]+)\s*ban[^\n]", default=1),
-        "garage": NumberRule(r"(?U)([0-9]+)\s*vaga"),
+        "area": NumberRule(r"(?U)(?<![0-9])([0-9]++)\s*+m²"),
+        "bedrooms": NumberRule(r"(?U)(?<![0-9])([0-9]++)\s*+quarto"),
+        "bathrooms": NumberRule(r"(?U)(?<![0-9])([0-9]++)\s*+ban[^\n]", default=1),
+        "garage": NumberRule(r"(?U)(?<![0-9])([0-9]++)\s*+vaga"),
     },
 )
 
 # Complete Brazilian notation: dots between thousands and a decimal comma.
-_FULL_NUMBER = r"([0-9]+(?:\.[0-9]{3})*(?:,[0-9]+)?)"
+_FULL_NUMBER = r"([0-9]++(?:\.[0-9]{3})*+(?:,[0-9]++)?)"
+_NOT_WITHIN_NUMBER = r"(?<![0-9])(?!(?<=[0-9]\.)[0-9]{3}(?![0-9]))"
+_FULL_AREA = NumberRule(rf"(?U){_NOT_WITHIN_NUMBER}{_FULL_NUMBER}\s*+m²", "double")
 FULL_NUMBER_RULES = replace(
     DEFAULT_RULES,
     money=NumberRule(rf"(?U)R\$\s*{_FULL_NUMBER}", "double"),
-    features={**DEFAULT_RULES.features, "area": NumberRule(rf"(?U){_FULL_NUMBER}\s*m²", "double")},
+    features={**DEFAULT_RULES.features, "area": _FULL_AREA},
 )
 
 RESULT_COUNT = NumberRule(r"([0-9]+)")

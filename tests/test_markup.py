@@ -10,6 +10,7 @@ PIECES = [
     *["</div>", "</DIV>", "</p>", "</li>", "</span>", "</b>", "<br>", "<br/>", '<img alt="1 > 0" class="a">'],
     *["<span hidden>", '<p hidden="" class="a">', '<!-- <p class="a"> -->', "<script>'<p class=a>'</script>"],
     *["R$", "1.500", " ", "\n", "\xa0", "&nbsp;", "&amp;", "&#10;", "1 < 2 > 0"],
+    *["<a class=a href=/casa/>", "<a class=a href=/ />", "<a class='a'/>", "<b hidden/>", "</a>", "&#0000000065;"],
 ]
 
 
@@ -22,6 +23,8 @@ PIECES = [
         ('<p class="a"></p><p class="A">no</p><p class="ab" title="a">no</p>', [""]),
         ('<div><p class="x a">one</div><p class="a">cut <b cla', ["one", "cut"]),
         ('<style><p class="a"></style><!-- <p class="a"> --><script><p class="a">', []),
+        ("<a class=a href=/casa/>Casa</a>", ["Casa"]),
+        pytest.param(f'<p class="a &#{"1" * 5000};">&#{"9" * 5000};&#{"0" * 5000}65;', ["\ufffdA"], id="long entities"),
     ],
 )
 def test_displayed_text(html, texts):
