@@ -34,6 +34,11 @@ def page_roles(url: Column, paging: Paging = DEFAULT_PAGING) -> Column:
     return F.when(page_no >= 2, F.array(as_first, as_later)).otherwise(F.array(as_first))
 
 
+def search_family(url: Column | str, paging: Paging = DEFAULT_PAGING) -> Column:
+    """The url without any page marker. All pages of a search have the same, whichever role each plays."""
+    return F.regexp_replace(url, rf"\Q{paging.marker}\E[0-9]+", "")
+
+
 def _split_at_extension(url: Column, paging: Paging) -> tuple[Column, Column]:
     ending = F.regexp_extract(url, rf"(?s)^.*(\Q{paging.extension}\E.*)", 1)
     return F.left(url, F.length(url) - F.length(ending)), ending

@@ -20,3 +20,9 @@ def path_snapshot(path: Column | str) -> Column:
     website = F.regexp_extract(path, _DATED_PATH, 1)
     run_date = empty_to_null(F.regexp_extract(path, _DATED_PATH, 2)).try_cast("date")
     return F.when(F.year(run_date) >= 1, F.struct(website.alias("website"), run_date.alias("run_date")))
+
+
+def path_under(root: str, relative: Column | str) -> Column:
+    """The path below `root`; null if it has a '..' that could lead out of there."""
+    parts = F.array_remove(F.split(relative, "/"), "")
+    return F.when(~F.array_contains(parts, ".."), F.concat_ws("/", F.lit(root.rstrip("/")), parts))

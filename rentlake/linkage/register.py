@@ -11,8 +11,8 @@ from rentlake.linkage.links import BLOCK, DEFAULT_LINK_RULE, LinkRule, cell_colu
 from rentlake.operators.offers import last_price, summarize_offers
 from rentlake.operators.relational import aggregate_sorted, join_null_safe
 from rentlake.schemas import LISTING_TEXTS, OFFER
-from rentlake.scratch import materialize
-from rentlake.sources.versioned import VersionedTable
+from rentlake.scratch import Steps
+from rentlake.sources.versioned import VersionedTable, buckets_in
 
 
 @dataclass(frozen=True)
@@ -28,23 +28,12 @@ class HomeRegister:
     rule: LinkRule = DEFAULT_LINK_RULE
 
     def update(self, listings: DataFrame) -> None:
-        """Register a batch of listings. Only the blocks in which an offer is new or cheaper are linked anew."""
-        offers = materialize(self._with_batch(listings))
-        is_changed = ~F.col("linked_price").eqNullSafe(F.col("lowest_price"))
-        changed_blocks = offers.where(is_changed).select("block").distinct()
-        affected = join_null_safe(offers, changed_blocks, ["block"], "left_semi")
-        untouched = join_null_safe(offers, changed_blocks, ["block"], "left_anti")
-
-        clusters = cluster_offers(affected.withColumnRenamed("lowest_price", "price"), self.rule)
-        clustered = materialize(offers.drop("home_id").join(clusters.drop("cluster_size"), "offer_id"))
-        founders = clustered.groupBy("cluster_id").agg(_senior_id().alias("home_id"))
-        relinked = join_null_safe(clustered, founders, ["cluster_id"]).withColumns(
-            {
-                "linked_price": F.col("lowest_price"),
-                "has_founded": F.col("has_founded") | (F.col("offer_id") == F.col("home_id")),
-            }
-        )
-        self.table.commit(untouched.unionByName(relinked.drop("cluster_id")).drop("block"))
+        """Register a batch of listings. Only the buckets of its blocks are read and written."""
+        with Steps(self.table.spark) as steps:
+            sightings = steps.store(self._sightings(listings))
+            touched = buckets_in(sightings)
+            offers = steps.store(_combined(sightings, self.table.read(touched))) if self.table.version() else sightings
+            self.table.commit(self._relinked(offers, steps), touched)
 
     def offers(self) -> DataFrame:
         """Which home each offer belongs to."""
@@ -80,28 +69,48 @@ class HomeRegister:
         flat = homes.select("home_id", "best.*", *homes.drop("home_id", "best").columns)
         return flat.withColumns({name: squeeze_text(name) for name in LISTING_TEXTS})
 
-    def _with_batch(self, listings: DataFrame) -> DataFrame:
-        """The registered offers brought up to date, and the new ones, which have no home yet."""
-        version = self.table.version()
+    def _sightings(self, listings: DataFrame) -> DataFrame:
+        """The offers of a batch, without a home yet. Homes never reach across blocks, so these decide the bucket."""
+        derived = cell_columns(self.rule)
         unlinked = {
-            "registered_in": F.lit(version + 1),
+            "registered_in": F.lit(self.table.version() + 1),
             "home_id": F.lit(None).cast("bigint"),
             "linked_price": F.lit(None).cast("double"),
             "has_founded": F.lit(False),
+            "block": F.xxhash64(*(derived.get(name, name) for name in BLOCK)),
         }
-        sightings = summarize_offers(linkable(listings)).drop("first_price", "days").withColumns(unlinked)
-        if version:
-            sightings = sightings.unionByName(self.table.read())
-        offers = aggregate_sorted(
-            sightings,
-            OFFER,
-            offer_id=_senior_id(),
-            last_price=last_price("last_price", "last_seen"),
-            **{name: F.min(name) for name in ("registered_in", "first_seen", "lowest_price")},
-            **{name: F.max(name) for name in ("last_seen", "home_id", "linked_price", "has_founded")},
+        offers = summarize_offers(linkable(listings)).drop("first_price", "days")
+        return offers.withColumns(unlinked).select("*", self.table.bucket_of("block"))
+
+    def _relinked(self, offers: DataFrame, steps: Steps) -> DataFrame:
+        """The offers with their homes. Only the blocks in which an offer is new or cheaper are linked anew."""
+        is_changed = ~F.col("linked_price").eqNullSafe(F.col("lowest_price"))
+        changed_blocks = offers.where(is_changed).select("block").distinct()
+        affected = join_null_safe(offers, changed_blocks, ["block"], "left_semi")
+        untouched = join_null_safe(offers, changed_blocks, ["block"], "left_anti")
+
+        clusters = cluster_offers(affected.withColumnRenamed("lowest_price", "price"), self.rule)
+        clustered = steps.store(offers.drop("home_id").join(clusters.drop("cluster_size"), "offer_id"))
+        founders = clustered.groupBy("cluster_id").agg(_senior_id().alias("home_id"))
+        relinked = join_null_safe(clustered, founders, ["cluster_id"]).withColumns(
+            {
+                "linked_price": F.col("lowest_price"),
+                "has_founded": F.col("has_founded") | (F.col("offer_id") == F.col("home_id")),
+            }
         )
-        derived = cell_columns(self.rule)
-        return offers.withColumn("block", F.xxhash64(*(derived.get(name, name) for name in BLOCK)))
+        return untouched.unionByName(relinked.drop("cluster_id"))
+
+
+def _combined(sightings: DataFrame, registered: DataFrame) -> DataFrame:
+    """The registered offers brought up to date, and the new ones."""
+    return aggregate_sorted(
+        sightings.unionByName(registered),
+        [*OFFER, "block", "bucket"],
+        offer_id=_senior_id(),
+        last_price=last_price("last_price", "last_seen"),
+        **{name: F.min(name) for name in ("registered_in", "first_seen", "lowest_price")},
+        **{name: F.max(name) for name in ("last_seen", "home_id", "linked_price", "has_founded")},
+    )
 
 
 def _senior_id() -> Column:

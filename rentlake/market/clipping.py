@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.operators.offers import once_per_row, priced_by_area
-from rentlake.operators.sizing import by_group_size, largest_group, precompute
+from rentlake.operators.sizing import by_group_size, largest_group
 from rentlake.scratch import materialize
 
 
@@ -66,7 +66,7 @@ def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
     """What remains of a neighborhood is always an interval, so a pass is one aggregation that narrows it."""
     values = materialize(values)
     x, rows, mean, kept = map(F.col, ["x", "rows", "mean", "kept"])
-    unsettled = precompute(
+    unsettled = materialize(
         values.groupBy("neighborhood").agg(
             F.sum(rows).alias("total"), F.min(x).alias("low"), F.max(x).alias("high"), F.avg(x).alias("origin")
         )
@@ -79,7 +79,7 @@ def _clip_in_passes(values: DataFrame, deviations: float) -> DataFrame:
     settled = []
     while True:
         remaining = values.join(unsettled, "neighborhood").where(x.between(F.col("low"), F.col("high")))
-        measured = precompute(
+        measured = materialize(
             remaining.groupBy("neighborhood", "total").agg(
                 F.sum(rows).alias("kept"),
                 (F.sum(rows * x) / F.sum(rows)).alias("mean"),

@@ -17,7 +17,8 @@ from rentlake.operators.sizing import collect_bounded
 from rentlake.scratch import materialize
 
 MAX_WEBSITES = 100_000
-_TOLERANCE = 1e-10
+_RELATIVE_TOLERANCE = 1e-12
+_MAX_STEPS = 1_000
 
 
 def site_and_neighborhood_effects(listings: DataFrame, penalty: float = 1.0, direct_up_to: int = 200) -> DataFrame:
@@ -90,13 +91,16 @@ def _overlap_times(cells: DataFrame, names: Sequence[str], effects: np.ndarray)
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
+    """Without rounding errors this ends within one step per unknown, so it has stalled if it takes far more."""
     solution, residual, direction = np.zeros_like(target), target, target / diagonal
-    while np.linalg.norm(residual) > _TOLERANCE:
+    for _ in range(min(10 * len(target) + 1, _MAX_STEPS)):
+        if np.linalg.norm(residual) <= _RELATIVE_TOLERANCE * np.linalg.norm(target):
+            return solution
         error, moved = residual @ (residual / diagonal), multiply(direction)
         step = error / (direction @ moved)
         solution, residual = solution + step * direction, residual - step * moved
         direction = residual / diagonal + residual @ (residual / diagonal) / error * direction
-    return solution
+    raise ArithmeticError("The website effects do not converge. A larger penalty makes them easier to solve.")
 
 
 def _site_table(spark: SparkSession, names: Sequence[str], effects: np.ndarray) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import days_spanned
 from rentlake.operators.offers import daily_prices, priced, site_calendar, site_spans
 from rentlake.operators.relational import named, record, run_number, within
-from rentlake.operators.sizing import precompute
 from rentlake.schemas import OFFER, SNAPSHOT
+from rentlake.scratch import materialize
 
 
 def snapshot_diff(listings: DataFrame) -> DataFrame:
@@ -41,6 +41,22 @@ def snapshot_diff(listings: DataFrame) -> DataFrame:
     return compared.where(arrives | departs).select(*OFFER, F.inline(changes))
 
 
+def fill_snapshot_gaps(listings: DataFrame, max_days_apart: int = 3) -> DataFrame:
+    """Each offer on every day on which it was seen, or which lies between two sightings that are close enough.
+
+    A filled day carries the `price` of the day `seen_on`. Its `origin` is 'missing_snapshot' if the website has no
+    priced row on that day and 'missing_offer' otherwise; the other days are 'seen'.
+    """
+    day, seen_on, following = F.col("run_date"), F.col("seen_on"), F.col("following")
+    sightings = daily_prices(listings).withColumn("following", F.lead(day).over(within(OFFER).orderBy(day)))
+    last_day = F.when(F.date_diff(following, day) <= max_days_apart, F.date_sub(following, 1)).otherwise(day)
+    days = F.explode(F.sequence(day, last_day)).alias("run_date")
+    filled = sightings.select(*OFFER, days, day.alias("seen_on"), "price")
+    crawled = materialize(priced(listings).select(*SNAPSHOT, F.lit("missing_offer").alias("gap")).distinct())
+    origin = F.when(day == seen_on, "seen").otherwise(F.coalesce("gap", F.lit("missing_snapshot")))
+    return filled.join(crawled, SNAPSHOT, "left").select(*filled.columns, origin.alias("origin"))
+
+
 def price_history(listings: DataFrame) -> DataFrame:
     """The periods in which an offer stood at one `price`, numbered in `version_no`.
 
@@ -108,7 +124,7 @@ def offer_survival(listings: DataFrame, gone_after_days: int = 3) -> DataFrame:
 
 
 def _on_site_calendar(listings: DataFrame) -> DataFrame:
-    return daily_prices(listings).join(precompute(site_calendar(priced(listings))), SNAPSHOT)
+    return daily_prices(listings).join(materialize(site_calendar(priced(listings))), SNAPSHOT)
 
 
 def _runs(days: DataFrame, continues: Callable[[Column, Column], Column], number: str, **ends: Column) -> DataFrame:

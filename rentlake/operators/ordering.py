@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.operators.relational import join_null_safe, within
-from rentlake.operators.sizing import by_group_size, precompute
+from rentlake.operators.sizing import by_group_size
 from rentlake.schemas import SNAPSHOT
 from rentlake.scratch import materialize
 
@@ -36,7 +36,7 @@ def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
     shifts = slices.select(*keys, "_slice", (earlier - F.col("_first")).alias("_shift"))
-    shifted = join_null_safe(sliced, precompute(shifts), [*keys, "_slice"])
+    shifted = join_null_safe(sliced, materialize(shifts), [*keys, "_slice"])
     return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 

@@ -11,6 +11,7 @@ from rentlake.schemas import PAGE, SEARCH
 from rentlake.spec import DEFAULT_PAGING, DEFAULT_SPEC, Paging, Spec
 
 PAGES_PER_STRETCH = 10_000
+MAX_PAGES_PER_SEARCH = 10**10
 
 
 def first_page_titles(captures: DataFrame, searches: DataFrame, spec: Spec = DEFAULT_SPEC) -> DataFrame:
@@ -40,14 +41,17 @@ def count_results(pages: DataFrame, searches: DataFrame, paging: Paging = DEFAUL
 def plan_pages(counts: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:
     """One row per search, day and page number from 1 to `total_pages`, with the page's `url`.
 
-    A title may announce any number, so a search is first cut into stretches that different tasks fill in.
+    A title may announce any number, so a search is first cut into stretches that different tasks fill in. A
+    search with too many pages to be listed at all is an error that names it.
     """
     total = F.col("total_pages")
+    complaint = F.format_string("The search %s announces %s pages, too many to list.", F.concat_ws(" ", *SEARCH), total)
+    listable = F.when(total <= MAX_PAGES_PER_SEARCH, total).otherwise(F.raise_error(complaint))
     stretches = counts.where(total >= 1).select(
         *SEARCH,
         "result_count",
         "total_pages",
-        F.explode(F.sequence(F.lit(1), total, F.lit(PAGES_PER_STRETCH))).alias("first_page"),
+        F.explode(F.sequence(F.lit(1), listable, F.lit(PAGES_PER_STRETCH))).alias("first_page"),
     )
     numbers = F.sequence("first_page", F.least(F.col("first_page") + (PAGES_PER_STRETCH - 1), total))
     cores = counts.sparkSession.sparkContext.defaultParallelism

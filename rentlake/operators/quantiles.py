@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rentlake.operators.ordering import sort_into_slices
 from rentlake.operators.relational import aggregate_sorted, join_null_safe, named
-from rentlake.operators.sizing import by_group_size, precompute
+from rentlake.operators.sizing import by_group_size
+from rentlake.scratch import materialize
 
 
 class Quantile(NamedTuple):
@@ -79,7 +80,7 @@ def _sliced_quantiles(
     wanted = counted_off.where(F.exists(positions, lambda position: position.between(earlier - 1, earlier + size)))
 
     end = earlier + F.sum("_rows").over(Window.partitionBy(*series, "_slice").orderBy("_serial"))
-    spans = join_null_safe(sliced, precompute(wanted), [*series, "_slice"]).withColumn("_end", end)
+    spans = join_null_safe(sliced, materialize(wanted), [*series, "_slice"]).withColumn("_end", end)
     return spans.groupBy(*keys).agg(*(_interpolate(quantile).alias(name) for name, quantile in quantiles.items()))
 
 

@@ -23,6 +23,13 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, id_columns: Sequence[str]) -
     return rows.dropDuplicates(ids).join(stored.select(ids), ids, "left_anti").select(rows.columns)
 
 
+def newer_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that come later in `order` than all stored rows with their keys."""
+    held = stored.select(*(F.col(key).alias(f"_held_{key}") for key in keys), F.struct(*order).alias("_held"))
+    same_keys = [F.col(key) == F.col(f"_held_{key}") for key in keys]
+    return rows.join(held, [*same_keys, F.col("_held") >= F.struct(*order)], "left_anti")
+
+
 def within(keys: Sequence[str]) -> WindowSpec:
     """A window per group. The leading hash lets the sort compare one number instead of several texts."""
     return Window.partitionBy(F.xxhash64(*keys), *keys)

@@ -11,7 +11,6 @@ from rentlake.scratch import materialize
 MAX_BROADCAST_BYTES = "spark.rentlake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.rentlake.maxGroupRows"
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 32 * 1024 * 1024, MAX_GROUP_ROWS: 300_000}
-_MOST_ROWS_IN_MEMORY = 50_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -30,15 +29,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit_of(rows, MAX_BROADCAST_BYTES)
 
 
-def precompute(summary: DataFrame) -> DataFrame:
-    """Compute a summary that is likely to be small: into memory if it is, else into a scratch table.
-
-    Spark then plans a join by its real size. It would otherwise shuffle the large side before finding out.
-    """
-    listed = summary.limit(_MOST_ROWS_IN_MEMORY + 1).toArrow()
-    if listed.num_rows > _MOST_ROWS_IN_MEMORY or listed.nbytes > limit_of(summary, MAX_BROADCAST_BYTES):
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(listed)
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if its measured size allows. Otherwise a join with it shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -76,7 +69,7 @@ def by_group_size(
         if at_most <= limit:
             return small(rows)
         rows = materialize(rows)
-    hot_groups = precompute(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
+    hot_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if hot_groups.isEmpty():
         return small(rows)
     return small(join_null_safe(rows, hot_groups, keys, "left_anti")).unionByName(

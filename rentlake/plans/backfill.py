@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite
-from rentlake.operators.sizing import precompute
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
+from rentlake.scratch import materialize
 from rentlake.sources.folders import exists
 from rentlake.sources.parquet import parquet_writer
-from rentlake.sources.zones import Snapshot, Zone, snapshot_table, snapshots_in
+from rentlake.sources.zones import Snapshot, Zone, merge_schemas, snapshot_table, snapshots_in
 
 
 class ZoneMismatchError(RuntimeError):
-    """A promoted snapshot does not have as many rows as its raw snapshot."""
+    """A promoted snapshot does not have the schema and the number of rows of its raw snapshot."""
 
 
 @dataclass(frozen=True)
@@ -36,15 +36,15 @@ class Backfill:
     snapshots_per_step: int = 500
 
     def run(self) -> DataFrame:
-        """Promote what is left and return the comparison of both zones. Unequal row counts are an error."""
+        """Promote what is left and return a comparison of the zones. Unequal row counts or schemas are an error."""
         while self.step():
             pass
         snapshots = self._in_range()
-        raw, processed = (Zone(self.spark, root).read(snapshots) for root in (self.raw_root, self.processed_root))
-        comparison = precompute(compare_zones(raw, processed))
-        if unequal := comparison.where(F.col("raw_rows") != F.col("processed_rows")).first():
+        raw, processed = (self._described(root, snapshots) for root in (self.raw_root, self.processed_root))
+        comparison = materialize(_compare_zones(raw, processed))
+        if unequal := comparison.where("raw_rows != processed_rows OR raw_schema != processed_schema").first():
             raise ZoneMismatchError(f"The raw and processed zones disagree: {unequal.asDict()}")
-        return comparison
+        return comparison.drop("raw_schema", "processed_schema")
 
     def step(self) -> list[Snapshot]:
         """Promote and record the oldest unfinished snapshots. Returns them; none means that all is done."""
@@ -63,21 +63,28 @@ class Backfill:
             left -= snapshots_in(ledger.where(F.col("run_date").between(min(days), max(days))))
         return sorted(left, key=lambda snapshot: (snapshot.run_date, snapshot.website))
 
+    def _described(self, root: str, snapshots: set[Snapshot]) -> DataFrame:
+        """Each row's snapshot, that snapshot's `schema` as text, and its `row_id` and `price` if it has them."""
+
+        def describe(rows: DataFrame) -> DataFrame:
+            kept = {name: F.col(name) if name in rows.columns else F.lit(None) for name in ("row_id", "price")}
+            typed = [kept["row_id"].cast("string").alias("row_id"), kept["price"].try_cast("double").alias("price")]
+            return rows.select(*SNAPSHOT, F.lit(rows.schema.simpleString()).alias("schema"), *typed)
+
+        return merge_schemas([describe(rows) for _, rows in Zone(self.spark, root).by_schema(snapshots)])
+
     def _in_range(self) -> set[Snapshot]:
         raw = Zone(self.spark, self.raw_root)
         raw.require()
         return {snapshot for snapshot in raw.snapshots() if self.first_day <= snapshot.run_date <= self.last_day}
 
 
-def compare_zones(raw: DataFrame, processed: DataFrame) -> DataFrame:
-    """Per snapshot: the rows in each zone, and the processed rows' distinct ids and sum of finite prices."""
-    row_id, price = (
-        F.col(name) if name in processed.columns else F.lit(None).cast("double") for name in ("row_id", "price")
-    )
-    raw_sizes = raw.groupBy(SNAPSHOT).agg(F.count("*").alias("raw_rows"))
-    read_back = processed.groupBy(SNAPSHOT).agg(
+def _compare_zones(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Per snapshot: its rows and schema in each zone, and the processed rows' distinct ids and sum of finite prices."""
+    raw_sizes = raw.groupBy(*SNAPSHOT, F.col("schema").alias("raw_schema")).agg(F.count("*").alias("raw_rows"))
+    read_back = processed.groupBy(*SNAPSHOT, F.col("schema").alias("processed_schema")).agg(
         F.count("*").alias("processed_rows"),
-        F.count_distinct(row_id).alias("distinct_ids"),
-        F.sum(F.when(is_finite(price), price)).alias("price_sum"),
+        F.count_distinct("row_id").alias("distinct_ids"),
+        F.sum(F.when(is_finite("price"), F.col("price"))).alias("price_sum"),
     )
     return raw_sizes.join(read_back, SNAPSHOT, "full").fillna(0, ["raw_rows", "processed_rows", "distinct_ids"])

@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.operators.sizing import precompute
-from rentlake.plans.extraction import extract, write_raw
+from rentlake.plans.extraction import extract, write_extraction
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SEARCH, SNAPSHOT
+from rentlake.scratch import materialize
 from rentlake.sources.zones import snapshots_in
 from rentlake.spec import DEFAULT_SPEC, Spec
 
@@ -41,16 +41,17 @@ def run_daily(
     """
     captures = captures.where(F.col("website").isin(*websites) & F.col("run_date").isin(*run_dates))
     extraction = extract(captures, searches, spec, changes)
-    checks = precompute(check_first_pages(captures, searches, extraction.counts))
+    counts = materialize(extraction.counts.drop("title"))
+    checks = materialize(check_first_pages(captures, searches, counts))
 
     is_sound = F.col("searches_unreadable") == 0
     sound_days = checks.where(is_sound)
     sound = snapshots_in(sound_days)
-    accepted = replace(extraction, pages=extraction.pages.join(sound_days, SNAPSHOT, "left_semi"))
-    raw = write_raw(accepted, sound, roots.raw, roots.rejects)
-    processed = promote(raw, sound, roots.processed)
+    accepted = replace(extraction, known_counts=counts.join(sound_days, SNAPSHOT, "left_semi"))
+    raw = write_extraction(accepted, sound, roots.raw, roots.rejects)
+    (processed,) = promote(raw, sound, roots.processed)
 
-    totals = processed.read(sound).groupBy(SNAPSHOT).agg(F.count("*").alias("rows"), F.sum("price").alias("sum"))
+    totals = processed.groupBy(SNAPSHOT).agg(F.count("*").alias("rows"), F.sum("price").alias("sum"))
     return checks.join(totals, SNAPSHOT, "left").select(
         *SNAPSHOT,
         F.when(is_sound, "published").otherwise("failed").alias("outcome"),

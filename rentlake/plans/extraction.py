@@ -10,22 +10,28 @@ from rentlake.operators.listings import project_listing, rejected_cards
 from rentlake.operators.pages import explode_cards, latest_pages, parse_captures
 from rentlake.operators.pagination import count_results, planned_pages
 from rentlake.schemas import SEARCH
-from rentlake.scratch import materialize
+from rentlake.scratch import Steps, materialize
 from rentlake.sources.zones import Snapshot, Zone, write_zone
 from rentlake.spec import DEFAULT_SPEC, Spec
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """The stages of one extraction, all derived from the same parsed `pages`, one per website, day and url."""
+    """The stages of one extraction, all derived from the same parsed `pages`, one per website, day and url.
+
+    `known_counts` stand in for the counts on those pages. Searches that they do not list are not extracted.
+    """
 
     pages: DataFrame
     searches: DataFrame
     spec: Spec = DEFAULT_SPEC
+    known_counts: DataFrame | None = None
 
     @cached_property
     def counts(self) -> DataFrame:
         """What each search's first page announces."""
+        if self.known_counts is not None:
+            return self.known_counts
         return count_results(self.pages, self.searches, self.spec.paging)
 
     @cached_property
@@ -63,15 +69,22 @@ def extract_listings(
     return extract(captures, searches, spec, changes).listings
 
 
-def write_raw(
-    extraction: Extraction, snapshots: Iterable[Snapshot], raw_root: str, rejects_root: str | None = None
+def write_raw(listings: DataFrame, snapshots: Iterable[Snapshot], raw_root: str) -> Zone:
+    """Replace the extracted `snapshots` in the raw zone and return it. One without listings is left empty."""
+    return write_zone(listings, raw_root, snapshots)
+
+
+def write_extraction(
+    extraction: Extraction, snapshots: set[Snapshot], raw_root: str, rejects_root: str | None = None
 ) -> Zone:
-    """Replace the extracted `snapshots` in the raw zone, and those of the rejected cards if they have a zone.
+    """`write_raw` for an extraction's listings, and the same for its rejected cards if they have a zone.
 
-    A snapshot that has no listings any more is emptied. Returns the raw zone.
+    Pages are joined to their counts and split into cards only once for both.
     """
-    extracted = set(snapshots)
-    if rejects_root is not None:
-        rejects = Zone(extraction.pages.sparkSession, rejects_root)
-        rejects.replace(extraction.rejects, rejects.stored(extracted))
-    return write_zone(extraction.listings, raw_root, extracted)
+    if rejects_root is None:
+        return write_raw(extraction.listings, snapshots, raw_root)
+    spark, rules = extraction.pages.sparkSession, extraction.spec.rules
+    with Steps(spark) as steps:
+        cards, rejects = steps.store(extraction.cards), Zone(spark, rejects_root)
+        rejects.replace(rejected_cards(cards, rules), rejects.stored(snapshots))
+        return write_raw(project_listing(cards, rules), snapshots, raw_root)

@@ -6,23 +6,29 @@ from pyspark.sql import functions as F
 from rentlake.schemas import LISTING, SNAPSHOT
 from rentlake.scratch import materialize
 from rentlake.sources.csv_archive import read_csv_texts
+from rentlake.sources.folders import exists
 from rentlake.sources.parquet_archive import read_snapshot_files
 from rentlake.sources.tables import overwrite_table
-from rentlake.sources.zones import Zone
+from rentlake.sources.zones import Zone, snapshots_in
 
 
 def import_snapshot_files(files: DataFrame, table_root: str, quarantine_path: str) -> Zone:
     """Add the rows of dated Parquet files to the zone at `table_root`, and return that zone.
 
     Rows are known by file and position, so importing a file again adds nothing, and several collectors can
-    feed one snapshot. The quarantine is overwritten with this run's misnamed and unreadable files.
+    feed one snapshot. A file without rows makes sure that its snapshot exists. The quarantine lists every file that
+    was misnamed or unreadable when it was last offered.
     """
-    unpacked = materialize(read_snapshot_files(files))
-    is_refused = F.col("reason").isNotNull()
-    overwrite_table(unpacked.where(is_refused).select("file_path", "reason"), quarantine_path)
-    rows = unpacked.where(~is_refused).select("file_path", "row_no", *SNAPSHOT, *LISTING)
-    table = Zone(files.sparkSession, table_root, rows.schema)
+    spark, unpacked = files.sparkSession, materialize(read_snapshot_files(files))
+    refused = unpacked.where(F.col("reason") != "empty").select("file_path", "reason")
+    if exists(spark, quarantine_path):
+        earlier = spark.read.schema(refused.schema).parquet(quarantine_path)
+        refused = materialize(refused.union(earlier.join(files.select("file_path"), "file_path", "left_anti")))
+    overwrite_table(refused, quarantine_path)
+    rows = unpacked.where(F.col("reason").isNull()).select("file_path", "row_no", *SNAPSHOT, *LISTING)
+    table = Zone(spark, table_root, rows.schema)
     table.append_new(rows, ["file_path", "row_no"])
+    table.add_empty(snapshots_in(unpacked.where(F.col("reason") == "empty")))
     return table
 
 

@@ -3,37 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.operators.offers import first_price, last_price, priced, summarize_offers
+from rentlake.operators.offers import first_price, last_price, summarize_offers
 from rentlake.operators.relational import aggregate_sorted
 from rentlake.schemas import OFFER
-from rentlake.sources.versioned import VersionedTable
+from rentlake.scratch import Steps, materialize
+from rentlake.sources.versioned import VersionedTable, buckets_in
 
 
 def upsert_offers(table: VersionedTable, listings: DataFrame) -> None:
-    """Merge a batch of listings into the table as its next version.
+    """Merge a batch of listings into the table as its next version. Only its offers' buckets are read and written.
 
     Each offer keeps the set of `days` on which it was seen. That makes merging indifferent to the order of
     batches, to how snapshots are divided among them, and to a batch coming twice.
     """
-    offers = summarize_offers(listings).drop("offer_id", "lowest_price")
-    site_days = priced(listings).select("website", F.col("run_date").alias("last_seen"))
-    if table.version():
-        stored = table.read()
-        offers, site_days = (rows.unionByName(stored.select(rows.columns)) for rows in (offers, site_days))
-    merged = aggregate_sorted(
-        offers,
-        OFFER,
-        first_seen=F.min("first_seen"),
-        last_seen=F.max("last_seen"),
-        first_price=first_price("first_price", "first_seen"),
-        last_price=last_price("last_price", "last_seen"),
-        days=F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))),
-    )
-    site_ends = site_days.groupBy("website").agg(F.max("last_seen").alias("site_last_day"))
-    derived = {"days_seen": F.size("days").cast("bigint"), "active": F.col("last_seen") == F.col("site_last_day")}
-    table.commit(merged.join(site_ends, "website").withColumns(derived).drop("site_last_day"))
+    sighted = summarize_offers(listings).drop("offer_id", "lowest_price")
+    with Steps(table.spark) as steps:
+        offers = steps.store(sighted.select("*", table.bucket_of(*OFFER)))
+        touched = buckets_in(offers)
+        merged = aggregate_sorted(
+            offers.unionByName(table.read(touched)) if table.version() else offers,
+            [*OFFER, "bucket"],
+            first_seen=F.min("first_seen"),
+            last_seen=F.max("last_seen"),
+            first_price=first_price("first_price", "first_seen"),
+            last_price=last_price("last_price", "last_seen"),
+            days=F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))),
+        )
+        table.commit(merged, touched)
 
 
 def current_offers(table: VersionedTable) -> DataFrame:
-    """Every offer with its first and last sighting. It is `active` if its website's newest snapshot has it."""
-    return table.read().drop("days")
+    """Every offer with its first and last sighting. It is `active` if its website's newest snapshot has it.
+
+    A merge thus turns the offers that vanished inactive without having to rewrite them.
+    """
+    offers = table.read()
+    site_ends = materialize(offers.groupBy("website").agg(F.max("last_seen").alias("site_last_day")))
+    derived = {"days_seen": F.size("days").cast("bigint"), "active": F.col("last_seen") == F.col("site_last_day")}
+    return offers.join(site_ends, "website").withColumns(derived).drop("bucket", "days", "site_last_day")

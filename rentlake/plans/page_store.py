@@ -2,17 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.operators.pages import CAPTURE_ORDER
-from rentlake.operators.relational import keep_last
-from rentlake.schemas import PAGE, SNAPSHOT_SCHEMA
+from rentlake.operators.relational import keep_last, newer_rows
+from rentlake.operators.sizing import broadcast_if_fits, fits_broadcast
+from rentlake.schemas import PAGE, SNAPSHOT, SNAPSHOT_SCHEMA
+from rentlake.scratch import Steps
 from rentlake.sources.parquet import parquet_writer
-from rentlake.sources.zones import Zone, snapshots_in
+from rentlake.sources.zones import Snapshot, Zone, snapshots_in
 
-_PAGE_SCHEMA = f"{SNAPSHOT_SCHEMA}, url string, capture_id bigint, fetched_at timestamp, html string"
+_PAGE_SCHEMA = f"{SNAPSHOT_SCHEMA}, url string, capture_id bigint, fetched_at timestamp, is_loaded boolean, html string"
+_MERIT = ["is_loaded", *CAPTURE_ORDER]
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,7 @@ class PageStore:
 
     spark: SparkSession
     root: str
+    pages_per_file: int = 10_000
 
     @property
     def pages(self) -> Zone:
@@ -30,16 +34,48 @@ class PageStore:
     def merge(self, captures: DataFrame) -> None:
         """Keep the newest successful load of each page, or the newest of all if none succeeded.
 
-        Only the websites and days of the batch are rewritten. The order and repetition of batches don't matter.
+        Winners are picked without their HTML. New ones are appended, and only a snapshot in which that displaced a
+        capture is rewritten. The order and repetition of batches don't matter, and after a stop between those two
+        steps the same call finishes the work.
         """
-        parquet_writer(captures.select(*PAGE, "capture_id"), "append").save(f"{self.root}/attempts")
-        stored = self.pages.read_existing(snapshots_in(captures))
-        candidates = stored.unionByName(captures.select(stored.columns))
-        self.pages.replace(keep_last(candidates, PAGE, [F.col("html").isNotNull(), *CAPTURE_ORDER]))
+        flagged = captures.withColumn("is_loaded", F.col("html").isNotNull()).select(self.pages.schema.names)
+        with Steps(self.spark) as steps:
+            arrived = steps.store(flagged.drop("html"))
+            parquet_writer(arrived.select(*PAGE, "capture_id"), "append").save(f"{self.root}/attempts")
+            known = self.pages.stored(snapshots_in(arrived))
+            holders = self.pages.read(known).drop("html")
+            winners = steps.store(newer_rows(keep_last(arrived, PAGE, _MERIT), holders, PAGE, _MERIT))
+            if not winners.isEmpty():
+                self.pages.append(self._with_html(flagged, winners, holders, steps), rebalance=False)
+            if known:
+                self._drop_displaced(known, steps)
 
     def inventory(self) -> DataFrame:
         """Per page: the kept capture, the size of its html, and the number of different captures seen."""
         log = self.spark.read.parquet(f"{self.root}/attempts")
         attempts = log.groupBy(PAGE).agg(F.count_distinct("capture_id").alias("attempts"))
-        kept = self.pages.read().withColumn("html_bytes", F.octet_length("html").cast("bigint")).drop("html")
-        return kept.join(attempts, PAGE)
+        kept = self.pages.read(self.pages.snapshots()).withColumn("html_bytes", F.octet_length("html").cast("bigint"))
+        return kept.drop("is_loaded", "html").join(attempts, PAGE)
+
+    def _with_html(self, captures: DataFrame, winners: DataFrame, holders: DataFrame, steps: Steps) -> DataFrame:
+        """The whole rows of the winners, once each. Their one shuffle also gathers them into files.
+
+        With too many winners to broadcast, the losers' HTML goes through that shuffle too, but never a second one.
+        The number of snapshots, and so the size of `files`, has been checked by `snapshots_in`.
+        """
+        if fits_broadcast(winners.select("capture_id")):
+            captures = captures.join(F.broadcast(winners.select("capture_id")), "capture_id", "left_semi")
+        files = steps.store(winners.groupBy(SNAPSHOT).agg(F.ceil(F.count("*") / self.pages_per_file).alias("files")))
+        rivals = captures.unionByName(holders.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        dealt = rivals.join(F.broadcast(files), SNAPSHOT).withColumn("file", F.pmod(F.xxhash64("url"), "files"))
+        by_merit = Window.partitionBy(*SNAPSHOT, "file", "url").orderBy(*map(F.desc, [*_MERIT, "is_stored"]))
+        ranked = dealt.repartition(*SNAPSHOT, "file").withColumn("place", F.row_number().over(by_merit))
+        return ranked.where((F.col("place") == 1) & F.col("is_stored").isNull()).select(self.pages.schema.names)
+
+    def _drop_displaced(self, snapshots: set[Snapshot], steps: Steps) -> None:
+        held = self.pages.read(snapshots).drop("html")
+        displaced = steps.store(held.join(keep_last(held, PAGE, _MERIT), "capture_id", "left_anti"))
+        if affected := snapshots_in(displaced):
+            ids = broadcast_if_fits(displaced.select("capture_id"))
+            kept = self.pages.read(affected).join(ids, "capture_id", "left_anti")
+            self.pages.replace(kept.select(self.pages.schema.names), rebalance=False)

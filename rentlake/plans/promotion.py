@@ -4,10 +4,9 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from rentlake.operators.cleaning import drop_empty_listings, trim_listing_texts
-from rentlake.sources.zones import Snapshot, Zone, write_zone
+from rentlake.sources.zones import Snapshot, Zone, merge_schemas, write_zone
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -20,26 +19,27 @@ def promote_snapshots(
     processed_root: str,
     snapshots: Iterable[Snapshot],
     transforms: Sequence[Transform] = (),
-    schema: StructType | None = None,
 ) -> DataFrame:
     """Promote the given `(website, run_date)` pairs and return them as read back from the processed zone.
 
-    Without `transforms` the copy is exact. Without a `schema` the raw files' own is used. If one of the snapshots
-    is not in the raw zone, nothing is written and `MissingSnapshotError` is raised.
+    Without `transforms` the copy is exact: every snapshot keeps the columns and types of its own files. If one of
+    the snapshots is not in the raw zone, nothing is written and `MissingSnapshotError` is raised.
     """
-    wanted = set(snapshots)
-    return promote(Zone(spark, raw_root, schema), wanted, processed_root, transforms).read(wanted)
+    return merge_schemas(promote(Zone(spark, raw_root), set(snapshots), processed_root, transforms))
 
 
 def promote(
     raw: Zone, snapshots: Collection[Snapshot], processed_root: str, transforms: Sequence[Transform] = ()
-) -> Zone:
-    """Copy snapshots file by file, with no shuffle, and return the processed zone."""
-    rows = _transformed(raw.read(snapshots), transforms)
-    processed = Zone(raw.spark, processed_root, rows.schema)
-    if snapshots:
-        processed.replace(rows, snapshots, rebalance=False)
-    return processed
+) -> list[DataFrame]:
+    """Copy snapshots file by file, with no shuffle, and return the copies as one table for each of their schemas."""
+    copies = []
+    for alike, stored in raw.by_schema(snapshots):
+        rows = _transformed(stored, transforms)
+        processed = Zone(raw.spark, processed_root, rows.schema)
+        if alike:
+            processed.replace(rows, alike, rebalance=False)
+        copies.append(processed.read(alike))
+    return copies
 
 
 def write_processed(

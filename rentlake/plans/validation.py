@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.numbers import is_finite
 from rentlake.functions.text import strip_text
 from rentlake.schemas import LISTING_TYPES
-from rentlake.sources.tables import overwrite_table
-from rentlake.sources.zones import snapshots_in, write_zone
+from rentlake.sources.zones import Zone, snapshots_in, write_zone
 
 
 def require_listing_columns(listings: DataFrame) -> None:
@@ -36,13 +35,15 @@ def broken_rules() -> Column:
     return F.concat_ws(",", *(F.when(breach, name) for name, breach in breaches.items()))
 
 
-def validate_listings(listings: DataFrame, processed_root: str, quarantine_path: str) -> DataFrame:
-    """Replace the listings' snapshots in the processed zone by their sound rows, and return the quarantine.
+def validate_listings(listings: DataFrame, processed_root: str, quarantine_root: str) -> DataFrame:
+    """Replace the listings' snapshots in the processed zone by their sound rows, and return the other rows.
 
-    The quarantine is overwritten with this run's other rows, whole and with their `reasons`.
+    Those go whole, with their `reasons`, to the same snapshots of the quarantine, which is a zone too. Neither
+    zone's other snapshots are touched.
     """
     require_listing_columns(listings)
     judged, is_sound = listings.withColumn("reasons", broken_rules()), F.col("reasons") == ""
-    quarantine = overwrite_table(judged.where(~is_sound), quarantine_path)
-    write_zone(judged.where(is_sound).drop("reasons"), processed_root, snapshots_in(listings))
-    return quarantine
+    snapshots, quarantine = snapshots_in(listings), Zone(listings.sparkSession, quarantine_root, judged.schema)
+    quarantine.replace(judged.where(~is_sound), quarantine.stored(snapshots))
+    write_zone(judged.where(is_sound).drop("reasons"), processed_root, snapshots)
+    return quarantine.read_existing(snapshots)

@@ -64,8 +64,7 @@ def extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed listings on all captured pages, read back from a raw zone. Dropped cards are reported beside it."""
     folder, extracted = scratch_folder(spark, "extraction"), stored_extraction(spark, data_dir)
     snapshots = snapshots_in(read_table(spark, data_dir, "page_captures"))
-    tables.overwrite_table(extracted.rejects, f"{folder}/rejects")
-    return extraction.write_raw(extracted, snapshots, f"{folder}/raw").read()
+    return extraction.write_extraction(extracted, snapshots, f"{folder}/raw", f"{folder}/rejects").read()
 
 
 def extract_with_site_selectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from rentlake.functions import paths
 from rentlake.operators import cleaning, ordering
 from rentlake.operators.listings import project_listing
-from rentlake.plans import imports, promotion, reruns, serving, validation
+from rentlake.plans import extraction, imports, promotion, reruns, serving, validation
 from rentlake.queries.inputs import cards_to_parse, raw_zone, stored_listings
 from rentlake.schemas import CARD_PLACE, LISTING, SNAPSHOT
 from rentlake.scratch import scratch_folder
 from rentlake.sources import exports, tables
 from rentlake.sources.tables import read_table
-from rentlake.sources.zones import snapshots_in, write_zone
+from rentlake.sources.zones import Zone, merge_schemas, read_snapshots, snapshots_in, write_zone
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,14 @@ def snapshot_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot of a raw zone, each asked for by its website and day."""
     raw = raw_zone(spark, data_dir)
-    return raw.read(raw.snapshots())
+    return _in_columns_of(raw, read_snapshots(spark, raw.root, raw.snapshots()))
 
 
 def write_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings parsed from card texts, written to a raw zone and read back."""
     listings = project_listing(cards_to_parse(spark, data_dir).drop("read_at"))
-    return write_zone(listings, scratch_folder(spark, "raw")).read()
+    snapshots = snapshots_in(read_table(spark, data_dir, "card_texts"))
+    return extraction.write_raw(listings, snapshots, scratch_folder(spark, "raw")).read()
 
 
 def write_processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def promote_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed zone after every raw snapshot has been copied to it unchanged."""
     raw, processed_root = raw_zone(spark, data_dir), scratch_folder(spark, "processed")
-    return promotion.promote_snapshots(spark, raw.root, processed_root, raw.snapshots(), schema=raw.schema)
+    return _in_columns_of(raw, promotion.promote_snapshots(spark, raw.root, processed_root, raw.snapshots()))
 
 
 def promote_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +135,8 @@ def union_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot without its promoted and reloaded copies."""
     return cleaning.dedupe_listings(stored_listings(spark, data_dir))
+
+
+def _in_columns_of(zone: Zone, rows: DataFrame) -> DataFrame:
+    """Rows that were read with their files' schema, in the zone's order of columns, even if there was no file."""
+    return merge_schemas([zone.read([]), rows])

@@ -35,13 +35,14 @@ def ddl(types: Mapping[str, str]) -> str:
 LISTING_SCHEMA = ddl(LISTING_TYPES)
 SNAPSHOT_SCHEMA = "website string, run_date date"
 _POSITION_SCHEMA = "search_url string, page_no bigint, card_pos int"
+_CAPTURE_SCHEMA = (
+    f"capture_id bigint, {SNAPSHOT_SCHEMA}, url string, fetched_at timestamp, stored_at timestamp, html string"
+)
 
 TABLE_SCHEMAS = {
     "searches": "website string, search_url string",
-    "page_captures": (
-        f"capture_id bigint, {SNAPSHOT_SCHEMA}, url string, fetched_at timestamp, stored_at timestamp, "
-        "html string"
-    ),
+    "page_captures": _CAPTURE_SCHEMA,
+    "relaunch_captures": _CAPTURE_SCHEMA,
     "card_texts": (
         f"card_id bigint, {SNAPSHOT_SCHEMA}, {_POSITION_SCHEMA}, read_at timestamp, "
         + ddl(dict.fromkeys(CARD_TEXTS, "string"))

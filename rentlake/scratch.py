@@ -2,11 +2,12 @@
 
 import tempfile
 from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.session import held_settings
-from rentlake.sources.folders import TemporaryFolder
+from rentlake.sources.folders import OwnFolder
 from rentlake.sources.parquet import parquet_writer
 
 # Nothing is recomputed from behind a written table, so the shuffle files that led to it can go at once.
@@ -28,13 +29,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Steps:
-    """The scratch tables of a job with many steps, which frees each as soon as the later ones no longer need it."""
+    """The scratch tables of a job with many steps, which frees each as soon as the later ones no longer need it.
+
+    As a context manager it frees all of them at the end of the block.
+    """
 
     def __init__(self, spark: SparkSession):
         self._folder = _new_folder(spark, "steps")
         self._numbers = count()
         self._names: dict[DataFrame, str] = {}
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._folder.remove()
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` into a new table and return that table."""
         name = f"step-{next(self._numbers)}"
@@ -51,8 +61,10 @@ class Steps:
             self._folder.remove(self._names.pop(table))
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    return TemporaryFolder(spark, _shared_folder(spark), f"rentlake-{purpose}")
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = OwnFolder(spark, _shared_folder(spark), f"rentlake-{purpose}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

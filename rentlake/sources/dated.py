@@ -1,28 +1,35 @@
-"""Single snapshots in the collectors' dated layout, for the tools that still read or write it."""
+"""Snapshots in the collectors' dated layout, for the tools that still read or write it."""
 
 from collections.abc import Iterable
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.functions.paths import DATED_LAYOUT
 from rentlake.schemas import LISTING
 from rentlake.sources.exports import export_parquet
+from rentlake.sources.folders import concurrently
 from rentlake.sources.tables import scan_parquet
 from rentlake.sources.zones import Snapshot, Zone
 
 
 def read_dated(spark: SparkSession, root: str, snapshot: Snapshot) -> DataFrame:
     """The file or folder of one website and day, with its own schema. A missing one is an error."""
-    return scan_parquet(spark, _dated_path(root, snapshot))
+    return scan_parquet(spark, dated_path(root, snapshot))
 
 
 def export_dated(zone: Zone, snapshots: Iterable[Snapshot], root: str) -> None:
-    """Overwrite each snapshot's dated path under `root` with its listing columns."""
-    for snapshot in snapshots:
-        export_parquet(zone.read([snapshot]).select(LISTING), _dated_path(root, snapshot))
+    """Overwrite each snapshot's dated path under `root` with its listing columns, several at a time."""
 
+    @inheritable_thread_target(zone.spark)
+    def export(snapshot: Snapshot) -> None:
+        export_parquet(zone.read([snapshot]).select(LISTING), dated_path(root, snapshot))
 
-def _dated_path(root: str, snapshot: Snapshot) -> str:
+    concurrently(export, set(snapshots))
+
+
+def dated_path(root: str, snapshot: Snapshot) -> str:
+    """Where a website's snapshot of a day lies under `root`."""
     website, day = snapshot
     if "/" in website or not website.strip("."):
         raise ValueError(f"The website {website!r} cannot be the name of a folder.")

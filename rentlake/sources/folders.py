@@ -1,9 +1,13 @@
-"""Folder lookups on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -11,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one with its scheme, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def entry_names(spark: SparkSession, folder: str) -> set[str]:
     """The names of the files and folders in a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -27,20 +37,64 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> set[str]:
     return {name.partition("=")[2] for name in entry_names(spark, folder) if name.startswith(f"{column}=")}
 
 
-class TemporaryFolder:
-    """A folder with a new name under `parent`. It is removed when the application ends."""
+def read_small_file(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or overwrite a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def publish_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file that is never seen half-written."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write_small_file(spark, draft, content)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    file_system, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(_locate(spark, path)[1], new_location):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def concurrently(call: Callable, arguments: Iterable) -> list:
+    """The results of many file system calls, which mostly wait and so are made several at a time."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, arguments))
+
+
+class OwnFolder:
+    """A folder that is made here, with a new name under `parent`. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-        file_system, location = _locate(spark, self.path)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
-
-    def remove(self, name: str) -> None:
-        """Remove one of its entries ahead of time."""
-        file_system, location = _locate(self._spark, f"{self.path}/{name}")
-        file_system.delete(location, True)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self, entry: str = "") -> None:
+        """Remove one of its entries, or all of it."""
+        self._file_system.delete(_locate(self._spark, f"{self.path}/{entry}")[1], True)
+
+    def remove_at_exit(self) -> None:
+        """Have it removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

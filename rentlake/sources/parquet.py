@@ -21,6 +21,8 @@ _REBALANCING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def parquet_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     """A writer of `rows` as Parquet, in the given save mode."""
@@ -40,14 +42,24 @@ def write_partitions(rows: DataFrame, root: str, columns: Sequence[str], mode: s
 
 def read_partitions(spark: SparkSession, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The rows in the given partition folders of the table at `root`. No other folder is listed."""
+    return _load(spark, "parquet", root, folders, schema).select(schema.names) if folders else no_rows(spark, schema)
+
+
+def list_partition_files(spark: SparkSession, root: str, folders: Sequence[str], keys: StructType) -> DataFrame:
+    """The partition `keys`, `file_path` and `file_size` of each data file in the given folders. None is opened."""
     if not folders:
-        return no_rows(spark, schema)
-    # Spark would otherwise start one listing task per folder.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with held_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(schema.names)
+        return no_rows(spark, f"{keys.toDDL()}, file_path string, file_size bigint")
+    files = _load(spark, "binaryFile", root, folders, StructType.fromDDL(f"{keys.toDDL()}, {_FILE_SCHEMA}"))
+    return files.select(*keys.names, "_metadata.file_path", "_metadata.file_size")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops the joins and stages around it."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _load(spark: SparkSession, file_format: str, root: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    # Spark would otherwise start one listing task per folder.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with held_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return spark.read.schema(schema).option("basePath", root).load(list(folders), file_format)

@@ -1,6 +1,6 @@
-"""Reading whole Parquet files that are held as bytes, one file per row, when their column types drift."""
+"""Reading Parquet files whose column types drift, one file per row, as bytes or by its path."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,12 +8,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.functions.paths import path_snapshot
+from rentlake.functions.paths import path_snapshot, path_under
 from rentlake.operators.sizing import spread
 from rentlake.schemas import LISTING, LISTING_SCHEMA, LISTING_TYPES, SNAPSHOT, SNAPSHOT_SCHEMA
+from rentlake.sources.folders import qualified
+from rentlake.sources.task_files import open_file
 
 _ARROW_TYPES = {"double": pa.float64(), "string": pa.string(), "bigint": pa.int64()}
-_LISTING_ARROW = pa.schema({name: _ARROW_TYPES[type_name] for name, type_name in LISTING_TYPES.items()})
+LISTING_ARROW_SCHEMA = pa.schema({name: _ARROW_TYPES[type_name] for name, type_name in LISTING_TYPES.items()})
+_CONVERTIBLE = (
+    *(pa.types.is_integer, pa.types.is_floating, pa.types.is_decimal),
+    *(pa.types.is_string, pa.types.is_large_string, pa.types.is_string_view, pa.types.is_binary),
+)
 _READ_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 _ROWS_PER_BATCH = 65_536
 
@@ -31,8 +37,8 @@ def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
 def read_snapshot_files(files: DataFrame) -> DataFrame:
     """The rows of dated files with the declared listing types, numbered per file in `row_no`.
 
-    Website and day come from the path. A value that does not convert exactly becomes null. A file that cannot
-    be used gives a single row with the `reason` 'misnamed' or 'unreadable'.
+    Website and day come from the path. A value that does not convert exactly becomes null. A file that gives
+    no rows gives a single one with the `reason` 'misnamed', 'unreadable' or 'empty'.
     """
     named = spread(files).select("file_path", path_snapshot("file_path").alias("named"), "file_bytes")
     return named.select("file_path", "named.*", "file_bytes").mapInArrow(
@@ -40,6 +46,27 @@ def read_snapshot_files(files: DataFrame) -> DataFrame:
     )
 
 
+def read_files_under(files: DataFrame, root: str) -> DataFrame:
+    """The rows of the sound files at each `file_path` under `root`, converted as in `read_snapshot_files`.
+
+    `column_types` lists all columns of a row's file with their stored types, like 'price:double,area:int64'.
+    """
+    located = spread(files).select("file_path", path_under(qualified(files.sparkSession, root), "file_path"))
+    schema = f"file_path string, column_types string, row_no bigint, {LISTING_SCHEMA}"
+    return located.toDF("file_path", "location").mapInArrow(_unpack_stored_files, schema)
+
+
+def open_if_sound(content: pa.NativeFile) -> pq.ParquetFile | None:
+    """The content as a Parquet file, or None unless all of it can be read. Its rows are never held all at once."""
+    try:
+        file = pq.ParquetFile(content)
+        for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+            batch.validate()
+        return file
+    except _READ_ERRORS:
+        return None
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per listing column and stored Parquet type: the number of `files`, and the first of their paths."""
     stored_types = F.arrow_udf(_stored_types, "map<string,string>")("file_bytes")
@@ -52,44 +79,59 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, content in enumerate(batch["file_bytes"]):
-            opened = _open(content) if batch["website"][index].is_valid else None
-            if opened is None:
-                reason = "unreadable" if batch["website"][index].is_valid else "misnamed"
-                table = pa.table({"placeholder": [None]})
+            labels = {name: batch[name][index] for name in ["file_path", *SNAPSHOT]}
+            file = open_if_sound(pa.BufferReader(content.as_buffer())) if labels["website"].is_valid else None
+            if file and file.metadata.num_columns and file.metadata.num_rows:
+                reason, parts = None, file.iter_batches(_ROWS_PER_BATCH, use_threads=False)
             else:
-                reason, table = None, opened[1]
-            size = table.num_rows if table.num_columns else 0
-            columns = {name: pa.repeat(batch[name][index], size) for name in ["file_path", *SNAPSHOT]}
-            columns["reason"] = pa.repeat(pa.scalar(reason, pa.string()), size)
-            columns["row_no"] = pa.arange(0, size)
-            for field in _LISTING_ARROW:
-                found = table.schema.get_all_field_indices(field.name)
-                columns[field.name] = _convert(table.column(found[0]) if found else pa.nulls(size), field.type)
-            yield from pa.table(columns).to_batches(_ROWS_PER_BATCH)
+                reason = "empty" if file else "unreadable" if labels["website"].is_valid else "misnamed"
+                parts = [pa.record_batch({"placeholder": [None]})]
+            yield from _as_listings(parts, {**labels, "reason": pa.scalar(reason, pa.string())})
+
+
+def _unpack_stored_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stored in (row for batch in batches for row in batch.to_pylist()):
+        with open_file(stored["location"]) as content:
+            file = pq.ParquetFile(content)
+            types = ",".join(f"{name}:{stored_type}" for name, stored_type in _physical_types(file))
+            labels = {"file_path": pa.scalar(stored["file_path"]), "column_types": pa.scalar(types)}
+            yield from _as_listings(file.iter_batches(_ROWS_PER_BATCH, use_threads=False), labels)
+
+
+def _as_listings(parts: Iterable[pa.RecordBatch], labels: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
+    """The parts of one file with its labels, `row_no`, and the listing columns in their declared types."""
+    rows_before = 0
+    for part in parts:
+        columns = {name: pa.repeat(label, len(part)) for name, label in labels.items()}
+        columns["row_no"] = pa.arange(rows_before, rows_before + len(part))
+        for field in LISTING_ARROW_SCHEMA:
+            found = part.schema.get_all_field_indices(field.name)
+            columns[field.name] = _convert(part.column(found[0]) if found else pa.nulls(len(part)), field.type)
+        yield pa.record_batch(columns)
+        rows_before += len(part)
 
 
 def _stored_types(contents: pa.Array) -> pa.Array:
     def of_file(content: pa.BinaryScalar) -> list[tuple[str, str]]:
-        opened = _open(content)
-        if opened is None:
+        file = open_if_sound(pa.BufferReader(content.as_buffer()))
+        if file is None:
             return [(name, "unreadable") for name in LISTING]
-        types = {column.path: column.physical_type.lower() for column in opened[0]}
+        types = dict(_physical_types(file))
         return [(name, types.get(name, "absent")) for name in LISTING]
 
     return pa.array([of_file(content) for content in contents], pa.map_(pa.string(), pa.string()))
 
 
-def _open(content: pa.BinaryScalar) -> tuple[pq.ParquetSchema, pa.Table] | None:
-    """A file's schema and rows, or None unless all of it can be read."""
-    try:
-        file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-        return file.schema, file.read(use_threads=False)
-    except _READ_ERRORS:
-        return None
+def _physical_types(file: pq.ParquetFile) -> list[tuple[str, str]]:
+    return [(column.path, column.physical_type.lower()) for column in file.schema]
 
 
-def _convert(values: pa.Array | pa.ChunkedArray, wanted: pa.DataType) -> pa.Array | pa.ChunkedArray:
-    """Cast without loss. If the column as a whole refuses, only the values that refuse become null."""
+def _convert(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """Cast numbers and texts without loss. Values that refuse become null, like those of any other type."""
+    if pa.types.is_dictionary(values.type):
+        values = values.dictionary_decode()
+    if not any(is_of_kind(values.type) for is_of_kind in _CONVERTIBLE):
+        return pa.nulls(len(values), wanted)
     if pa.types.is_floating(values.type) and not pa.types.is_floating(wanted):
         values = values.cast(pa.float64())
         values = pc.if_else(pc.is_nan(values), None, values)

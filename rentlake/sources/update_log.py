@@ -6,23 +6,35 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.relational import keep_last
+from rentlake.sources.folders import exists, partition_values
 from rentlake.sources.parquet import parquet_writer
+from rentlake.sources.versioned import VersionedTable, buckets_in
 
 
 @dataclass(frozen=True)
 class UpdateLog:
     """The folders `batch=<n>/` under `root`. A key's row in a later batch supersedes the earlier ones.
 
-    Batch numbers come from one stream's checkpoint, so a log must not be shared or given a new checkpoint.
+    Every `compact_every` batches the changes are folded into a summary with one row per key, so reading the current
+    rows costs the same however long the log is. Batch numbers come from one stream's checkpoint, so a log must not
+    be shared or given a new checkpoint.
     """
 
     spark: SparkSession
     root: str
     keys: Sequence[str]
+    compact_every: int = 16
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's changes. A batch that is run again after a stop replaces its own folder."""
-        parquet_writer(changed, "overwrite").save(f"{self.root}/batch={batch_id}")
+        writer = parquet_writer(changed, "overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(f"{self.root}/batch={batch_id}")
+        if batch_id - self._summary.version() >= self.compact_every:
+            self._fold(before=batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether all changes of a batch are stored."""
+        return exists(self.spark, f"{self.root}/batch={batch_id}/_SUCCESS")
 
     def changes(self) -> DataFrame:
         """Every change ever written, with the number of its `batch`."""
@@ -30,4 +42,24 @@ class UpdateLog:
 
     def current(self) -> DataFrame:
         """The newest row of each key."""
-        return keep_last(self.changes(), self.keys, ["batch"]).drop("batch")
+        return self._newest(self._unfolded()).drop("batch")
+
+    @property
+    def _summary(self) -> VersionedTable:
+        """Its version is the number of the first batch that it does not hold."""
+        return VersionedTable(self.spark, f"{self.root}/_summary")
+
+    def _fold(self, before: int) -> None:
+        finished, bucket = self._unfolded().where(f"batch < {before}"), self._summary.bucket_of(*self.keys)
+        touched = buckets_in(finished.select(bucket))
+        self._summary.commit(self._newest(finished, touched).select("*", bucket), touched, before)
+
+    def _unfolded(self) -> DataFrame:
+        first = self._summary.version()
+        batches = [batch for batch in partition_values(self.spark, self.root, "batch") if int(batch) >= first]
+        return self.spark.read.option("basePath", self.root).parquet(*(f"{self.root}/batch={n}" for n in batches))
+
+    def _newest(self, changes: DataFrame, buckets: set[int] | None = None) -> DataFrame:
+        if self._summary.version():
+            changes = changes.unionByName(self._summary.read(buckets).drop("bucket"))
+        return keep_last(changes, self.keys, ["batch"])

@@ -1,39 +1,75 @@
-"""A table that is replaced as a whole without ever being unreadable."""
+"""A table that is updated bucket by bucket without ever being unreadable."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rentlake.sources.folders import exists, partition_values
-from rentlake.sources.parquet import parquet_writer
+from rentlake.sources.folders import partition_values, publish_small_file, read_small_file
+from rentlake.sources.partitioned import PartitionedTable, partitions_in
+
+_PLACE = ["side", "bucket"]
+
+
+def buckets_in(rows: DataFrame) -> set[int]:
+    """The values of `bucket` that occur in `rows`."""
+    return {bucket for (bucket,) in partitions_in(rows, ["bucket"])}
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered Parquet folders `version=<n>/` under `root`; the highest finished one is the table.
+    """Rows in a fixed number of `buckets`, each of which has two folders, and a small file per version.
 
-    There must be one writer at a time. Earlier versions stay until the storage's retention rules take them.
+    That file says which of each bucket's folders is in force. A commit writes its buckets into their other folders,
+    over the copies before last, and then publishes the next version. So a stop at any point leaves the previous
+    version whole, and the table never takes more than twice its size. There must be one writer at a time.
     """
 
     spark: SparkSession
     root: str
+    buckets: int = 16
+
+    def bucket_of(self, *keys: Column | str) -> Column:
+        """The `bucket` that rows with these keys belong in."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).alias("bucket")
 
     def version(self) -> int:
-        """The number of the newest finished version, 0 if there is none."""
-        started = sorted(map(int, partition_values(self.spark, self.root, "version")), reverse=True)
-        return next((number for number in started if exists(self.spark, f"{self._folder(number)}/_SUCCESS")), 0)
-
-    def read(self) -> DataFrame:
-        """The rows of the newest finished version."""
-        version = self.version()
-        if not version:
+        """The number of the newest version, 0 if there is none."""
+        return max(map(int, partition_values(self.spark, f"{self.root}/versions", "version")), default=0)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all, in the newest version."""
+        if not (version := self.version()):
             raise FileNotFoundError(f"There is no finished version in {self.root}.")
-        return self.spark.read.parquet(self._folder(version))
+        schema, sides = self._describe(version)
+        wanted = [(side, bucket) for bucket, side in sides.items() if buckets is None or bucket in buckets]
+        return self._folders(schema).read(wanted).drop("side")
+
+    def commit(self, rows: DataFrame, buckets: Collection[int], version: int | None = None) -> None:
+        """Publish a version in which the given buckets hold `rows`, which have a `bucket` among them.
+
+        No other bucket's files are touched. The version's number is the next one, unless a higher one is given.
+        """
+        current = self.version()
+        sides = self._describe(current)[1] if current else {}
+        changed = {bucket: 1 - sides.get(bucket, 1) for bucket in buckets}
+        on_second_side = F.col("bucket").isin([bucket for bucket, side in changed.items() if side])
+        placed = rows.withColumn("side", on_second_side.cast("int"))
+        self._folders(placed.schema).replace(placed, [(side, bucket) for bucket, side in changed.items()])
+        description = {"buckets": self.buckets, "schema": placed.schema.jsonValue(), "sides": sides | changed}
+        publish_small_file(self.spark, self._version_file(version or current + 1), json.dumps(description).encode())
+
+    def _describe(self, version: int) -> tuple[StructType, dict[int, int]]:
+        stored = json.loads(read_small_file(self.spark, self._version_file(version)))
+        if stored["buckets"] != self.buckets:
+            raise ValueError(f"{self.root} was written with {stored['buckets']} buckets, not {self.buckets}.")
+        return StructType.fromJson(stored["schema"]), {int(bucket): side for bucket, side in stored["sides"].items()}
 
-    def commit(self, rows: DataFrame) -> None:
-        """Write `rows` as the next version. Readers see it only once all of it is written."""
-        writer = parquet_writer(rows, "overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(self._folder(self.version() + 1))
+    def _folders(self, schema: StructType) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/rows", schema, _PLACE)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/version={version}"
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/versions/version={version}"

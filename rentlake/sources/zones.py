@@ -1,30 +1,28 @@
 """A zone is a Parquet table with one folder, a snapshot, per website and day."""
 
-import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from rentlake.operators.relational import unseen_rows
-from rentlake.operators.sizing import collect_bounded
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
-from rentlake.sources.folders import entry_names, exists, partition_values
-from rentlake.sources.parquet import no_rows, parquet_writer, read_partitions, write_partitions
+from rentlake.sources.folders import concurrently, entry_names, exists, partition_values, qualified
+from rentlake.sources.parquet import list_partition_files
+from rentlake.sources.partitioned import MAX_PARTITIONS_PER_JOB, PartitionedTable, folder_value, partitions_in
+from rentlake.sources.task_files import is_reachable, open_file
 
-MAX_SNAPSHOTS_PER_JOB = 1_000_000
-_CLEARING_THREADS = 8
-
-# How Spark names a partition folder: the characters it escapes, and its name for an empty value.
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+# Compaction keeps its safety copies in this folder of a zone. One with a plan and no end mark is still needed.
+COMPACTIONS, PLAN, END_MARK = "_compactions", "plan.json", "finished"
 
 
 class Snapshot(NamedTuple):
@@ -38,9 +36,13 @@ class MissingSnapshotError(FileNotFoundError):
     """A zone or snapshot that was asked for has never been written."""
 
 
+class SchemaConflictError(TypeError):
+    """Snapshots that were to be read together hold the same column in types that have nothing in common."""
+
+
 def snapshots_in(rows: DataFrame) -> set[Snapshot]:
     """The websites and days that occur in `rows`."""
-    return {Snapshot(*row) for row in collect_bounded(rows.select(SNAPSHOT).distinct(), MAX_SNAPSHOTS_PER_JOB)}
+    return {Snapshot(*each) for each in partitions_in(rows, SNAPSHOT)}
 
 
 def snapshot_table(spark: SparkSession, snapshots: Iterable[Snapshot]) -> DataFrame:
@@ -53,7 +55,7 @@ def snapshot_table(spark: SparkSession, snapshots: Iterable[Snapshot]) -> DataFr
 class Zone:
     """The snapshots under `root`, laid out as `website=<site>/run_date=<day>/`.
 
-    `schema` includes `website` and `run_date`. Without it, the stored files' own schema is used.
+    `schema` includes `website` and `run_date`. Without it, each snapshot is read with the schema of its own files.
     """
 
     spark: SparkSession
@@ -65,48 +67,59 @@ class Zone:
         if not exists(self.spark, self.root):
             raise MissingSnapshotError(f"There is no zone at {self.root}.")
 
-    def snapshots(self, websites: Iterable[str] | None = None) -> set[Snapshot]:
-        """The stored snapshots of some or all websites, empty ones too. No data file is opened."""
-        if websites is None:
-            names = partition_values(self.spark, self.root, "website")
-            websites = ["" if name == _UNNAMED else unquote(name) for name in names]
-        return {
-            Snapshot(website, date.fromisoformat(day))
-            for website in set(websites)
-            for day in partition_values(self.spark, self._site_folder(website), "run_date")
-        }
+    def snapshots(self) -> set[Snapshot]:
+        """All stored snapshots, empty ones too. No data file is opened."""
+        sites = list(partition_values(self.spark, self.root, "website"))
+        days = concurrently(lambda site: partition_values(self.spark, f"{self.root}/website={site}", "run_date"), sites)
+        if sum(map(len, days)) > MAX_PARTITIONS_PER_JOB:
+            raise ValueError(f"{self.root} has over {MAX_PARTITIONS_PER_JOB} snapshots. Name those that you need.")
+        return {Snapshot(folder_value(site), date.fromisoformat(day)) for site, own in zip(sites, days) for day in own}
 
     def stored(self, snapshots: Iterable[Snapshot]) -> set[Snapshot]:
         """Those of the given snapshots that the zone holds."""
-        wanted = set(snapshots)
-        return self.snapshots(website for website, _ in wanted) & wanted
+        return {Snapshot(*each) for each in self._table().stored(snapshots)}
 
-    def read(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
-        """The rows of the given snapshots, or of all. Asking for what was never written is an error."""
-        if snapshots is None:
-            self.require()
-            return self._scan(self.snapshots())
+    def files(self, snapshots: Iterable[Snapshot]) -> DataFrame:
+        """The `file_path` and `file_size` of each data file of stored snapshots."""
+        table = self._table(StructType.fromDDL(SNAPSHOT_SCHEMA))
+        folders = [table.folder(snapshot) for snapshot in sorted(snapshots)]
+        return list_partition_files(self.spark, self.root, folders, table.schema).fillna("", "website")
+
+    def by_schema(self, snapshots: Iterable[Snapshot]) -> list[tuple[set[Snapshot], DataFrame]]:
+        """The given snapshots in groups that are stored with the same schema, and each group's rows in that schema.
+
+        Asking for what was never written is an error.
+        """
         wanted = set(snapshots)
         if missing := wanted - self.stored(wanted):
             website, day = min(missing)
             raise MissingSnapshotError(f"{self.root} lacks {len(missing)} snapshot(s), first {website} {day}.")
         return self._scan(wanted)
 
+    def read(self, snapshots: Iterable[Snapshot] | None = None) -> DataFrame:
+        """The rows of the given snapshots, or of all. Asking for what was never written is an error.
+
+        A column that only some snapshots have is null in the others, and numbers take their widest type.
+        """
+        if snapshots is None:
+            self.require()
+        groups = self._scan(self.snapshots()) if snapshots is None else self.by_schema(snapshots)
+        return merge_schemas([rows for _, rows in groups])
+
     def read_existing(self, snapshots: Iterable[Snapshot]) -> DataFrame:
         """The rows of those of the given snapshots that are stored."""
-        return self._scan(self.stored(snapshots))
+        return merge_schemas([rows for _, rows in self._scan(self.stored(snapshots))])
 
     def replace(self, rows: DataFrame, snapshots: Iterable[Snapshot] = (), *, rebalance: bool = True) -> None:
         """Overwrite every snapshot that occurs in `rows` and leave the others as they are.
 
         Those of `snapshots` that get no rows become empty snapshots, which keep the schema.
         """
-        expected = set(snapshots)
-        earlier = {snapshot: self._files(snapshot) for snapshot in self.stored(expected)}
-        write_partitions(rows, self.root, SNAPSHOT, "overwrite", rebalance=rebalance)
-        # Every write gives its files new names, which tells what it passed over without computing `rows` again.
-        outdated = {snapshot for snapshot, files in earlier.items() if self._files(snapshot) == files}
-        self._write_empty(outdated | (expected - self.stored(expected)), rows.drop(*SNAPSHOT).schema)
+        self._writable(rows.schema).replace(rows, snapshots, rebalance=rebalance)
+
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Add all of `rows` to their snapshots."""
+        self._writable(rows.schema).append(rows, rebalance=rebalance)
 
     def append_new(self, rows: DataFrame, id_columns: Sequence[str]) -> None:
         """Add, once, each of the rows whose id their snapshot does not hold yet. Rows with equal ids must be copies.
@@ -115,37 +128,58 @@ class Zone:
         concerned are read.
         """
         stored = Zone(self.spark, self.root, rows.schema).read_existing(snapshots_in(rows))
-        write_partitions(unseen_rows(rows, stored, id_columns), self.root, SNAPSHOT, "append")
-
-    def _scan(self, snapshots: set[Snapshot]) -> DataFrame:
-        folders = [self._folder(snapshot) for snapshot in sorted(snapshots)]
-        rows = read_partitions(self.spark, self.root, folders, self.schema or self._stored_schema(folders))
-        return rows.fillna("", "website")
-
-    def _stored_schema(self, folders: list[str]) -> StructType:
-        stored = self.spark.read.parquet(folders[-1]).schema.fields if folders else []
+        self.append(unseen_rows(rows, stored, id_columns))
+
+    def add_empty(self, snapshots: set[Snapshot]) -> None:
+        """Create, with the zone's schema and no rows, those of the snapshots that it does not hold yet."""
+        self._writable(self.schema).clear(snapshots - self.stored(snapshots))
+
+    def unfinished_compactions(self) -> list[str]:
+        """The folders of the compactions that were stopped while they replaced snapshots."""
+        parent = f"{self.root}/{COMPACTIONS}"
+        folders = (f"{parent}/{name}" for name in entry_names(self.spark, parent))
+        return [folder for folder in folders if entry_names(self.spark, folder) & {PLAN, END_MARK} == {PLAN}]
+
+    def _table(self, schema: StructType | None = None) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.root, schema or self.schema, SNAPSHOT)
+
+    def _writable(self, schema: StructType) -> PartitionedTable:
+        if self.unfinished_compactions():
+            raise RuntimeError(f"A compaction of {self.root} was stopped. Run it again before writing.")
+        return self._table(schema)
+
+    def _scan(self, snapshots: set[Snapshot]) -> list[tuple[set[Snapshot], DataFrame]]:
+        groups = [snapshots] if self.schema or len(snapshots) < 2 else self._group_by_footers(snapshots)
+        return [(group, self._table(self.schema or self._stored_schema(group)).read(group)) for group in groups]
+
+    def _group_by_footers(self, snapshots: set[Snapshot]) -> list[set[Snapshot]]:
+        """Tasks read the footers of all files. In a store that only Spark can open, it reads them by snapshot."""
+        if is_reachable(qualified(self.spark, self.root)):
+            files = self.files(snapshots).coalesce(self.spark.sparkContext.defaultParallelism)
+            described = files.withColumn("columns", F.xxhash64(F.arrow_udf(_describe_columns, "string")("file_path")))
+            kinds = described.groupBy(SNAPSHOT).agg(F.xxhash64(F.sort_array(F.collect_set("columns"))))
+            kind_of = {Snapshot(website, day): kind for website, day, kind in kinds.collect()}
+        else:
+            kind_of = dict(zip(snapshots, concurrently(lambda each: self._stored_schema({each}).json(), snapshots)))
+        groups = defaultdict(set)
+        for snapshot in sorted(snapshots):
+            groups[kind_of.get(snapshot)].add(snapshot)
+        return list(groups.values())
+
+    def _stored_schema(self, alike: set[Snapshot]) -> StructType:
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        stored = reader.parquet(self._table().folder(max(alike))).schema.fields if alike else []
         return StructType(StructType.fromDDL(SNAPSHOT_SCHEMA).fields + stored)
 
-    def _write_empty(self, snapshots: set[Snapshot], schema: StructType) -> None:
-        """A partitioned write makes no file for a partition without rows, so each takes a small job of its own."""
-
-        @inheritable_thread_target(self.spark)
-        def write(snapshot: Snapshot) -> None:
-            parquet_writer(no_rows(self.spark, schema), "overwrite").save(self._folder(snapshot))
-
-        with ThreadPoolExecutor(_CLEARING_THREADS) as pool:
-            list(pool.map(write, snapshots))
 
-    def _files(self, snapshot: Snapshot) -> set[str]:
-        return entry_names(self.spark, self._folder(snapshot))
-
-    def _site_folder(self, website: str) -> str:
-        name = _ESCAPED.sub(lambda match: f"%{ord(match.group()):02X}", website)
-        return f"{self.root}/website={name or _UNNAMED}"
-
-    def _folder(self, snapshot: Snapshot) -> str:
-        website, day = snapshot
-        return f"{self._site_folder(website)}/run_date={day.isoformat()}"
+def merge_schemas(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all parts under all their columns. A column may differ in type only from number to number."""
+    types = defaultdict(set)
+    for field in (field for part in parts for field in part.schema):
+        types[field.name].add("a number" if isinstance(field.dataType, NumericType) else field.dataType.simpleString())
+    if conflicts := [f"{name} is {' or '.join(sorted(found))}" for name, found in types.items() if len(found) > 1]:
+        raise SchemaConflictError(f"These snapshots must be read apart: {'; '.join(conflicts)}.")
+    return reduce(lambda merged, part: merged.unionByName(part, allowMissingColumns=True), parts)
 
 
 def write_zone(rows: DataFrame, root: str, snapshots: Iterable[Snapshot] = ()) -> Zone:
@@ -155,6 +189,19 @@ def write_zone(rows: DataFrame, root: str, snapshots: Iterable[Snapshot] = ()) -
     return zone
 
 
+def read_snapshots(spark: SparkSession, root: str, snapshots: Iterable[Snapshot]) -> DataFrame:
+    """The rows of the given websites and days, with their files' own schema. One never written is an error."""
+    return Zone(spark, root).read(snapshots)
+
+
 def read_snapshot(spark: SparkSession, root: str, website: str, run_date: date) -> DataFrame:
-    """One website's rows for one day. A snapshot that was never written is an error."""
-    return Zone(spark, root).read([Snapshot(website, run_date)])
+    """`read_snapshots` for one website and day."""
+    return read_snapshots(spark, root, [Snapshot(website, run_date)])
+
+
+def _describe_columns(file_uris: pa.Array) -> pa.Array:
+    def describe(file_uri: str) -> str:
+        with open_file(unquote(file_uri)) as file:
+            return repr([(field.name, str(field.type)) for field in pq.read_schema(file)])
+
+    return pa.array(map(describe, file_uris.to_pylist()), pa.string())

@@ -1,7 +1,11 @@
+import time
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from rentlake.operators.pagination import plan_pages
 from rentlake.plans import daily
 from rentlake.plans.daily import ZoneRoots, run_daily
 from rentlake.plans.extraction import extract, extract_listings
@@ -78,6 +82,29 @@ def test_a_spec_changes_rules_required_fields_and_paging(spark):
     assert tuples_of(listings, "page_no", "price", "suites") == [(1, 1500.75, 2), (2, 1500.75, 2)]
 
 
+def test_broken_bytes_and_huge_entities_cost_no_card(spark):
+    # The damage is made up for the test: an entity of 5,000 digits, and a page cut off within a character.
+    html = page_html(2, card_html(price="R$ 100", address=f"Rua &#{'7' * 5000};"), card_html(price="R$ 200"))
+    cut_off = F.concat(F.col("html").cast("binary"), F.lit("é".encode()[:1])).cast("string")
+    captures = frame(spark, "page_captures", [capture(1, html)]).withColumn("html", cut_off)
+    listings = extract_listings(captures, one_search(spark))
+    assert tuples_of(listings, "price", "address") == [(100, "Rua \ufffd"), (200, "Rua A, 10")]
+
+
+@pytest.mark.parametrize("spec", [Spec(), Spec(rules=FULL_NUMBER_RULES)], ids=["default", "full"])
+def test_very_long_numbers_are_passed_in_linear_time(spark, spec):
+    features = f"{'1' * 100_000} x 1{'.000' * 50_000} x 70 m² 2 quartos"
+    listings = extracted(spark, capture(1, page_html(1, card_html(features=features))), spec=spec).listings
+    started = time.monotonic()
+    assert tuples_of(listings, "area", "bedrooms", "bathrooms", "garage") == [(70, 2, 1, None)]
+    assert time.monotonic() - started < 30
+
+
+def test_a_plan_too_long_to_list_names_its_search(spark):
+    with pytest.raises(PySparkException, match="site0 2024-01-01 https://site0.example/aluguel-0.html announces"):
+        plan_pages(extracted(spark, capture(1, page_html(10**15))).counts).collect()
+
+
 class TestDailyJob:
     @pytest.fixture
     def roots(self, tmp_path) -> ZoneRoots:

@@ -1,20 +1,28 @@
 """Tables that are built batch by batch end up the same in any order, and when a batch comes twice."""
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rentlake.linkage.register import HomeRegister
 from rentlake.operators.batches import arrival_batches, day_batches
 from rentlake.plans.imports import import_csv_exports, import_snapshot_files
 from rentlake.plans.offer_table import current_offers, upsert_offers
 from rentlake.plans.page_store import PageStore
+from rentlake.plans.serving import read_latest_snapshots
+from rentlake.sources import partitioned, versioned
 from rentlake.sources.parquet_archive import scan_archive
 from rentlake.sources.tables import read_table
 from rentlake.sources.versioned import VersionedTable
-from tests.builders import frame, parquet_bytes
+from tests.builders import capture, day, frame, listing, parquet_bytes
 from tests.support import assert_same_rows, sql_rows, stored_rows, tuples_of
 
 
@@ -24,28 +32,92 @@ def overlapping_batches(spark, data_dir: str, table: str) -> list:
     return [frame(spark, table, rows[start::3]) for start in (0, 1, 2, 0)]
 
 
-def test_page_store(spark, odd_dir, tmp_path):
+def test_offer_table(spark, odd_dir, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for batch in overlapping_batches(spark, odd_dir, "raw_listings"):
+        upsert_offers(table, batch)
+    assert_same_rows(current_offers(table), sql_rows(odd_dir, "upsert_current_offers"))
+
+
+def data_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def test_a_page_store_rewrites_only_where_a_capture_is_displaced(spark, tmp_path):
+    store, first = PageStore(spark, str(tmp_path)), [capture(5, "a"), capture(6, "b", on=2)]
+
+    def files_after(*captures: dict) -> set[Path]:
+        store.merge(frame(spark, "page_captures", captures))
+        return data_files(store.pages.root)
+
+    earlier = files_after(*first)
+    assert files_after(*first, capture(1, "older"), capture(7, None)) == earlier
+    assert files_after(capture(8, "c", page_no=2)) > earlier
+    assert [file.parent.name for file in earlier - files_after(capture(9, "d", on=2))] == ["run_date=2024-01-02"]
+    assert tuples_of(store.pages.read(), "html") == [("a",), ("c",), ("d",)]
+
+
+@pytest.mark.parametrize("limits", ["spark", "tight_limits"])
+def test_a_page_store_moves_html_once_and_never_aggregates_it(spark, odd_dir, tmp_path, request, monkeypatch, limits):
+    request.getfixturevalue(limits)
+    plans = []
+
+    def explain_and_write(rows, *arguments, write=partitioned.write_partitions, **options):
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain("formatted")
+        plans.append(plan.getvalue())
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(partitioned, "write_partitions", explain_and_write)
     store = PageStore(spark, str(tmp_path))
     for batch in overlapping_batches(spark, odd_dir, "page_captures"):
         store.merge(batch)
     assert_same_rows(store.inventory(), sql_rows(odd_dir, "compact_captures"))
+    with_html = [re.findall(r"\) (Exchange|\w*Aggregate)\nInput .*\bhtml#", plan) for plan in plans]
+    assert ["Exchange"] in with_html and all(nodes in ([], ["Exchange"]) for nodes in with_html)
 
 
-def test_offer_table(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("merge", [upsert_offers, lambda table, rows: HomeRegister(table).update(rows)])
+def test_a_batch_of_one_offer_writes_one_bucket_and_old_copies_do_not_pile_up(spark, tmp_path, merge):
     table = VersionedTable(spark, str(tmp_path))
-    for batch in overlapping_batches(spark, odd_dir, "raw_listings"):
-        upsert_offers(table, batch)
-    assert_same_rows(current_offers(table), sql_rows(odd_dir, "upsert_current_offers"))
+    merge(table, frame(spark, "raw_listings", [listing(n, address=f"Rua A, {n + 1}") for n in range(40)]))
+    earlier = data_files(tmp_path)
+    merge(table, frame(spark, "raw_listings", [listing(50, 2)]))
+    assert len(earlier) > 8 and data_files(tmp_path) > earlier
+    merge(table, frame(spark, "raw_listings", [listing(51, 3)]))
+    assert len(data_files(tmp_path)) == len(earlier) + 1 and len(earlier - data_files(tmp_path)) == 1
+    assert tuples_of(table.read(), "last_seen") == [(day(1),)] * 39 + [(day(3),)]
 
 
-def test_a_failed_commit_leaves_the_previous_version_readable(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
-    table.commit(spark.range(2))
+def test_a_failed_commit_leaves_the_previous_version_readable(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), buckets=2)
+
+    def commit(rows) -> None:
+        table.commit(rows.select("*", table.bucket_of("id")), [0, 1])
+
+    commit(spark.range(2))
     with pytest.raises((Py4JJavaError, PySparkException)):
-        table.commit(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+        commit(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    with monkeypatch.context() as patched:
+        patched.setattr(versioned, "publish_small_file", lambda *_: None)
+        commit(spark.range(9))
     assert table.read().count() == 2
-    table.commit(spark.range(3))
-    assert (table.version(), table.read().count()) == (2, 3)
+    commit(spark.range(1))
+    assert (table.version(), table.read().count()) == (2, 1)
+
+
+def test_empty_files_foreign_types_and_earlier_refusals_survive_an_import(spark, tmp_path):
+    def imported(files: dict[int, bytes]):
+        rows = [{"file_path": f"r/s/{day(on)}/s-{day(on)}.parquet", "file_bytes": files[on]} for on in files]
+        return import_snapshot_files(frame(spark, "snapshot_files", rows), f"{tmp_path}/table", f"{tmp_path}/refused")
+
+    foreign = parquet_bytes({"area": pa.array([5], pa.timestamp("us")), "bedrooms": [True], "garage": ["2"]})
+    # The two broken files are made up for the test.
+    assert tuples_of(imported({1: foreign, 2: b"", 3: b""}).read(), "area", "bedrooms", "garage") == [(None, None, 2)]
+    zone = imported({2: parquet_bytes({})})
+    assert len(zone.snapshots()) == 2 and read_latest_snapshots(zone).isEmpty()
+    refused = spark.read.parquet(f"{tmp_path}/refused")
+    assert tuples_of(refused) == [("r/s/2024-01-03/s-2024-01-03.parquet", "unreadable")]
 
 
 def test_importing_a_folder_again_adds_only_new_files(spark, tmp_path):

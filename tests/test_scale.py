@@ -1,6 +1,8 @@
 """Properties of the plans that matter on a cluster, and that small results do not show."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +12,10 @@ from rentlake.operators.ordering import number_in_slices, number_rows, sort_into
 from rentlake.operators.pages import latest_pages, parse_captures
 from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators.relational import join_null_safe, top_per_group
-from rentlake.operators.sizing import MAX_GROUP_ROWS, collect_bounded, precompute
+from rentlake.operators.sizing import MAX_GROUP_ROWS, collect_bounded
 from rentlake.queries import cards, market
-from rentlake.scratch import materialize
-from rentlake.session import session_settings
+from rentlake.scratch import Steps, materialize
+from rentlake.session import held_settings, session_settings
 from rentlake.sources.tables import read_table
 from rentlake.spec import DEFAULT_SELECTORS
 from tests.brute_force import listings as brute_force
@@ -91,10 +93,22 @@ def test_rows_of_many_hot_groups_are_numbered_with_a_single_shuffle(spark, plan_
     assert numbered.where(F.col("number") == F.floor(F.col("id") / 1_200)).count() == 12_000
 
 
-def test_a_summary_stays_in_memory_only_if_it_is_small(spark):
-    small, large = precompute(spark.range(10)), precompute(spark.range(60_000))
-    assert (small.count(), large.count()) == (10, 60_000)
-    assert not small.inputFiles() and large.inputFiles()
+def test_stored_steps_are_freed_one_by_one_or_at_the_end(spark):
+    with Steps(spark) as steps:
+        tables = [steps.store(spark.range(5)) for _ in range(2)]
+        first, second = (Path(urlparse(table.inputFiles()[0]).path) for table in tables)
+        steps.free(tables[0])
+        assert not first.exists() and tables[1].count() == 5
+    assert not second.exists()
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (held_settings(spark, {"spark.rentlake.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.rentlake.example") == "on"
+    assert spark.conf.get("spark.rentlake.example", None) is None
 
 
 def test_effects_of_many_websites_are_solved_without_their_matrix(spark, odd_dir):

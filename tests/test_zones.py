@@ -1,9 +1,11 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from rentlake.cli import main
 from rentlake.plans.backfill import Backfill, ZoneMismatchError
 from rentlake.plans.promotion import CLEANING, promote_snapshots
 from rentlake.plans.reruns import apply_reruns
@@ -12,7 +14,7 @@ from rentlake.plans.validation import validate_listings
 from rentlake.schemas import LISTING
 from rentlake.session import session_settings
 from rentlake.sources.dated import export_dated, read_dated
-from rentlake.sources.zones import MissingSnapshotError, Snapshot, Zone, read_snapshot, write_zone
+from rentlake.sources.zones import MissingSnapshotError, SchemaConflictError, Snapshot, Zone, read_snapshot, write_zone
 from tests.builders import day, frame, listing
 from tests.support import tuples_of
 
@@ -41,6 +43,44 @@ def test_replacing_a_snapshot_leaves_the_others_untouched(spark, raw):
         assert dict(read_snapshot(spark, raw.root, "site0", day(on)).dtypes) == dict(raw.read().dtypes)
 
 
+def test_emptying_more_snapshots_takes_no_more_jobs(spark, tmp_path):
+    def jobs_to_empty(count: int) -> int:
+        rows = listings(spark, *(listing(on, on) for on in range(count)))
+        zone = write_zone(rows, f"{tmp_path}/{count}")
+        spark.sparkContext.setJobGroup(zone.root, "emptying")
+        zone.replace(rows.limit(0), zone.snapshots())
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [pq.read_table(folder).shape for folder in Path(zone.root).glob("*/*")] == [(0, 12)] * count
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(zone.root))
+
+    assert jobs_to_empty(35) == jobs_to_empty(70) < 10
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "promote --websites site0 --days 2024-01-01 2024-01-02 2024-01-03",
+        "backfill --ledger {}/ledger --first-day 2024-01-01 --last-day 2024-01-03",
+    ],
+)
+def test_every_snapshot_is_promoted_with_its_own_schema(spark, raw, tmp_path, command):
+    raw.replace(listings(spark, listing(1, 1)).withColumn("suites", F.lit(2)))
+    raw.replace(listings(spark, listing(2, 2)).withColumn("area", F.lit(45.5)))
+    main([*command.format(tmp_path).split(), "--raw", raw.root, "--processed", f"{tmp_path}/processed"])
+
+    for on in (1, 2, 3):
+        original, copy = (read_snapshot(spark, root, "site0", day(on)) for root in (raw.root, f"{tmp_path}/processed"))
+        assert (copy.dtypes, tuples_of(copy)) == (original.dtypes, tuples_of(original))
+    merged = Zone(spark, f"{tmp_path}/processed").read().where("website = 'site0'")
+    assert tuples_of(merged, "row_id", "area", "suites") == [(1, 70, 2), (2, 45.5, None), (4, 70, None)]
+
+
+def test_snapshots_with_unrelated_types_are_not_read_together(spark, raw):
+    raw.replace(listings(spark, listing(1, 1)).withColumn("area", F.lit("large")))
+    with pytest.raises(SchemaConflictError, match="area is a number or string"):
+        Zone(spark, raw.root).read()
+
+
 def test_a_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 60_000, 1, 6).withColumns({"website": F.lit("site0"), "run_date": F.lit(day(1))})
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb"}):
@@ -109,6 +149,13 @@ def test_validation_splits_the_rows_and_a_rerun_clears_the_quarantine(spark, tmp
     assert Zone(spark, processed).read().count() == 2
 
 
+def test_validating_one_day_keeps_the_quarantine_of_another(spark, tmp_path):
+    for on in (1, 2):
+        rows = listings(spark, listing(on, on), listing(10 + on, on, price=0.0))
+        assert tuples_of(validate_listings(rows, f"{tmp_path}/good", f"{tmp_path}/bad"), "row_id") == [(10 + on,)]
+    assert tuples_of(Zone(spark, f"{tmp_path}/bad").read(), "row_id") == [(11,), (12,)]
+
+
 def test_validation_refuses_a_wrong_schema(spark, tmp_path):
     drifted = listings(spark, listing(1)).withColumn("area", F.lit(70.0)).drop("garage")
     with pytest.raises(ValueError, match="area should be bigint but is double; garage should be bigint but is absent"):
