@@ -2,27 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentlake.operators.sizing import largest_group
 from rentlake.queries.inputs import stored_spec
 from rentlake.schemas import LISTING, SNAPSHOT
 from rentlake.scratch import scratch_folder
 from rentlake.sources.tables import read_table
+from rentlake.spec import Spec
 from rentlake.streaming.captures import CaptureHealth, CrawlProgress, ListingExtraction
 from rentlake.streaming.cards import CardRouting, CrawlSessions
 from rentlake.streaming.job import StreamJob
 from rentlake.streaming.listings import NewOffers, PriceCuts, Promotion
 from rentlake.streaming.replay import replay
 
+_SEARCHES_PER_BUCKET = 200
+
 
 def stream_extract_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone that results from extracting captures as they arrive."""
-    searches = read_table(spark, data_dir, "searches")
-    return _replayed(spark, data_dir, ListingExtraction, searches, stored_spec(spark, data_dir))
+    return _replayed(spark, data_dir, ListingExtraction, *_page_settings(spark, data_dir))
 
 
 def stream_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which searches are completely captured, and the first page that each of the others lacks."""
-    searches = read_table(spark, data_dir, "searches")
-    return _replayed(spark, data_dir, CrawlProgress, searches, stored_spec(spark, data_dir))
+    return _replayed(spark, data_dir, CrawlProgress, *_page_settings(spark, data_dir))
 
 
 def stream_capture_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,12 @@ def stream_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, PriceCuts)
 
 
+def _page_settings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Spec, int]:
+    """The searches, the selectors, and as many buckets as suit the website with the most searches."""
+    searches = read_table(spark, data_dir, "searches")
+    return searches, stored_spec(spark, data_dir), largest_group(searches, ["website"]) // _SEARCHES_PER_BUCKET + 1
+
+
 def _replayed(spark: SparkSession, data_dir: str, job_type: type[StreamJob], *arguments: object) -> DataFrame:
     folder = scratch_folder(spark, "stream")
     job = job_type(spark, f"{folder}/inbox", f"{folder}/job", *arguments)

@@ -1,60 +1,97 @@
 """Jobs over the stream of page loads."""
 
+from abc import abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.audits.crawls import crawl_progress
-from rentlake.functions.paging import page_roles
-from rentlake.operators.pages import latest_pages, parse_captures, parse_titles
-from rentlake.plans.extraction import Extraction, write_raw
-from rentlake.schemas import SEARCH, SNAPSHOT
-from rentlake.sources.day_tables import DayTable
+from rentlake.functions.paging import search_family
+from rentlake.operators.pages import CAPTURE_ORDER, latest_pages, parse_captures, parse_titles
+from rentlake.operators.relational import newer_rows
+from rentlake.plans.extraction import Extraction
+from rentlake.schemas import PAGE, SEARCH, SNAPSHOT
+from rentlake.scratch import Steps
+from rentlake.sources.partitioned import PartitionedTable, partitions_in
 from rentlake.sources.tables import empty_table
 from rentlake.sources.update_log import UpdateLog
-from rentlake.sources.zones import Snapshot, Zone, snapshot_table, snapshots_in
+from rentlake.sources.zones import Zone
 from rentlake.spec import DEFAULT_SPEC, Spec
-from rentlake.streaming.job import StreamJob, drop_redeliveries
+from rentlake.streaming.job import StreamJob
+
+_BUCKET = [*SNAPSHOT, "bucket"]
 
 
 @dataclass(frozen=True)
-class ListingExtraction(StreamJob):
-    """Keeps the raw zone `raw/` equal to what extracting all captures so far would give.
+class _PageJob(StreamJob):
+    """Reads HTML once, on arrival, and keeps what it found by website, day and one of `buckets` of searches.
 
-    HTML is read once, on arrival, and its cards are kept. A batch then rebuilds only its own snapshots from the
-    kept cards, which drops the rows of replaced pages and adds those that waited for their first page.
+    A batch reads only the buckets of its own pages, and one that brings no newer capture writes nothing. The
+    number of buckets must stay the same for a `root`.
     """
 
     table = "page_captures"
 
     searches: DataFrame
     spec: Spec = DEFAULT_SPEC
+    buckets: int = 16
 
-    def result(self) -> DataFrame:
-        """The listings in the raw zone."""
-        no_pages = parse_captures(empty_table(self.spark, self.table), self.spec.selectors)
-        schema = Extraction(no_pages, self.searches, self.spec).listings.schema
-        return Zone(self.spark, f"{self.root}/raw", schema).read()
+    @abstractmethod
+    def _parse(self, captures: DataFrame) -> DataFrame:
+        """What is kept of each capture."""
+
+    @abstractmethod
+    def _publish(self, newer: DataFrame, stored: DataFrame, buckets: set[tuple], batch_id: int) -> None:
+        """Bring the results up to date with the `newer` pages, given the pages `stored` in their buckets."""
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"extract": arrivals.writeStream.foreachBatch(self._extract)}
+        return {"pages": arrivals.writeStream.foreachBatch(self._absorb)}
+
+    def _bucket_of(self, url: str) -> Column:
+        return F.pmod(F.xxhash64(search_family(url, self.spec.paging)), F.lit(self.buckets)).alias("bucket")
 
-    def _extract(self, captures: DataFrame, _batch_id: int) -> None:
-        touched = snapshots_in(captures)
-        pages = _remember_pages(parse_captures(captures, self.spec.selectors), f"{self.root}/pages", touched)
-        write_raw(Extraction(pages, self.searches, self.spec), touched, f"{self.root}/raw")
+    def _absorb(self, captures: DataFrame, batch_id: int) -> None:
+        """Pages are remembered last, so a batch that was stopped before finds them new again."""
+        with Steps(captures.sparkSession) as steps:
+            parsed = steps.store(latest_pages(self._parse(captures)).select("*", self._bucket_of("url")))
+            pages = PartitionedTable(parsed.sparkSession, f"{self.root}/pages", parsed.schema, _BUCKET)
+            newer, changed = parsed, partitions_in(parsed, _BUCKET)
+            if known := pages.stored(changed):
+                newer = steps.store(newer_rows(parsed, pages.read(known), PAGE, CAPTURE_ORDER))
+                changed = partitions_in(newer, _BUCKET)
+            self._publish(newer, pages.read(known & changed), changed, batch_id)
+            pages.append(newer)
 
 
 @dataclass(frozen=True)
-class CrawlProgress(StreamJob):
-    """Publishes after every batch how far the searches that it touched are captured."""
+class ListingExtraction(_PageJob):
+    """Keeps the raw zone `raw/` equal to what extracting all captures so far would give.
 
-    table = "page_captures"
+    Each snapshot has a folder per bucket. A batch rebuilds those in which a page is new or newer from the kept
+    cards, which drops the rows of replaced pages and adds those that waited for their first page.
+    """
 
-    searches: DataFrame
-    spec: Spec = DEFAULT_SPEC
+    def result(self) -> DataFrame:
+        """The listings in the raw zone."""
+        no_pages = self._parse(empty_table(self.spark, self.table))
+        raw = Zone(self.spark, f"{self.root}/raw", Extraction(no_pages, self.searches, self.spec).listings.schema)
+        return raw.read_existing(raw.snapshots())
+
+    def _parse(self, captures: DataFrame) -> DataFrame:
+        return parse_captures(captures, self.spec.selectors)
+
+    def _publish(self, newer: DataFrame, stored: DataFrame, buckets: set[tuple], batch_id: int) -> None:
+        if buckets:
+            extraction = Extraction(latest_pages(newer.unionByName(stored)), self.searches, self.spec)
+            listings = extraction.listings.select("*", self._bucket_of("search_url"))
+            PartitionedTable(self.spark, f"{self.root}/raw", listings.schema, _BUCKET).replace(listings, buckets)
+
+
+@dataclass(frozen=True)
+class CrawlProgress(_PageJob):
+    """Publishes after every batch how far the searches with a new or newer page are captured."""
 
     @property
     def log(self) -> UpdateLog:
@@ -65,15 +102,17 @@ class CrawlProgress(StreamJob):
         """The newest progress of each search and day that has a result count."""
         return self.log.current().dropna(subset="total_pages")
 
-    def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"progress": arrivals.writeStream.foreachBatch(self._publish)}
+    def _parse(self, captures: DataFrame) -> DataFrame:
+        return parse_titles(captures, self.spec.selectors)
 
-    def _publish(self, captures: DataFrame, batch_id: int) -> None:
-        titles = parse_titles(captures, self.spec.selectors)
-        pages = _remember_pages(titles, f"{self.root}/pages", snapshots_in(captures))
-        touched = captures.select(*SNAPSHOT, F.inline(page_roles(F.col("url"), self.spec.paging)))
-        progress = crawl_progress(pages, self.searches, self.spec.paging)
-        self.log.write(progress.join(touched.select(SEARCH).distinct(), SEARCH), batch_id)
+    def _publish(self, newer: DataFrame, stored: DataFrame, buckets: set[tuple], batch_id: int) -> None:
+        # A batch that is run again may find its pages remembered. It has then published already.
+        if self.log.has_batch(batch_id):
+            return
+        family = search_family("url", self.spec.paging).alias("family")
+        related = stored.select("*", family).join(newer.select(*SNAPSHOT, family), [*SNAPSHOT, "family"], "left_semi")
+        pages = latest_pages(newer.unionByName(related.drop("family")))
+        self.log.write(crawl_progress(pages, self.searches, self.spec.paging), batch_id)
 
 
 @dataclass(frozen=True)
@@ -85,7 +124,6 @@ class CaptureHealth(StreamJob):
     window: str = "30 minutes"
     slide: str = "10 minutes"
     delayed_after_seconds: int = 3600
-    max_lateness: str | None = None
 
     @property
     def log(self) -> UpdateLog:
@@ -106,7 +144,7 @@ class CaptureHealth(StreamJob):
             F.zeroifnull(F.octet_length("html")).alias("html_bytes"),
         )
         windows = (
-            drop_redeliveries(loads, "capture_id", "fetched_at", self.max_lateness)
+            loads.dropDuplicates(["capture_id", "fetched_at"])
             .groupBy("website", F.window("fetched_at", self.window, self.slide).alias("window_start"))
             .agg(
                 F.count("*").alias("captures"),
@@ -117,15 +155,3 @@ class CaptureHealth(StreamJob):
             .withColumn("window_start", F.col("window_start.start"))
         )
         return {"windows": windows.writeStream.outputMode("update").foreachBatch(self.log.write)}
-
-
-def _remember_pages(parsed: DataFrame, root: str, snapshots: set[Snapshot]) -> DataFrame:
-    """Add parsed captures to those under `root`, and return the newest one of each page of the `snapshots`.
-
-    A batch that is run again adds its captures again, which cannot change which one is the newest.
-    """
-    spark = parsed.sparkSession
-    captures = DayTable(spark, root, parsed.schema)
-    captures.append(parsed)
-    same_days = captures.read({snapshot.run_date for snapshot in snapshots})
-    return latest_pages(same_days.join(snapshot_table(spark, snapshots), SNAPSHOT, "left_semi"))

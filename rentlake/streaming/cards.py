@@ -14,7 +14,7 @@ from rentlake.sources.tables import empty_table
 from rentlake.sources.update_log import UpdateLog
 from rentlake.sources.zones import snapshots_in
 from rentlake.spec import DEFAULT_RULES, ParsingRules
-from rentlake.streaming.job import StreamJob, drop_redeliveries
+from rentlake.streaming.job import StreamJob
 
 _CRAWL = ["website", "search_url"]
 
@@ -23,7 +23,8 @@ _CRAWL = ["website", "search_url"]
 class CardRouting(StreamJob):
     """Appends each card, once, either to the listings or to the quarantine.
 
-    The two tables themselves tell which cards are known, so no state builds up and no card is ever too late.
+    The ids seen so far are looked up in the stream's state, so a batch reads no stored card and none is too late.
+    Only a batch that is run again after a stop checks which of its cards the tables already hold.
     """
 
     table = "card_texts"
@@ -47,12 +48,19 @@ class CardRouting(StreamJob):
         return self.listings.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"route": arrivals.writeStream.foreachBatch(self._route)}
+        return {"route": arrivals.dropDuplicates(["card_id"]).writeStream.foreachBatch(self._route)}
 
-    def _route(self, cards: DataFrame, _batch_id: int) -> None:
-        days = {snapshot.run_date for snapshot in snapshots_in(cards)}
-        self.listings.append_new(project_listing(cards, self.rules), ["card_id"], days)
-        self.quarantine.append_new(rejected_cards(cards, self.rules), ["card_id"], days)
+    def _route(self, cards: DataFrame, batch_id: int) -> None:
+        is_first_attempt = self._is_first_attempt(batch_id)
+        cards.persist()
+        try:
+            for table, route in ((self.listings, project_listing), (self.quarantine, rejected_cards)):
+                if is_first_attempt:
+                    table.append(route(cards, self.rules))
+                else:
+                    table.append_new(route(cards, self.rules), ["card_id"], {day for _, day in snapshots_in(cards)})
+        finally:
+            cards.unpersist()
 
 
 @dataclass(frozen=True)
@@ -67,7 +75,6 @@ class CrawlSessions(StreamJob):
     table = "card_texts"
 
     gap_seconds: int = 300
-    max_lateness: str | None = None
 
     @property
     def slots(self) -> UpdateLog:
@@ -91,7 +98,7 @@ class CrawlSessions(StreamJob):
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         readings = arrivals.select("card_id", *_CRAWL, "page_no", "read_at")
         slots = (
-            drop_redeliveries(readings, "card_id", "read_at", self.max_lateness)
+            readings.dropDuplicates(["card_id", "read_at"])
             .groupBy(*_CRAWL, F.window("read_at", f"{self.gap_seconds} seconds"))
             .agg(
                 F.min("read_at").alias("started_at"),

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from rentlake.schemas import TABLE_SCHEMAS
-from rentlake.session import session_settings
+from rentlake.session import held_settings
+from rentlake.sources.folders import read_small_file, write_small_file
 
 # State grows with the history, so it is kept on disk, and a batch saves only its changes.
 _STATE_ON_DISK = {
@@ -55,17 +56,17 @@ class StreamJob(ABC):
     def _watch(self, path: str, schema: StructType | str) -> DataFrame:
         return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
 
+    def _is_first_attempt(self, batch_id: int) -> bool:
+        """Note that a batch has begun, and tell whether it had not before, so that none of its rows can be stored."""
+        path = f"{self.root}/last-batch-begun"
+        noted = read_small_file(self.spark, path)
+        write_small_file(self.spark, path, f"{batch_id}\n".encode())
+        return noted is None or (noted.endswith(b"\n") and int(noted) < batch_id)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        with session_settings(self.spark, _STATE_ON_DISK):
+        with held_settings(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def _writers(self) -> list[DataStreamWriter]:
         stages = self._stages(self._watch(self.inbox, TABLE_SCHEMAS[self.table]))
         return [each.option("checkpointLocation", f"{self.root}/checkpoints/{name}") for name, each in stages.items()]
-
-
-def drop_redeliveries(arrivals: DataFrame, id_column: str, time_column: str, max_lateness: str | None) -> DataFrame:
-    """Each id once. With a `max_lateness` such as '7 days', older state is freed and later rows are lost."""
-    if max_lateness is not None:
-        arrivals = arrivals.withWatermark(time_column, max_lateness)
-    return arrivals.dropDuplicates([id_column, time_column])

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rentlake.operators.offers import daily_prices, priced
+from rentlake.operators.offers import priced
 from rentlake.operators.relational import record
 from rentlake.schemas import OFFER, TABLE_SCHEMAS
+from rentlake.scratch import Steps
 from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.update_log import UpdateLog
 from rentlake.sources.zones import Zone
@@ -22,7 +23,11 @@ from rentlake.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class Promotion(StreamJob):
-    """Adds each row, once, to the processed snapshot of its own website and day, however late it comes."""
+    """Adds each row, once, to the processed snapshot of its own website and day, however late it comes.
+
+    The ids seen so far are looked up in the stream's state, so only a batch that is run again after a stop reads
+    the zone. Each batch adds a file to its snapshots, which `compact_zone` merges.
+    """
 
     table = "raw_listings"
 
@@ -36,10 +41,14 @@ class Promotion(StreamJob):
         return self.processed.read()
 
     def _stages(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"promote": arrivals.writeStream.foreachBatch(self._promote)}
+        return {"promote": arrivals.dropDuplicates(["row_id"]).writeStream.foreachBatch(self._promote)}
 
-    def _promote(self, listings: DataFrame, _batch_id: int) -> None:
-        self.processed.append_new(listings, ["row_id"])
+    def _promote(self, listings: DataFrame, batch_id: int) -> None:
+        if self._is_first_attempt(batch_id):
+            self.processed.append(listings)
+        else:
+            with Steps(listings.sparkSession) as steps:
+                self.processed.append_new(steps.store(listings), ["row_id"])
 
 
 @dataclass(frozen=True)
@@ -70,8 +79,9 @@ class NewOffers(StreamJob):
 class PriceCuts(StreamJob):
     """Raises an alert when an offer's daily price falls to the fraction `cut_to` of its previous one, or below.
 
-    One query reduces each batch to a price per offer and day, so that even a flood of rows adds little to an
-    offer's state. A second keeps those prices and publishes the alerts that they raise, change or withdraw.
+    One query keeps the lowest price of each offer and day, and passes it on only when it is new or has fallen, so
+    repeated rows add nothing to any state. A second keeps each offer's prices, looks again at the days that changed
+    and their two neighbours, and publishes the alerts that were raised, changed or withdrawn there.
     """
 
     table = "raw_listings"
@@ -91,16 +101,16 @@ class PriceCuts(StreamJob):
         reduced = self._watch(f"{self.root}/prices/*.parquet", arrivals.select(*OFFER, "run_date", "price").schema)
         changes = self._alert_changes(reduced)
         return {
-            "prices": arrivals.writeStream.foreachBatch(self._reduce),
+            "prices": _new_daily_prices(arrivals).writeStream.outputMode("update").foreachBatch(self._pass_on),
             "alerts": changes.writeStream.outputMode("update").foreachBatch(self.alerts.write),
         }
 
-    def _reduce(self, listings: DataFrame, _batch_id: int) -> None:
-        parquet_writer(daily_prices(listings), "append").save(f"{self.root}/prices")
+    def _pass_on(self, prices: DataFrame, _batch_id: int) -> None:
+        parquet_writer(prices, "append").save(f"{self.root}/prices")
 
     def _alert_changes(self, prices: DataFrame) -> DataFrame:
         entry = F.struct("run_date", "price", "batch_time")
-        offers = _stamped(prices).groupBy(OFFER).agg(F.sort_array(F.collect_list(entry)).alias("prices"))
+        offers = _around_changes(_stamped(prices).groupBy(OFFER).agg(F.collect_list(entry).alias("prices")))
         earlier = F.filter("prices", lambda price: price["batch_time"] != F.current_timestamp())
         daily = offers.withColumn("earlier", earlier).select(
             *OFFER, _lowest_per_day("earlier").alias("before"), _lowest_per_day("prices").alias("now")
@@ -133,6 +143,30 @@ def _stamped(arrivals: DataFrame) -> DataFrame:
     return arrivals.withColumn("batch_time", F.current_timestamp())
 
 
+def _new_daily_prices(arrivals: DataFrame) -> DataFrame:
+    lowest = F.min(F.struct("price", "batch_time")).alias("lowest")
+    days = _stamped(priced(arrivals)).groupBy(*OFFER, "run_date").agg(lowest)
+    return days.where(F.col("lowest.batch_time") == F.current_timestamp()).select(*OFFER, "run_date", "lowest.price")
+
+
+def _around_changes(offers: DataFrame) -> DataFrame:
+    """Each offer's sorted `prices` from the day before the first one that this batch changed to that after the last."""
+    changed = F.filter("prices", lambda price: price["batch_time"] == F.current_timestamp())["run_date"]
+    first, last = F.col("first_day"), F.col("last_day")
+    previous = F.array_max(F.filter("prices.run_date", lambda day: day < first))
+    following = F.array_min(F.filter("prices.run_date", lambda day: day > last))
+    nearby = F.filter("prices", lambda price: price["run_date"].between(first, last))
+    # Inlining each pair keeps the optimizer from computing it anew for every element of the arrays.
+    return (
+        offers.select("*", F.inline(F.array(record(first_day=F.array_min(changed), last_day=F.array_max(changed)))))
+        .select(
+            *offers.columns,
+            F.inline(F.array(record(first_day=F.coalesce(previous, first), last_day=F.coalesce(following, last)))),
+        )
+        .select(*OFFER, F.sort_array(nearby).alias("prices"))
+    )
+
+
 def _lowest_per_day(prices: str) -> Column:
     """The first entry of each day in an array sorted by day and price."""
     return F.filter(prices, lambda price, index: ~price["run_date"].eqNullSafe(F.get(prices, index - 1)["run_date"]))

@@ -8,13 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rentlake.sources.day_tables import DayTable
+from rentlake.sources.partitioned import PartitionedTable
 from rentlake.sources.update_log import UpdateLog
 from rentlake.sources.zones import Zone
 from rentlake.streaming.captures import CaptureHealth, CrawlProgress, ListingExtraction
 from rentlake.streaming.cards import CardRouting, CrawlSessions
 from rentlake.streaming.job import StreamJob
 from rentlake.streaming.listings import NewOffers, PriceCuts, Promotion
-from tests.builders import arrow_table, capture, card_html, day, listing, moment, one_search, page_html, reading
+from tests.builders import arrow_table, capture, card_html, day, frame, listing, moment, one_search, page_html, reading
 from tests.support import tuples_of
 
 
@@ -59,7 +60,7 @@ def test_listings_follow_the_newest_captures(spark, place):
     job = ListingExtraction(*place, one_search(spark))
     assert after(job, capture(2, priced_page(21, 200, 201), page_no=2)).isEmpty()
 
-    counted = after_a_crash(job, DayTable, "append", capture(3, priced_page(21, 100)))
+    counted = after_a_crash(job, PartitionedTable, "replace", capture(3, priced_page(21, 100)))
     assert tuples_of(counted, "price") == [(100,), (200,), (201,)]
 
     replaced = after(job, capture(4, priced_page(21, 202), page_no=2), capture(1, priced_page(0)))
@@ -67,11 +68,32 @@ def test_listings_follow_the_newest_captures(spark, place):
     assert after(job, capture(5, priced_page(0, 101))).isEmpty()
 
 
+def test_a_new_page_touches_only_its_bucket_and_a_redelivered_one_nothing(spark, place, monkeypatch):
+    urls = [f"https://site0.example/aluguel-{number}.html" for number in range(6)]
+    searches = frame(spark, "searches", [{"website": "site0", "search_url": url} for url in urls])
+    job, loads = ListingExtraction(*place, searches), [capture(n, priced_page(21, 10), url=urls[n]) for n in range(6)]
+
+    def files() -> set[Path]:
+        return set(Path(job.root).glob("[pr]*/website=*/*/*/*.parquet"))
+
+    after(job, *loads)
+    earlier = files()
+    after(job, loads[0], capture(-1, priced_page(0), url=urls[1]))
+    assert files() == earlier
+
+    opened, read = set(), PartitionedTable.read
+    monkeypatch.setattr(PartitionedTable, "read", lambda table, parts: opened.update(parts) or read(table, parts))
+    deliver(job, capture(9, priced_page(21, 20), page_no=2))
+    job.catch_up()
+    assert len(opened) == len({file.parent.name for file in files() ^ earlier}) == 1 < len(earlier) / 2
+    assert tuples_of(Zone(spark, f"{job.root}/raw").read(), "price") == [(10,)] * 6 + [(20,)]
+
+
 def test_progress_is_published_and_withdrawn(spark, place):
     job, columns = CrawlProgress(*place, one_search(spark)), ("pages_captured", "complete", "first_missing")
     assert tuples_of(after(job, capture(1, page_html(41)), capture(2, "", page_no=3)), *columns) == [(2, False, 2)]
     assert tuples_of(after_a_crash(job, UpdateLog, "write", capture(3, "", page_no=2)), *columns) == [(3, True, None)]
-    assert after(job, capture(4, page_html(None))).isEmpty()
+    assert after_a_crash(job, PartitionedTable, "append", capture(4, page_html(None))).isEmpty()
 
 
 def test_capture_health_counts_a_redelivered_load_once(place):
@@ -90,9 +112,8 @@ def test_a_stop_between_the_two_outputs_loses_and_doubles_no_card(place):
     assert tuples_of(job.quarantine.read(), "card_id", "reason") == [(2, "missing_price"), (4, "unparsable_price")]
 
 
-@pytest.mark.parametrize("max_lateness", [None, "1 day"])
-def test_a_late_card_joins_two_sessions(place, max_lateness):
-    job = CrawlSessions(*place, max_lateness=max_lateness)
+def test_a_late_card_joins_two_sessions(place):
+    job = CrawlSessions(*place)
     assert after(job, reading(1, read_at=moment(1)), reading(2, read_at=moment(11))).count() == 2
     joined = after(job, reading(3, read_at=moment(6)), reading(2, read_at=moment(11)))
     assert tuples_of(joined, "cards") == [(3,)]
@@ -101,10 +122,38 @@ def test_a_late_card_joins_two_sessions(place, max_lateness):
 def test_late_rows_join_their_own_snapshot_once(place):
     job = Promotion(*place)
     after(job, listing(1, 1), listing(2, 9))
-    promoted = after_a_crash(job, Zone, "append_new", listing(3, 1), listing(1, 1))
+    promoted = after_a_crash(job, Zone, "append", listing(3, 1), listing(1, 1))
     assert tuples_of(promoted, "run_date", "row_id") == [(day(1), 1), (day(1), 3), (day(9), 2)]
 
 
+@pytest.mark.parametrize(("job_type", "row"), [(CardRouting, reading), (Promotion, listing)])
+def test_work_per_batch_stays_flat_and_redeliveries_add_no_state(place, monkeypatch, job_type, row):
+    job = job_type(*place, max_batch_bytes=1)
+    for batch in range(20):
+        deliver(job, row(batch, 9), row(0, 9))
+    deliver(job, row(20, 1))
+    with monkeypatch.context() as patched:
+        for table in (DayTable, PartitionedTable):
+            patched.setattr(table, "read", lambda *_: pytest.fail("A batch read stored rows."))
+        (query,) = job.start("0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    batches = [progress for progress in query.recentProgress if progress.numInputRows]
+    assert [progress.stateOperators[0].numRowsTotal for progress in batches] == list(range(1, 22))
+    assert max(progress.numInputRows for progress in batches) == 2
+    assert job.result().count() == 21
+
+
+def test_a_long_log_is_read_from_its_summary(spark, tmp_path):
+    log = UpdateLog(spark, str(tmp_path), ["key"], compact_every=2)
+    for batch in (0, 1, 2, 2, 3, 4, 5):
+        log.write(spark.createDataFrame([(batch, batch), (9, batch)], "key int, value int"), batch)
+    assert tuples_of(log.current()) == [*zip(range(6), range(6)), (9, 5)]
+    assert {path.split("/")[-2] for path in log.current().inputFiles() if "batch=" in path} == {"batch=4", "batch=5"}
+
+
 def test_an_offer_is_announced_again_only_to_correct_it(place):
     job = NewOffers(*place)
     after(job, listing(5, 2))
@@ -124,6 +173,16 @@ def test_late_rows_change_and_withdraw_alerts(place):
     assert tuples_of(job.alerts.changes(), "batch", "withdrawn") == [(0, False), (1, False), (2, True)]
 
 
+def test_only_new_and_lower_prices_reach_an_offers_state(spark, place):
+    job = PriceCuts(*place)
+    rows = [listing(on, on, price=2.0 ** (20 - on)) for on in (1, 2, 4, 5, 6)]
+    after(job, *rows)
+    after(job, *rows, listing(7, 1, price=2.0**20), listing(8, 3, price=2.0**17))
+    assert spark.read.parquet(f"{job.root}/prices").count() == 6
+    assert tuples_of(job.alerts.changes().where("batch = 1"), "run_date") == [(day(3),), (day(4),)]
+    assert tuples_of(job.result(), "run_date", "previous_date") == [(day(on), day(on - 1)) for on in range(2, 7)]
+
+
 def test_a_running_job_picks_up_arrivals(place):
     job = Promotion(*place)
     deliver(job, listing(1))
