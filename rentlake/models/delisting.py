@@ -19,31 +19,28 @@ HORIZON_DAYS = 14
 
 def backtest_delisting(listings: DataFrame) -> DataFrame:
     """The forecast for the last day whose outcome is known, with that outcome in `gone`."""
-    first_day, last_day = priced(listings).select(F.min("run_date"), F.max("run_date")).first()
+    last_day = priced(listings).select(F.max("run_date")).first()[0]
     if last_day is None:
         return listings.select(*OFFER, F.lit(False).alias("gone"), F.lit(0.0).alias("probability")).limit(0)
-    return _forecast(listings, first_day, last_day - timedelta(HORIZON_DAYS))
+    return _forecast(listings, last_day - timedelta(HORIZON_DAYS))
 
 
 def forecast_delisting(listings: DataFrame, day: date) -> DataFrame:
     """The `probability` that each offer listed on `day` is gone a week later. Later rows have no say in it."""
-    known = listings.where(F.col("run_date") <= day)
-    first_day = priced(known).select(F.min("run_date")).first()[0]
-    return _forecast(known, first_day or day, day).drop("gone")
+    return _forecast(listings.where(F.col("run_date") <= day), day).drop("gone")
 
 
-def _forecast(listings: DataFrame, first_day: date, cutoff: date) -> DataFrame:
+def _forecast(listings: DataFrame, cutoff: date) -> DataFrame:
     """Logistic regression on the offers of every earlier day whose outcome was known by the cutoff.
 
-    A history shorter than the horizon teaches with as long a horizon as it has.
+    A history too short to show any outcome teaches nothing, and every offer then gets the probability 0.5.
     """
-    taught_horizon = max(1, min(HORIZON_DAYS, (cutoff - first_day).days))
-    is_example = F.col("run_date") <= cutoff - timedelta(taught_horizon)
+    is_example = F.col("run_date") <= cutoff - timedelta(HORIZON_DAYS)
     is_forecast = F.col("run_date") == cutoff
-    states = materialize(_offer_states(listings, taught_horizon).where(is_example | is_forecast))
+    states = materialize(_offer_states(listings).where(is_example | is_forecast))
 
     described = RentLevels.fit(states).attach(states).select("*", _features())
-    training = described.where(is_example).select("features", F.col("gone_as_taught").cast("double").alias("label"))
+    training = described.where(is_example).select("features", F.col("gone").cast("double").alias("label"))
     model = fit_cached(LogisticRegression(family="binomial", regParam=0.003, maxIter=25, tol=1e-4), training)
     offers = described.where(is_forecast)
     if model is None:
@@ -51,20 +48,15 @@ def _forecast(listings: DataFrame, first_day: date, cutoff: date) -> DataFrame:
     return model.transform(offers).select(*OFFER, "gone", vector_to_array("probability")[1].alias("probability"))
 
 
-def _offer_states(listings: DataFrame, taught_horizon: int) -> DataFrame:
+def _offer_states(listings: DataFrame) -> DataFrame:
     """Each offer on each of its days: what was known about it then, and what became of it."""
     timeline = within(OFFER).orderBy("day_no")
-
-    def is_gone(horizon: int) -> Column:
-        return F.count("*").over(timeline.rangeBetween(horizon // 2 + 1, horizon)) == 0
-
     days = daily_prices(listings).withColumn("day_no", F.unix_date("run_date"))
     states = days.withColumns(
         {
             "first_seen": F.min("run_date").over(timeline),
             "days_seen": F.count("*").over(timeline),
-            "gone": is_gone(HORIZON_DAYS),
-            "gone_as_taught": is_gone(taught_horizon),
+            "gone": F.count("*").over(timeline.rangeBetween(HORIZON_DAYS // 2 + 1, HORIZON_DAYS)) == 0,
         }
     )
     return states.join(site_spans(priced(listings)).drop("site_last_day"), "website")

@@ -1,31 +1,34 @@
 """Learning a website's selectors from its pages, without knowing any of its class names.
 
-Cards that were read elsewhere show what the texts of each field look like. A field's selector is the class list
-whose texts look most like that, the card's is the one that most often encloses those fields, and the title's is
-the one whose number accounts for the cards on its page. Sites change, so every day is learned by itself.
+Cards that were read elsewhere show how each field is worded. With that, every page votes for the class lists that
+serve it as the card, as each field and as the title. The votes of a website and day are added up, since sites
+change, and the five fields are then given five different class lists that score best together.
 
 Only elements that carry a class can be learned, and only fields that are worded like those of the known cards.
 """
 
-from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.functions.markup import Page, class_list
-from rentlake.functions.numbers import parse_result_count
-from rentlake.functions.text import outline
-from rentlake.models.fields import field_examples
-from rentlake.operators.pages import latest_pages, loaded_captures, map_html
+from rentlake.models.page_votes import page_votes, without_extra_classes
+from rentlake.models.wording import learn_wording
+from rentlake.operators.pages import loaded_captures, map_html
 from rentlake.operators.relational import top_per_group
-from rentlake.operators.sizing import precompute
-from rentlake.schemas import SNAPSHOT
+from rentlake.plans.extraction import extract_listings
+from rentlake.schemas import CARD_FIELDS, SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.scratch import materialize
-from rentlake.spec import DEFAULT_PAGING, FULL_RESULT_COUNT, Paging
+from rentlake.spec import DEFAULT_PAGING, DEFAULT_SPEC, Paging, Spec
 
-# The elements that have the same class list are of one kind.
-_KIND = [*SNAPSHOT, "class_list"]
-_KINDS_SCHEMA = "kinds array<struct<class_list string, position int, texts array<string>, encloses map<string,int>>>"
+_VOTES_SCHEMA = (
+    "votes array<struct<field_name string, class_list string, elements bigint, fitting double, score double, "
+    "position int>>"
+)
+_LAYOUT_COLUMNS = [*SNAPSHOT, "field_name", "class_list", "elements", "confidence"]
+_LAYOUT_SCHEMA = f"{SNAPSHOT_SCHEMA}, field_name string, class_list string, elements bigint, confidence double"
 
 
 def learn_card_layout(
@@ -36,15 +39,29 @@ def learn_card_layout(
     `elements` counts the elements that the choice rests on, and `confidence` is the share of them that behave
     as the field should. A field for which nothing reaches `min_confidence` gets no row.
     """
-    described = map_html(loaded_captures(captures), _describe_kinds, _KINDS_SCHEMA)
-    condensed = described.withColumn("kinds", F.transform("kinds", _without_texts))
-    pages = materialize(latest_pages(condensed).select(*SNAPSHOT, "kinds"))
-    kinds = pages.select(*SNAPSHOT, F.inline("kinds"))
-    candidates = _once_per_card(precompute(_field_candidates(kinds, known_cards)))
-    fields = precompute(_choose(candidates, F.desc("position"), min_confidence))
-    cards = precompute(_choose(_card_candidates(kinds, fields), F.desc("position"), min_confidence))
-    titles = _choose(_title_candidates(pages, cards, paging), F.asc("position"), min_confidence)
-    return titles.unionByName(cards).unionByName(fields)
+    wording = learn_wording(known_cards)
+    pages = loaded_captures(captures).select(*SNAPSHOT, "html")
+    votes = map_html(pages, lambda page, _: (page_votes(page, wording, paging.page_size),), _VOTES_SCHEMA)
+    tallies = votes.select(*SNAPSHOT, F.inline("votes")).groupBy(*SNAPSHOT, "field_name", "class_list").agg(
+        F.sum("elements").alias("elements"),
+        F.round(F.try_divide(F.sum("fitting"), F.sum("elements")), 6).alias("confidence"),
+        # Scores are rounded so that the order of summing cannot decide a tie.
+        F.round(F.sum("score"), 6).alias("score"),
+        F.min("position").alias("position"),
+    )
+    credible = tallies.where((F.col("confidence") >= min_confidence) & (F.col("score") > 0))
+    # Four other fields can take at most four of a field's candidates, so its best five are all that can matter.
+    order = [F.desc("score"), F.desc("position"), "class_list"]
+    finalists = top_per_group(credible, [*SNAPSHOT, "field_name"], order, len(CARD_FIELDS))
+    return finalists.groupBy(SNAPSHOT).applyInArrow(_assign_roles, _LAYOUT_SCHEMA)
+
+
+def extract_with_learned_layout(
+    captures: DataFrame, searches: DataFrame, known_cards: DataFrame, spec: Spec = DEFAULT_SPEC
+) -> DataFrame:
+    """The listings that learned selectors find. Those of `spec` are not used, not even for what was not learned."""
+    changes = materialize(as_selector_changes(learn_card_layout(captures, known_cards, spec.paging)))
+    return extract_listings(captures, searches, replace(spec, selectors=dict.fromkeys(spec.selectors)), changes)
 
 
 def as_selector_changes(layout: DataFrame) -> DataFrame:
@@ -58,99 +75,18 @@ def as_selector_changes(layout: DataFrame) -> DataFrame:
     )
 
 
-def _describe_kinds(page: Page, _selectors: list) -> tuple:
-    """Per class list: where it first occurs, its elements' texts, and how many of them enclose each other one."""
-    elements = sorted(
-        (start, classes) for marks, starts in page.starts.items() if (classes := class_list(marks)) for start in starts
-    )
-    position, texts, encloses = {}, defaultdict(list), defaultdict(Counter)
-    ancestors = []
-    for start, classes in elements:
-        while ancestors and ancestors[-1][0] <= start:
-            ancestors.pop()
-        for _, outer, seen in ancestors:
-            if classes not in seen:
-                seen.add(classes)
-                encloses[outer][classes] += 1
-        ancestors.append((page.ends[start], classes, set()))
-        position.setdefault(classes, start)
-        texts[classes].append(page.text(start))
-    return ([(classes, position[classes], texts[classes], list(encloses[classes].items())) for classes in texts],)
-
-
-def _without_texts(kind: Column) -> Column:
-    """Only the texts' `outlines` and the first one's `number` are needed, and they are far less to shuffle."""
-    outlined = kind.withField("outlines", F.transform(kind["texts"], outline))
-    return outlined.withField("number", parse_result_count(kind["texts"][0], FULL_RESULT_COUNT)).dropFields("texts")
-
-
-def _field_candidates(kinds: DataFrame, known_cards: DataFrame) -> DataFrame:
-    """Score a class list by the number of its texts that, going by their outline, are a given field."""
-    examples = field_examples(known_cards).groupBy("field_name", "field_text").count()
-    known = examples.groupBy("field_name", outline("field_text").alias("outline")).agg(F.sum("count").alias("known"))
-    chance = F.col("known") / F.sum("known").over(Window.partitionBy("outline"))
-
-    found = kinds.select(*_KIND, F.explode("outlines").alias("outline")).groupBy(*_KIND, "outline").count()
-    scores = (
-        found.join(known.withColumn("chance", chance), "outline")
-        .groupBy(*_KIND, "field_name")
-        .agg(F.sum(F.col("count") * F.col("chance")).alias("score"))
-    )
-    sizes = kinds.groupBy(_KIND).agg(
-        F.sum(F.size(F.array_remove("outlines", ""))).alias("elements"), F.min("position").alias("position")
-    )
-    return scores.join(sizes, _KIND).withColumn("confidence", F.col("score") / F.col("elements"))
-
-
-def _once_per_card(candidates: DataFrame) -> DataFrame:
-    """Mark down a class list with more elements than the fields usually have: those are parts of a field."""
-    leaders = candidates.groupBy(*SNAPSHOT, "field_name").agg(F.max("score").alias("score"))
-    usual = leaders.groupBy(SNAPSHOT).agg(F.median("score").alias("usual"))
-    excess = F.greatest(F.col("elements") / F.col("usual"), F.lit(1))
-    return candidates.join(usual, SNAPSHOT).withColumn("score", F.col("score") / excess**2)
-
-
-def _card_candidates(kinds: DataFrame, fields: DataFrame) -> DataFrame:
-    """Score a class list by the number of learned fields that its elements enclose."""
-    wanted = fields.groupBy(SNAPSHOT).agg(F.collect_list("class_list").alias("fields"))
-    enclosed = F.aggregate("fields", F.lit(0), lambda total, field: total + F.zeroifnull(F.col("encloses")[field]))
-    return (
-        kinds.join(wanted, SNAPSHOT)
-        .groupBy(*_KIND, F.lit("card").alias("field_name"))
-        .agg(
-            F.sum(F.size("outlines")).alias("elements"),
-            F.min("position").alias("position"),
-            (F.sum(enclosed) / F.sum(F.size("outlines") * F.size("fields"))).alias("confidence"),
-            F.sum(enclosed).alias("score"),
-        )
-    )
-
-
-def _title_candidates(pages: DataFrame, cards: DataFrame, paging: Paging) -> DataFrame:
-    """Score a class list above the cards by the pages on which it holds a count that leaves just their cards."""
-    card = F.split("card", " ")
-    card_kinds = F.filter("kinds", lambda kind: F.size(F.array_except(card, F.split(kind["class_list"], " "))) == 0)
-    with_cards = pages.join(cards.select(*SNAPSHOT, F.col("class_list").alias("card")), SNAPSHOT)
-    kinds = with_cards.withColumn("cards", card_kinds).select(
-        *SNAPSHOT,
-        F.aggregate("cards", F.lit(0), lambda total, kind: total + F.size(kind["outlines"])).alias("shown"),
-        F.get("cards.class_list", 0).alias("first_card"),
-        F.get("cards.position", 0).alias("cards_from"),
-        F.inline("kinds"),
-    )
-    above = kinds.where((F.col("position") < F.col("cards_from")) & F.col("encloses")[F.col("first_card")].isNull())
-    announced, shown = F.col("number"), F.col("shown")
-    is_enough = announced >= F.least(shown, F.lit(paging.page_size))
-    return above.groupBy(*_KIND, F.lit("title").alias("field_name")).agg(
-        F.count("*").alias("elements"),
-        F.min("position").alias("position"),
-        (F.count(announced) / F.count("*")).alias("confidence"),
-        (F.count_if(is_enough) + F.count_if(announced % paging.page_size == shown)).alias("score"),
-    )
+def _assign_roles(finalists: pa.Table) -> pa.Table:
+    """The best title and card of one website and day, and the best choice of different class lists for the fields."""
+    candidates = {role: {} for role in ("title", "card", *CARD_FIELDS)}
+    for row in finalists.sort_by("place").to_pylist():
+        candidates[row["field_name"]][row["class_list"]] = row
+    scores = {role: {kind: row["score"] for kind, row in rows.items()} for role, rows in candidates.items()}
 
+    def total(kinds: tuple[str | None, ...]) -> float:
+        taken = [(field, kind) for field, kind in zip(CARD_FIELDS, kinds) if kind]
+        return sum(scores[field][kind] for field, kind in taken) if len(set(filter(None, kinds))) == len(taken) else -1
 
-def _choose(candidates: DataFrame, on_ties: Column, min_confidence: float) -> DataFrame:
-    """Scores are rounded so that the order of summing cannot decide a tie."""
-    credible = candidates.where(F.col("confidence") >= min_confidence)
-    best = top_per_group(credible, [*SNAPSHOT, "field_name"], [F.round("score", 6).desc(), on_ties, "class_list"], 1)
-    return best.select(*SNAPSHOT, "field_name", "class_list", "elements", "confidence")
+    chosen = {role: next(iter(scores[role]), None) for role in ("title", "card")}
+    chosen.update(zip(CARD_FIELDS, max(product(*([*scores[field], None] for field in CARD_FIELDS)), key=total)))
+    rows = [candidates[role][without_extra_classes(kind, scores[role])] for role, kind in chosen.items() if kind]
+    return pa.Table.from_pylist(rows, finalists.schema).select(_LAYOUT_COLUMNS)

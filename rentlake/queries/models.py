@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.models import area, delisting, fields, layout, rent, segments
-from rentlake.plans.extraction import extract_listings
-from rentlake.queries.inputs import stored_listings, stored_spec
-from rentlake.scratch import materialize
+from rentlake.queries.inputs import stored_listings
 from rentlake.sources.tables import read_table
 
 
@@ -41,10 +39,15 @@ def learn_card_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_with_learned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed listings found with learned selectors, which also cover redesigns that nobody entered."""
-    return extract_listings(
-        read_table(spark, data_dir, "page_captures"),
-        read_table(spark, data_dir, "searches"),
-        stored_spec(spark, data_dir),
-        materialize(layout.as_selector_changes(learn_card_layout(spark, data_dir))),
-    )
+    """The typed listings found with learned selectors alone, which also cover redesigns that nobody entered."""
+    return _extract_without_selectors(spark, data_dir, "page_captures")
+
+
+def extract_after_relaunch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed listings on the pages of sites that replaced all their class names and nesting at once."""
+    return _extract_without_selectors(spark, data_dir, "relaunch_captures")
+
+
+def _extract_without_selectors(spark: SparkSession, data_dir: str, captures: str) -> DataFrame:
+    tables = (read_table(spark, data_dir, table) for table in (captures, "searches", "card_texts"))
+    return layout.extract_with_learned_layout(*tables)

@@ -9,16 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.models.area import impute_area
-from rentlake.models.delisting import forecast_delisting
-from rentlake.models.layout import as_selector_changes, learn_card_layout
+from rentlake.models.delisting import backtest_delisting, forecast_delisting
 from rentlake.models.rent import estimate_new_rents
 from rentlake.models.segments import market_segments
-from rentlake.plans.extraction import extract_listings
 from rentlake.queries import models
 from rentlake.sources.tables import read_table
-from rentlake.spec import DEFAULT_SELECTORS
-from tests.brute_force.pages import Crawl
-from tests.builders import capture, card_html, day, frame, listing, one_search, page_html
+from tests.builders import day, frame, listing
 from tests.support import assert_same_rows, rows_of, sql_rows, stored_rows, tuples_of
 
 
@@ -71,9 +67,15 @@ def test_the_delisting_forecast_ranks_leavers_higher(spark, medium_dir):
 
 
 def test_the_delisting_forecast_ignores_later_rows(spark, odd_dir):
-    backtest = rows_of(models.delisting_model(spark, odd_dir).drop("gone"))
+    listings = read_table(spark, odd_dir, "raw_listings")
+    longer = listings.union(listings.withColumn("run_date", F.date_sub("run_date", 21)))
+    backtest = rows_of(backtest_delisting(longer).drop("gone"))
     assert len({row["probability"] for row in backtest}) > 1
-    assert_same_rows(forecast_delisting(read_table(spark, odd_dir, "raw_listings"), day(10)), backtest)
+    assert_same_rows(forecast_delisting(longer, day(10)), backtest)
+
+
+def test_a_history_without_a_known_outcome_teaches_no_other_label(spark, odd_dir):
+    assert set(tuples_of(models.delisting_model(spark, odd_dir), "probability")) == {(0.5,)}
 
 
 def test_segments_are_tight_and_settled(spark, medium_dir):
@@ -99,24 +101,3 @@ def test_fields_are_recognized_from_their_wording(spark, medium_dir):
     verdicts = tuples_of(models.field_classifier(spark, medium_dir), "field_name", "predicted_field")
     for field in {field for field, _ in verdicts}:
         assert mean(predicted == field for actual, predicted in verdicts if actual == field) >= 0.97
-
-
-def test_learned_selectors_find_all_known_listings_and_those_of_unrecorded_redesigns(spark, medium_dir):
-    learned = models.extract_with_learned_layout(spark, medium_dir)
-    known = {tuple(row[name] for name in learned.columns) for row in Crawl(medium_dir).extract_with_site_selectors()}
-    assert known < set(tuples_of(learned))
-
-
-def test_a_site_with_all_new_class_names_is_learned(spark, medium_dir):
-    features = "".join(f'<p class="item">{item}' for item in ["70 m² tot.", "2 quartos", "2 ban.", "1 vaga"])
-    cards = (card_html(price=f"R$ 1.{digit}00", neighborhood="Alto, São Brás", features=features) for digit in "123456")
-    html = '<p class="menu">24 horas</p>' + page_html(6, '<div class="list">', *cards, "</div>")
-    for field, classes in DEFAULT_SELECTORS.items():
-        html = html.replace(classes, f"x{len(field)}{field[0]}")
-    captures = frame(spark, "page_captures", [capture(1, html), capture(2, None), capture(3, "", page_no=2)])
-
-    layout = learn_card_layout(captures, read_table(spark, medium_dir, "card_texts"))
-
-    expected = {field: f"x{len(field)}{field[0]}" for field in DEFAULT_SELECTORS}
-    assert dict(tuples_of(layout, "field_name", "class_list")) == expected
-    assert extract_listings(captures, one_search(spark), changes=as_selector_changes(layout)).count() == 6

@@ -32,5 +32,5 @@ def test_a_single_example_is_enough(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"raw_listings": rows, "card_texts": [reading(1, 1), reading(2, 2)]})
     assert tuples_of(models.rent_model(spark, data_dir), "predicted_price") == [(pytest.approx(1500),)]
     assert tuples_of(models.impute_area(spark, data_dir), "filled_area") == [(pytest.approx(70),)]
-    assert tuples_of(models.delisting_model(spark, data_dir), "gone", "probability") == [(True, 0.0)]
+    assert tuples_of(models.delisting_model(spark, data_dir), "gone", "probability") == [(True, 0.5)]
     assert models.field_classifier(spark, data_dir).where("field_name = predicted_field").count() == 5
