@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.plans.backfill import Backfill
+from rentlake.plans.compaction import DEFAULT_FILE_BYTES, compact_zone
 from rentlake.plans.daily import ZoneRoots, run_daily
+from rentlake.plans.dated_promotion import promote_dated
 from rentlake.plans.imports import import_snapshot_files
-from rentlake.plans.promotion import CLEANING, promote_snapshots
+from rentlake.plans.promotion import CLEANING, promote
 from rentlake.queries.catalog import QUERIES
 from rentlake.queries.inputs import stored_spec
 from rentlake.schemas import LISTING, SNAPSHOT
@@ -67,8 +69,20 @@ def _daily(spark: SparkSession, options: Namespace) -> int:
 def _promote(spark: SparkSession, options: Namespace) -> None:
     """Copy snapshots from the raw zone to the processed zone."""
     transforms = CLEANING if options.clean else ()
-    promoted = promote_snapshots(spark, options.raw, options.processed, _snapshots(options), transforms)
-    print(f"Promoted {promoted.count()} rows.")
+    copies = promote(Zone(spark, options.raw), _snapshots(options), options.processed, transforms)
+    print(f"Promoted {sum(rows.count() for rows in copies)} rows.")
+
+
+def _promote_dated(spark: SparkSession, options: Namespace) -> int:
+    """Copy `<site>/<day>/<site>-<day>.parquet` unchanged from one root to the other. Exits with 1 if one is broken."""
+    outcomes = promote_dated(spark, options.raw, options.processed, _snapshots(options))
+    outcomes.orderBy("file_path").show(len(_snapshots(options)), truncate=False)
+    return 0 if outcomes.where(~F.col("outcome").isin("promoted", "empty")).isEmpty() else 1
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of a zone's snapshots in place, or finish a compaction that was stopped."""
+    print(f"Compacted {len(compact_zone(Zone(spark, options.zone), options.file_bytes))} snapshots.")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -135,11 +149,11 @@ def _parser() -> ArgumentParser:
 
     daily = command("daily", _daily, "data", "raw", "processed")
     daily.add_argument("--rejects", metavar="FOLDER", help="a zone for the cards that are dropped")
-    promote = command("promote", _promote, "raw", "processed")
-    promote.add_argument("--clean", action="store_true", help="trim texts and drop empty rows")
+    promotion = command("promote", _promote, "raw", "processed")
+    promotion.add_argument("--clean", action="store_true", help="trim texts and drop empty rows")
     export = command("export", _export, "zone", "output")
     export.add_argument("--format", choices=["csv", "parquet", "dated"], default="csv")
-    for each in (daily, promote, export):
+    for each in (daily, promotion, export, command("promote-dated", _promote_dated, "raw", "processed")):
         each.add_argument("--websites", nargs="+", required=True)
         each.add_argument("--days", nargs="+", required=True, type=date.fromisoformat)
 
@@ -148,6 +162,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--last-day", required=True, type=date.fromisoformat)
 
     command("import-files", _import_files, "archive", "zone", "quarantine")
+    command("compact", _compact, "zone").add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
 
     stream = command("stream", _stream, "inbox", "root")
     stream.add_argument("job", choices=[*_PAGE_STREAMS, *_OTHER_STREAMS])

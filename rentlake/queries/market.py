@@ -9,6 +9,7 @@ from rentlake.queries.inputs import stored_listings
 from rentlake.scratch import scratch_folder
 from rentlake.sources.tables import overwrite_table
 from rentlake.sources.versioned import VersionedTable
+from rentlake.sources.zones import write_zone
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_offers(table)
 
 
+def fill_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily history of offers with gaps of up to two days bridged, written as a zone and read back."""
+    filled = history.fill_snapshot_gaps(stored_listings(spark, data_dir))
+    return write_zone(filled, scratch_folder(spark, "filled")).read()
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each price of each offer was valid, written as a table and read back."""
     periods = history.price_history(stored_listings(spark, data_dir))
