@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.llm.corpus import broadcast_if_small, lower_ascii, texts_of
-from rentlake.operators.sizing import fits_broadcast, spread
+from rentlake.operators.sizing import broadcast_if_fits, spread
 from rentlake.scratch import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
@@ -137,7 +137,7 @@ def _verify(
     places = F.collect_list(F.struct("start", "length", "window_id")).alias("places")
     suspects = materialize(candidates.groupBy("doc_id").agg(places))
     passages = (
-        texts.join(F.broadcast(suspects) if fits_broadcast(suspects) else suspects, "doc_id")
+        texts.join(broadcast_if_fits(suspects), "doc_id")
         .select("doc_id", "places", _words("text").alias("all_words"))
         .select("doc_id", "all_words", F.inline("places"))
         .select("doc_id", "start", "window_id", F.slice("all_words", F.col("start") + 1, "length").alias("passage"))

@@ -40,7 +40,7 @@ class LanguageModel:
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
-        texts = texts_of(labelled, F.col("lang").cast("string")).where(F.col("lang").isNotNull() & (F.col("text") != ""))
+        texts = texts_of(labelled, F.col("lang").cast("string")).dropna(subset="lang").where(F.col("text") != "")
         distinct = texts.groupBy("lang", F.xxhash64("text").alias("draw")).agg(F.min("doc_id").alias("doc_id"))
         chosen = materialize(top_per_group(distinct, ["lang"], ["draw"], texts_per_language))
         sample = spread(texts).join(broadcast_if_small(chosen.select("doc_id")), "doc_id", "left_semi")

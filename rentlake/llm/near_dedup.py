@@ -128,8 +128,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, rule: NearDuplicates) -> DataFram
 
 def _unsettled(led: DataFrame, groups: DataFrame, sets: DataFrame, rule: NearDuplicates, steps: Steps) -> DataFrame:
     """The members, with their `group` so far, that may still be linked to another group in their bucket."""
-    grouped = led.join(groups.toDF("doc_id", "root"), "doc_id", "left").withColumn("group", F.coalesce("root", "doc_id"))
-    mixed = _mixed_buckets(grouped.select("bucket", "doc_id", "size", "group"), steps)
+    grouped, group = led.join(groups.toDF("doc_id", "root"), "doc_id", "left"), F.coalesce("root", "doc_id")
+    mixed = _mixed_buckets(grouped.select("bucket", "doc_id", "size", group.alias("group")), steps)
     if mixed.isEmpty():
         return mixed
     # A shingle that only one of these documents has cannot count towards any of their intersections.

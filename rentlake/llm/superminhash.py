@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rentlake.llm.arrays import hash_windows, hash_words, offsets_of, owners_of, ranges, run_offsets, scramble, split_words
+from rentlake.llm.arrays import (
+    hash_windows,
+    hash_words,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    scramble,
+    split_words,
+)
 
 _UNFILLED = np.iinfo(np.uint64).max
 

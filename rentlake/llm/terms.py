@@ -21,10 +21,12 @@ _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 
 
-def select_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
+def select_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_precision: float) -> list[str]:
     """The terms that most surely occur in more texts with `label` 1 than chance explains, surest first.
 
-    Evidence is the log-likelihood ratio G of a term's 2 x 2 table (Dunning, 1993), which suits rare terms.
+    Evidence is the log-likelihood ratio G of a term's 2 x 2 table (Dunning, 1993), which suits rare terms. At least
+    the share `min_precision` of the texts with a term must have that label: common words reach a great evidence
+    merely by standing in many copies of one labelled text.
     """
     n_texts, n_positive = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_positive in (0, n_texts):
@@ -34,7 +36,8 @@ def select_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> li
     texts, positive = F.col("texts"), F.col("positive")
     split = _log_likelihood(positive, texts) + _log_likelihood(n_positive - positive, n_texts - texts)
     evidence = 2 * (split - _log_likelihood(F.lit(n_positive), F.lit(n_texts)))
-    telling = totals.where((positive * n_texts > texts * n_positive) & (evidence >= min_evidence))
+    leans_positive = (positive * n_texts > texts * n_positive) & (positive >= texts * min_precision)
+    telling = totals.where(leans_positive & (evidence >= min_evidence))
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
 
 

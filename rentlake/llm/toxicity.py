@@ -35,15 +35,17 @@ _QUERY_BLOCK_TERMS = 8192
 class ToxicitySettings:
     """How examples and terms are chosen, and how they vote.
 
-    At most `max_examples` distinct labelled texts, chosen by their hash, and `max_terms` terms with at least
-    `min_evidence` make up the index. `max_postings` bounds its size; going beyond is an error. In the pooled
-    dimension, `words_per_term` words weigh as much as one occurrence of a term that every document has.
+    At most `max_examples` distinct labelled texts, chosen by their hash, and `max_terms` terms make up the index.
+    `max_postings` bounds its size; going beyond is an error. The default `min_evidence` is the 0.1% level of
+    significance. In the pooled dimension, `words_per_term` words weigh as much as one occurrence of a term that
+    every document has.
     """
 
     neighbours: int = 9
     max_examples: int = 20_000
-    max_terms: int = 500
-    min_evidence: float = 15.0
+    max_terms: int = 2_000
+    min_evidence: float = 10.83
+    min_precision: float = 0.5
     words_per_term: float = 25.0
     max_postings: int = 2_000_000
 
@@ -77,7 +79,7 @@ def score_toxicity(
     columns are not read, and no documents give no rows.
     """
     examples = _choose_examples(labelled, labels, settings.max_examples)
-    vocabulary = select_terms(spread(examples), settings.max_terms, settings.min_evidence)
+    vocabulary = select_terms(spread(examples), settings.max_terms, settings.min_evidence, settings.min_precision)
     counted = materialize(count_terms(spread(texts_of(documents)), vocabulary))
     weights = np.append(_inverse_frequencies(counted, len(vocabulary)), 1 / settings.words_per_term)
     known = materialize(count_terms(spread(examples), vocabulary).join(examples.drop("text"), "doc_id"))
@@ -122,12 +124,16 @@ def _inverse_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
     return 1 + np.log((1 + counted.count()) / (1 + frequencies))
 
 
-def _index_examples(known: DataFrame, vocabulary: list[str], weights: np.ndarray, settings: ToxicitySettings) -> _Voters:
+def _index_examples(
+    known: DataFrame, vocabulary: list[str], weights: np.ndarray, settings: ToxicitySettings
+) -> _Voters:
     is_plain = F.size("terms") == 0
     plain_vote, postings = known.select(F.avg(F.when(is_plain, F.col("label"))), F.sum(F.size("terms"))).first()
     if (postings or 0) > settings.max_postings:
         raise ValueError(f"The examples have {postings} postings. Take fewer examples or terms, or allow more.")
-    indexed = known.where(~is_plain).toArrow()
+    # All examples without a term have the same vector, so only the first few of them can ever be neighbours.
+    first_plain = known.where(is_plain & (F.col("n_words") > 0)).orderBy("draw", "label").limit(settings.neighbours + 1)
+    indexed = known.where(~is_plain).union(first_plain).toArrow()
     doc_ids, labels, draws = numbers(indexed, "doc_id", "label", "draw")
     vectors = _vectors(indexed, weights)
     # Examples with the same heaviest term, and a like weight of it, come to share blocks.
@@ -138,7 +144,7 @@ def _index_examples(known: DataFrame, vocabulary: list[str], weights: np.ndarray
 
 
 def _vectors(counted: pa.Table | pa.RecordBatch, weights: np.ndarray) -> SparseRows:
-    """Unit TF-IDF vectors of documents that have some term. The pooled dimension comes last in each."""
+    """Unit TF-IDF vectors of documents that have words. The pooled dimension comes last in each."""
     offsets = offsets_of(pc.list_value_length(counted["terms"]).to_numpy())
     terms, counts = (pc.list_flatten(counted[name]).to_numpy() for name in ("terms", "counts"))
     columns = np.insert(terms, offsets[1:], len(weights) - 1)

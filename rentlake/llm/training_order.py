@@ -6,17 +6,13 @@ stride, so a reader goes through the files from front to back and can resume at
 """
 
 import json
-import os
-import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +23,9 @@ from rentlake.llm.running_totals import with_total_before
 from rentlake.llm.tokens import TOKENIZER_BLOCK_BYTES, Vocabulary
 from rentlake.operators.sizing import spread
 from rentlake.scratch import materialize
+from rentlake.sources.folders import exists, publish_small_file, qualified
 from rentlake.sources.tables import overwrite_table
+from rentlake.sources.task_files import open_file, replacing_file
 
 INDEX_SCHEMA = (
     "slot bigint, sequence_id bigint, shard bigint, byte_offset bigint, n_tokens bigint, ids_crc32 bigint, "
@@ -51,9 +49,8 @@ class TrainingSet:
 
     @classmethod
     def open(cls, root: str) -> "TrainingSet":
-        """The finished set in a folder. The manifest is written last, so an unfinished one cannot be opened."""
-        files, path = _locate(f"{root}/{_MANIFEST}")
-        with files.open_input_stream(path) as manifest:
+        """The set at an absolute location. The manifest is written last, so an unfinished one cannot be opened."""
+        with open_file(f"{root}/{_MANIFEST}") as manifest:
             return cls(**{**json.loads(manifest.read()), "root": root})
 
     @property
@@ -81,8 +78,7 @@ class TrainingSet:
         """The sequences in training order, from any slot on."""
         first_shard, skipped = divmod(from_slot, self.sequences_per_shard)
         for shard in range(first_shard, -(-self.n_sequences // self.sequences_per_shard)):
-            files, path = _locate(self.shard_path(shard))
-            with files.open_input_file(path) as stored:
+            with open_file(self.shard_path(shard)) as stored:
                 stored.seek(skipped * self.stride if shard == first_shard else 0)
                 while sequence := stored.read(self.stride):
                     yield np.frombuffer(sequence, self.id_type)
@@ -108,10 +104,9 @@ def write_training_order(
     without an id are ignored, rows with the same id count once, and other columns are not read.
     """
     spark = documents.sparkSession
-    files, folder = _locate(root)
-    if files.get_file_info(f"{folder}/{_MANIFEST}").type != FileType.NotFound:
+    root = qualified(spark, root)
+    if exists(spark, f"{root}/{_MANIFEST}"):
         raise FileExistsError(f"{root} already holds a training set.")
-    files.create_dir(folder)
 
     texts, shared = spread(texts_of(documents)), Shared(spark, vocabulary)
     counts = materialize(texts.mapInArrow(partial(_count_tokens, shared), "doc_id bigint, tokens bigint"))
@@ -124,7 +119,7 @@ def write_training_order(
     fragments = placed.mapInArrow(partial(_cut_fragments, shared, layout), _FRAGMENT_SCHEMA)
     by_shard = fragments.groupBy(F.expr(f"slot DIV {sequences_per_shard}"))
     overwrite_table(by_shard.applyInArrow(lambda part: _write_shard(layout, part), INDEX_SCHEMA), f"{root}/index")
-    _write_whole(f"{root}/{_MANIFEST}", json.dumps(asdict(layout), indent=2).encode())
+    publish_small_file(spark, f"{root}/{_MANIFEST}", json.dumps(asdict(layout), indent=2).encode())
     return layout
 
 
@@ -161,7 +156,8 @@ def _write_shard(layout: TrainingSet, fragments: pa.Table) -> pa.Table:
     n_tokens = np.diff(offsets)
     padded = np.insert(ids, np.repeat(offsets[1:], layout.sequence_length - n_tokens), layout.end_id)
     shards, places = np.divmod(slots, layout.sequences_per_shard)
-    _write_whole(layout.shard_path(shards[0]), padded.data)
+    with replacing_file(layout.shard_path(shards[0])) as file:
+        file.write(padded.data)
     return pa.table(
         {
             "slot": slots,
@@ -173,19 +169,3 @@ def _write_shard(layout: TrainingSet, fragments: pa.Table) -> pa.Table:
             "doc_ids": list_rows(doc_ids, by_slot),
         }
     )
-
-
-def _write_whole(location: str, content: bytes | memoryview) -> None:
-    """Write under a hidden name and then rename, so that a lost executor leaves no half-written file in view."""
-    files, path = _locate(location)
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as stream:
-        stream.write(content)
-    files.move(draft, path)
-
-
-def _locate(location: str) -> tuple[FileSystem, str]:
-    address = urlparse(location)
-    if address.scheme in ("", "file"):
-        return LocalFileSystem(), os.path.abspath(address.path if address.scheme else location)
-    return FileSystem.from_uri(location)
