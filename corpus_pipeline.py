@@ -19,10 +19,13 @@ from rentlake.scratch import Steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the labelled examples of `sf_dir` vote toxic. Without labels all stay."""
+    """Drop the documents that the labelled examples of `sf_dir` vote toxic.
+
+    A text without a single telling term stays, even if toxic examples are so common that their share would reject it.
+    """
     labels = stored_table(spark, sf_dir, "labels").where(~is_held_out())
     scored = score_toxicity(docs, stored_table(spark, sf_dir), labels)
-    return without_documents(docs, scored.where(F.col("score") >= TOXIC_FROM_SCORE))
+    return without_documents(docs, scored.where((F.col("score") >= TOXIC_FROM_SCORE) & (F.size("terms") > 0)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
