@@ -19,8 +19,9 @@ _SNAPSHOTS_PER_STEP = 10_000
 
 
 def file_counts(zone: Zone, snapshots: set[Snapshot] | None = None) -> DataFrame:
-    """The number of data `files` of the given snapshots, or of all, and their `bytes` together."""
-    files = zone.files(zone.snapshots() if snapshots is None else snapshots)
+    """The number of data `files` right in the folders of the given snapshots, or of all, and their `bytes`."""
+    listed = zone.files(zone.snapshots() if snapshots is None else snapshots)
+    files = listed.where(F.col("file_path").rlike("/run_date=[^/]+/[^/]+$"))
     return files.groupBy(SNAPSHOT).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
@@ -29,7 +30,8 @@ def compact_zone(zone: Zone, file_bytes: int = DEFAULT_FILE_BYTES) -> set[Snapsh
 
     Every snapshot keeps its rows and the schema of its own files. Its rows are first copied aside within the zone,
     because a stop in the middle of replacing it could otherwise lose them. Calling again finishes a stopped
-    compaction from that copy, and until then the zone refuses other writes.
+    compaction from that copy, and until then the zone refuses other writes. Snapshots that a stream keeps in a
+    folder per bucket are left as they are.
     """
     zone.require()
     as_stored, rewritten = Zone(zone.spark, zone.root), set()

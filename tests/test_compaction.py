@@ -62,3 +62,9 @@ def test_a_large_snapshot_keeps_several_files(spark, tmp_path):
     assert compact_zone(zone, file_bytes=100_000)
     assert len(data_files(zone)) in (2, 3) and tuples_of(zone.read(), "value") == tuples_of(rows)
     assert not compact_zone(zone, file_bytes=100_000)
+
+
+def test_a_snapshot_with_folders_of_its_own_is_left_alone(spark, tmp_path):
+    rows = frame(spark, "raw_listings", [listing(1), listing(2)]).withColumn("bucket", F.col("row_id"))
+    PartitionedTable(spark, str(tmp_path), rows.schema, ["website", "run_date", "bucket"]).append(rows)
+    assert not compact_zone(Zone(spark, str(tmp_path)))
