@@ -1,6 +1,5 @@
 import os
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ def encode(vocabulary):
     return vocabulary.encoder()
 
 
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@settings(max_examples=1000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=12).map("".join), max_size=5))
 def test_ids_are_those_of_the_tokenizers_library(encode, vocabulary, texts):
     ids, offsets = encode(pa.array(texts, pa.string()))
@@ -60,7 +59,7 @@ def test_shards_hold_the_whole_stream_in_permuted_order(spark, vocabulary, tmp_p
     assert restored == stream + [vocabulary.end_id] * (-len(stream) % 50)
     assert sum(row["n_tokens"] for row in index) == written.n_tokens == len(stream)
     assert list(dict.fromkeys(doc_id for row in index for doc_id in row["doc_ids"])) == sorted(ODD_TEXTS)
-    shards = {shard: Path(written.shard_path(shard)).read_bytes() for shard in {row["shard"] for row in index}}
+    shards = [path.read_bytes() for path in sorted(tmp_path.glob("*.bin"))]
     for row in index:
         assert zlib.crc32(shards[row["shard"]][row["byte_offset"] :][: written.stride]) == row["ids_crc32"]
     for slot in (1, 400, 777, len(sequences)):
