@@ -15,6 +15,7 @@ import xxhash
 TEXT_BLOCK_BYTES = 2 * 1024 * 1024
 
 _ROW_BYTES = 16
+_LONG_WORD_BYTES = 128
 _NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +62,7 @@ def list_rows(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
 def split_words(texts: pa.Array, is_word_byte: np.ndarray = _NOT_WHITE_SPACE) -> Words:
     """The runs of the bytes that a table of 256 flags allows, by default all but ASCII white space."""
     data, offsets = flat_bytes(texts)
-    in_word = is_word_byte[data]
+    in_word = np.frombuffer(data.tobytes().translate(is_word_byte.tobytes()), bool)
     after_gap = np.append(True, ~in_word)
     after_gap[offsets] = True
     opens_word = in_word & after_gap[:-1]
@@ -72,18 +73,30 @@ def split_words(texts: pa.Array, is_word_byte: np.ndarray = _NOT_WHITE_SPACE) ->
 
 
 def hash_words(words: pa.StringArray) -> np.ndarray:
-    """A 64-bit hash of each word. Each distinct word is hashed once."""
-    encoded = words.view(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+    """A 64-bit hash of each word. All words take in eight bytes at a time; the rare long ones go one by one."""
+    data, offsets = flat_bytes(words)
+    eight_bytes_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def absorbed(states: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        beyond_word = (8 * np.maximum(8 - sizes, 0)).view(np.uint64)
+        states = scramble(states + (eight_bytes_from[starts] << beyond_word))
+        if len(longer := np.flatnonzero(sizes > 8)):
+            states[longer] = absorbed(states[longer], starts[longer] + 8, sizes[longer] - 8)
+        return states
+
+    lengths = np.diff(offsets)
+    hashes = absorbed(lengths.view(np.uint64) * _GOLDEN_GAMMA, offsets[:-1], np.minimum(lengths, _LONG_WORD_BYTES))
+    for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[offsets[word] : offsets[word + 1]])
+    return hashes
 
 
 def hash_windows(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the `width` words from each start, in their order."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        hashes = scramble(hashes + word_hashes[starts + step])
-    return hashes
+    """A 64-bit hash of the `width` words from each start. Each place weighs its word with an odd number of its own."""
+    sums = np.zeros(max(len(word_hashes) - width + 1, 0), np.uint64)
+    for place, weight in enumerate(scramble(np.arange(width, dtype=np.uint64)) | np.uint64(1)):
+        sums += word_hashes[place : place + len(sums)] * weight
+    return scramble(sums[starts])
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

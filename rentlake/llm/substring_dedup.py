@@ -3,14 +3,12 @@
 A window can only be repeated if both its halves are. So all windows are compared at one short length, and from
 then on only pairs of neighbouring repeated windows are, level by level, until none is left. As in the scheme of
 Karp, Miller and Rosenberg (1972), equal windows get the same name at each level, and a window of the next level is
-just the names of its two halves. Words are needed only for the first level and to cut the passages out.
-
-There is one window per word of the corpus, too many for one row each, so they are shuffled in compressed parcels.
+named after its two halves. Words are needed only for the first level and to cut the passages out.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import (
+    binary_rows,
     blocks_of,
     find_sorted,
+    flat_bytes,
     hash_windows,
     hash_words,
     list_rows,
@@ -34,61 +34,69 @@ from rentlake.llm.arrays import (
     text_blocks,
 )
 from rentlake.llm.corpus import part_count, texts_of
-from rentlake.operators.sizing import fits_broadcast, spread
+from rentlake.llm.windows import PARCEL_SCHEMA, Route, Windows
+from rentlake.operators.sizing import broadcast_if_fits, spread
 from rentlake.scratch import Steps
 
-# `left` and `right` tell what a window says. `later` marks one that is known to have an earlier equal.
-_WINDOW = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("left", "<u8"), ("right", "<u8"), ("later", "?")])
-_PARCEL_SCHEMA = "part bigint, size bigint, windows binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_REPEATS_SCHEMA = f"doc_id bigint, n_windows bigint, starts array<int>, names array<bigint>, spans {_SPANS}"
+_REPEATS_SCHEMA = f"doc_id bigint, n_windows bigint, starts binary, names binary, spans {_SPANS}"
 _RESULT_SCHEMA = (
     f"doc_id bigint, n_words bigint, removed {_SPANS}, n_removed bigint, kept_text string, longest_repeat bigint"
 )
-_SHORTEST_LEVEL = 5
+_SHORTEST_LEVEL = 8
 _BYTES_PER_WORD = 6
-_WINDOWS_PER_BLOCK = 600_000
+_WINDOWS_PER_BLOCK = 400_000
+_CROWD = 8
+
+
+@dataclass(frozen=True)
+class ShuffleSizes:
+    """About how many windows one task compares at a time, and to how many groups it may send them."""
+
+    windows_per_part: int = 1_000_000
+    max_parcels: int = 10_000
 
 
 def deduplicate_substrings(
-    documents: DataFrame, window: int = 20, max_length: int | None = None, windows_per_task: int = 1_000_000
+    documents: DataFrame, window: int = 20, max_length: int | None = None, sizes: ShuffleSizes = ShuffleSizes()
 ) -> DataFrame:
     """Remove each word within `window` consecutive words that also start earlier, by `doc_id` and then by place.
 
     Words stand between ASCII white space. All windows are judged on the input, so the first occurrence of a passage
     stays. The result has, for every document: `n_words`, the `removed` spans of words (from 0, end exclusive),
     `n_removed`, the `kept_text` with one space between words, and `longest_repeat`, the length of the last level at
-    which it has a repeated window, or 0 below `window`. Doubling ends at `max_length`, if one is given.
+    which it has a repeated window, or 0 below `window`. Doubling ends at `max_length`, if one is given; the levels
+    beyond `window` change only `longest_repeat`.
 
-    Windows are equal if the 64-bit names of both their halves are. Null, empty and short texts lose nothing, long
-    ones are compared whole, and a text may repeat itself. Rows without an id are ignored, rows with the same id
-    count once, other columns are not read, and no documents give no rows.
+    Windows are equal if their 64-bit names and those of their first halves are. Null, empty and short texts lose
+    nothing, long ones are compared whole, and a text may repeat itself. Rows without an id are ignored, rows with
+    the same id count once, other columns are not read, and no documents give no rows.
     """
     if window < 1 or (max_length is not None and max_length < window):
         raise ValueError("Expected a positive window, and a max_length that is not below it.")
     texts = spread(texts_of(documents))
-    verdicts = _find_repeats(texts, window, max_length, windows_per_task)
-    judged = texts.join(F.broadcast(verdicts) if fits_broadcast(verdicts) else verdicts, "doc_id", "left")
+    judged = texts.join(broadcast_if_fits(_find_repeats(texts, window, max_length, sizes)), "doc_id", "left")
     filled = judged.na.fill({"longest_repeat": 0}).withColumn("removed", F.coalesce("removed", F.array()))
     return filled.mapInArrow(_cut_out, _RESULT_SCHEMA)
 
 
-def _find_repeats(texts: DataFrame, window: int, max_length: int | None, windows_per_task: int) -> DataFrame:
+def _find_repeats(texts: DataFrame, window: int, max_length: int | None, sizes: ShuffleSizes) -> DataFrame:
     """`longest_repeat` and the spans to be `removed` of each document that has a repeated window."""
     steps, length = Steps(texts.sparkSession), _first_length(window)
 
     def level(source: DataFrame, list_windows: Callable, n_windows: float, length: int) -> DataFrame:
-        parts = part_count(texts.sparkSession, n_windows, windows_per_task)
-        by_content = source.mapInArrow(partial(_send_by_content, list_windows, parts), _PARCEL_SCHEMA)
-        by_document = by_content.groupBy("part").applyInArrow(lambda part: _keep_repeated(parts, part), _PARCEL_SCHEMA)
-        repeats = by_document.groupBy("part").applyInArrow(lambda part: _gather(length, part), _REPEATS_SCHEMA)
+        parts = part_count(texts.sparkSession, n_windows, sizes.windows_per_part)
+        there, back = (Route(key_of, parts, sizes.max_parcels) for key_of in (_content_key, _document_key))
+        sent = source.mapInArrow(lambda batches: map(there.send, map(_settle, list_windows(batches))), PARCEL_SCHEMA)
+        returned = there.deliver(sent, lambda windows: back.send(_repeated(windows)), PARCEL_SCHEMA)
+        repeats = back.deliver(returned, partial(_by_document, length), _REPEATS_SCHEMA)
         return repeats.withColumns({"length": F.lit(length), "spans": F.when(F.lit(length == window), F.col("spans"))})
 
     n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     stored = steps.store(level(texts, partial(_all_windows, length), n_bytes / _BYTES_PER_WORD, length))
     while (survivors := stored.select(F.sum("n_windows")).first()[0]) and 2 * length <= (max_length or 2 * length):
         latest = stored.where(F.col("length") == length).drop("spans")
-        doubled = level(latest, partial(_doubled_windows, length), survivors, 2 * length)
+        doubled = level(latest, partial(_doubled_windows, length, 2 * length == window), survivors, 2 * length)
         # Of the finished levels only their outcome is carried along, so that their windows can be freed.
         outcomes = stored.where(F.col("length") >= window).select("doc_id", "length", "spans")
         finished, stored = stored, steps.store(doubled.unionByName(outcomes, allowMissingColumns=True))
@@ -106,128 +114,107 @@ def _first_length(window: int) -> int:
     return _first_length(window // 2) if window % 2 == 0 and window // 2 >= _SHORTEST_LEVEL else window
 
 
-def _all_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _all_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Windows]:
     for block in text_blocks(batches, _WINDOWS_PER_BLOCK * _BYTES_PER_WORD):
         words = split_words(block["text"])
         counts = np.maximum(np.diff(words.offsets) - length + 1, 0)
-        windows = np.zeros(counts.sum(), _WINDOW)
-        windows["doc_id"], windows["start"] = np.repeat(block["doc_id"].to_numpy(), counts), ranges(0, counts)
-        windows["left"] = hash_windows(hash_words(words.values), ranges(words.offsets[:-1], counts), length)
-        yield windows
+        starts = ranges(0, counts)
+        names = hash_windows(hash_words(words.values), starts + np.repeat(words.offsets[:-1], counts), length)
+        doc_ids = np.repeat(block["doc_id"].to_numpy(), counts)
+        yield Windows(doc_ids, starts.astype(np.int32), np.zeros(len(names), bool), names)
 
 
-def _doubled_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _doubled_windows(length: int, with_halves: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[Windows]:
     """Join each repeated window of `length` words to the repeated window that begins right behind it."""
     for batch in batches:
         for block in blocks_of(batch, batch["n_windows"].to_numpy(), _WINDOWS_PER_BLOCK):
             doc_ids, counts = numbers(block, "doc_id", "n_windows")
-            starts, names = block["starts"].flatten().to_numpy(), block["names"].flatten().to_numpy()
+            starts, names = flat_bytes(block["starts"])[0].view("<i4"), flat_bytes(block["names"])[0].view("<u8")
             owners = np.repeat(np.arange(len(block)), counts)
             places = owners << 32 | starts
             has_next, following = find_sorted(places, places + length)
-            windows = np.zeros(len(following), _WINDOW)
-            windows["doc_id"], windows["start"] = doc_ids[owners[has_next]], starts[has_next]
-            windows["left"], windows["right"] = names[has_next], names[following]
-            yield windows
+            halves = names[has_next]
+            doubled, later = scramble(scramble(halves) + names[following]), np.zeros(len(halves), bool)
+            yield Windows(doc_ids[owners[has_next]], starts[has_next], later, doubled, halves if with_halves else None)
 
 
-def _send_by_content(list_windows: Callable, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send equal windows to the same part, but at most two from each block, however common they are.
+def _settle(windows: Windows) -> Windows:
+    """Mark as `later` all but the first two occurrences of each window that crowds this block.
 
-    The first and the second show there that the window is repeated. That the others are too, and come later, is
-    known already, so they are dealt out by their place.
+    Only those two need to meet their equals, where they show that the window is repeated. So however common a
+    window is, only a few from each block go to the same task.
     """
-    for windows in filter(len, list_windows(batches)):
-        classes = _classes(windows)
-        windows["later"] = ~_is_first(windows, classes)
-        keys = _names(windows)
-        later = np.flatnonzero(windows["later"])
-        settled = later[~_is_first(windows[later], classes[later])]
-        keys[settled] = scramble(scramble(windows["doc_id"][settled].view(np.uint64)) + settled.view(np.uint64))
-        yield _pack(windows, keys, parts)
-
-
-def _keep_repeated(parts: int, parcels: pa.Table) -> pa.Table:
-    """Name the repeated windows of one part and send them back to their documents."""
-    windows = _unpack(parcels)
-    classes = _classes(windows)
-    is_repeated = windows["later"] | (np.bincount(classes) > 1)[classes]
-    repeated = windows[is_repeated]
-    repeated["later"] |= ~_is_first(repeated, classes[is_repeated])
-    repeated["left"], repeated["right"] = _names(repeated), 0
-    return pa.table(_pack(repeated, scramble(repeated["doc_id"].view(np.uint64)), parts))
-
-
-def _gather(length: int, parcels: pa.Table) -> pa.Table:
+    settled = _frequent(windows, _CROWD)
+    for _ in range(2):
+        settled = settled[~_is_first(windows.take(settled))]
+    windows.later[settled] = True
+    return windows
+
+
+def _content_key(windows: Windows) -> np.ndarray:
+    keys, settled = windows.name.copy(), windows.take(np.flatnonzero(windows.later))
+    keys[windows.later] = scramble(_document_key(settled) + settled.start.astype(np.uint64))
+    return keys
+
+
+def _document_key(windows: Windows) -> np.ndarray:
+    return scramble(windows.doc_id.view(np.uint64))
+
+
+def _repeated(windows: Windows) -> Windows:
+    is_repeated, matched = windows.later.copy(), _frequent(windows, 2)
+    is_repeated[matched] = True
+    windows.later[matched[~_is_first(windows.take(matched))]] = True
+    return windows._replace(half=None).take(np.flatnonzero(is_repeated))
+
+
+def _by_document(length: int, windows: Windows) -> pa.RecordBatch:
     """One row per document: its repeated windows in order, and the spans of words that the later ones cover."""
-    windows = _unpack(parcels)
-    owners, doc_ids = number_distinct(windows["doc_id"])
-    places = owners << 32 | windows["start"]
+    owners, doc_ids = number_distinct(windows.doc_id)
+    places = owners << 32 | windows.start
     order, counts = np.argsort(places), np.bincount(owners)
-    later = np.sort(places[windows["later"]])
+    later = places[order[windows.later[order]]]
     is_apart = np.diff(later) > length
     opening, closing = np.append(later[:1], later[1:][is_apart]), np.append(later[:-1][is_apart], later[-1:])
     spans = pa.StructArray.from_arrays([opening & 0xFFFFFFFF, (closing & 0xFFFFFFFF) + length], ["start", "end"])
-    return pa.table(
+    return pa.record_batch(
         {
             "doc_id": doc_ids,
             "n_windows": counts,
-            "starts": list_rows(windows["start"][order], offsets_of(counts)),
-            "names": list_rows(windows["left"][order].view(np.int64), offsets_of(counts)),
+            "starts": binary_rows(windows.start[order], offsets_of(counts)),
+            "names": binary_rows(windows.name[order], offsets_of(counts)),
             "spans": list_rows(spans, np.searchsorted(opening >> 32, np.arange(len(doc_ids) + 1))),
         }
     )
 
 
-def _classes(windows: np.ndarray) -> np.ndarray:
-    """A number from 0 for each window, which exactly the equal ones share."""
-    by_left = number_distinct(windows["left"])[0]
-    if not windows["right"].any():
-        return by_left
-    return number_distinct(by_left << 32 | number_distinct(windows["right"])[0])[0]
+def _frequent(windows: Windows, at_least: int) -> np.ndarray:
+    """The rows of the windows that occur at least so often, with equal ones side by side.
 
-
-def _names(windows: np.ndarray) -> np.ndarray:
-    """A hash of both halves. A window of the first level has only one, which is its name."""
-    return np.where(windows["right"] == 0, windows["left"], scramble(scramble(windows["left"]) + windows["right"]))
-
-
-def _is_first(windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Whether each window is the earliest of its class."""
-    is_first = np.ones(len(windows), bool)
-    for field in ("doc_id", "start"):
-        values = windows[field]
-        least = np.full(classes.max(initial=0) + 1, np.iinfo(values.dtype).max, values.dtype)
-        np.minimum.at(least, classes[is_first], values[is_first])
-        is_first &= values == least[classes]
+    Sorting numbers is far quicker than sorting rows by them, so each row number is put behind most of its name.
+    """
+    row_bits = np.uint64(len(windows.name).bit_length())
+    tagged = np.sort(windows.name << row_bits | np.arange(len(windows.name), dtype=np.uint64))
+    sizes = np.diff(run_offsets(tagged >> row_bits))
+    rows = (tagged[np.repeat(sizes >= at_least, sizes)] & ((1 << row_bits) - 1)).view(np.int64)
+    contents = [column[rows] for column in windows.contents]
+    if len(run_offsets(*contents)) - 1 == np.count_nonzero(sizes >= at_least):
+        return rows
+    # Different windows agree in all the bits that were sorted.
+    order = np.lexsort(contents)
+    sizes = np.diff(run_offsets(*(column[order] for column in contents)))
+    return rows[order[np.repeat(sizes >= at_least, sizes)]]
+
+
+def _is_first(windows: Windows) -> np.ndarray:
+    """Whether each window is the earliest of the equal ones that stand beside it."""
+    offsets, is_first = run_offsets(*windows.contents), np.ones(len(windows.name), bool)
+    for values in (windows.doc_id, windows.start):
+        in_race = np.where(is_first, values, np.iinfo(values.dtype).max)
+        is_first &= values == np.repeat(np.minimum.reduceat(in_race, offsets[:-1]), np.diff(offsets))
     return is_first
 
 
-def _pack(windows: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One parcel for each part that the hashed keys point to. Bytes are laid out by field, which compresses well."""
-    destinations = ((keys >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
-    order = np.argsort(destinations, kind="stable")
-    offsets = run_offsets(destinations[order])
-    raw = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize)
-    planes = (raw.take(order[start:end], axis=0).T.tobytes() for start, end in pairwise(offsets))
-    return pa.record_batch(
-        {
-            "part": destinations[order[offsets[:-1]]].astype(np.int64),
-            "size": np.diff(offsets),
-            "windows": pa.array([pa.compress(plane, "zstd", asbytes=True) for plane in planes], pa.binary()),
-        }
-    )
-
-
-def _unpack(parcels: pa.Table) -> np.ndarray:
-    offsets = offsets_of(parcels["size"].to_numpy())
-    raw = np.empty((offsets[-1], _WINDOW.itemsize), np.uint8)
-    for (start, end), parcel in zip(pairwise(offsets), parcels["windows"]):
-        planes = pa.decompress(parcel.as_buffer(), raw[start:end].size, "zstd")
-        raw[start:end] = np.frombuffer(planes, np.uint8).reshape(_WINDOW.itemsize, -1).T
-    return raw.reshape(-1).view(_WINDOW)
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         words = split_words(block["text"])
