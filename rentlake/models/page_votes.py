@@ -21,6 +21,7 @@ from rentlake.spec import FULL_RESULT_COUNT
 _STRUCK_OUT = frozenset(["<s>", "<del>", "<strike>"])
 _LEAST_CARD_COVERAGE = 0.6
 _MOST_COUNT_DIGITS = 18
+_ANY_NUMBER_SCORE = 0.1
 
 
 class Vote(NamedTuple):
@@ -123,7 +124,7 @@ def _field_votes(
 def _title_votes(
     page: Page, starts: list[int], kinds: dict[int, str], cards: list[int], page_size: int
 ) -> Iterator[Vote]:
-    """The title stands once, above the cards, and its first number accounts for them."""
+    """The title stands once, above the cards, and has a number, which usually accounts for them."""
     above = [start for start in starts if page.ends[start] < cards[0]]
     texts = [decode_entities(text) for text in page.parts[: cards[0]]]
     shown, offsets = "".join(texts), [0, *accumulate(map(len, texts))]
@@ -137,4 +138,4 @@ def _title_votes(
         number = count_pattern.match(shown, digits[first], min(end, digits[first] + _MOST_COUNT_DIGITS))
         announced = int(number[1].replace(".", ""))
         agreement = (announced >= min(len(cards), page_size)) + (announced % page_size == len(cards))
-        yield Vote("title", kind, 1, 1.0, agreement / repeats[kind], start)
+        yield Vote("title", kind, 1, 1.0, (_ANY_NUMBER_SCORE + agreement) / repeats[kind], start)
