@@ -1,5 +1,6 @@
 """Tell the language of a text by which language's compression model codes it in the fewest bits."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,8 +42,7 @@ class LanguageModel:
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"The order must be from 0 to {MAX_ORDER}.")
         texts = texts_of(labelled, F.col("lang").cast("string")).dropna(subset="lang").where(F.col("text") != "")
-        distinct = texts.groupBy("lang", F.xxhash64("text").alias("draw")).agg(F.min("doc_id").alias("doc_id"))
-        chosen = materialize(top_per_group(distinct, ["lang"], ["draw"], texts_per_language))
+        chosen = _draw_texts(texts, texts_per_language)
         sample = spread(texts).join(broadcast_if_small(chosen.select("doc_id")), "doc_id", "left_semi")
         partial_counts = sample.mapInArrow(partial(_count_grams, order), "lang string, gram bigint, seen bigint")
         counts = partial_counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
@@ -80,6 +80,18 @@ def code_lengths(trees: list[ContextTree], order: int, texts: pa.Array) -> np.nd
     return bits
 
 
+def _draw_texts(texts: DataFrame, limit: int) -> DataFrame:
+    """The `lang` and `doc_id` of each language's distinct texts with the lowest hashes.
+
+    A common language is first thinned to a little more than `limit`, so that its texts never meet in one task.
+    """
+    draw = (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw")
+    distinct = materialize(texts.groupBy("lang", draw).agg(F.min("doc_id").alias("doc_id")))
+    sized = distinct.join(materialize(distinct.groupBy("lang").count()), "lang")
+    thinned = sized.where(F.col("draw") * F.col("count") <= limit + 6 * math.sqrt(limit) + 30)
+    return materialize(top_per_group(thinned, ["lang"], ["draw"], limit))
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` grams of each language. Those that were seen equally often stay or go together."""
     histogram = counts.groupBy("lang", "seen").count()
