@@ -3,8 +3,7 @@
 import json
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +31,7 @@ class Vocabulary:
     The spelling of a special token inside a text is ordinary text.
     """
 
-    ranks: dict[bytes, int]
+    ranks: dict[bytes, int] = field(repr=False)
     end_id: int
 
     @classmethod
@@ -64,30 +63,39 @@ class Vocabulary:
         only once.
         """
         merger = tiktoken.Encoding("vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        token_bytes = np.zeros(max(self.ranks.values()) + 1, np.int64)
+        token_bytes[list(self.ranks.values())] = list(map(len, self.ranks))
+
+        def merge(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+            """Words that keep apart by themselves are merged as one text, and told apart by their tokens' sizes."""
+            data, offsets = flat_bytes(words)
+            borders = np.union1d(0, offsets[~_word_starts(data, offsets)[offsets]])
+            stretches = binary_rows(data, borders).view(pa.string())
+            ids = np.concatenate([merger.encode_to_numpy(text) for text in ["", *stretches.to_pylist()]], dtype="<u4")
+            return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            words, text_offsets = _cut_before_words(texts)
-            encoded = words.dictionary_encode()
-            merged = list(map(merger.encode_ordinary, encoded.dictionary.to_numpy(zero_copy_only=False)))
-            merged_sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-            merged_ids = np.fromiter(chain.from_iterable(merged), "<u4")
-            word = encoded.indices.to_numpy()
-            ids = merged_ids[ranges(offsets_of(merged_sizes)[word], merged_sizes[word])]
-            offsets = offsets_of(merged_sizes[word])[text_offsets]
-            return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+            data, text_offsets = flat_bytes(texts)
+            is_cut = _word_starts(data, text_offsets)
+            is_cut[text_offsets] = True
+            cuts = np.flatnonzero(is_cut)
+            words = binary_rows(data, cuts).dictionary_encode()
+            (merged_ids, merged_offsets), word = merge(words.dictionary), words.indices.to_numpy()
+            sizes = np.diff(merged_offsets)[word]
+            ids, offsets = merged_ids[ranges(merged_offsets[word], sizes)], offsets_of(sizes)
+            ends = offsets[np.searchsorted(cuts, text_offsets)]
+            return np.insert(ids, ends[1:], self.end_id), ends + np.arange(len(ends))
 
         return encode
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts before each space that no other white space follows. No token reaches across such a place."""
-    data, offsets = flat_bytes(texts)
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks each space that its text follows with anything but white space. No token reaches across such a place."""
+    is_start = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_MAY_BEGIN_WHITE_SPACE[data[spaces + 1]]]] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_rows(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+    is_start[spaces[~_MAY_BEGIN_WHITE_SPACE[data[spaces + 1]]]] = True
+    is_start[offsets - 1] = False
+    return is_start
 
 
 def _require_plain_byte_level(stored: dict) -> None:
