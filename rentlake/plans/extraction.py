@@ -1,9 +1,11 @@
 """From captured result pages to typed listings in the raw zone."""
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rentlake.operators.listings import project_listing, rejected_cards
@@ -79,12 +81,15 @@ def write_extraction(
 ) -> Zone:
     """`write_raw` for an extraction's listings, and the same for its rejected cards if they have a zone.
 
-    Pages are joined to their counts and split into cards only once for both.
+    Pages are joined to their counts and split into cards only once, and both are written side by side.
     """
     if rejects_root is None:
         return write_raw(extraction.listings, snapshots, raw_root)
     spark, rules = extraction.pages.sparkSession, extraction.spec.rules
-    with Steps(spark) as steps:
+    with Steps(spark) as steps, ThreadPoolExecutor(1) as beside:
         cards, rejects = steps.store(extraction.cards), Zone(spark, rejects_root)
-        rejects.replace(rejected_cards(cards, rules), rejects.stored(snapshots))
-        return write_raw(project_listing(cards, rules), snapshots, raw_root)
+        replace_rejects = inheritable_thread_target(spark)(rejects.replace)
+        rejecting = beside.submit(replace_rejects, rejected_cards(cards, rules), rejects.stored(snapshots))
+        raw = write_raw(project_listing(cards, rules), snapshots, raw_root)
+        rejecting.result()
+    return raw
