@@ -16,6 +16,7 @@ from rentlake.llm.arrays import Words, list_rows, number_distinct, owners_of, sp
 
 COUNTS_SCHEMA = "doc_id bigint, n_words bigint, terms array<int>, counts array<int>"
 _STEM_LENGTHS = range(4, 9)
+_LEAST_USES = (1, 2)
 # Letters and digits of ASCII, and all other characters once their punctuation has been taken out.
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
@@ -27,18 +28,22 @@ def select_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_p
     Evidence is the log-likelihood ratio G of a term's 2 x 2 table (Dunning, 1993), which suits rare terms. At least
     the share `min_precision` of the texts with a term must have that label: common words reach a great evidence
     merely by standing in many copies of one labelled text.
+
+    A term is judged twice, by the texts that have it and by those that repeat it, and either may select it. A word
+    that long clean texts use in passing can thus still be telling.
     """
     n_texts, n_positive = examples.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_positive in (0, n_texts):
         return []
-    tallies = examples.mapInArrow(_tally_terms, "term string, texts bigint, positive bigint")
-    totals = tallies.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
+    tallies = examples.mapInArrow(_tally_terms, "term string, uses int, texts bigint, positive bigint")
+    totals = tallies.groupBy("term", "uses").agg(F.sum("texts").alias("texts"), F.sum("positive").alias("positive"))
     texts, positive = F.col("texts"), F.col("positive")
     split = _log_likelihood(positive, texts) + _log_likelihood(n_positive - positive, n_texts - texts)
     evidence = 2 * (split - _log_likelihood(F.lit(n_positive), F.lit(n_texts)))
     leans_positive = (positive * n_texts > texts * n_positive) & (positive >= texts * min_precision)
     telling = totals.where(leans_positive & (evidence >= min_evidence))
-    return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
+    surest = telling.groupBy("term").agg(F.max(evidence).alias("evidence")).orderBy(F.desc("evidence"), "term")
+    return [row.term for row in surest.limit(max_terms).collect()]
 
 
 def count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -65,17 +70,23 @@ def _forms(words: pa.StringArray) -> Iterator[pa.StringArray]:
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many `texts` of a block have a term at least `uses` times, and how many of those are `positive`."""
     for block in text_blocks(batches):
         words = _words(block["text"])
         encoded, labels = words.values.dictionary_encode(), block["label"].to_numpy()
-        postings = number_distinct(owners_of(words.offsets) << 32 | encoded.indices.to_numpy())[1]
+        posting_of, postings = number_distinct(owners_of(words.offsets) << 32 | encoded.indices.to_numpy())
+        word_counts = np.bincount(posting_of)
         for form in _forms(encoded.dictionary):
             terms = form.dictionary_encode()
             term_of = terms.indices.fill_null(-1).to_numpy()[postings & 0xFFFFFFFF]
-            pairs = number_distinct((postings >> 32 << 32 | term_of)[term_of >= 0])[1]
-            texts = np.bincount(pairs & 0xFFFFFFFF, minlength=len(terms.dictionary))
-            positive = np.bincount(pairs[labels[pairs >> 32] == 1] & 0xFFFFFFFF, minlength=len(terms.dictionary))
-            yield pa.record_batch({"term": terms.dictionary, "texts": texts, "positive": positive})
+            pair_of, pairs = number_distinct((postings >> 32 << 32 | term_of)[term_of >= 0])
+            term_counts = np.bincount(pair_of, word_counts[term_of >= 0])
+            for uses in _LEAST_USES:
+                used = pairs[term_counts >= uses]
+                texts = np.bincount(used & 0xFFFFFFFF, minlength=len(terms.dictionary))
+                positive = np.bincount(used[labels[used >> 32] == 1] & 0xFFFFFFFF, minlength=len(texts))
+                tally = {"uses": np.full(len(texts), uses, np.int32), "texts": texts, "positive": positive}
+                yield pa.record_batch({"term": terms.dictionary, **tally}).filter(texts > 0)
 
 
 def _count_terms(vocabulary: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,19 @@ def test_dense_insults_are_caught_with_evidence_and_a_stray_one_is_not(spark):
     assert scored[5]["neighbours"] == scored[5]["terms"] == []
 
 
+def test_a_stem_that_clean_texts_use_in_passing_is_learned_from_those_that_repeat_it(spark):
+    def insistent(seed: int) -> str:
+        return f"{prose(seed, 100)} " + " ".join(f"grubx{seed}x{ending}" for ending in range(4))
+
+    in_passing = {seed: f"{prose(seed, 1500)} grubx" for seed in range(10, 30)}
+    examples = {seed: insistent(seed) if seed < 10 else prose(seed, 100) for seed in range(100)} | in_passing
+    labels = table("labels", ({"doc_id": doc_id, "toxic": int(doc_id < 10)} for doc_id in examples))
+    texts = documents(spark, {1: insistent(1001), 2: f"{prose(1002, 1500)} grubx", 3: prose(1003, 100)})
+
+    scored = score_toxicity(texts, documents(spark, examples), spark.createDataFrame(labels))
+    assert tuples_of(scored.where("score >= 0.3"), "doc_id") == [(1,)]
+
+
 @pytest.mark.parametrize(("label", "score"), [(None, 0), (0, 0), (1, 1)])
 def test_examples_of_one_label_or_none_give_one_score(spark, label, score):
     rows = documents(spark, {1: rude(1), 2: None})
