@@ -1,4 +1,4 @@
-"""The document table as every operator sees it, and the sizing of joins and shuffles over it."""
+"""The document table as every operator sees it, and the sizing of shuffles over it."""
 
 import math
 import string
@@ -7,12 +7,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators.sizing import MAX_BROADCAST_BYTES, limit_of
+from rentlake.llm.joins import sifted_join
 from rentlake.scratch import materialize
 
-_FIELD_BYTES = 8
-_HASH_ENTRY_BYTES = 16
-
 
 class Shared:
     """A model of bounded size that is sent to each executor once, together with the code of its classes."""
@@ -52,20 +49,10 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored table of numbers, marked for broadcast if its counted rows fit `spark.rentlake.maxBroadcastBytes`.
-
-    Joining it to the documents then leaves their texts where they are. A larger one is joined by a shuffle.
-    """
-    size = stored.count() * (_HASH_ENTRY_BYTES + _FIELD_BYTES * len(stored.columns))
-    return F.broadcast(stored) if size <= limit_of(stored, MAX_BROADCAST_BYTES) else stored
-
-
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """One row, with all its columns, for each document whose `doc_id` is not in `unwanted`."""
-    ids = broadcast_if_small(materialize(unwanted.select("doc_id")))
-    rows = one_row_per_document(documents)
-    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
+    ids = materialize(unwanted.select("doc_id"))
+    return sifted_join(one_row_per_document(documents), ids, "doc_id", "left_anti")
 
 
 def part_count(spark: SparkSession, size: float, part_size: int) -> int:

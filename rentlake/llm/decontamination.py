@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.llm.corpus import broadcast_if_small, lower_ascii, texts_of
-from rentlake.operators.sizing import broadcast_if_fits, spread
+from rentlake.llm.corpus import lower_ascii, texts_of
+from rentlake.llm.joins import broadcast_if_small, sifted_join
+from rentlake.operators.sizing import spread
 from rentlake.scratch import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
@@ -101,7 +102,7 @@ def _sight_shingles(texts: DataFrame, window_shingles: DataFrame) -> DataFrame:
         .select("*", position)
         .select("doc_id", "n_words", "position", _token_at("words", F.col("position"), widths).alias("shingle"))
     )
-    joined = shingles.join(broadcast_if_small(known), F.col("shingle") == F.col("token"), "left")
+    joined = sifted_join(shingles, known.withColumn("shingle", F.col("token")), "shingle", "left")
     return joined.where(F.col("token").isNotNull() | (F.coalesce("position", F.lit(0)) == 0)).drop("shingle")
 
 
@@ -137,7 +138,7 @@ def _verify(
     places = F.collect_list(F.struct("start", "length", "window_id")).alias("places")
     suspects = materialize(candidates.groupBy("doc_id").agg(places))
     passages = (
-        texts.join(broadcast_if_fits(suspects), "doc_id")
+        sifted_join(texts, suspects, "doc_id")
         .select("doc_id", "places", _words("text").alias("all_words"))
         .select("doc_id", "all_words", F.inline("places"))
         .select("doc_id", "start", "window_id", F.slice("all_words", F.col("start") + 1, "length").alias("passage"))

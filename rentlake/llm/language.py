@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import number_distinct, numbers, text_blocks
-from rentlake.llm.corpus import Shared, broadcast_if_small, texts_of
+from rentlake.llm.corpus import Shared, texts_of
+from rentlake.llm.joins import broadcast_if_small
 from rentlake.llm.ppm import MAX_ORDER, ContextTree, byte_grams
 from rentlake.operators.relational import top_per_group
 from rentlake.operators.sizing import spread

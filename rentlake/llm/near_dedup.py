@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import list_rows, number_distinct, numbers, text_blocks
-from rentlake.llm.corpus import broadcast_if_small, hash_part, texts_of
+from rentlake.llm.corpus import hash_part, texts_of
+from rentlake.llm.joins import broadcast_if_small, sifted_join
 from rentlake.llm.superminhash import band_keys, shingle_sets, signatures
 from rentlake.llm.union_find import find_roots, union_find
 from rentlake.operators.sizing import spread
@@ -82,7 +83,7 @@ def near_duplicate_groups(documents: DataFrame, rule: NearDuplicates = NearDupli
     members = _shared_buckets(distinct.select("doc_id", "size", F.explode("buckets").alias("bucket")), steps)
 
     suspects = steps.store(members.groupBy("doc_id").agg(F.sum("members").alias("centrality")))
-    wanted = texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi")
+    wanted = sifted_join(texts, suspects.select("doc_id"), "doc_id", "left_semi")
     sets = steps.store(wanted.mapInArrow(partial(_list_shingles, rule), "doc_id bigint, shingles array<bigint>"))
 
     led = _with_pivots(members, suspects, steps)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from rentlake.llm.arrays import binary_rows, numbers, offsets_of, text_blocks
-from rentlake.llm.corpus import Shared, broadcast_if_small, hash_part, texts_of
+from rentlake.llm.corpus import Shared, hash_part, texts_of
+from rentlake.llm.joins import broadcast_if_small
 from rentlake.llm.running_totals import with_total_before
 from rentlake.llm.tokens import TOKENIZER_BLOCK_BYTES, Vocabulary
 from rentlake.operators.sizing import spread

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import list_rows, offsets_of, text_blocks
-from rentlake.llm.corpus import broadcast_if_small, texts_of
+from rentlake.llm.corpus import texts_of
+from rentlake.llm.joins import sifted_join
 from rentlake.llm.secret_rules import DEFAULT_RULES, Rule
 from rentlake.operators.relational import record
 from rentlake.operators.sizing import spread
@@ -77,7 +78,7 @@ class BlobLedger:
     def _record(self, texts: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> None:
         if unseen.isEmpty():
             return
-        wanted = spread(texts).join(broadcast_if_small(unseen), "doc_id")
+        wanted = sifted_join(spread(texts), unseen, "doc_id")
         blobs = wanted.select(_address("text").alias("blob"), "pending", "text")
         parquet_writer(blobs.mapInArrow(partial(_run_rules, rules), _ENTRY_SCHEMA), "append").save(self.root)
 

@@ -34,8 +34,9 @@ from rentlake.llm.arrays import (
     text_blocks,
 )
 from rentlake.llm.corpus import part_count, texts_of
+from rentlake.llm.joins import sifted_join
 from rentlake.llm.windows import PARCEL_SCHEMA, Route, Windows
-from rentlake.operators.sizing import broadcast_if_fits, spread
+from rentlake.operators.sizing import spread
 from rentlake.scratch import Steps
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -75,7 +76,7 @@ def deduplicate_substrings(
     if window < 1 or (max_length is not None and max_length < window):
         raise ValueError("Expected a positive window, and a max_length that is not below it.")
     texts = spread(texts_of(documents))
-    judged = texts.join(broadcast_if_fits(_find_repeats(texts, window, max_length, sizes)), "doc_id", "left")
+    judged = sifted_join(texts, _find_repeats(texts, window, max_length, sizes), "doc_id", "left")
     filled = judged.na.fill({"longest_repeat": 0}).withColumn("removed", F.coalesce("removed", F.array()))
     return filled.mapInArrow(_cut_out, _RESULT_SCHEMA)
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import blocks_of, list_rows, numbers, offsets_of, owners_of
 from rentlake.llm.block_max import BlockMaxIndex, SparseRows
-from rentlake.llm.corpus import Shared, broadcast_if_small, texts_of
+from rentlake.llm.corpus import Shared, texts_of
+from rentlake.llm.joins import broadcast_if_small
 from rentlake.llm.terms import count_terms, select_terms
 from rentlake.operators.sizing import spread
 from rentlake.scratch import materialize

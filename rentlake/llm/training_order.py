@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.arrays import binary_rows, flat_bytes, list_rows, numbers, ranges, run_offsets, text_blocks
-from rentlake.llm.corpus import Shared, broadcast_if_small, texts_of
+from rentlake.llm.corpus import Shared, texts_of
 from rentlake.llm.feistel import FeistelPermutation
+from rentlake.llm.joins import broadcast_if_small
 from rentlake.llm.running_totals import with_total_before
 from rentlake.llm.tokens import TOKENIZER_BLOCK_BYTES, Vocabulary
 from rentlake.operators.sizing import spread
