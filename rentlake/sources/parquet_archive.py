@@ -1,6 +1,7 @@
 """Reading Parquet files whose column types drift, one file per row, as bytes or by its path."""
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rentlake.functions.paths import path_snapshot, path_under
 from rentlake.operators.sizing import spread
 from rentlake.schemas import LISTING, LISTING_SCHEMA, LISTING_TYPES, SNAPSHOT, SNAPSHOT_SCHEMA
+from rentlake.scratch import materialize
 from rentlake.sources.folders import qualified
 from rentlake.sources.task_files import open_file
 
@@ -25,13 +27,20 @@ _ROWS_PER_BATCH = 65_536
 
 
 def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as a row of `file_path`, `modified_at` and `file_bytes`."""
+    """Every file below `folder` as a row of `file_path`, `modified_at` and `file_bytes`.
+
+    Spark lists files of zero bytes but does not scan them. They mark a collector's failed write and must not go
+    unnoticed, so they are added from the listing, without a time.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    scanned = files.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
+    paths = pa.array((unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()), pa.string())
+    unscanned = spark.createDataFrame(pa.table({"file_path": paths})).join(scanned, "file_path", "left_anti")
+    return scanned.unionByName(materialize(unscanned).withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_snapshot_files(files: DataFrame) -> DataFrame:

@@ -140,6 +140,23 @@ def test_importing_a_folder_again_adds_only_new_files(spark, tmp_path):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/refused"), "reason") == [("misnamed",), ("unreadable",)]
 
 
+@pytest.mark.parametrize("root", ["plain", "s\u00e3o 100% a+b%20c"])
+def test_a_file_of_zero_bytes_is_quarantined_until_it_is_written_again(spark, tmp_path, root):
+    sound, failed = (tmp_path / "archive" / root / f"s/2024-01-0{day}/s-2024-01-0{day}.parquet" for day in (1, 2))
+
+    def imported(file, content: bytes) -> tuple[int, list[tuple]]:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+        files = scan_archive(spark, f"{tmp_path}/archive")
+        zone = import_snapshot_files(files, f"{tmp_path}/table", f"{tmp_path}/refused")
+        return zone.read().count(), tuples_of(spark.read.parquet(f"{tmp_path}/refused"))
+
+    assert imported(sound, parquet_bytes({"garage": [1]})) == (1, [])
+    # The failed write is made up for the test.
+    assert imported(failed, b"") == (1, [(f"file:{failed}", "unreadable")])
+    assert imported(failed, parquet_bytes({"garage": [2]})) == (2, [])
+
+
 def test_broken_quoting_does_not_reach_other_files(spark, tmp_path):
     # The unclosed quote is made up for the test.
     texts = {"broken": 'header\n1,2,"a,b,3,4,5,6\n1,2', "sound": "header\n1,2,a,b,3,4,5,6"}
