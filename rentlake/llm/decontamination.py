@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.corpus import lower_ascii, texts_of
 from rentlake.llm.joins import broadcast_if_small, sifted_join
-from rentlake.operators.sizing import spread
 from rentlake.scratch import materialize
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
@@ -38,7 +37,7 @@ def find_contamination(
     """
     if not (window > 0 and shingle > 0 and 0 < containment <= 1):
         raise ValueError("Expected a positive window and shingle, and a containment above 0 and at most 1.")
-    texts = spread(texts_of(documents))
+    texts = _on_all_cores(texts_of(documents))
     item_windows = materialize(_item_windows(benchmark, window))
     window_shingles = materialize(_window_shingles(item_windows, shingle, containment))
     sightings = materialize(_sight_shingles(texts, window_shingles))
@@ -57,6 +56,13 @@ def find_contamination(
     )
 
 
+def _on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out texts that fill too few partitions to keep the cores busy. Only their ids are read to tell."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    filled = texts.select(F.spark_partition_id()).distinct().count()
+    return texts.repartition(cores) if filled * 2 <= cores else texts
+
+
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct `item_id` and `words` of all windows, with a `window_id` that equal words share."""
     items = benchmark.select("item_id", _words(F.col("text").cast("string")).alias("words"))

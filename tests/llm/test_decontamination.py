@@ -62,12 +62,13 @@ def test_no_items_hit_nothing(spark):
     assert tuples_of(found) == [(1, 2, [], []), (2, 0, [], [])]
 
 
-def test_no_step_runs_python_or_compares_all_pairs(spark, small_dir, monkeypatch, capsys):
+def test_no_step_runs_python_uses_rdds_or_compares_all_pairs(spark, small_dir, monkeypatch, capsys):
     def explain_and_store(rows, store=decontamination.materialize):
         rows.explain()
         return store(rows)
 
     monkeypatch.setattr(decontamination, "materialize", explain_and_store)
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("An RDD was asked for.")))
     tables = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     find_contamination(*tables).explain()
     plans = capsys.readouterr().out
