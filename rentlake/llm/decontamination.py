@@ -6,17 +6,18 @@ must have one of the rarest: only those are joined. Length and positional bounds
 rest are compared word for word.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentlake.llm.corpus import lower_ascii, texts_of
+from rentlake.llm.corpus import texts_of
 from rentlake.llm.joins import broadcast_if_small, sifted_join
 from rentlake.scratch import materialize
 
-# Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: all of ASCII but its letters and digits.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 # One more shingle than the prefix needs is joined, so that the positional bound can reject chance hits.
 _EXTRA_PREFIX = 1
 
@@ -158,7 +159,9 @@ def _verify(
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
+    """One pass lower-cases A to Z and turns separators into spaces, at which Spark splits without a regex search."""
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _starts(length: Column, width: Column) -> Column:

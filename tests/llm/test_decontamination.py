@@ -57,6 +57,14 @@ def test_ten_words_hit_through_case_and_punctuation_and_nine_do_not(spark):
     ]
 
 
+def test_only_ascii_that_is_no_letter_or_digit_parts_words(spark):
+    codes = [*range(0x100), 0x2003, 0x212A, 0x1F600]
+    separators = {*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)}
+    texts = {code: "{0}Ab{0}{0}cD{0}".format(chr(code)) for code in codes}
+    found = find_contamination(documents(spark, texts), benchmark(spark, (7, "ab cd")))
+    assert tuples_of(found) == [(code, 2, [0, 1], [7]) if code in separators else (code, 1, [], []) for code in codes]
+
+
 def test_no_items_hit_nothing(spark):
     found = find_contamination(documents(spark, {1: "a b", 2: None}), benchmark(spark))
     assert tuples_of(found) == [(1, 2, [], []), (2, 0, [], [])]
