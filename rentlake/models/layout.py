@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rentlake.models.page_votes import page_votes, without_extra_classes
 from rentlake.models.wording import learn_wording
-from rentlake.operators.pages import loaded_captures, map_html
+from rentlake.operators.pages import loaded_captures, map_html, store_parsed
 from rentlake.operators.relational import top_per_group
 from rentlake.plans.extraction import extract_listings
 from rentlake.schemas import CARD_FIELDS, SNAPSHOT, SNAPSHOT_SCHEMA
@@ -49,7 +49,7 @@ def learn_card_layout(
         F.round(F.sum("score"), 6).alias("score"),
         F.min("position").alias("position"),
     )
-    credible = tallies.where((F.col("confidence") >= min_confidence) & (F.col("score") > 0))
+    credible = store_parsed(tallies.where((F.col("confidence") >= min_confidence) & (F.col("score") > 0)))
     # Four other fields can take at most four of a field's candidates, so its best five are all that can matter.
     order = [F.desc("score"), F.desc("position"), "class_list"]
     finalists = top_per_group(credible, [*SNAPSHOT, "field_name"], order, len(CARD_FIELDS))

@@ -11,11 +11,17 @@ from pyspark.sql.types import StructType
 from rentlake.functions.markup import Page, page_reader
 from rentlake.operators.relational import keep_last
 from rentlake.operators.selectors import selector, with_selectors
-from rentlake.operators.sizing import spread
+from rentlake.operators.sizing import Step, spread
 from rentlake.schemas import CARD_FIELDS, PAGE, ddl
+from rentlake.scratch import materialize
+from rentlake.session import held_settings, lowered_sizes
 
 CAPTURE_ORDER = ["fetched_at", "capture_id"]
 
+# Spark would hand each Python worker thousands of pages at once.
+_BATCH_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+_PAGES_AT_ONCE = 128
+
 
 def map_html(
     pages: DataFrame, read: Callable[[Page, list], tuple], schema: str, selectors: Sequence[Column] = ()
@@ -23,6 +29,7 @@ def map_html(
     """Replace `html` by the columns of `schema`, which `read` gets from each page and its row's selectors.
 
     Rows without html are dropped. Bytes that are not UTF-8, as at the end of a cut-off page, read as U+FFFD.
+    What is found is passed on every few pages. `store_parsed` also keeps the batches of incoming HTML small.
     """
     kept = pages.drop("html", "selectors").schema
     added = StructType.fromDDL(schema)
@@ -31,9 +38,10 @@ def map_html(
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_page = page_reader()
         for batch in batches:
-            *passed, htmls, settings = batch.columns
-            found = [read(open_page(html.as_py()), row) for html, row in zip(htmls, settings.to_pylist())]
-            yield pa.record_batch(passed + pa.array(found, added_type).flatten(), kept.names + added.names)
+            for first in range(0, len(batch), _PAGES_AT_ONCE):
+                *passed, htmls, settings = batch.slice(first, _PAGES_AT_ONCE).columns
+                found = [read(open_page(html.as_py()), row) for html, row in zip(htmls, settings.to_pylist())]
+                yield pa.record_batch(passed + pa.array(found, added_type).flatten(), kept.names + added.names)
 
     loaded = pages.where(F.col("html").isNotNull())
     html = F.make_valid_utf8("html").alias("html")
@@ -41,6 +49,12 @@ def map_html(
     return inputs.mapInArrow(read_batches, StructType(kept.fields + added.fields))
 
 
+def store_parsed(rows: DataFrame, store: Step = materialize) -> DataFrame:
+    """`store` rows that derive from `map_html`, with about a megabyte of HTML in a Python worker at a time."""
+    with held_settings(rows.sparkSession, lowered_sizes(rows.sparkSession, _BATCH_LIMITS)):
+        return store(rows)
+
+
 def select_text(
     pages: DataFrame,
     page_fields: Mapping[str, Column | str],

@@ -9,10 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rentlake.operators.listings import project_listing, rejected_cards
-from rentlake.operators.pages import explode_cards, latest_pages, parse_captures
+from rentlake.operators.pages import explode_cards, latest_pages, parse_captures, store_parsed
 from rentlake.operators.pagination import count_results, planned_pages
 from rentlake.schemas import SEARCH
-from rentlake.scratch import Steps, materialize
+from rentlake.scratch import Steps
 from rentlake.sources.zones import Snapshot, Zone, write_zone
 from rentlake.spec import DEFAULT_SPEC, Spec
 
@@ -61,7 +61,7 @@ def extract(
     captures: DataFrame, searches: DataFrame, spec: Spec = DEFAULT_SPEC, changes: DataFrame | None = None
 ) -> Extraction:
     """Read the captures' HTML once, however many of the stages are used. `changes` override selectors."""
-    return Extraction(materialize(latest_pages(parse_captures(captures, spec.selectors, changes))), searches, spec)
+    return Extraction(store_parsed(latest_pages(parse_captures(captures, spec.selectors, changes))), searches, spec)
 
 
 def extract_listings(

@@ -1,5 +1,6 @@
 """Spark session settings that suit these jobs."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -64,3 +65,13 @@ def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 if not _holders[spark, key]:
                     del _holders[spark, key]
                     _restorers.pop((spark, key)).close()
+
+
+def lowered_sizes(spark: SparkSession, limits: Mapping[str, str]) -> dict[str, str]:
+    """Settings for sizes like '8m', each at its limit unless the session asks for less already."""
+    return {key: min(limit, spark.conf.get(key, limit), key=_bytes_of) for key, limit in limits.items()}
+
+
+def _bytes_of(size: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
