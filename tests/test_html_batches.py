@@ -16,6 +16,8 @@ from tests.support import tuples_of
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 HTML_QUERIES = [
     "extract_after_relaunch",
+    "extract_with_learned_layout",
+    "learn_card_layout",
 ]
 
 
