@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rentlake.audits.crawls import crawl_progress
 from rentlake.functions.paging import search_family
-from rentlake.operators.pages import CAPTURE_ORDER, latest_pages, parse_captures, parse_titles
+from rentlake.operators.pages import CAPTURE_ORDER, latest_pages, parse_captures, parse_titles, store_parsed
 from rentlake.operators.relational import newer_rows
 from rentlake.plans.extraction import Extraction
 from rentlake.schemas import PAGE, SEARCH, SNAPSHOT
@@ -55,7 +55,7 @@ class _PageJob(StreamJob):
     def _absorb(self, captures: DataFrame, batch_id: int) -> None:
         """Pages are remembered last, so a batch that was stopped before finds them new again."""
         with Steps(captures.sparkSession) as steps:
-            parsed = steps.store(latest_pages(self._parse(captures)).select("*", self._bucket_of("url")))
+            parsed = store_parsed(latest_pages(self._parse(captures)).select("*", self._bucket_of("url")), steps.store)
             pages = PartitionedTable(parsed.sparkSession, f"{self.root}/pages", parsed.schema, _BUCKET)
             newer, changed = parsed, partitions_in(parsed, _BUCKET)
             if known := pages.stored(changed):

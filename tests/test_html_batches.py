@@ -18,6 +18,7 @@ HTML_QUERIES = [
     "extract_after_relaunch",
     "extract_with_learned_layout",
     "learn_card_layout",
+    "stream_extract_listings",
 ]
 
 
