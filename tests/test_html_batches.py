@@ -19,6 +19,7 @@ HTML_QUERIES = [
     "extract_with_learned_layout",
     "learn_card_layout",
     "stream_extract_listings",
+    "run_daily",
 ]
 
 
