@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import is_finite
 from rentlake.plans.promotion import promote
 from rentlake.schemas import SNAPSHOT, SNAPSHOT_SCHEMA
 from rentlake.scratch import materialize
+from rentlake.session import small_tasks
 from rentlake.sources.folders import exists
 from rentlake.sources.parquet import parquet_writer
 from rentlake.sources.zones import Snapshot, Zone, merge_schemas, snapshot_table, snapshots_in
@@ -40,8 +41,17 @@ class Backfill:
         while self.step():
             pass
         snapshots = self._in_range()
-        raw, processed = (self._described(root, snapshots) for root in (self.raw_root, self.processed_root))
-        comparison = materialize(_compare_zones(raw, processed))
+        raw = materialize(self._summary("raw", self.raw_root, snapshots))
+        processed = self._summary(
+            "processed",
+            self.processed_root,
+            snapshots,
+            F.count_distinct("row_id").alias("distinct_ids"),
+            F.sum(F.when(is_finite("price"), F.col("price"))).alias("price_sum"),
+        )
+        both = raw.join(processed, SNAPSHOT, "full").fillna(0, ["raw_rows", "processed_rows", "distinct_ids"])
+        with small_tasks(self.spark, raw.select(F.sum("raw_rows")).first()[0] or 0):
+            comparison = materialize(both)
         if unequal := comparison.where("raw_rows != processed_rows OR raw_schema != processed_schema").first():
             raise ZoneMismatchError(f"The raw and processed zones disagree: {unequal.asDict()}")
         return comparison.drop("raw_schema", "processed_schema")
@@ -63,28 +73,18 @@ class Backfill:
             left -= snapshots_in(ledger.where(F.col("run_date").between(min(days), max(days))))
         return sorted(left, key=lambda snapshot: (snapshot.run_date, snapshot.website))
 
-    def _described(self, root: str, snapshots: set[Snapshot]) -> DataFrame:
-        """Each row's snapshot, that snapshot's `schema` as text, and its `row_id` and `price` if it has them."""
+    def _summary(self, zone: str, root: str, snapshots: set[Snapshot], *figures: Column) -> DataFrame:
+        """Per snapshot: `<zone>_rows`, `<zone>_schema` as text, and `figures` over any `row_id` and `price` it has."""
 
-        def describe(rows: DataFrame) -> DataFrame:
+        def summarize(rows: DataFrame) -> DataFrame:
             kept = {name: F.col(name) if name in rows.columns else F.lit(None) for name in ("row_id", "price")}
             typed = [kept["row_id"].cast("string").alias("row_id"), kept["price"].try_cast("double").alias("price")]
-            return rows.select(*SNAPSHOT, F.lit(rows.schema.simpleString()).alias("schema"), *typed)
+            totals = rows.select(*SNAPSHOT, *typed).groupBy(SNAPSHOT).agg(F.count("*").alias(f"{zone}_rows"), *figures)
+            return totals.withColumn(f"{zone}_schema", F.lit(rows.schema.simpleString()))
 
-        return merge_schemas([describe(rows) for _, rows in Zone(self.spark, root).by_schema(snapshots)])
+        return merge_schemas([summarize(rows) for _, rows in Zone(self.spark, root).by_schema(snapshots)])
 
     def _in_range(self) -> set[Snapshot]:
         raw = Zone(self.spark, self.raw_root)
         raw.require()
         return {snapshot for snapshot in raw.snapshots() if self.first_day <= snapshot.run_date <= self.last_day}
-
-
-def _compare_zones(raw: DataFrame, processed: DataFrame) -> DataFrame:
-    """Per snapshot: its rows and schema in each zone, and the processed rows' distinct ids and sum of finite prices."""
-    raw_sizes = raw.groupBy(*SNAPSHOT, F.col("schema").alias("raw_schema")).agg(F.count("*").alias("raw_rows"))
-    read_back = processed.groupBy(*SNAPSHOT, F.col("schema").alias("processed_schema")).agg(
-        F.count("*").alias("processed_rows"),
-        F.count_distinct("row_id").alias("distinct_ids"),
-        F.sum(F.when(is_finite("price"), F.col("price"))).alias("price_sum"),
-    )
-    return raw_sizes.join(read_back, SNAPSHOT, "full").fillna(0, ["raw_rows", "processed_rows", "distinct_ids"])

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators.cleaning import drop_empty_listings, trim_listing_texts
+from rentlake.session import small_tasks
 from rentlake.sources.zones import Snapshot, Zone, merge_schemas, write_zone
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -37,7 +38,9 @@ def promote(
         rows = _transformed(stored, transforms)
         processed = Zone(raw.spark, processed_root, rows.schema)
         if alike:
-            processed.replace(rows, alike, rebalance=False)
+            # A task sorts all its rows by snapshot before it writes them.
+            with small_tasks(raw.spark):
+                processed.replace(rows, alike, rebalance=False)
         copies.append(processed.read(alike))
     return copies
 

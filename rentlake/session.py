@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -17,6 +17,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 500_000
+
+# Spark shares out files and shuffles by their compressed size, and listings take over ten times that in memory.
+# The cost of opening a file shrinks along with the split, so that small files do not need more tasks.
+_SHARE_LIMITS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _holding = Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _restorers: dict[tuple[SparkSession, str], ExitStack] = {}
@@ -67,6 +77,22 @@ def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                     _restorers.pop((spark, key)).close()
 
 
+def small_tasks(spark: SparkSession, rows: int = 0) -> AbstractContextManager[None]:
+    """A block for jobs that sort or group all they read. More input then makes more tasks instead of larger ones.
+
+    `rows` is how many rows its shuffles move. Only what is computed within the block is affected.
+    """
+    settings = lowered_sizes(spark, _SHARE_LIMITS)
+    if tasks_for(rows) > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(tasks_for(rows))
+    return held_settings(spark, settings)
+
+
+def tasks_for(rows: int) -> int:
+    """The number of tasks that should share the sorting or grouping of so many rows."""
+    return rows // ROWS_PER_TASK + 1
+
+
 def lowered_sizes(spark: SparkSession, limits: Mapping[str, str]) -> dict[str, str]:
     """Settings for sizes like '8m', each at its limit unless the session asks for less already."""
     return {key: min(limit, spark.conf.get(key, limit), key=_bytes_of) for key, limit in limits.items()}
