@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentlake.schemas import SNAPSHOT
+from rentlake.session import small_tasks, tasks_for
 from rentlake.sources.folders import OwnFolder, publish_small_file, read_small_file
 from rentlake.sources.partitioned import PartitionedTable
 from rentlake.sources.zones import COMPACTIONS, END_MARK, PLAN, Snapshot, Zone
@@ -56,7 +57,8 @@ def _files_wanted(zone: Zone, snapshots: set[Snapshot], file_bytes: int) -> dict
 
 def _rewrite(zone: Zone, rows: DataFrame, files: dict[Snapshot, int]) -> None:
     aside = OwnFolder(zone.spark, f"{zone.root}/{COMPACTIONS}", "copy")
-    PartitionedTable(zone.spark, f"{aside.path}/rows", rows.schema, SNAPSHOT).append(rows)
+    with small_tasks(zone.spark):
+        PartitionedTable(zone.spark, f"{aside.path}/rows", rows.schema, SNAPSHOT).append(rows)
     plan = {"schema": rows.schema.jsonValue(), "files": [[site, str(day), n] for (site, day), n in files.items()]}
     publish_small_file(zone.spark, f"{aside.path}/{PLAN}", json.dumps(plan).encode())
     _replace_from_copy(zone, aside.path)
@@ -76,8 +78,9 @@ def _replace_from_copy(zone: Zone, folder: str) -> set[Snapshot]:
     numbered = copy.read(copy.stored(files)).withColumn("_row", F.monotonically_increasing_id())
     # The files of one snapshot go to consecutive tasks, since a task writes a single file for each snapshot.
     file = (F.col("_files_so_far") - F.col("_row") % F.col("_files")).cast("int")
-    tasks = max(*files.values(), zone.spark.sparkContext.defaultParallelism)
+    tasks = max(*files.values(), zone.spark.sparkContext.defaultParallelism, tasks_for(numbered.count()))
     gathered = numbered.join(F.broadcast(shares), SNAPSHOT).repartitionById(tasks, file).select(schema.names)
-    PartitionedTable(zone.spark, zone.root, schema, SNAPSHOT).replace(gathered, files, rebalance=False)
+    with small_tasks(zone.spark):
+        PartitionedTable(zone.spark, zone.root, schema, SNAPSHOT).replace(gathered, files, rebalance=False)
     publish_small_file(zone.spark, f"{folder}/{END_MARK}", b"")
     return set(files)

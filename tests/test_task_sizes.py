@@ -6,10 +6,15 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rentlake.operators.sizing import largest_group
 from rentlake.plans.backfill import Backfill
+from rentlake.plans.compaction import compact_zone, file_counts
 from rentlake.schemas import SNAPSHOT
 from rentlake.session import ROWS_PER_TASK, small_tasks
+from rentlake.sources.partitioned import PartitionedTable
+from rentlake.sources.zones import Zone
 from tests.builders import arrow_table, day, listing
 from tests.support import tuples_of
 
@@ -54,3 +59,19 @@ def test_a_backfill_copies_and_compares_in_small_shares(spark, tmp_path, most_ta
     assert tuples_of(comparison) == [("site0", day(1), 4000, 4000, 4000, 2000.0 * 2001)]
     assert most_tasks() >= 6
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("processed/*/*/*.parquet")) <= 800
+
+
+def test_a_compaction_takes_more_tasks_than_cores_for_many_rows(spark, tmp_path, monkeypatch):
+    shares = []
+
+    def measure_and_replace(table, rows, *arguments, replace=PartitionedTable.replace, **options):
+        shares.append(largest_group(rows.select(F.spark_partition_id().alias("task")), ["task"]))
+        replace(table, rows, *arguments, **options)
+
+    zone, on = Zone(spark, str(tmp_path)), (F.col("id") % 20).cast("int")
+    columns = {"website": F.lit("site0"), "run_date": F.date_add(F.lit(day(1)), on), "price": F.lit(1.0)}
+    zone.append(spark.range(0, 2_000_000, 1, 2).withColumns(columns).drop("id"), rebalance=False)
+    monkeypatch.setattr(PartitionedTable, "replace", measure_and_replace)
+    compact_zone(zone)
+    assert max(shares) <= ROWS_PER_TASK
+    assert zone.read().count() == 2_000_000 and tuples_of(file_counts(zone), "files") == [(1,)] * 20
