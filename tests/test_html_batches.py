@@ -21,6 +21,7 @@ HTML_QUERIES = [
     "stream_extract_listings",
     "run_daily",
     "extract_and_export",
+    "run_summary",
 ]
 
 
