@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.markup import Page, class_list, selector_marks
-from rentlake.operators.pages import latest_pages, loaded_captures, map_html
+from rentlake.operators.pages import latest_pages, loaded_captures, map_html, store_parsed
 from rentlake.operators.relational import top_per_group
 from rentlake.operators.selectors import selector, with_selectors
 from rentlake.schemas import SNAPSHOT
@@ -44,7 +44,7 @@ def selector_health(
     totals = latest_pages(pages).select(*SNAPSHOT, F.inline("hits")).groupBy(*SNAPSHOT, "field_name").agg(
         F.sum("checked").alias("checked"), F.sum("found").alias("found")
     )
-    return totals.withColumn("broken", 2 * F.col("found") < F.col("checked"))
+    return store_parsed(totals).withColumn("broken", 2 * F.col("found") < F.col("checked"))
 
 
 def suggest_selectors(
@@ -77,6 +77,6 @@ def suggest_selectors(
     counted = candidates.groupBy(*key, "class_list", "matches").agg(F.sum("elements").alias("elements"))
     # A class list that still matches sorts first, so the leading rows tell whether the selector works.
     order = [F.desc("matches"), F.desc("elements"), "class_list"]
-    leading = top_per_group(counted, key, order, choices, "choice")
+    leading = top_per_group(store_parsed(counted), key, order, choices, "choice")
     judged = leading.withColumn("works", F.max("matches").over(Window.partitionBy(key)))
     return judged.where(~F.col("works")).select(*key, "choice", "class_list", "elements")

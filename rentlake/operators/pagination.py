@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.numbers import parse_result_count
 from rentlake.functions.paging import page_count, page_roles, page_url
-from rentlake.operators.pages import latest_pages, parse_titles
+from rentlake.operators.pages import latest_pages, parse_titles, store_parsed
 from rentlake.operators.sizing import fits_broadcast
 from rentlake.schemas import PAGE, SEARCH
 from rentlake.spec import DEFAULT_PAGING, DEFAULT_SPEC, Paging, Spec
@@ -22,7 +22,7 @@ def first_page_titles(captures: DataFrame, searches: DataFrame, spec: Spec = DEF
     first_urls = searches.select("website", F.col("search_url").alias("url"))
     if fits_broadcast(first_urls):
         captures = captures.join(F.broadcast(first_urls), ["website", "url"], "left_semi")
-    return latest_pages(parse_titles(captures, spec.selectors))
+    return store_parsed(latest_pages(parse_titles(captures, spec.selectors)))
 
 
 def count_results(pages: DataFrame, searches: DataFrame, paging: Paging = DEFAULT_PAGING) -> DataFrame:

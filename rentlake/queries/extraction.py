@@ -45,7 +45,7 @@ def match_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card on every captured page, with the displayed text of its five fields."""
     parsed = pages.parse_captures(read_table(spark, data_dir, "page_captures"), stored_spec(spark, data_dir).selectors)
-    return pages.explode_cards(pages.latest_pages(parsed), PAGE)
+    return pages.explode_cards(pages.store_parsed(pages.latest_pages(parsed)), PAGE)
 
 
 def select_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def select_text(spark: SparkSession, data_dir: str) -> DataFrame:
         card="<li>",
         card_fields={"link_text": "<a>"},
     )
-    cards = pages.explode_cards(parsed, ["page_id", "heading", "ad_text"])
+    cards = pages.explode_cards(pages.store_parsed(parsed), ["page_id", "heading", "ad_text"])
     return cards.select("page_id", "card_pos", "link_text", "heading", "ad_text")
 
 

@@ -22,6 +22,10 @@ HTML_QUERIES = [
     "run_daily",
     "extract_and_export",
     "run_summary",
+    "page_count",
+    "explode_cards",
+    "selector_health",
+    "suggest_selectors",
 ]
 
 
