@@ -11,6 +11,8 @@ from rentlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from rentlake.operators.relational import aggregate_sorted, join_null_safe, within
 from rentlake.operators.sizing import largest_group
 from rentlake.schemas import OFFER
+from rentlake.scratch import materialize
+from rentlake.session import small_tasks
 
 _ROLLUP_LEVELS = ["week_start", "city", "bedrooms"]
 _WEEK = 7
@@ -75,17 +77,19 @@ def rolling_rent_trend(listings: DataFrame) -> DataFrame:
     in_windows = aged.groupBy("city", "price_m2", F.date_add("run_date", "age").alias("run_date")).agg(
         F.sum("count").alias("rows"), F.min("age").alias("age")
     )
-    windows = aggregate_with_quantiles(
-        in_windows,
-        keys,
-        {"listings": F.sum("rows"), "has_own_rows": F.min("age") == 0},
-        {"median_price_m2": Quantile("price_m2", 0.5)},
-        weight="rows",
-        at_most=_WEEK * largest_group(rows, keys),
-    )
+    with small_tasks(listings.sparkSession, listings.count()):
+        windows = aggregate_with_quantiles(
+            in_windows,
+            keys,
+            {"listings": F.sum("rows"), "has_own_rows": F.min("age") == 0},
+            {"median_price_m2": Quantile("price_m2", 0.5)},
+            weight="rows",
+            at_most=_WEEK * largest_group(rows, keys),
+        )
+        medians = materialize(windows.where("has_own_rows"))
     week_before = Window.partitionBy("city").orderBy(F.unix_date("run_date")).rangeBetween(-_WEEK, -_WEEK)
     ratio = F.try_divide("median_price_m2", F.max("median_price_m2").over(week_before))
-    return windows.where("has_own_rows").select(*keys, "listings", "median_price_m2", ratio.alias("week_ratio"))
+    return medians.select(*keys, "listings", "median_price_m2", ratio.alias("week_ratio"))
 
 
 def chained_rent_index(listings: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rentlake.market.rents import rolling_rent_trend
 from rentlake.operators.sizing import largest_group
 from rentlake.plans.backfill import Backfill
 from rentlake.plans.compaction import compact_zone, file_counts
@@ -75,3 +76,9 @@ def test_a_compaction_takes_more_tasks_than_cores_for_many_rows(spark, tmp_path,
     compact_zone(zone)
     assert max(shares) <= ROWS_PER_TASK
     assert zone.read().count() == 2_000_000 and tuples_of(file_counts(zone), "files") == [(1,)] * 20
+
+
+def test_a_rent_trend_is_computed_in_small_shares(spark, tmp_path, most_tasks):
+    trend = rolling_rent_trend(spark.read.parquet(write_uncompressed(bulky_listings(), tmp_path)))
+    assert tuples_of(trend) == [("Cidade 0", day(1), 4000, 1000.5, None)]
+    assert most_tasks() >= 6
