@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from rentlake.functions.text import is_blank, squeeze_text, strip_text
 from rentlake.operators.relational import aggregate_sorted
 from rentlake.schemas import LISTING, LISTING_TEXTS, SNAPSHOT
+from rentlake.scratch import materialize
+from rentlake.session import small_tasks
 
 
 def trim_strings(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -50,13 +52,15 @@ def drop_empty_listings(listings: DataFrame) -> DataFrame:
 def dedupe_listings(listings: DataFrame) -> DataFrame:
     """Keep the first of the copies of a listing within each snapshot, and count them in `copies`.
 
-    Copies agree in all listing columns, apart from the case and spacing of their texts.
+    Copies agree in all listing columns, apart from the case and spacing of their texts. The result is computed
+    at once and stored, so that each task sorts only a small share of the rows.
     """
     compared = {f"same_{name}": F.lower(squeeze_text(name)) for name in LISTING_TEXTS}
     keys = [*SNAPSHOT, *compared, *(name for name in LISTING if name not in LISTING_TEXTS)]
     first = F.min(F.struct("page_no", "card_pos", "row_id", *LISTING_TEXTS))
     groups = aggregate_sorted(listings.withColumns(compared), keys, first=first, copies=F.count("*"))
-    return groups.select("*", "first.*").select("row_id", *SNAPSHOT, *LISTING, "copies")
+    with small_tasks(listings.sparkSession, listings.count()):
+        return materialize(groups.select("*", "first.*").select("row_id", *SNAPSHOT, *LISTING, "copies"))
 
 
 def _text_columns(rows: DataFrame, columns: Sequence[str] | None) -> list[str]:

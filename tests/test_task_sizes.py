@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake.market.rents import rolling_rent_trend
+from rentlake.operators.cleaning import dedupe_listings
 from rentlake.operators.sizing import largest_group
 from rentlake.plans.backfill import Backfill
 from rentlake.plans.compaction import compact_zone, file_counts
@@ -82,3 +83,9 @@ def test_a_rent_trend_is_computed_in_small_shares(spark, tmp_path, most_tasks):
     trend = rolling_rent_trend(spark.read.parquet(write_uncompressed(bulky_listings(), tmp_path)))
     assert tuples_of(trend) == [("Cidade 0", day(1), 4000, 1000.5, None)]
     assert most_tasks() >= 6
+
+
+def test_copies_are_removed_in_small_shares(spark, tmp_path, most_tasks):
+    kept = dedupe_listings(spark.read.parquet(write_uncompressed(bulky_listings(), tmp_path)))
+    assert tuples_of(kept, "row_id", "copies") == [(row_id, 2) for row_id in range(0, 4000, 2)]
+    assert most_tasks() >= 6
