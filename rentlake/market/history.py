Shuffle offers once in fill_snapshot_gaps

Symptom: fill_snapshot_gaps wrote and read 485 MB of shuffle for 50 MB of listings.
Evidence: Nearly every row moved three times: 159 MB for the daily prices, 194 MB for the window over each offer's days and 133 MB for the write.
Fix: Partition by offer once, in small tasks whose number follows the input, so that daily prices and window share a shuffle. The scan for crawled days also spots hot offers, which are still reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 685 s, shuffle 5.75 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.49 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 142 MB; at 6 GB of input CPU 2454 -> 2762 s, shuffle 34.73 -> 18.38 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 10.00 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 772 -> 142 MB; with hot keys, at 1 GB of input CPU 705 -> 794 s, shuffle 6.07 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 503 -> 142 MB.

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from rentlake.functions.dates import days_spanned
 from rentlake.operators.offers import daily_prices, priced, site_calendar, site_spans
 from rentlake.operators.relational import named, record, run_number, within
+from rentlake.operators.sizing import MAX_GROUP_ROWS, collect_bounded, limit_of
 from rentlake.schemas import OFFER, SNAPSHOT
 from rentlake.scratch import materialize
 
+# Offers are counted in so many buckets, which shows the hot ones without a shuffle of all offers.
+_OFFER_BUCKETS = 4096
+# Far fewer than for a plain sort: a task that groups and then sorts holds its rows in two hash tables as well.
+_PRICES_PER_TASK = 75_000
+
 
 def snapshot_diff(listings: DataFrame) -> DataFrame:
     """The change feed of the snapshots: offers 'added', 'removed' and 'repriced' since their site's last day."""
@@ -48,11 +54,14 @@ def fill_snapshot_gaps(listings: DataFrame, max_days_apart: int = 3) -> DataFram
     priced row on that day and 'missing_offer' otherwise; the other days are 'seen'.
     """
     day, seen_on, following = F.col("run_date"), F.col("seen_on"), F.col("following")
-    sightings = daily_prices(listings).withColumn("following", F.lead(day).over(within(OFFER).orderBy(day)))
+    prices = priced(listings).select(*OFFER, "run_date", "price")
+    snapshots, bucket_rows = _snapshots_and_bucket_rows(prices)
+    daily = daily_prices(_partition_by_offer(prices, bucket_rows))
+    sightings = daily.withColumn("following", F.lead(day).over(within(OFFER).orderBy(day)))
     last_day = F.when(F.date_diff(following, day) <= max_days_apart, F.date_sub(following, 1)).otherwise(day)
     days = F.explode(F.sequence(day, last_day)).alias("run_date")
     filled = sightings.select(*OFFER, days, day.alias("seen_on"), "price")
-    crawled = materialize(priced(listings).select(*SNAPSHOT, F.lit("missing_offer").alias("gap")).distinct())
+    crawled = snapshots.withColumn("gap", F.lit("missing_offer"))
     origin = F.when(day == seen_on, "seen").otherwise(F.coalesce("gap", F.lit("missing_snapshot")))
     return filled.join(crawled, SNAPSHOT, "left").select(*filled.columns, origin.alias("origin"))
 
@@ -123,6 +132,33 @@ def offer_survival(listings: DataFrame, gone_after_days: int = 3) -> DataFrame:
     )
 
 
+def _offer_bucket() -> Column:
+    return F.pmod(F.xxhash64(*OFFER), F.lit(_OFFER_BUCKETS))
+
+
+def _snapshots_and_bucket_rows(prices: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The websites and days that have rows, and the number of rows in each bucket of offers, from one scan."""
+    bucketed = prices.withColumn("bucket", _offer_bucket())
+    counts = materialize(bucketed.groupingSets([SNAPSHOT, ["bucket"]], *SNAPSHOT, "bucket").count())
+    of_bucket = F.col("bucket").isNotNull()
+    bucket_rows = collect_bounded(counts.where(of_bucket).select("bucket", "count"), _OFFER_BUCKETS)
+    return counts.where(~of_bucket).select(SNAPSHOT), dict(bucket_rows)
+
+
+def _partition_by_offer(prices: DataFrame, bucket_rows: dict[int, int]) -> DataFrame:
+    """Each offer's rows in one task, so that its daily prices and its window share a shuffle.
+
+    Only a bucket with a hot offer is shuffled once more, to reduce it to daily prices first.
+    """
+    total = sum(bucket_rows.values())
+    limit = total // _OFFER_BUCKETS + limit_of(prices, MAX_GROUP_ROWS)
+    if hot := [bucket for bucket, rows in bucket_rows.items() if rows > limit]:
+        is_hot = _offer_bucket().isin(hot)
+        prices = prices.where(~is_hot).unionByName(daily_prices(prices.where(is_hot)))
+    tasks = max(total // _PRICES_PER_TASK + 1, prices.sparkSession.sparkContext.defaultParallelism)
+    return prices.repartition(tasks, *OFFER)
+
+
 def _on_site_calendar(listings: DataFrame) -> DataFrame:
     return daily_prices(listings).join(materialize(site_calendar(priced(listings))), SNAPSHOT)
 

@@ -7,6 +7,7 @@ from rentlake.operators.batches import day_batches
 from rentlake.plans.offer_table import current_offers, upsert_offers
 from rentlake.queries.inputs import stored_listings
 from rentlake.scratch import scratch_folder
+from rentlake.session import small_tasks
 from rentlake.sources.tables import overwrite_table
 from rentlake.sources.versioned import VersionedTable
 from rentlake.sources.zones import write_zone
@@ -28,7 +29,9 @@ def upsert_current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily history of offers with gaps of up to two days bridged, written as a zone and read back."""
     filled = history.fill_snapshot_gaps(stored_listings(spark, data_dir))
-    return write_zone(filled, scratch_folder(spark, "filled")).read()
+    with small_tasks(spark):
+        zone = write_zone(filled, scratch_folder(spark, "filled"))
+    return zone.read()
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from rentlake.operators.cleaning import dedupe_listings
 from rentlake.operators.sizing import largest_group
 from rentlake.plans.backfill import Backfill
 from rentlake.plans.compaction import compact_zone, file_counts
+from rentlake.queries.market import fill_snapshot_gaps
 from rentlake.schemas import SNAPSHOT
 from rentlake.session import ROWS_PER_TASK, small_tasks
 from rentlake.sources.partitioned import PartitionedTable
@@ -89,3 +90,10 @@ def test_copies_are_removed_in_small_shares(spark, tmp_path, most_tasks):
     kept = dedupe_listings(spark.read.parquet(write_uncompressed(bulky_listings(), tmp_path)))
     assert tuples_of(kept, "row_id", "copies") == [(row_id, 2) for row_id in range(0, 4000, 2)]
     assert most_tasks() >= 6
+
+
+def test_gaps_are_filled_in_small_shares(spark, tmp_path, most_tasks):
+    write_uncompressed(bulky_listings(), tmp_path / "raw_listings.parquet")
+    filled = fill_snapshot_gaps(spark, str(tmp_path))
+    assert tuples_of(filled, "run_date", "price", "origin") == [(day(1), 1.0, "seen")]
+    assert most_tasks() >= 6
