@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from rentlake.schemas import SNAPSHOT
 from rentlake.session import small_tasks, tasks_for
 from rentlake.sources.folders import OwnFolder, publish_small_file, read_small_file
+from rentlake.sources.parquet import stored_row_count
 from rentlake.sources.partitioned import PartitionedTable
 from rentlake.sources.zones import COMPACTIONS, END_MARK, PLAN, Snapshot, Zone
 
@@ -57,9 +58,15 @@ def _files_wanted(zone: Zone, snapshots: set[Snapshot], file_bytes: int) -> dict
 
 def _rewrite(zone: Zone, rows: DataFrame, files: dict[Snapshot, int]) -> None:
     aside = OwnFolder(zone.spark, f"{zone.root}/{COMPACTIONS}", "copy")
+    # The copy is only ever read whole. Without partitions it needs no shuffle, no sort and one file per task.
+    copy = PartitionedTable(zone.spark, f"{aside.path}/rows", rows.schema, keys=())
     with small_tasks(zone.spark):
-        PartitionedTable(zone.spark, f"{aside.path}/rows", rows.schema, SNAPSHOT).append(rows)
-    plan = {"schema": rows.schema.jsonValue(), "files": [[site, str(day), n] for (site, day), n in files.items()]}
+        copy.append(rows, rebalance=False)
+    plan = {
+        "schema": rows.schema.jsonValue(),
+        "files": [[site, str(day), n] for (site, day), n in files.items()],
+        "rows": stored_row_count(zone.spark, copy.root, copy.schema),
+    }
     publish_small_file(zone.spark, f"{aside.path}/{PLAN}", json.dumps(plan).encode())
     _replace_from_copy(zone, aside.path)
     # The plan goes first, so that it is never found without its end mark or its rows.
@@ -74,11 +81,14 @@ def _replace_from_copy(zone: Zone, folder: str) -> set[Snapshot]:
     columns = [*zip(*files), list(files.values()), list(accumulate(files.values()))]
     shares = zone.spark.createDataFrame(pa.table(columns, names=[*SNAPSHOT, "_files", "_files_so_far"]))
 
-    copy = PartitionedTable(zone.spark, f"{folder}/rows", schema, SNAPSHOT)
-    numbered = copy.read(copy.stored(files)).withColumn("_row", F.monotonically_increasing_id())
+    # A stopped compaction of an earlier release has no count in its plan, and a folder per snapshot in its copy.
+    keys, partitions = ((), [()]) if "rows" in plan else (SNAPSHOT, files)
+    copy = PartitionedTable(zone.spark, f"{folder}/rows", schema, keys)
+    numbered = copy.read(copy.stored(partitions)).withColumn("_row", F.monotonically_increasing_id())
+    row_count = plan["rows"] if "rows" in plan else numbered.count()
     # The files of one snapshot go to consecutive tasks, since a task writes a single file for each snapshot.
     file = (F.col("_files_so_far") - F.col("_row") % F.col("_files")).cast("int")
-    tasks = max(*files.values(), zone.spark.sparkContext.defaultParallelism, tasks_for(numbered.count()))
+    tasks = max(*files.values(), zone.spark.sparkContext.defaultParallelism, tasks_for(row_count))
     gathered = numbered.join(F.broadcast(shares), SNAPSHOT).repartitionById(tasks, file).select(schema.names)
     with small_tasks(zone.spark):
         PartitionedTable(zone.spark, zone.root, schema, SNAPSHOT).replace(gathered, files, rebalance=False)

@@ -21,6 +21,9 @@ _REBALANCING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 
+# Only the newer of Spark's two Parquet sources can answer a count from the footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -53,6 +56,12 @@ def list_partition_files(spark: SparkSession, root: str, folders: Sequence[str],
     return files.select(*keys.names, "_metadata.file_path", "_metadata.file_size")
 
 
+def stored_row_count(spark: SparkSession, path: str, schema: StructType) -> int:
+    """The number of rows in a Parquet table, from its footers. The settings for that stay in a copy of the session."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), _COUNT_FROM_FOOTERS)
+    return own.read.schema(schema).parquet(path).count()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then drops the joins and stages around it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,6 +1,8 @@
 """Reading tables into plain Python, and comparing results."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,6 +56,22 @@ def running_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter[str]]:
+    """After the block, the number of rows that its jobs have `read` from files and `shuffled`."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    for stage in map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def selected_names(request: pytest.FixtureRequest, test: Callable) -> list[str]:
     """The values of `name` with which `test` is going to run."""
     return list(dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.function is test))

@@ -1,14 +1,17 @@
+import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rentlake.cli import main
 from rentlake.plans.compaction import compact_zone, file_counts
 from rentlake.sources.partitioned import PartitionedTable
-from rentlake.sources.zones import Snapshot, Zone, read_snapshot
+from rentlake.sources.zones import COMPACTIONS, PLAN, Snapshot, Zone, read_snapshot, write_zone
 from tests.builders import day, frame, listing
-from tests.support import tuples_of
+from tests.support import counted_rows, tuples_of
 
 
 @pytest.fixture
@@ -68,3 +71,60 @@ def test_a_snapshot_with_folders_of_its_own_is_left_alone(spark, tmp_path):
     rows = frame(spark, "raw_listings", [listing(1), listing(2)]).withColumn("bucket", F.col("row_id"))
     PartitionedTable(spark, str(tmp_path), rows.schema, ["website", "run_date", "bucket"]).append(rows)
     assert not compact_zone(Zone(spark, str(tmp_path)))
+
+
+def test_rows_are_read_once_to_copy_and_once_to_merge_with_a_single_shuffle(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+    rows = spark.range(0, 10_000, 1, 4).withColumns({"website": F.lit("site0"), "run_date": F.lit(day(1))})
+    zone.append(rows, rebalance=False)
+    with counted_rows(spark) as counts:
+        compact_zone(zone)
+    # Listing the files adds a few rows.
+    assert (counts["read"] // 10_000, counts["shuffled"] // 10_000) == (2, 1)
+
+
+def test_nulls_blanks_and_repeated_rows_stay_in_their_snapshots(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path))
+    rows = [
+        *[listing(1, address=" padded ", neighborhood="")] * 2,
+        listing(2, website=""),
+        listing(3, website=None),
+        listing(4, website="007", price=float("inf")),
+        {"website": "site0", "run_date": day(2)},
+    ]
+    for _ in range(2):
+        zone.append(frame(spark, "raw_listings", rows))
+    delivered = tuples_of(zone.read())
+    assert len(compact_zone(zone)) == 4
+    assert tuples_of(zone.read()) == delivered and len(delivered) == 12
+    assert tuples_of(file_counts(zone), "files") == [(1,)] * 4
+
+
+def test_files_without_rows_become_one_that_keeps_the_schema(spark, tmp_path):
+    folder = tmp_path / f"website=site0/run_date={day(1)}"
+    for _ in range(2):
+        spark.range(0).write.parquet(str(folder), "append")
+    zone = Zone(spark, str(tmp_path))
+    assert compact_zone(zone) == {Snapshot("site0", day(1))}
+    assert len(data_files(zone)) == 1 and zone.read().select("id").isEmpty()
+
+
+def test_a_stopped_compaction_whose_copy_has_a_folder_per_snapshot_is_finished(spark, tmp_path):
+    rows = frame(spark, "raw_listings", [listing(1), listing(1), listing(2, website="")])
+    folder = tmp_path / COMPACTIONS / "copy-0"
+    write_zone(rows, f"{folder}/rows")
+    files = [[website, str(day(1)), 1] for website in ("site0", "")]
+    (folder / PLAN).write_text(json.dumps({"schema": rows.schema.jsonValue(), "files": files}))
+
+    zone = Zone(spark, str(tmp_path), rows.schema)
+    assert len(compact_zone(zone)) == 2
+    assert tuples_of(zone.read()) == tuples_of(rows) and not zone.unfinished_compactions()
+
+
+def test_the_session_keeps_its_settings_and_can_still_apply_a_model(spark, zone):
+    settings = spark.conf.getAll
+    compact_zone(zone)
+    assert spark.conf.getAll == settings
+    # A fitted model takes its session along to the tasks, so nothing may leave that unserializable.
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
